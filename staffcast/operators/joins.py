@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -33,15 +33,22 @@ class Lookup:
         stored = checkpoint(frame.observe(size, *measures))
         return cls(stored, tuple(keys), **size.get)
 
+    def select(self, *columns: str) -> Lookup:
+        """The same lookup with only these columns beside its keys."""
+        return replace(self, frame=self.frame.select(*self.keys, *columns))
+
     def join(self, rows: DataFrame, how: str = "left", match_nulls: bool = False) -> DataFrame:
         """Join `rows` (the left side) with the lookup; `match_nulls` makes null a key value.
 
         A lookup of a checked, small size is broadcast. Otherwise both sides are shuffled, with the
-        rows of each hot key dealt over many tasks and its lookup row copied to each of them.
+        rows of each hot key dealt over many tasks and its lookup row copied to each of them. A
+        stream needs no such help, because its batches are bounded.
         """
         limits = Limits.of(rows.sparkSession)
         if self.n_bytes <= limits.broadcast_bytes:
             return _join(rows, F.broadcast(self.frame), self.keys, how, match_nulls)
+        if rows.isStreaming:
+            return _join(rows, self.frame, self.keys, how, match_nulls)
 
         hot = self._hot_keys(rows, limits)
         # The source partition tells exact copies apart and, unlike a random salt, survives a retry.

@@ -10,6 +10,7 @@ import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -26,6 +27,11 @@ Record = dict[str, Any]
 _BATCH_BYTES = 16 << 20
 
 
+def as_matrix(column: pa.ListArray) -> np.ndarray:
+    """A column of equally long arrays as a matrix, with NaN for null."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
 def map_batches(
     frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Record]], schema: str
 ) -> DataFrame:

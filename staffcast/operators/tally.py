@@ -28,7 +28,7 @@ from staffcast.limits import Limits, task_count
 from staffcast.operators.blocks import MAX_FOLDS, MAX_SLOTS, SLOT_BITS, Entries, Sample
 from staffcast.operators.feature_set import FeatureSet
 from staffcast.operators.joins import lookup_join
-from staffcast.operators.records import Record, map_batches, map_groups, map_records
+from staffcast.operators.records import Record, as_matrix, map_batches, map_groups, map_records
 from staffcast.sources.scratch import checkpoint
 from staffcast.sources.tables import literal_table
 
@@ -207,7 +207,7 @@ def _columns(
     """Each feature's finite values in row order, a bounded chunk of the partition at a time."""
     for chunk in _chunks(batches, _CHUNK_VALUES // len(suffixes)):
         stems = chunk["stem"].dictionary_encode()
-        matrix = chunk["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(chunk), -1)
+        matrix = as_matrix(chunk["values"])
         for index, stem in enumerate(stems.dictionary.to_pylist()):
             rows = np.flatnonzero(stems.indices.to_numpy() == index)
             codes = chunk["code"].to_numpy()[rows]

@@ -56,16 +56,16 @@ def derive_series(
     return add_trends(filled, keys, "post_pd", windows)
 
 
-def keep_departments(panel: DataFrame, excluded: DataFrame, study: Study) -> DataFrame:
-    """Drop the excluded departments and those that have no productivity in any month."""
+def drop_excluded(spark: SparkSession, data_dir: str, study: Study, rows: DataFrame) -> DataFrame:
+    """Drop the departments that the study or the hand-kept list excludes."""
+    allowed = rows.filter(~F.col("dept").isin(*study.excluded_departments))
+    return allowed.join(listed_departments(spark, data_dir, "excluded"), "dept", "anti")
+
+
+def drop_without_data(panel: DataFrame) -> DataFrame:
+    """Drop the departments that have no productivity in any month."""
     data_months = F.count(ROW_COUNT).over(Window.partitionBy("dept"))
-    return (
-        panel.filter(~F.col("dept").isin(*study.excluded_departments))
-        .join(excluded, "dept", "anti")
-        .withColumn("_data_months", data_months)
-        .filter("_data_months > 0")
-        .drop("_data_months")
-    )
+    return panel.withColumn("_months", data_months).filter("_months > 0").drop("_months")
 
 
 def kept_panel(
@@ -73,7 +73,7 @@ def kept_panel(
 ) -> DataFrame:
     """The keys, labels and given base features of the departments that get features."""
     panel = panel_with(spark, data_dir, study, base_features)
-    kept = keep_departments(panel, listed_departments(spark, data_dir, "excluded"), study)
+    kept = drop_without_data(drop_excluded(spark, data_dir, study, panel))
     return kept.selectExpr(*KEYS, *LABELS, *base_features)
 
 
@@ -102,7 +102,7 @@ def write_features(spark: SparkSession, data_dir: str, output_dir: str, study: S
     missing = missing_counts(panel).first()
     log.info("%s is missing in %d months, and in %d after interpolation", ROW_COUNT, *missing)
 
-    kept = keep_departments(panel, listed_departments(spark, data_dir, "excluded"), study)
+    kept = drop_without_data(drop_excluded(spark, data_dir, study, panel))
     series, n_rows = department_series(kept, study.windows)
     suffixes = series_suffixes(study.windows)
     series = series.select(*KEYS, "feature", *LABELS, *suffixes)
