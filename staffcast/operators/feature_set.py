@@ -60,11 +60,11 @@ class FeatureSet:
         values = F.transform("values", lambda value: round_stably(value, decimals))
         return self.transform(lambda frame: frame.withColumn("values", values))
 
-    def only(self, name: str) -> FeatureSet:
-        stem, position = divmod(self.names.index(name), len(self.suffixes))
-        frame = self.frame.filter(F.col("stem") == self.stems[stem])
-        frame = frame.withColumn("values", F.array(F.col("values")[position]))
-        return FeatureSet(frame, (self.stems[stem],), (self.suffixes[position],), self.n_rows)
+    def with_suffixes(self, suffixes: Sequence[str]) -> FeatureSet:
+        """Keep only these features of every stem."""
+        kept = ", ".join(f"values[{self.suffixes.index(suffix)}]" for suffix in suffixes)
+        frame = self.frame.withColumn("values", F.expr(f"array({kept})"))
+        return replace(self, frame=frame, suffixes=tuple(suffixes))
 
     def to_long(self) -> DataFrame:
         """One row per observation and feature: the context, `feature` and `value`."""

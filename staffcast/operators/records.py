@@ -6,6 +6,7 @@ A record is such a row as a dict. Python works once per record and NumPy once pe
 from __future__ import annotations
 
 import itertools
+import math
 import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,9 @@ cloudpickle.register_pickle_by_value(staffcast)
 
 Record = dict[str, Any]
 
+FAN_IN = 64
+"""The most partial sums that are added up in one place."""
+
 _BATCH_BYTES = 16 << 20
 
 
@@ -70,6 +75,23 @@ def map_groups(
     return map_batches(frame.repartition(n_tasks, *keys).sortWithinPartitions(*keys), run, schema)
 
 
+def add_up(terms: DataFrame, keys: Sequence[str], n_blocks: int, leave: int = 1) -> DataFrame:
+    """Sum the float64 arrays in `sums` per key, as a tree, until at most `leave` rows remain each.
+
+    A key has at most one term for each `block` number below `n_blocks`.
+    """
+
+    def add(group: Iterator[Record]) -> Record:
+        return {"sums": sum(np.frombuffer(term["sums"]) for term in group).tobytes()}
+
+    while n_blocks > leave:
+        n_blocks = math.ceil(n_blocks / FAN_IN)
+        nearby = terms.withColumn("block", F.expr(f"block DIV {FAN_IN}"))
+        n_tasks = max(n_blocks, terms.sparkSession.sparkContext.defaultParallelism)
+        terms = map_groups(nearby, [*keys, "block"], add, terms.schema.toDDL(), n_tasks)
+    return terms
+
+
 def _to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
     for batch in batches:
         yield from batch.to_pylist()

@@ -28,7 +28,14 @@ from staffcast.limits import Limits, task_count
 from staffcast.operators.blocks import MAX_FOLDS, MAX_SLOTS, SLOT_BITS, Entries, Sample
 from staffcast.operators.feature_set import FeatureSet
 from staffcast.operators.joins import lookup_join
-from staffcast.operators.records import Record, as_matrix, map_batches, map_groups, map_records
+from staffcast.operators.records import (
+    Record,
+    add_up,
+    as_matrix,
+    map_batches,
+    map_groups,
+    map_records,
+)
 from staffcast.sources.scratch import checkpoint
 from staffcast.sources.tables import literal_table
 
@@ -37,7 +44,6 @@ ALL_ROWS = "*"
 
 _CHUNK_VALUES = 8_000_000
 _PROBES_PER_BLOCK = 64
-_FAN_IN = 256
 _PIECES = "feature string, block bigint, entries binary"
 _OUTLINED = f"{_PIECES}, sizes array<bigint>, lows array<double>, highs array<double>"
 
@@ -94,23 +100,14 @@ class Tally:
         return map_records(self.blocks, run, keyed_schema)
 
     def sum(self, function: Callable[[Sample], np.ndarray | None]) -> DataFrame:
-        """Add up an array over each pair's blocks, as a tree; `sums` holds its float64 bytes."""
+        """Add up an array over each pair's blocks; `sums` holds its float64 bytes."""
 
         def term(sample: Sample) -> Iterator[Record]:
             if (array := function(sample)) is not None:
                 yield {"sums": np.asarray(array, np.float64).tobytes()}
 
-        def add(terms: Iterator[Record]) -> Record:
-            return {"sums": sum(np.frombuffer(term["sums"]) for term in terms).tobytes()}
-
-        sums, remaining = self.map(term, "sums binary"), self.blocks_per_feature
-        while remaining > 1:
-            remaining = math.ceil(remaining / _FAN_IN)
-            nearby = sums.withColumn("block", F.expr(f"block DIV {_FAN_IN}"))
-            n_tasks = max(remaining, sums.sparkSession.sparkContext.defaultParallelism)
-            keys = ["feature", "label", "block"]
-            sums = map_groups(nearby, keys, add, sums.schema.toDDL(), n_tasks)
-        return sums.drop("block")
+        terms = self.map(term, "sums binary")
+        return add_up(terms, ["feature", "label"], self.blocks_per_feature).drop("block")
 
 
 def count_values(
