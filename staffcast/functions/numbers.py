@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staffcast.functions.text import quoted
+
 # Spark's cast also accepts "1d", "0x1p3" and "inf", so the text is matched first.
 _DECIMAL_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
+# Spark orders NaN above infinity.
+_IF_FINITE = "if(abs({0}) < double('inf'), {0}, NULL)"
+
 NOISE = 1e-9
 """Differences below this size are taken for floating-point error."""
 
 
-def finite(number: Column) -> Column:
-    """Null in place of NaN and the infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(number) < math.inf, number)
+def finite(column: str) -> Column:
+    """The column as a double, with null in place of NaN and the infinities."""
+    return F.expr(_IF_FINITE.format(f"double({quoted(column)})"))
 
 
-def parse_number(text: Column) -> Column:
-    """The finite decimal number that the text spells, ignoring outer white space, or null."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
+def parse_number(column: str) -> Column:
+    """The finite decimal number that a text spells, ignoring outer white space, or null."""
+    text = quoted(column)
+    number = _IF_FINITE.format(f"try_cast({text} AS double)")
+    return F.expr(f"if({text} RLIKE r'{_DECIMAL_NUMBER}', {number}, NULL)")
 
 
-def ratio(dividend: Column | str, divisor: Column | str) -> Column:
-    """The quotient, or null where the divisor is 0 or the quotient is not finite."""
-    return finite(F.try_divide(dividend, divisor))
+def ratio(dividend: str, divisor: str) -> Column:
+    """The quotient of two columns, or null where the divisor is 0 or the result is not finite."""
+    return F.expr(_IF_FINITE.format(f"try_divide({quoted(dividend)}, {quoted(divisor)})"))
 
 
 def or_zero(number: Column | str) -> Column:
@@ -46,12 +51,10 @@ def round_stably(number: Column, decimals: int = 6) -> Column:
     """Round so that values that differ only by summation order become equal.
 
     Means of short decimals often fall exactly on a half, where noise would decide the direction.
-    The tipping point therefore lies a little below the half.
+    The tipping point therefore lies a little below the half. The result is never negative zero.
     """
     scale = 10.0**decimals
-    scaled = number * scale + 0.501
-    # Spark's floor gives a long. Doubles too large for one have no fraction to drop.
-    return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled)).otherwise(scaled) / scale
+    return F.rint(number * scale + 0.001) / scale + 0.0
 
 
 def logit(probability: Column) -> Column:

@@ -16,8 +16,8 @@ def quoted(column_name: str) -> str:
 
 
 def string_literal(text: str) -> str:
-    """The text as a SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """The text as a SQL literal. Even inside quotes, Spark would substitute a bare ${name}."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def parse_date(text: Column) -> Column:
@@ -47,7 +47,8 @@ def csv_fields(line: Column, width: int) -> Column:
 
     def unquote(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+        text = F.when(field.startswith('"'), inner).otherwise(field)
+        return F.when(text != "", text)
 
     fields = F.array(*[F.regexp_extract(line, record, group + 1) for group in range(width)])
     return F.when(line.rlike(record), F.transform(fields, unquote))

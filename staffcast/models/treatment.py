@@ -119,7 +119,7 @@ def fit_treatment(
     summary = rows.agg(
         F.count("*"),
         F.avg(label),
-        *[F.struct(F.count(value), F.avg(value)) for value in map(_finite_column, numeric)],
+        *[F.struct(F.count(value), F.avg(value)) for value in map(finite, numeric)],
     )
     n_rows, base_rate, *per_column = summary.first()
     means = {column: mean or 0.0 for column, (_, mean) in zip(numeric, per_column)}
@@ -190,10 +190,6 @@ def score_variables(encoded: DataFrame, variables: Sequence[Variable], label: st
     return scores
 
 
-def _finite_column(column: str) -> Column:
-    return finite(F.expr(f"double({quoted(column)})"))
-
-
 def _count_labels(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(label).alias("positives"))
 
@@ -205,7 +201,7 @@ def _logit_code(positives: Column, n: Column, base_rate: Column) -> Column:
 
 
 def _impute(rows: DataFrame, means: Mapping[str, float]) -> DataFrame:
-    known = {column: _finite_column(column) for column in means}
+    known = {column: finite(column) for column in means}
     return rows.withColumns(
         {column: F.coalesce(value, F.lit(means[column])) for column, value in known.items()}
         | {f"{column}_is_bad": flag(value.isNull()) for column, value in known.items()}

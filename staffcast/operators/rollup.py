@@ -24,6 +24,20 @@ MERGEABLE = {
     "std": "stddev_samp({0}) * if(min({0}) = max({0}), 0, 1)",
 }
 
+# The same statistics and the median, from the sorted array of a small group's values and its sum.
+_OF_SORTED = {
+    "mean": "try_divide({sum}, size({values}))",
+    "sum": "{sum}",
+    "min": "get({values}, 0)",
+    "max": "get({values}, size({values}) - 1)",
+    "median": "(get({values}, size({values}) - 1 >> 1) + get({values}, size({values}) >> 1)) / 2",
+    "std": """
+        CASE WHEN size({values}) < 2 THEN NULL
+             WHEN {values}[0] = element_at({values}, -1) THEN 0
+             ELSE sqrt(aggregate({values}, 0D, (m2, x) -> m2 + pow(x - {sum} / size({values}), 2))
+                       / (size({values}) - 1)) END""",
+}
+
 
 def statistic(measure: str, name: str) -> Column:
     """The aggregate `<measure>_<name>` for any statistic but the median. Nulls are skipped."""
@@ -36,48 +50,59 @@ def rollup(
     measures: Sequence[str],
     statistics: Sequence[str] = STATISTICS,
 ) -> DataFrame:
-    """One row per group with non-null keys: `n_rows` and every `<measure>_<statistic>`."""
-    rows = rows.select(*keys, *measures).dropna(subset=list(keys))
-    mergeable = [F.expr("count(*) AS n_rows")]
-    mergeable += [statistic(m, name) for m in measures for name in statistics if name != "median"]
+    """One row per group with non-null keys: `n_rows` and every `<measure>_<statistic>`.
+
+    A median needs all of a group's values. So the groups are counted first, and only those within
+    the size limit are gathered in one place.
+    """
+    rows = rows.selectExpr(*map(quoted, (*keys, *measures))).dropna(subset=list(keys))
     if "median" not in statistics or not measures:
-        return rows.groupBy(*keys).agg(*mergeable)
+        return _mergeable(rows, keys, measures, statistics)
 
     limit = Limits.of(rows.sparkSession).group_rows
     large = Lookup.of(rows.groupBy(*keys).count().filter(F.col("count") > limit), keys)
     if large.n_rows == 0:
-        summary = _small_groups(rows, keys, measures, mergeable)
-    else:
-        summary = _small_groups(large.join(rows, "anti"), keys, measures, mergeable).unionByName(
-            _large_groups(large.join(rows, "semi"), keys, measures, mergeable)
-        )
-    names = [*keys, "n_rows", *(f"{m}_{name}" for m in measures for name in statistics)]
-    return summary.selectExpr(*map(quoted, names))
+        return _small_groups(rows, keys, measures, statistics)
+    small_summary = _small_groups(large.join(rows, "anti"), keys, measures, statistics)
+    large_rows = large.join(rows, "semi")
+    large_summary = _mergeable(large_rows, keys, measures, statistics).join(
+        _large_medians(large_rows, keys, measures), list(keys), "left"
+    )
+    return small_summary.unionByName(large_summary)
 
 
-def _small_groups(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], mergeable: Sequence[Column]
+def _mergeable(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], statistics: Sequence[str]
 ) -> DataFrame:
-    """Medians from the sorted values of groups that are known to be small."""
-    lists = [quoted(f"{measure}_median") for measure in measures]
-    collected = [
-        F.expr(f"sort_array(collect_list({quoted(measure)})) AS {values}")
-        for measure, values in zip(measures, lists)
-    ]
-    middles = {
-        f"{measure}_median": F.expr(
-            f"(get({v}, int((size({v}) - 1) DIV 2)) + get({v}, int(size({v}) DIV 2))) / 2"
-        )
-        for measure, v in zip(measures, lists)
-    }
-    # Every value has to travel, and plain rows are smaller than partial aggregates with lists.
-    grouped = rows.repartition(*keys).groupBy(*keys)
-    return grouped.agg(*mergeable, *collected).withColumns(middles)
+    aggregates = [statistic(m, name) for m in measures for name in statistics if name != "median"]
+    return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), *aggregates)
 
 
-def _large_groups(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], mergeable: Sequence[Column]
+def _small_groups(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], statistics: Sequence[str]
 ) -> DataFrame:
+    arrays, sums, results = [], [], []
+    for at, measure in enumerate(measures):
+        values, total = f"_values_{at}", f"_sum_{at}"
+        arrays.append(f"sort_array(array_compact(_rows.{quoted(measure)})) AS {values}")
+        sums.append(f"aggregate({values}, 0D, (sum, x) -> sum + x) AS {total}")
+        results += [
+            f"{_OF_SORTED[name].format(values=values, sum=total)} AS {quoted(f'{measure}_{name}')}"
+            for name in statistics
+        ]
+    gathered = F.expr(f"collect_list(struct({', '.join(map(quoted, measures))})) AS _rows")
+    return (
+        # Every value has to travel, and plain rows are smaller than partial lists.
+        rows.repartition(*keys)
+        .groupBy(*keys)
+        .agg(gathered)
+        .selectExpr("*", *arrays)
+        .selectExpr("*", *sums)
+        .selectExpr(*map(quoted, keys), "bigint(size(_rows)) AS n_rows", *results)
+    )
+
+
+def _large_medians(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Medians from value counts that are spread over range partitions."""
     counts = (
         rows.select(*keys, stack(measures, "measure"))
@@ -85,7 +110,7 @@ def _large_groups(
         .groupBy(*keys, "measure", "value")
         .agg(F.expr("count(*) AS n"))
     )
-    medians = (
+    return (
         running_totals(counts, ["value"], ["n"], by=[*keys, "measure"])
         .filter("2 * n_so_far >= n_total AND 2 * (n_so_far - n) <= n_total")
         .groupBy(*keys)
@@ -96,4 +121,3 @@ def _large_groups(
             ]
         )
     )
-    return rows.groupBy(*keys).agg(*mergeable).join(medians, list(keys), "left")

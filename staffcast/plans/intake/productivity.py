@@ -40,8 +40,8 @@ def clean(raw: DataFrame) -> DataFrame:
         .drop("provider_number")
         .withColumnsRenamed({"dept_name": "dept", "provider_npi": "npi"})
         .withColumns(
-            {amount: finite(F.col(amount)) for amount in AMOUNTS}
-            | {counter: or_zero(parse_number(F.col(counter))) for counter in COUNTERS}
+            {amount: finite(amount) for amount in AMOUNTS}
+            | {counter: or_zero(parse_number(counter)) for counter in COUNTERS}
         )
         .withColumns({name: ratio(*counters) for name, counters in RATIOS.items()})
     )
@@ -96,7 +96,7 @@ def counter_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, "provider_productivity")
         .select("post_pd", stack(COUNTERS, "counter", "text"))
-        .withColumn("number", parse_number(F.col("text")))
+        .withColumn("number", parse_number("text"))
         .groupBy("post_pd", "counter")
         .agg(
             F.expr("count(*) - count(text) AS n_null"),

@@ -192,7 +192,7 @@ def provider_trend_features(
         read_table(spark, data_dir, "provider_productivity")
         .filter(F.isnotnull("provider_number") & study.calendar.contains(F.col("post_pd")))
         .groupBy("provider_number", "post_pd")
-        .agg(*[F.sum(finite(F.col(amount))).alias(amount) for amount in amounts])
+        .agg(*[F.sum(finite(amount)).alias(amount) for amount in amounts])
     )
     panel = densify(observed, ["provider_number"], "post_pd", study.calendar)
     return derive_series(panel, "provider_number", amounts, study.windows)

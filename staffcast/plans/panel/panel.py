@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffcast.concurrency import run_together
 from staffcast.operators.rollup import STATISTICS, rollup
 from staffcast.plans.intake.productivity import MEASURES, read_clean
 from staffcast.plans.intake.registry import FLAGS, build_lookup, enrich, read_providers
 from staffcast.plans.panel.labels import horizon_labels
+from staffcast.sources.scratch import checkpoint
 from staffcast.study import DEFAULT_STUDY, KEYS, LABELS, Study
 
 ROW_COUNT = "post_pd_count"
@@ -71,12 +74,17 @@ def panel_with(
     needed = [(m, s) for m in MEASURES for s in STATISTICS if f"{m}_{s}" in base_features]
     measures = [measure for measure in MEASURES if any(m == measure for m, _ in needed)]
     statistics = [statistic for statistic in STATISTICS if any(s == statistic for _, s in needed)]
-    summary = department_rollup(spark, data_dir, study, measures=measures, statistics=statistics)
-    panel = horizon_labels(spark, data_dir, study).join(summary, list(KEYS), "left")
+    parts = [
+        partial(horizon_labels, spark, data_dir, study),
+        partial(department_rollup, spark, data_dir, study, measures=measures, statistics=statistics),
+    ]
     if any(feature.startswith(FLAGS) for feature in base_features):
-        flag_rates = department_flag_rates(spark, data_dir, study, lookup=lookup)
-        panel = panel.join(flag_rates, list(KEYS), "left")
-    return panel
+        # Each of these parts first runs small jobs to size its joins, so they are worth overlapping.
+        parts.append(partial(department_flag_rates, spark, data_dir, study, lookup=lookup))
+        frames = run_together(spark, *[lambda part=part: checkpoint(part()) for part in parts])
+    else:
+        frames = [part() for part in parts]
+    return reduce(lambda panel, more: panel.join(more, list(KEYS), "left"), frames)
 
 
 def build_panel(

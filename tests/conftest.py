@@ -69,3 +69,11 @@ def awkward(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return Dataset(str(folder))
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keep Spark from merging the shuffle partitions of a small input into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
