@@ -34,7 +34,8 @@ def parse_json(text: Column, schema: str) -> Column:
     """
     wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
     parsed = F.from_json(wrapped, f"document struct<{schema}>, closed boolean", _STANDARD_JSON)
-    return F.when(parsed["closed"], parsed["document"])
+    # Bound to a lambda variable, the text is parsed once rather than once per mention.
+    return F.transform(F.array(parsed), lambda it: F.when(it["closed"], it["document"]))[0]
 
 
 def csv_fields(line: Column, width: int) -> Column:

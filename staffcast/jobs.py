@@ -42,6 +42,7 @@ from staffcast.plans.forecast.requests import (
     forecast_requests,
 )
 from staffcast.plans.forecast.thresholds import request_threshold_discovery
+from staffcast.plans.intake.coverage import month_calendar
 from staffcast.plans.intake.productivity import (
     category_value_counts,
     clean_productivity,
@@ -109,6 +110,7 @@ from staffcast.streaming.jobs import (
 __all__ = [
     "request_labels",
     "daily_request_counts",
+    "month_calendar",
     "clean_productivity",
     "productivity_csv_round_trip",
     "category_value_counts",

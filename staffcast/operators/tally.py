@@ -1,11 +1,12 @@
 """Sorted value counts of many features at once, in blocks of bounded size.
 
 Exact percentiles, AUC, tree splits and logistic fits all follow from how many rows of each class
-have each value. A tally holds those counts for every feature and label after a single shuffle:
+have each value. A tally holds those counts for every feature and label:
 
 1. Each task counts the values that it reads, so a hot value leaves it as one entry.
 2. Each feature is cut into value ranges at approximate quantiles. They only balance the work.
-3. Spark brings the pieces of a range together, where they are merged into a block.
+3. Spark brings the pieces of a range together, where they are merged into a block. A feature of
+   very many blocks goes through steps 2 and 3 repeatedly, so that pieces never become tiny.
 4. A window over the blocks' sizes tells each block how many rows lie before it.
 
 A block is one row, so later passes cost NumPy time per value and Spark time per block.
@@ -43,7 +44,9 @@ ALL_ROWS = "*"
 """The label that every tally has in slot 0. All rows are in its class 0."""
 
 _CHUNK_VALUES = 8_000_000
-_PROBES_PER_BLOCK = 64
+_FAN_OUT = 64
+_PROBES_PER_RANGE = 64
+_BLOCK = ("feature", "block")
 _PIECES = "feature string, block bigint, entries binary"
 _OUTLINED = f"{_PIECES}, sizes array<bigint>, lows array<double>, highs array<double>"
 
@@ -137,9 +140,7 @@ def count_values(
         pieces = _folded_pieces(coded, len(slots), n_folds, fold_order, n_tasks)
     else:
         pieces = _plain_pieces(coded)
-    if n_blocks > 1:
-        pieces = _cut_into_ranges(checkpoint(pieces), n_blocks, block_values)
-    blocks = checkpoint(_merge_pieces(pieces, len(slots), block_values, n_tasks))
+    blocks = _sort_into_blocks(pieces, n_blocks, block_values, len(slots), n_tasks)
     placed = _place(blocks, len(slots)) if n_blocks > 1 else _place_alone(blocks, len(slots))
     return Tally(placed, tuple(features.names), tuple(slots), tuple(named), n_folds, n_blocks)
 
@@ -226,35 +227,55 @@ def _chunks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Recor
         yield pa.concat_batches(pending)
 
 
-def _cut_into_ranges(pieces: DataFrame, n_blocks: int, block_values: int) -> DataFrame:
-    rate = min(1.0, _PROBES_PER_BLOCK / block_values)
+def _sort_into_blocks(
+    pieces: DataFrame, n_blocks: int, block_values: int, n_slots: int, n_tasks: int
+) -> DataFrame:
+    """Narrow the value ranges until each is one block. Until then, several tasks share a range."""
+    if n_blocks == 1:
+        return checkpoint(_merge_pieces(pieces, 1, block_values, n_slots, n_tasks))
+    stored, blocks_per_range = checkpoint(pieces), n_blocks
+    while blocks_per_range > 1:
+        n_ranges = min(blocks_per_range, _FAN_OUT)
+        blocks_per_range = math.ceil(blocks_per_range / n_ranges)
+        narrower = _cut_ranges(stored, n_ranges, blocks_per_range * block_values)
+        merged = _merge_pieces(narrower, blocks_per_range, block_values, n_slots, n_tasks)
+        stored = checkpoint(merged)
+    return stored
+
+
+def _cut_ranges(pieces: DataFrame, n_ranges: int, range_values: int) -> DataFrame:
+    """Cut every range into `n_ranges` of at most about `range_values` entries."""
+    rate = _PROBES_PER_RANGE / range_values
 
     def probe(piece: Record) -> Iterator[Record]:
         values = Entries.unpack(piece["entries"]).values
         drawn = np.random.default_rng().random(len(values)) < rate
-        yield {"feature": piece["feature"], "probes": values[drawn]}
+        yield piece | {"probes": values[drawn]}
 
     def cut(piece: Record) -> Iterator[Record]:
         entries = Entries.unpack(piece["entries"])
         ranges = np.searchsorted(piece["edges"] or [], entries.values)
-        blocks, starts = np.unique(ranges, return_index=True)
+        blocks, starts = np.unique(piece["block"] * n_ranges + ranges, return_index=True)
         for block, start, stop in zip(blocks, starts, [*starts[1:], None]):
             part = Entries(*(array[start:stop] for array in entries))
             yield {"feature": piece["feature"], "block": block, "entries": part.pack()}
 
-    shares = ", ".join(f"{block / n_blocks!r}D" for block in range(1, n_blocks))
-    quantiles = f"percentile_approx(probe, array({shares}), {8 * n_blocks})"
+    shares = ", ".join(f"{step / n_ranges!r}D" for step in range(1, n_ranges))
     edges = (
-        map_records(pieces, probe, "feature string, probes array<double>")
-        .select("feature", F.explode("probes").alias("probe"))
-        .groupBy("feature")
-        .agg(F.expr(f"array_distinct({quantiles}) AS edges"))
+        map_records(pieces, probe, "feature string, block bigint, probes array<double>")
+        .select(*_BLOCK, F.explode("probes").alias("probe"))
+        .groupBy(*_BLOCK)
+        .agg(F.expr(f"percentile_approx(probe, array({shares}), {16 * n_ranges}) AS edges"))
     )
     # The join stores the edges, so a retried task cuts at the same places.
-    return map_records(lookup_join(pieces, edges, ["feature"]), cut, _PIECES)
+    return map_records(lookup_join(pieces, edges, _BLOCK), cut, _PIECES)
+
 
+def _merge_pieces(
+    pieces: DataFrame, n_shares: int, block_values: int, n_slots: int, n_tasks: int
+) -> DataFrame:
+    """Merge the pieces of each range into `n_shares` rows."""
 
-def _merge_pieces(pieces: DataFrame, n_slots: int, block_values: int, n_tasks: int) -> DataFrame:
     def merge(group: Iterator[Record]) -> Record:
         held, unmerged = [], 0
         for piece in group:
@@ -265,7 +286,8 @@ def _merge_pieces(pieces: DataFrame, n_slots: int, block_values: int, n_tasks: i
         entries = Entries.merge(held)
         return {"entries": entries.pack()} | entries.outline(n_slots)
 
-    return map_groups(pieces, ["feature", "block"], merge, _OUTLINED, n_tasks)
+    shared = pieces.withColumn("share", F.expr(f"pmod(hash(spark_partition_id()), {n_shares})"))
+    return map_groups(shared, [*_BLOCK, "share"], merge, _OUTLINED, n_tasks)
 
 
 def _place(blocks: DataFrame, n_slots: int) -> DataFrame:
@@ -277,22 +299,20 @@ def _place(blocks: DataFrame, n_slots: int) -> DataFrame:
         return f"array({', '.join(template.format(index) for index in range(length))})"
 
     places = blocks.selectExpr(
-        "feature",
-        "block",
+        *_BLOCK,
         each(f"coalesce(sum(sizes[{{}}]) {earlier}, 0)", 2 * n_slots) + " AS before",
         each(f"sum(sizes[{{}}]) {whole}", 2 * n_slots) + " AS total",
         each(f"coalesce(max(highs[{{}}]) {earlier}, double('-inf'))", n_slots) + " AS previous",
         each(f"min(lows[{{}}]) {whole}", n_slots) + " AS lowest",
         each(f"max(highs[{{}}]) {whole}", n_slots) + " AS highest",
     )
-    return lookup_join(blocks.select("feature", "block", "entries"), places, ["feature", "block"])
+    return lookup_join(blocks.select(*_BLOCK, "entries"), places, _BLOCK)
 
 
 def _place_alone(blocks: DataFrame, n_slots: int) -> DataFrame:
     """What `_place` comes to when every feature fits into one block."""
     return blocks.selectExpr(
-        "feature",
-        "block",
+        *_BLOCK,
         "entries",
         f"array_repeat(0L, {2 * n_slots}) AS before",
         "sizes AS total",

@@ -28,7 +28,7 @@ def roc_curve(
 
 def approx_roc_curve(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """A ROC curve of 101 points, small enough to plot, for every measure."""
-    rows = labelled_providers(spark, data_dir, study)
+    rows = labelled_providers(spark, data_dir, study, heavy_work=True)
     curves = metrics.approximate_roc_curves(rows, MEASURES, "target")
     return curves.withColumnRenamed("score", "measure")
 
@@ -60,5 +60,5 @@ def provider_measure_trees(
 
 
 def _tally(spark: SparkSession, data_dir: str, study: Study) -> Tally:
-    rows = labelled_providers(spark, data_dir, study)
+    rows = labelled_providers(spark, data_dir, study, heavy_work=True)
     return count_values(FeatureSet.from_wide(rows, MEASURES, ["target"]), ["target"])

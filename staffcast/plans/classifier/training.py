@@ -11,6 +11,7 @@ from staffcast.operators.joins import Lookup
 from staffcast.operators.ordering import number_rows, with_row_id
 from staffcast.operators.splits import random_side
 from staffcast.plans.intake.productivity import AMOUNTS, ATTRIBUTES, COUNTERS, MEASURES, read_clean
+from staffcast.plans.intake.registry import read_providers
 from staffcast.plans.panel.labels import monthly_targets
 from staffcast.study import DEFAULT_STUDY, KEYS, Study
 
@@ -30,7 +31,9 @@ DEFAULTS = {
 }
 
 
-def labelled_providers(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+def labelled_providers(
+    spark: SparkSession, data_dir: str, study: Study, heavy_work: bool = False
+) -> DataFrame:
     """The rows of `training_table`.
 
     A left join from months to provider rows would put all rows of a large department-month into
@@ -38,9 +41,11 @@ def labelled_providers(spark: SparkSession, data_dir: str, study: Study) -> Data
     """
     calendar = study.training_calendar
     months = Lookup.of(monthly_targets(spark, data_dir, calendar), KEYS)
-    providers = read_clean(spark, data_dir).filter(calendar.contains(F.col("post_pd")))
+    in_calendar = calendar.contains(F.col("post_pd"))
+    providers = read_clean(spark, data_dir, heavy_work).filter(in_calendar)
+    active = read_providers(spark, data_dir).filter(in_calendar).select(*KEYS).distinct()
     matched = months.join(providers, "inner").withColumn("matched", F.lit(True))
-    idle = months.frame.join(providers.select(*KEYS).distinct(), list(KEYS), "anti")
+    idle = months.frame.join(active, list(KEYS), "anti")
     return matched.selectExpr(*KEYS, "target", "matched", *ATTRIBUTES, *MEASURES).unionByName(
         idle.withColumn("matched", F.lit(False)), allowMissingColumns=True
     )

@@ -11,7 +11,7 @@ from staffcast.operators.ordering import number_rows
 from staffcast.operators.reshape import lower_case_names, stack
 from staffcast.sources.csv_files import read_csv, write_csv
 from staffcast.sources.scratch import new_folder
-from staffcast.sources.tables import read_sql, read_table, read_whole_table
+from staffcast.sources.tables import read_sql, read_table, read_whole_table, use_all_cores
 
 CATEGORIES = ("gender", "provider_type", "provider_specialty", "provider_reporting_specialty")
 ATTRIBUTES = ("npi", "provider_name", *CATEGORIES)
@@ -50,9 +50,13 @@ def clean(raw: DataFrame) -> DataFrame:
     return parsed.selectExpr(*leading, *map(quoted, further))
 
 
-def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table with its declared columns only, which is all that later jobs use."""
-    return clean(read_table(spark, data_dir, "provider_productivity"))
+def read_clean(spark: SparkSession, data_dir: str, heavy_work: bool = False) -> DataFrame:
+    """The cleaned table with its declared columns only, which is all that later jobs use.
+
+    Announce `heavy_work` per row to have a table of few splits dealt over all cores first.
+    """
+    raw = read_table(spark, data_dir, "provider_productivity")
+    return clean(use_all_cores(raw) if heavy_work else raw)
 
 
 def clean_productivity(spark: SparkSession, data_dir: str, *, sql: str | None = None) -> DataFrame:
@@ -74,7 +78,7 @@ def productivity_csv_round_trip(
     Every value survives, except that CSV cannot tell an empty string from a missing one.
     """
     path = f"{output_dir or new_folder(spark, 'export')}/productivity"
-    cleaned = clean_productivity(spark, data_dir)
+    cleaned = clean(use_all_cores(read_whole_table(spark, data_dir, "provider_productivity")))
     write_csv(cleaned, path)
     return read_csv(spark, path, cleaned.schema)
 

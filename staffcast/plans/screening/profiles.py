@@ -90,4 +90,4 @@ def approx_rollup_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measures(spark: SparkSession, data_dir: str) -> FeatureSet:
-    return FeatureSet.from_wide(read_clean(spark, data_dir), MEASURES)
+    return FeatureSet.from_wide(read_clean(spark, data_dir, heavy_work=True), MEASURES)

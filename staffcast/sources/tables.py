@@ -50,13 +50,27 @@ def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return spark.read.schema(StructType(declared.fields + further)).parquet(path)
 
 
-def read_sql(spark: SparkSession, data_dir: str, text: str) -> DataFrame:
-    """Run Spark SQL in which the folder's input tables go by their names."""
+def read_sql(
+    spark: SparkSession, data_dir: str, text: str, arguments: dict | None = None
+) -> DataFrame:
+    """Run Spark SQL in which the folder's input tables go by their names, as temporary views.
+
+    `arguments` gives the values of `:name` parameters.
+    """
     present = child_names(spark, data_dir)
     for name in SCHEMAS:
-        if f"{name}.parquet" in present:
+        if name in text.lower() and f"{name}.parquet" in present:
             read_whole_table(spark, data_dir, name).createOrReplaceTempView(name)
-    return spark.sql(text)
+    return spark.sql(text, arguments)
+
+
+def use_all_cores(stored: DataFrame) -> DataFrame:
+    """Deal out a table or checkpoint that has fewer splits than there are cores.
+
+    It pays before heavy work per row. Large inputs have enough splits and are left alone.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
