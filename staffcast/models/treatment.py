@@ -11,12 +11,14 @@ import json
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffcast.concurrency import run_together
 from staffcast.functions.numbers import finite, flag, logit, or_zero, snap_to_zero
 from staffcast.functions.text import quoted, string_literal
 from staffcast.operators.joins import Lookup
@@ -116,24 +118,22 @@ def fit_treatment(
     rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str
 ) -> Treatment:
     """Learn the treatment of the given columns for a 0/1 label."""
-    summary = rows.agg(
-        F.count("*"),
-        F.avg(label),
-        *[F.struct(F.count(value), F.avg(value)) for value in map(finite, numeric)],
+    per_column = [F.struct(F.count(value), F.avg(value)) for value in map(finite, numeric)]
+    (n_rows, base_rate, *known), *counted = run_together(
+        rows.sparkSession,
+        rows.agg(F.count("*"), F.avg(label), *per_column).first,
+        *[partial(Lookup.of, _count_labels(rows, [c], label), [c]) for c in categorical],
     )
-    n_rows, base_rate, *per_column = summary.first()
-    means = {column: mean or 0.0 for column, (_, mean) in zip(numeric, per_column)}
-    incomplete = [column for column, (known, _) in zip(numeric, per_column) if known < n_rows]
+    means = {column: mean or 0.0 for column, (_, mean) in zip(numeric, known)}
+    incomplete = [column for column, (n_known, _) in zip(numeric, known) if n_known < n_rows]
 
+    codes = {
+        "prevalence_code": F.col("n") / n_rows,
+        "logit_code": _logit_code(F.col("positives"), F.col("n"), F.lit(base_rate or 0.0)),
+    }
     levels, frequent = {}, {}
-    for column in categorical:
-        codes = _count_labels(rows, [column], label).withColumns(
-            {
-                "prevalence_code": F.col("n") / n_rows,
-                "logit_code": _logit_code(F.col("positives"), F.col("n"), F.lit(base_rate or 0.0)),
-            }
-        )
-        levels[column] = Lookup.of(codes, [column])
+    for column, counts in zip(categorical, counted):
+        levels[column] = replace(counts, frame=counts.frame.withColumns(codes))
         common = levels[column].frame.filter(F.col("prevalence_code") >= FREQUENT_SHARE).collect()
         found = [row[column] for row in common]
         frequent[column] = sorted(found, key=lambda level: (level is not None, level))

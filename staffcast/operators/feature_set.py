@@ -67,12 +67,25 @@ class FeatureSet:
         return replace(self, frame=frame, suffixes=tuple(suffixes))
 
     def to_long(self) -> DataFrame:
-        """One row per observation and feature: the context, `feature` and `value`."""
+        """One row per observation and feature: the context, `feature_no` and `value`.
+
+        Numbers are far cheaper to group and join by than names; see `name_features`.
+        """
         context = [quoted(column) for column in self.context]
-        return self.frame.selectExpr("*", "posexplode(values) AS (_at, value)").selectExpr(
-            *context, f"concat(stem, {_array_of(self.suffixes)}[_at]) AS feature", "value"
+        first = f"({self._stem_number} - 1) * {len(self.suffixes)} AS _first"
+        return (
+            self.frame.selectExpr(*context, first, "values")
+            .selectExpr(*context, "_first", "posexplode(values) AS (_at, value)")
+            .selectExpr(*context, "_first + _at AS feature_no", "value")
         )
 
+    def name_features(self, numbered: DataFrame) -> DataFrame:
+        """Replace `feature_no`, a position in `names`, with a leading column `feature`."""
+        width = len(self.suffixes)
+        stem = f"{_array_of(self.stems)}[int(feature_no DIV {width})]"
+        suffix = f"{_array_of(self.suffixes)}[feature_no % {width}]"
+        return numbered.selectExpr(f"concat({stem}, {suffix}) AS feature", "*").drop("feature_no")
+
     def to_vectors(self) -> DataFrame:
         """One row per observation: the context, and `values` in the order of `names`.
 
@@ -80,7 +93,7 @@ class FeatureSet:
         """
         if len(self.stems) == 1:
             return self.frame.drop("stem")
-        ranked = f"struct(array_position({_array_of(self.stems)}, stem) AS rank, values)"
+        ranked = f"struct({self._stem_number} AS rank, values)"
         vector = F.expr(f"flatten(sort_array(collect_list({ranked})).values) AS values")
         return self.frame.groupBy(*self.context).agg(vector)
 
@@ -92,6 +105,10 @@ class FeatureSet:
         ]
         return self.to_vectors().selectExpr(*map(quoted, self.context), *columns)
 
+    @property
+    def _stem_number(self) -> str:
+        return f"int(array_position({_array_of(self.stems)}, stem))"
+
 
 def pack(
     frame: DataFrame, features: Sequence[str], context: Sequence[str], stem: str = "''"

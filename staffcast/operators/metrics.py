@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffcast.functions.numbers import NOISE, or_zero
+from staffcast.functions.sketches import sketched_quantiles
 from staffcast.operators.blocks import Sample
 from staffcast.operators.ordering import running_totals
 from staffcast.operators.records import Record
@@ -129,8 +130,8 @@ def approximate_roc_curves(rows: DataFrame, scores: Sequence[str], label: str) -
     off those two short lists. Tied scores lie on a straight line, as they do on the exact curve.
     """
     classes = ("negatives", "positives")
-    shares = ", ".join(f"{(step + 0.5) / _ROC_GRID}D" for step in range(_ROC_GRID))
-    grid = f"percentile_approx(if(label = {{}}, value, NULL), array({shares}), {2 * _ROC_GRID})"
+    shares = [(step + 0.5) / _ROC_GRID for step in range(_ROC_GRID)]
+    grid = sketched_quantiles("if(label = {0}, value, NULL)", shares)
     grids = (
         rows.select(F.col(label).alias("label"), stack(scores, "score"))
         .groupBy("score")

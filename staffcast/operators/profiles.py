@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffcast.functions.numbers import snap_to_zero
+from staffcast.functions.sketches import sketched_distinct_count, sketched_quantiles
 from staffcast.functions.text import quoted, string_literal
 from staffcast.operators.blocks import Sample
 from staffcast.operators.feature_set import FeatureSet
@@ -18,10 +19,8 @@ from staffcast.sources.tables import literal_table
 
 PERCENTILES = {"p5": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
-_SKETCH_ACCURACY = 1000
-"""Approximate percentiles are off by at most 0.1% of the rows."""
-_DISTINCT_SKETCH_BITS = 14
-"""Approximate distinct counts have a standard error of 0.8%."""
+_MEDIAN_ACCURACY = 1000
+"""Approximate medians are off by at most 0.1% of their group's rows."""
 
 # The fewest values that each statistic needs, and its bias-corrected form in terms of the number
 # of values and their summed central powers m2 to m4.
@@ -89,19 +88,17 @@ def describe(tally: Tally) -> DataFrame:
 
 def describe_approximately(features: FeatureSet) -> DataFrame:
     """The exact count, and distinct counts and percentiles from sketches, in one small shuffle."""
-    shares = ", ".join(f"{share}D" for share in PERCENTILES.values())
-    hashed = "if({0} IS NULL, NULL, xxhash64({0} + 0D))"
     sketched = _aggregate_each(
         features,
         n="count({0})",
-        cardinality=f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS}))",
-        percentiles=f"percentile_approx({{0}}, array({shares}), {_SKETCH_ACCURACY})",
+        cardinality=sketched_distinct_count("{0}"),
+        percentiles=sketched_quantiles("{0}", list(PERCENTILES.values())),
     )
     names = literal_table(sketched.sparkSession, zip(features.names), "feature string")
     percentiles = [f"percentiles[{at}] AS {name}" for at, name in enumerate(PERCENTILES)]
     return (
         names.join(sketched, "feature", "left")
-        .selectExpr("feature", "n", "least(cardinality, n) AS cardinality", *percentiles)
+        .selectExpr("feature", "n", "cardinality", *percentiles)
         .fillna(0, ["n", "cardinality"])
     )
 
@@ -110,7 +107,7 @@ def approximate_medians(rows: DataFrame, keys: Sequence[str], measures: Sequence
     """The exact count and a sketched median for every group and measure."""
     summaries = ", ".join(
         f"struct({string_literal(measure)} AS measure, count({quoted(measure)}) AS n, "
-        f"percentile_approx({quoted(measure)}, 0.5, {_SKETCH_ACCURACY}) AS median)"
+        f"percentile_approx({quoted(measure)}, 0.5, {_MEDIAN_ACCURACY}) AS median)"
         for measure in measures
     )
     grouped = rows.groupBy(*keys).agg(F.expr(f"array({summaries}) AS summaries"))

@@ -82,7 +82,7 @@ def treat_score_frame(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Every derived variable's correlation with the label, and whether it is recommended."""
-    rows = labelled_providers(spark, data_dir, study)
+    rows = labelled_providers(spark, data_dir, study, heavy_work=True)
     return literal_table(spark, _scores(treat_predictors(rows), rows), SCORE_SCHEMA)
 
 
@@ -112,7 +112,8 @@ def recommended_matrix(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> tuple[DataFrame, list[str]]:
     """Later rows with an MLlib vector of what the earlier months recommend, and its names."""
-    earlier, later = earlier_and_later(labelled_providers(spark, data_dir, study), study)
+    rows = labelled_providers(spark, data_dir, study, heavy_work=True)
+    earlier, later = earlier_and_later(rows, study)
     treatment = treat_predictors(earlier)
     scored = zip(treatment.variables, _scores(treatment, earlier))
     chosen = sorted(variable for variable, score in scored if score.recommended)

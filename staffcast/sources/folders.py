@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Data files, the committer's own files, and the checksums of both.
+_SPARK_OUTPUT = re.compile(r"\.?(part-|_)")
+
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names inside a folder, sorted; none if it does not exist."""
@@ -27,6 +32,13 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return finished_at(spark, folder) is not None
 
 
+def check_overwritable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but earlier Spark output, which an overwrite would erase."""
+    foreign = [name for name in child_names(spark, path) if not _SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier output; it holds {foreign[:3]}")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -49,11 +49,6 @@ class KeyedTable:
             whole = self._merge(self._stored_rows(current).unionByName(changes))
             self._write(whole, version, _SNAPSHOT)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        version = self._next_version()
-        self._write(self._stamped(rows, version), version, _SNAPSHOT)
-
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema)).withColumn("_version", F.lit(version))
 

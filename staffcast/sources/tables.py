@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staffcast.sources.folders import child_names
+from staffcast.sources.folders import check_overwritable, child_names
 
 SCHEMAS = {
     "hiring_requests": """
@@ -73,10 +73,11 @@ def use_all_cores(stored: DataFrame) -> DataFrame:
     return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return the stored rows."""
-    frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    check_overwritable(frame.sparkSession, path)
+    frame.write.parquet(path, mode="overwrite")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from staffcast.sources.folders import is_finished
 from staffcast.sources.keyed_table import KeyedTable
 from staffcast.sources.scratch import new_folder
-from staffcast.sources.tables import SCHEMAS, read_table, table_path
+from staffcast.sources.tables import SCHEMAS, read_table, table_path, write_table
 
 BACKFILL_BATCHES = 3
 
@@ -30,14 +31,14 @@ class Feed:
 def backfill_feed(spark: SparkSession, data_dir: str, table: str, output_dir: str) -> Feed:
     """A stored table as a feed of several batches.
 
-    A table of many files is streamed in place. One of too few files is first dealt into more, once.
+    A table of many files is streamed in place. One of too few is first dealt into more, once.
     """
     rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
     n_files = len(rows.inputFiles())
     if n_files < BACKFILL_BATCHES:
         path, n_files = f"{output_dir}/backfill/{table}", BACKFILL_BATCHES
         if not is_finished(spark, path):
-            rows.repartition(n_files).write.parquet(path, mode="overwrite")
+            write_table(rows.repartition(n_files), path)
     return Feed(path, min(math.ceil(n_files / BACKFILL_BATCHES), Feed.files_per_batch))
 
 
@@ -67,7 +68,9 @@ class StreamJob:
         rows = reader.option("maxFilesPerTrigger", feed.files_per_batch).parquet(feed.path)
         return cls(rows, feed, output_dir)
 
-    def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
+    def append(
+        self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()
+    ) -> StreamingQuery:
         """Append to a Parquet table, whose log hides the files of unfinished batches."""
         writer = rows.writeStream.format("parquet").option("path", f"{self.output_dir}/{name}")
         return self._start(writer.partitionBy(*partition_by), name)
@@ -96,7 +99,8 @@ class StreamJob:
         interval = self.feed.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         progress = f"{self.output_dir}/progress/{name}"
-        return writer.trigger(**trigger).option("checkpointLocation", progress).start()
+        with _one_state_partition_per_core(self.rows.sparkSession):
+            return writer.trigger(**trigger).option("checkpointLocation", progress).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -107,3 +111,17 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Applies unless the session sets a number. A stream keeps it for good and never adapts it."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

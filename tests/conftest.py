@@ -6,10 +6,9 @@ import os
 
 import pytest
 
-from staffcast.limits import SETTING_PREFIX
 from staffcast.session import get_session
 from tests.awkward_data import write_awkward_tables
-from tests.support import Dataset
+from tests.support import Dataset, lowered_limits
 
 
 @pytest.fixture(scope="session")
@@ -29,18 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Lower the size limits so far that small inputs take the paths meant for large ones."""
-    settings = {
-        SETTING_PREFIX + "broadcast_bytes": "0",
-        SETTING_PREFIX + "group_rows": "5",
-        SETTING_PREFIX + "block_values": "100",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with lowered_limits(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

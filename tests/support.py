@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from staffcast.definitions import sql_steps
+from staffcast.limits import SETTING_PREFIX
 from staffcast.sources.tables import SCHEMAS, table_path
 
 
@@ -30,6 +34,24 @@ class Dataset:
         return self.table(name, query).to_pandas()
 
 
+@contextmanager
+def lowered_limits(spark: SparkSession) -> Iterator[None]:
+    """Lower the size limits so far that small inputs take the paths meant for large ones."""
+    settings = {
+        SETTING_PREFIX + "broadcast_bytes": "0",
+        SETTING_PREFIX + "group_rows": "5",
+        SETTING_PREFIX + "block_values": "100",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding error."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))

@@ -54,6 +54,13 @@ def test_csv_is_gzipped_has_a_header_and_overwrites(spark, tmp_path):
     assert rows_of(inferred) == [(1, 0.5, 'a,"b"'), (2, None, None)]
 
 
+def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_csv_keeps_every_kind_of_text(spark, tmp_path):
     texts = ["\r", "a\r\nb", "\n", " ", "\t", "#", '""', "\\", '\\"', "\x00", "﻿", "x" * 10**5]
     frame = literal_table(spark, [(text, text) for text in texts], "first string, last string")

@@ -10,9 +10,10 @@ import pytest
 
 from staffcast import jobs
 from staffcast.models.classifier import Classifier
+from staffcast.plans.classifier.evaluation import SLOT_UTILISATION
 from staffcast.sources.tables import table_path
 from staffcast.streaming.feeds import Feed
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, auc
 
 
 def run_with_a_crash(spark, dataset, job: str, table: str, folder: Path):
@@ -65,6 +66,15 @@ def test_streamed_scores_equal_batch_scores(spark, awkward, tmp_path):
     assert scores.filter("probability BETWEEN 0 AND 1").count() == scores.count()
 
 
+def test_streamed_scores_hold_up_on_later_months(spark, medium):
+    later = medium.frame("training_table", "SELECT * FROM {} WHERE matched AND post_pd >= 201901")
+    labels = later[["dept", "post_pd", "target"]].drop_duplicates()
+    scores = jobs.stream_scoring(spark, medium.path).toPandas().merge(labels)
+    assert len(scores) == len(later)
+    baseline = auc(later[SLOT_UTILISATION], later["target"])
+    assert auc(scores["probability"], scores["target"]) >= baseline - 0.03
+
+
 def test_a_repeated_backfill_adds_nothing(spark, awkward, tmp_path):
     for _ in range(2):
         labels = jobs.stream_request_labels(spark, awkward.path, output_dir=str(tmp_path))
