@@ -6,7 +6,7 @@ partition is accumulated on its own, and the totals of the partitions before it
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,9 +56,8 @@ def running_totals(
     placed = lookup_join(ranged, offsets, [*by, "_part"], "inner", True)
     so_far = Window.partitionBy(*by, "_part").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return placed.withColumns(
-        {f"{count}_so_far": F.col(f"{count}_before") + F.sum(count).over(so_far) for count in counts}
-    ).drop("_part", *[f"{count}_before" for count in counts])
+    added = {f"{n}_so_far": F.col(f"{n}_before") + F.sum(n).over(so_far) for n in counts}
+    return placed.withColumns(added).drop("_part", *[f"{n}_before" for n in counts])
 
 
 def with_row_id(frame: DataFrame, name: str) -> DataFrame:
@@ -70,8 +69,6 @@ def _offsets(parts: DataFrame, by: Sequence[str], counts: Sequence[str]) -> Data
     """Add `<count>_before` and `<count>_total`. A group has at most one row per partition."""
     in_order = Window.partitionBy(*by).orderBy("_part")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added: Mapping[str, Column] = {
-        **{f"{count}_before": F.sum(count).over(in_order) - F.col(count) for count in counts},
-        **{f"{count}_total": F.sum(count).over(whole) for count in counts},
-    }
-    return parts.withColumns(added)
+    before = {f"{count}_before": F.sum(count).over(in_order) - F.col(count) for count in counts}
+    totals = {f"{count}_total": F.sum(count).over(whole) for count in counts}
+    return parts.withColumns(before | totals)

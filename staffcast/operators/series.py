@@ -15,9 +15,7 @@ from staffcast.functions.numbers import NOISE, or_zero
 from staffcast.functions.periods import Calendar, month_number
 
 
-def densify(
-    sparse: DataFrame, keys: Sequence[str], period: str, calendar: Calendar
-) -> DataFrame:
+def densify(sparse: DataFrame, keys: Sequence[str], period: str, calendar: Calendar) -> DataFrame:
     """Give every entity of `sparse` a row for each month, with nulls where it had none.
 
     `sparse` has at most one row per entity and month, and only months of the calendar.
@@ -52,11 +50,11 @@ def fill_gaps(
     false. A 'trailing' gap repeats the last value. 'leading' gaps and 'empty' series stay null.
     """
     by_month = Window.partitionBy(*keys).orderBy(period)
+    nearest = {"_before": "lag({}) IGNORE NULLS", "_after": "lead({}) IGNORE NULLS"}
     neighbours = {
-        "_before": "lag(value)",
-        "_before_at": "lag(_seen_at)",
-        "_after": "lead(value)",
-        "_after_at": "lead(_seen_at)",
+        side + suffix: F.expr(call.format(column)).over(by_month)
+        for side, call in nearest.items()
+        for suffix, column in (("", "value"), ("_at", "_seen_at"))
     }
     between = "_before + (_after - _before) * (_at - _before_at) / (_after_at - _before_at)"
     gap = """
@@ -67,9 +65,7 @@ def fill_gaps(
     month = month_number(F.col(period))
     return (
         series.withColumns({"_at": month, "_seen_at": F.when(F.isnotnull("value"), month)})
-        .withColumns(
-            {name: F.expr(f"{call} IGNORE NULLS").over(by_month) for name, call in neighbours.items()}
-        )
+        .withColumns(neighbours)
         .withColumns({"gap": F.expr(gap), "value": F.expr(filled)})
         .drop("_at", "_seen_at", *neighbours)
     )

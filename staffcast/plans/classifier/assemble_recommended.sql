@@ -3,7 +3,8 @@ WITH chosen AS (
     SELECT variable, (row_number() OVER (ORDER BY variable) - 1)::INT AS column_no
     FROM variable_scores WHERE sample = 'early' AND recommended
 ), entries AS (
-    SELECT dept, post_pd, npi, if(name LIKE '%code', 'provider_type_', '') || name AS variable, value
+    SELECT dept, post_pd, npi,
+           if(name LIKE '%code', 'provider_type_', '') || name AS variable, value
     FROM (SELECT dept, post_pd, npi, COLUMNS('fte|wrvus|appts|slots|code')::DOUBLE FROM treat_apply)
     UNPIVOT (value FOR name IN (COLUMNS(* EXCLUDE (dept, post_pd, npi))))
     UNION ALL

@@ -4,32 +4,34 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffcast.functions.numbers import ratio
 from staffcast.functions.periods import add_months
 from staffcast.plans.panel.features import kept_panel
 from staffcast.plans.panel.labels import add_lead_labels
-from staffcast.plans.panel.panel import BASE_FEATURES, ROW_COUNT
+from staffcast.plans.panel.panel import ROW_COUNT
 from staffcast.sources.scratch import checkpoint
-from staffcast.study import DEFAULT_STUDY, HORIZON_MONTHS, LEAD_LABELS, Study
+from staffcast.sources.tables import literal_table
+from staffcast.study import DEFAULT_STUDY, HORIZON_MONTHS, Study
 
-# Indicators of one month that a manager can read, and that compare across departments.
+# Indicators of one month that a manager can read: a base feature, or the ratio of two.
 CAPACITY_INDICATORS = {
-    "clinical_fte": "provider_clinical_fte_sum",
-    "slots_per_fte": "try_divide(slots_available_sum, provider_clinical_fte_sum)",
-    "slot_utilisation": "try_divide(completed_appts_sum, slots_available_sum)",
+    "clinical_fte": ("provider_clinical_fte_sum",),
+    "slots_per_fte": ("slots_available_sum", "provider_clinical_fte_sum"),
+    "slot_utilisation": ("completed_appts_sum", "slots_available_sum"),
 }
 INFLOW_INDICATORS = {
-    "new_patients_per_fte": "try_divide(new_patient_appts_scheduled_sum, provider_clinical_fte_sum)",
-    "days_waited": "try_divide(new_patient_appts_total_lag_sum, new_patient_appts_scheduled_sum)",
-    "seen_in_14_days": "try_divide(new_patient_appts_14_days_sum, new_patient_appts_scheduled_sum)",
+    "new_patients_per_fte": ("new_patient_appts_scheduled_sum", "provider_clinical_fte_sum"),
+    "days_waited": ("new_patient_appts_total_lag_sum", "new_patient_appts_scheduled_sum"),
+    "seen_in_14_days": ("new_patient_appts_14_days_sum", "new_patient_appts_scheduled_sum"),
 }
 _INDICATORS = CAPACITY_INDICATORS | INFLOW_INDICATORS
+
 _SIDES = ("capacity", "inflow")
-_PAIR = [f"{side}_indicator" for side in _SIDES]
+_PAIR = ("capacity_indicator", "inflow_indicator")
 _RULE = [f"{side}_{part}" for side in _SIDES for part in ("indicator", "is", "threshold")]
-_LONGEST = max(HORIZON_MONTHS)
 
 
 def request_threshold_discovery(
@@ -52,102 +54,116 @@ def request_threshold_discovery(
     `holdout_` columns whether the rule still works in later months.
     """
     months = checkpoint(_indicator_months(spark, data_dir, study))
-    rules = _count_rules(months, _quantiles(months, n_bins))
-
-    def rate(side: str, *given: str) -> str:
-        """The request rate over all rules with these thresholds, and the `given` directions."""
-        cell = ", ".join([*(name for name in _RULE if not name.endswith("_is")), *given])
-        over = f"OVER (PARTITION BY {cell})"
-        return f"try_divide(sum({side}within_{_LONGEST}) {over}, sum({side}n) {over})"
-
-    thresholds = Window.partitionBy(*_PAIR, "capacity_threshold", "inflow_threshold")
-    measured = rules.withColumn("share", F.try_divide("n", F.sum("n").over(thresholds))).selectExpr(
-        *_RULE,
-        "n",
-        "share",
-        *[f"try_divide(within_{days}, n) AS rate_{days}" for days in HORIZON_MONTHS],
-        f"try_divide(days, within_{_LONGEST}) AS mean_days",
-        f"{rate('')} AS base_rate_{_LONGEST}",
-        *[f"{rate('', side + '_is')} AS {side}_only_rate_{_LONGEST}" for side in _SIDES],
-        "holdout_n",
-        f"try_divide(holdout_within_{_LONGEST}, holdout_n) AS holdout_rate_{_LONGEST}",
-        f"{rate('holdout_')} AS holdout_base_rate_{_LONGEST}",
-    )
-    own, base = f"rate_{_LONGEST}", f"base_rate_{_LONGEST}"
-    scores = {
-        "lift": f"try_divide({own}, {base})",
-        "holdout_lift": f"try_divide(holdout_{own}, holdout_{base})",
-        "z": f"try_divide(({own} - {base}) * sqrt(n), sqrt({base} * (1 - {base})))",
-    }
+    rules = _measure(_count_rules(months, _candidate_thresholds(months, n_bins)))
     best_first = [F.desc_nulls_last("z"), *_RULE]
     return (
-        measured.filter(F.col("share") >= min_share)
-        .withColumns({name: F.expr(sql) for name, sql in scores.items()})
+        rules.filter(F.col("share") >= min_share)
         .withColumn("rank_no", F.row_number().over(Window.partitionBy(*_PAIR).orderBy(*best_first)))
         .filter("rank_no = 1")
+        # One rule per pair of indicators is left.
         .withColumn("rank_no", F.row_number().over(Window.orderBy(*best_first)))
     )
 
 
 def _indicator_months(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     """Observed months with a full follow-up: indicators, `days` to a request, and `holdout`."""
-    sums = [base for base in BASE_FEATURES if any(base in sql for sql in _INDICATORS.values())]
-    days = " ".join(f"WHEN {label} = 1 THEN {days}" for days, label in LEAD_LABELS.items())
-    holdout = f"post_pd >= {study.holdout_from}"
-    known_before = f"post_pd < {add_months(study.holdout_from, -HORIZON_MONTHS[_LONGEST])}"
+    base_features = sorted({ROW_COUNT, *itertools.chain(*_INDICATORS.values())})
+    indicators = [
+        (ratio(*terms) if len(terms) == 2 else F.col(terms[0])).alias(name)
+        for name, terms in _INDICATORS.items()
+    ]
+    days = "CASE WHEN lead_30 = 1 THEN 30 WHEN lead_60 = 1 THEN 60 WHEN lead_90 = 1 THEN 90 END"
+    holdout = F.col("post_pd") >= study.holdout_from
+    known_earlier = F.col("post_pd") < add_months(study.holdout_from, -HORIZON_MONTHS[90])
     return (
-        add_lead_labels(kept_panel(spark, data_dir, study, [ROW_COUNT, *sums]))
-        .dropna(subset=[ROW_COUNT, LEAD_LABELS[_LONGEST]])
-        .filter(f"{holdout} OR {known_before}")
-        .selectExpr(
-            f"{holdout} AS holdout",
-            f"CASE {days} END AS days",
-            *[f"{sql} AS {name}" for name, sql in _INDICATORS.items()],
-        )
+        add_lead_labels(kept_panel(spark, data_dir, study, base_features))
+        .dropna(subset=[ROW_COUNT, "lead_90"])
+        .filter(holdout | known_earlier)
+        .select(holdout.alias("holdout"), F.expr(days).alias("days"), *indicators)
     )
 
 
-def _quantiles(months: DataFrame, n_bins: int) -> dict[str, str]:
-    """Each indicator's candidate thresholds, to three significant digits, as a SQL array."""
+def _candidate_thresholds(months: DataFrame, n_bins: int) -> dict[str, list[float]]:
+    """Each indicator's quantiles before the hold-out, to three significant digits."""
     shares = [step / n_bins for step in range(1, n_bins)]
-    found = months.filter("NOT holdout").approxQuantile(list(_INDICATORS), shares, 1e-4)
-    rounded = (dict.fromkeys(f"{value:.3g}D" for value in values) for values in found)
+    quantiles = months.filter("NOT holdout").approxQuantile(list(_INDICATORS), shares, 1e-4)
     return {
-        name: f"CAST(array({', '.join(values)}) AS array<double>)"
-        for name, values in zip(_INDICATORS, rounded)
+        name: sorted({float(f"{value:.3g}") for value in values})
+        for name, values in zip(_INDICATORS, quantiles)
     }
 
 
-def _count_rules(months: DataFrame, thresholds: dict[str, str]) -> DataFrame:
+def _count_rules(months: DataFrame, thresholds: dict[str, list[float]]) -> DataFrame:
     """Outcomes per rule. The months are counted once into a small grid, which the rules sum."""
 
-    def binned(side: str, name: str) -> str:
-        return (
-            f"'{name}' AS {side}_indicator, "
-            f"if({name} IS NULL, NULL, size(filter({thresholds[name]}, t -> {name} > t))) AS {side}"
-        )
+    def binned(side: str, name: str) -> list[Column]:
+        edges = F.lit(thresholds[name]).cast("array<double>")
+        exceeded = F.size(F.filter(edges, lambda edge: F.col(name) > edge))
+        bin_no = F.when(F.isnotnull(name), exceeded)
+        return [F.lit(name).alias(f"{side}_indicator"), bin_no.alias(f"{side}_bin")]
 
-    pairs = itertools.product(CAPACITY_INDICATORS, INFLOW_INDICATORS)
-    cells = ", ".join(f"struct({', '.join(map(binned, _SIDES, pair))})" for pair in pairs)
+    capacities = [binned("capacity", name) for name in CAPACITY_INDICATORS]
+    inflows = [binned("inflow", name) for name in INFLOW_INDICATORS]
+    cells = [F.struct(*capacity, *inflow) for capacity in capacities for inflow in inflows]
     grid = (
-        months.selectExpr("holdout", "days", f"inline(array({cells}))")
-        .dropna(subset=list(_SIDES))
-        .groupBy("holdout", "days", *_PAIR, *_SIDES)
+        months.select("holdout", "days", F.inline(F.array(*cells)))
+        .dropna(subset=["capacity_bin", "inflow_bin"])
+        .groupBy("holdout", "days", *_PAIR, "capacity_bin", "inflow_bin")
         .count()
     )
-    by_name = ", ".join(f"'{name}', {array}" for name, array in thresholds.items())
+
+    # Each bin lies on one side of each of its indicator's thresholds.
+    conditions = [
+        (name, bin_no, "above" if bin_no > at else "at most", threshold)
+        for name, values in thresholds.items()
+        for at, threshold in enumerate(values)
+        for bin_no in range(len(values) + 1)
+    ]
     for side in _SIDES:
-        each = f"posexplode(map({by_name})[{side}_indicator]) AS (at, {side}_threshold)"
-        direction = F.expr(f"if({side} > at, 'above', 'at most')")
-        grid = grid.selectExpr("*", each).withColumn(f"{side}_is", direction).drop("at")
+        schema = "{0}_indicator string, {0}_bin int, {0}_is string, {0}_threshold double"
+        met = literal_table(months.sparkSession, conditions, schema.format(side))
+        grid = grid.join(met, [f"{side}_indicator", f"{side}_bin"])
 
     totals = {
         "n": "NOT holdout",
-        **{f"within_{days}": f"NOT holdout AND days <= {days}" for days in HORIZON_MONTHS},
+        "within_30": "NOT holdout AND days <= 30",
+        "within_60": "NOT holdout AND days <= 60",
+        "within_90": "NOT holdout AND days <= 90",
         "holdout_n": "holdout",
-        f"holdout_within_{_LONGEST}": "holdout AND days IS NOT NULL",
+        "holdout_within_90": "holdout AND days <= 90",
     }
     return grid.groupBy(*_RULE).agg(
         *[F.expr(f"sum(if({rows}, count, 0)) AS {name}") for name, rows in totals.items()],
-        F.expr("sum(if(holdout, 0, count * days)) AS days"),
+        F.expr("sum(if(holdout, 0, count * days)) AS summed_days"),
+    )
+
+
+def _measure(rules: DataFrame) -> DataFrame:
+    def pooled(column: str, *same: str) -> Column:
+        """Two thresholds give four rules that divide all months between them."""
+        quadrants = Window.partitionBy(*_PAIR, "capacity_threshold", "inflow_threshold", *same)
+        return F.sum(column).over(quadrants)
+
+    def pooled_rate(prefix: str, *same: str) -> Column:
+        return F.try_divide(pooled(f"{prefix}within_90", *same), pooled(f"{prefix}n", *same))
+
+    standard_error = F.expr("sqrt(try_divide(base_rate_90 * (1 - base_rate_90), n))")
+    return rules.select(
+        *_RULE,
+        "n",
+        F.try_divide("n", pooled("n")).alias("share"),
+        *[ratio(f"within_{days}", "n").alias(f"rate_{days}") for days in HORIZON_MONTHS],
+        ratio("summed_days", "within_90").alias("mean_days"),
+        pooled_rate("").alias("base_rate_90"),
+        pooled_rate("", "capacity_is").alias("capacity_only_rate_90"),
+        pooled_rate("", "inflow_is").alias("inflow_only_rate_90"),
+        "holdout_n",
+        ratio("holdout_within_90", "holdout_n").alias("holdout_rate_90"),
+        pooled_rate("holdout_").alias("holdout_base_rate_90"),
+    ).withColumns(
+        {
+            "lift": ratio("rate_90", "base_rate_90"),
+            "holdout_lift": ratio("holdout_rate_90", "holdout_base_rate_90"),
+            "z": F.try_divide(F.expr("rate_90 - base_rate_90"), standard_error),
+        }
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,17 +73,25 @@ def panel_with(
     needed = [(m, s) for m in MEASURES for s in STATISTICS if f"{m}_{s}" in base_features]
     measures = [measure for measure in MEASURES if any(m == measure for m, _ in needed)]
     statistics = [statistic for statistic in STATISTICS if any(s == statistic for _, s in needed)]
-    parts = [
-        partial(horizon_labels, spark, data_dir, study),
-        partial(department_rollup, spark, data_dir, study, measures=measures, statistics=statistics),
-    ]
-    if any(feature.startswith(FLAGS) for feature in base_features):
-        # Each of these parts first runs small jobs to size its joins, so they are worth overlapping.
-        parts.append(partial(department_flag_rates, spark, data_dir, study, lookup=lookup))
-        frames = run_together(spark, *[lambda part=part: checkpoint(part()) for part in parts])
-    else:
-        frames = [part() for part in parts]
-    return reduce(lambda panel, more: panel.join(more, list(KEYS), "left"), frames)
+    keys = list(KEYS)
+
+    def labels() -> DataFrame:
+        return horizon_labels(spark, data_dir, study)
+
+    def summary() -> DataFrame:
+        return department_rollup(spark, data_dir, study, measures=measures, statistics=statistics)
+
+    if not any(feature.startswith(FLAGS) for feature in base_features):
+        return labels().join(summary(), keys, "left")
+
+    # The rollups each begin with small jobs that size their work, so the parts are overlapped.
+    spine, measured, flag_rates = run_together(
+        spark,
+        lambda: checkpoint(labels()),
+        lambda: checkpoint(summary()),
+        lambda: checkpoint(department_flag_rates(spark, data_dir, study, lookup=lookup)),
+    )
+    return spine.join(measured, keys, "left").join(flag_rates, keys, "left")
 
 
 def build_panel(

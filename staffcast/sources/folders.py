@@ -33,7 +33,7 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 
 def check_overwritable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but earlier Spark output, which an overwrite would erase."""
+    """Refuse a path that holds anything but earlier Spark output, as it would be erased."""
     foreign = [name for name in child_names(spark, path) if not _SPARK_OUTPUT.match(name)]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output; it holds {foreign[:3]}")

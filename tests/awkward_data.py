@@ -1,6 +1,6 @@
 """A small hospital full of awkward rows.
 
-Every name, id and registry answer is made up for the tests, and the broken text is broken on purpose.
+Every name, id and registry answer is made up for the tests, including the broken ones.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ _STAFF = {
     "": ([10, 11], MONTHS[::3]),
     ' Padded, "quoted"\r\n\\ ': ([12, 0], MONTHS[8:30]),
     "Café": ([13, 14], MONTHS),
-    "Café": ([15], [201806]),
+    "Cafe\u0301": ([15], [201806]),
     "\U0001f3e5 late": ([16, 17], MONTHS[28:]),
     "Extra": ([18], MONTHS),
     "Excluded": ([19], MONTHS),
@@ -37,9 +37,10 @@ _STAFF = {
     "Bad months": ([22], [0, 2018, 201713, 201800, 20180301, -201801, None]),
 }
 _ODD_COUNTERS = [
-    *(None, "", " ", "n/a", "1,200", "NaN", "inf", "1e999", "1d", "0x1p3", "1_000", "١", "."),
+    *(None, "", " ", "n/a", "1,200", "NaN", "inf", "1e999", "1d", "0x1p3", "1_000", "\u0661", "."),
     *(" 12 ", "\t7\n", "1.20e+02", "-3", "+4", ".5", "5.", "0", "-0"),
 ]
+_ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, -0.0, -17.5, 90_000.0]
 _TYPES = [*["Physician"] * 3, *["physician"] * 2, *["it's a.`b`\\"] * 2, None, None, ""]
 _NAMES = ["Doe, Jo", 'Roe, "Al"', " spaced ", "two\nlines", "cr\rlf\r\n", "#x", "\\", '"', "", None]
 _ARROW_TYPES = {
@@ -78,8 +79,10 @@ def _productivity(draw: random.Random) -> list[dict]:
     def counter() -> str | None:
         return draw.choice(_ODD_COUNTERS) if draw.random() < 0.3 else str(draw.randrange(200))
 
+    def amount() -> float | None:
+        return draw.choice(_ODD_AMOUNTS) if draw.random() < 0.1 else draw.randrange(40_000) / 100
+
     odd_npis = {1: None, 2: 0, 3: 99_999_999, 4: 9_999_999_999, 5: 9_999_999_999}
-    odd_amounts = [None, math.nan, math.inf, -math.inf, -0.0, -17.5, 90_000.0]
     rows = [
         {
             "provider_number": None if provider == 6 else provider,
@@ -91,7 +94,7 @@ def _productivity(draw: random.Random) -> list[dict]:
             "provider_type": "New in 2019" if provider == 16 else draw.choice(_TYPES),
             "provider_specialty": draw.choice(["Eyes", "Ears", None]),
             "provider_clinical_fte": 0.1 if provider == 9 else draw.choice([0.3, 0.8, 1.0, None]),
-            "wrvus": draw.choice([*odd_amounts, *(draw.randrange(40_000) / 100 for _ in range(60))]),
+            "wrvus": amount(),
             "uhcwrvus": None if provider in (13, 14) else float(draw.randrange(300)),
             **{name: counter() for name in COUNTERS},
             "loaded_at": draw.choice([None, datetime(2019, 3, 31, 2, 30, 1, 123456)]),
@@ -134,12 +137,12 @@ def _responses() -> list[dict]:
         }
         return json.dumps({"result_count": count, "results": [result | changes] * max(count, 1)})
 
-    bad_dates = {"enumeration_date": "2019-02-30", "last_updated": "2019-1-1", "sole_proprietor": ""}
+    odd = {"enumeration_date": "2019-02-30", "last_updated": "2019-1-1", "sole_proprietor": ""}
     # The provider asked for, the day of the call, and the body.
     calls = [
         *((0, 1, answer(0, taxonomies=[])), (0, 2, answer(0)), (0, 3, answer(0)[:-1])),
         *((7, 1, answer(7)), (7, 1, answer(7, basic={"sole_proprietor": "yes"}))),
-        *((8, 1, answer(9)), (10, 1, answer(10, 2, basic=bad_dates)), (11, 1, answer(11, 0))),
+        *((8, 1, answer(9)), (10, 1, answer(10, 2, basic=odd)), (11, 1, answer(11, 0))),
         *((12, 1, None), (12, 2, ""), (12, 3, "<html>"), (12, 4, '{"Errors": [{}]}')),
         *((13, 1, answer(13) + " x"), (13, 2, answer(13).replace('"', "'")), (13, 3, "[1]")),
         *((14, 1, answer(14, number=1.5)), (15, 1, answer(15, basic=None, taxonomies=None))),

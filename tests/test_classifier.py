@@ -36,6 +36,12 @@ def out_of_fold_codes(levels: pd.Series, target: pd.Series, folds: pd.Series) ->
     return codes
 
 
+def with_split(dataset, scored: pd.DataFrame) -> pd.DataFrame:
+    """The training table, with the side that each of its months has in `scored`."""
+    sides = scored[["dept", "post_pd", "split"]].drop_duplicates()
+    return dataset.frame("training_table").merge(sides)
+
+
 def test_sorted_rows_are_numbered_without_gaps(spark, awkward, as_if_large, fixed_partitions):
     result = jobs.training_rows_sorted(spark, awkward.path)
     expected = "SELECT if(matched, post_pd, NULL) AS source_pd, dept, post_pd, npi, target FROM {}"
@@ -137,7 +143,8 @@ def test_a_loaded_classifier_predicts_the_same(spark, small, tmp_path, setting):
     recommended = small.frame("treat_score_frame", "SELECT variable FROM {} WHERE recommended")
     assert {variable.name for variable in fitted.variables} == set(recommended["variable"])
     fitted.save(spark, str(tmp_path))
-    assert rows_of(Classifier.load(spark, str(tmp_path)).predict(rows)) == rows_of(fitted.predict(rows))
+    loaded = Classifier.load(spark, str(tmp_path))
+    assert rows_of(loaded.predict(rows)) == rows_of(fitted.predict(rows))
 
 
 def test_boosted_trees_are_calibrated_and_hold_up_on_the_test_side(spark, medium):
@@ -145,7 +152,7 @@ def test_boosted_trees_are_calibrated_and_hold_up_on_the_test_side(spark, medium
     assert_same_rows(result.select(*IDENTITY, "split"), jobs.train_test_split(spark, medium.path))
     scored = result.toPandas()
     assert (scored["prediction"] == (scored["probability"] > 0.5)).all()
-    rows = medium.frame("training_table").merge(scored[["dept", "post_pd", "split"]].drop_duplicates())
+    rows = with_split(medium, scored)
     for (_, side), (_, raw) in zip(scored.groupby("split"), rows.groupby("split")):
         baseline = auc(raw[SLOT_UTILISATION], raw["target"])
         assert auc(side["probability"], side["target"]) >= baseline - 0.03
@@ -184,7 +191,7 @@ def test_training_end_to_end(spark, medium, tmp_path):
     assert (trials["n_estimators"].min(), trials["n_estimators"].max()) == (10, 100)
     assert importances["importance"].sum() == pytest.approx(1)
 
-    rows = medium.frame("training_table").merge(scored[["dept", "post_pd", "split"]].drop_duplicates())
+    rows = with_split(medium, scored)
     assert sum(side.n for side in sides) == len(rows)
     for side in sides:
         own, raw, curve = (frame[frame["split"] == side.split] for frame in (scored, rows, curves))

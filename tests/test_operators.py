@@ -102,7 +102,8 @@ def test_rows_are_numbered_across_partitions(spark, either_size, fixed_partition
     rows = spark.range(500).selectExpr("nullif(id % 7 DIV 5, 1) AS key", "id * 37 % 500 AS x")
     numbered = number_rows(rows, [F.desc("x")], "no", ["key"], group_size="size")
     expected = rows.selectExpr(
-        "*", "row_number() OVER (PARTITION BY key ORDER BY x DESC) AS no",
+        "*",
+        "row_number() OVER (PARTITION BY key ORDER BY x DESC) AS no",
         "count(*) OVER (PARTITION BY key) AS size",
     )
     assert rows_of(numbered) == rows_of(expected)
@@ -119,7 +120,9 @@ def test_copies_of_one_row_are_numbered_in_many_tasks(spark, fixed_partitions):
 def test_running_totals_across_partitions(spark, either_size, fixed_partitions):
     rows = spark.range(300).selectExpr("id % 2 AS key", "id", "id % 7 AS n")
     expected = rows.selectExpr(
-        "*", "sum(n) OVER (PARTITION BY key) AS a", "sum(n) OVER (PARTITION BY key ORDER BY id) AS b"
+        "*",
+        "sum(n) OVER (PARTITION BY key) AS total",
+        "sum(n) OVER (PARTITION BY key ORDER BY id) AS so_far",
     )
     totals = running_totals(rows, ["id"], ["n"], ["key"])
     assert rows_of(totals.select(*rows.columns, "n_total", "n_so_far")) == rows_of(expected)
@@ -179,16 +182,16 @@ def test_areas_under_the_curve_agree_with_ranks(spark, either_size, observations
     frame, names = observations
     rows = spark.createDataFrame(frame).replace(float("nan"), None)
     labelled = frame.dropna(subset="label")
-    areas = metrics.feature_auc(count_values(FeatureSet.from_wide(rows, names, ["label"]), ["label"]))
-    for row in areas.collect():
+    tally = count_values(FeatureSet.from_wide(rows, names, ["label"]), ["label"])
+    for row in metrics.feature_auc(tally).collect():
         assert row.auc == pytest.approx(auc(labelled[row.feature], labelled["label"]))
     expected = auc(labelled["hot"], labelled["label"])
     assert metrics.evaluate(rows, "hot", "label").first().auc == pytest.approx(expected)
 
 
 def test_metrics_of_a_known_case(spark):
-    rows = literal_table(spark, [(0.0, 1), (0.5, 0), (0.5, 1), (0.8, 1), (0.9, 0)], "p double, y int")
-    result = metrics.evaluate(rows, "p", "y").first()
+    rows = [(0.0, 1), (0.5, 0), (0.5, 1), (0.8, 1), (0.9, 0)]
+    result = metrics.evaluate(literal_table(spark, rows, "p double, y int"), "p", "y").first()
     assert result.auc == pytest.approx(1.5 / 6)
     assert result.logloss == pytest.approx(-np.log([1e-15, 0.5, 0.5, 0.8, 0.1]).mean())
     assert (result.precision, result.recall, result.f1) == pytest.approx((1 / 2, 1 / 3, 2 / 5))
@@ -200,7 +203,8 @@ def test_histogram_edges(spark):
     features = FeatureSet.from_wide(table, ["x", "c"], ["y"])
 
     own = histograms.class_histograms(features, "y").orderBy("bin_no").toPandas()
-    assert list(own.query("feature == 'x' and label_value == 0").n) == [1, 1, 0, 0, 0, 1, 0, 0, 0, 2]
+    negatives = own.query("feature == 'x' and label_value == 0")
+    assert list(negatives["n"]) == [1, 1, 0, 0, 0, 1, 0, 0, 0, 2]
     assert set(own.query("feature == 'c'")[["range_min", "range_max"]].stack()) == {2.5, 3.5}
 
     shared = histograms.shared_bin_histograms(features, "y").orderBy("bin_no").toPandas()

@@ -10,8 +10,8 @@ from staffcast.operators.profiles import PERCENTILES
 
 
 def values_by(dataset, definition: str, keys: str):
-    query = f"SELECT {keys}, coalesce(list(value) FILTER (value IS NOT NULL), []) AS values FROM {{}}"
-    return dataset.frame(definition, query + " GROUP BY ALL")
+    values = "coalesce(list(value) FILTER (value IS NOT NULL), []) AS values"
+    return dataset.frame(definition, f"SELECT {keys}, {values} FROM {{}} GROUP BY ALL")
 
 
 def assert_profile_is_close(profile, exact) -> None:

@@ -45,7 +45,8 @@ def test_a_missing_source_column_is_named(spark, small, tmp_path):
 def test_csv_is_gzipped_has_a_header_and_overwrites(spark, tmp_path):
     path, schema = tmp_path / "file", "n int, x double, text string"
     write_csv(literal_table(spark, [(9, 9.0, "old")], schema), str(path))
-    write_csv(literal_table(spark, [(1, 0.5, 'a,"b"'), (2, None, "")], schema).coalesce(1), str(path))
+    new = literal_table(spark, [(1, 0.5, 'a,"b"'), (2, None, "")], schema)
+    write_csv(new.coalesce(1), str(path))
 
     [part] = path.glob("part-*.csv.gz")
     assert gzip.decompress(part.read_bytes()) == b'n,x,text\n1,0.5,"a,""b"""\n2,,\n'
@@ -62,7 +63,8 @@ def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
 
 
 def test_csv_keeps_every_kind_of_text(spark, tmp_path):
-    texts = ["\r", "a\r\nb", "\n", " ", "\t", "#", '""', "\\", '\\"', "\x00", "﻿", "x" * 10**5]
+    texts = ["\r", "a\r\nb", "\n", " ", "\t", "#", '""', "\\", '\\"', "\x00", "\ufeff"]
+    texts.append("long" * 25_000)
     frame = literal_table(spark, [(text, text) for text in texts], "first string, last string")
     write_csv(frame.repartition(len(texts)), str(tmp_path / "file"))
     assert_same_rows(read_csv(spark, str(tmp_path / "file"), frame.schema), frame)

@@ -1,4 +1,4 @@
-"""The staged run through files, its resumption, the files that jobs deliver, and the command line."""
+"""The staged run and its resumption, the files that jobs deliver, and the command line."""
 
 from __future__ import annotations
 
@@ -33,7 +33,8 @@ def staged(spark, awkward, tmp_path_factory):
 
 
 def test_a_resumed_run_reuses_finished_stages(staged, awkward):
-    sizes = [len(awkward.table(name)) for name in ("registry_lookup", "build_panel", "staffing_trend")]
+    alike = ("registry_lookup", "build_panel", "staffing_trend")
+    sizes = [len(awkward.table(name)) for name in alike]
     assert [tuple(row) for row in staged[1]] == [
         (1, "registry", sizes[0], 6, True),
         (2, "panel", sizes[1], 79, True),
@@ -84,7 +85,7 @@ def test_the_wide_file_holds_the_returned_series(spark, awkward, tmp_path, caplo
         for column in series.columns[4:]:
             name = base if column == "value" else f"{base}_{column}"
             np.testing.assert_array_equal(wide[name], series.loc[base, column])
-    missing = """SELECT count(gap), count(*) - count(value) FROM {} WHERE feature = 'post_pd_count'"""
+    missing = "SELECT count(gap), count(*) - count(value) FROM {} WHERE feature = 'post_pd_count'"
     before, after = awkward.frame("filled_panel", missing).iloc[0]
     assert f"missing in {before} months, and in {after} after" in caplog.text
 
