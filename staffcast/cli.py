@@ -1,4 +1,4 @@
-"""The command line: run the stages, any single job, a stream, or SQL over the input tables."""
+"""The command line: run the stages and review them, or run any single job, a stream or SQL."""
 
 from __future__ import annotations
 
@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffcast import jobs
 from staffcast.plans import stages
+from staffcast.plans.screening.report import review
 from staffcast.session import get_session
-from staffcast.sources.csv_files import StageInputError, write_csv
-from staffcast.sources.tables import read_sql, write_table
+from staffcast.sources.stage_files import CSV, PARQUET, WRITERS, StageFiles, StageInputError
+from staffcast.sources.tables import read_sql
 from staffcast.streaming.feeds import Feed
 from staffcast.study import DEFAULT_STUDY, Study
 
-_WRITERS = {"parquet": write_table, "csv": write_csv}
+_REVIEW_OPTIONS = {"feature": str, "label": str, "pattern": str, "top": int}
+_REVIEW_ROWS = 100
 _OPTION_TYPES = {
     "str": str,
     "str | None": str,
@@ -54,8 +56,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _execute(spark: SparkSession, args: argparse.Namespace, study: Study, options: dict) -> None:
     if args.command == "stages":
-        reused = stages.run(spark, args.input, args.output, args.stages, study, args.force)
-        stages.summarise(spark, args.output, reused).show()
+        files = StageFiles(spark, args.output, args.format)
+        reused = stages.run(files, args.input, args.stages, study, args.force)
+        stages.summarise(files, reused).show()
+    elif args.command == "review":
+        chosen = {name: value for name, value in vars(args).items() if name in _REVIEW_OPTIONS}
+        tables = review(StageFiles(spark, args.output, args.format), **chosen)
+        for name, table in tables._asdict().items():
+            print(name)
+            table.orderBy(*table.columns).show(_REVIEW_ROWS, truncate=False)
     elif args.command == "sql":
         _deliver(read_sql(spark, args.input, args.text), "query", args)
     else:
@@ -67,7 +76,7 @@ def _deliver(result: DataFrame, name: str, args: argparse.Namespace) -> None:
         result.show(truncate=40)
         return
     path = f"{args.output}/results/{name}"
-    _WRITERS[args.format](result, path)
+    WRITERS[args.format](result, path)
     print(f"Wrote {path}")
 
 
@@ -100,13 +109,19 @@ def _job_options(args: argparse.Namespace, study: Study) -> dict:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master; by default that of spark-submit")
+
+    source = argparse.ArgumentParser(add_help=False, parents=[session])
     source.add_argument("--input", required=True, help="folder of the input tables")
-    source.add_argument("--master", help="Spark master; by default that of spark-submit")
+
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--output", required=True, help="folder of the stage files")
+    files.add_argument("--format", choices=WRITERS, default=CSV)
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="folder for the results; without it, rows are shown")
-    result.add_argument("--format", choices=_WRITERS, default="parquet")
+    result.add_argument("--format", choices=WRITERS, default=PARQUET)
 
     study = argparse.ArgumentParser(add_help=False)
     for month in ("first-month", "last-month", "last-training-month", "holdout-from"):
@@ -119,11 +134,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the jobs")
 
-    staged = commands.add_parser("stages", parents=[source, study], help="run or resume the stages")
-    staged.add_argument("--output", required=True, help="folder of the stage files")
+    staged = commands.add_parser(
+        "stages", parents=[source, files, study], help="run or resume the stages"
+    )
     staged.add_argument("--stages", nargs="+", choices=stages.STAGES, default=stages.STAGES)
     staged.add_argument("--force", action="store_true", help="overwrite finished stages")
 
+    reviewed = commands.add_parser(
+        "review", parents=[session, files], help="rank the finished report and inspect one feature"
+    )
+    for name, kind in _REVIEW_OPTIONS.items():
+        reviewed.add_argument(f"--{name}", type=kind, default=argparse.SUPPRESS)
+
     single = commands.add_parser("run", parents=[source, result, study], help="run one job")
     single.add_argument("job", choices=jobs.__all__, metavar="JOB")
     single.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")

@@ -43,6 +43,10 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def array_sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+
+
 def snap_to_zero(number: Column, below: float = NOISE) -> Column:
     return F.when(F.abs(number) < below, 0.0).otherwise(number)
 

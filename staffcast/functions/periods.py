@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -50,3 +51,22 @@ class Calendar:
     def contains(self, period: Column) -> Column:
         """A predicate whose range part reaches the scan and prunes partitions."""
         return period.between(self.first, self.last) & (period % 100).between(1, 12)
+
+    def month_set(self, period: Column) -> Column:
+        """An aggregate: which of the calendar's months occur, as one bit each in an array of longs.
+
+        Unlike `collect_set` it has a fixed size, so Spark aggregates it in generated code.
+        """
+        word, bit = self._word_and_bit(period)
+        mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+        words = range(math.ceil(len(self.periods) / 64))
+        return F.array(*[F.bit_or(F.when(word == at, mark).otherwise(0)) for at in words])
+
+    def is_in_set(self, period: Column, month_set: Column | str) -> Column:
+        """Whether a `month_set` holds the month. A null set is empty."""
+        word, bit = self._word_and_bit(period)
+        return F.bit_get(F.get(month_set, word), bit).eqNullSafe(1)
+
+    def _word_and_bit(self, period: Column) -> tuple[Column, Column]:
+        position = (month_number(period) - month_number(F.lit(self.first))).cast("int")
+        return F.when(self.contains(period), F.shiftright(position, 6)), position.bitwiseAND(63)

@@ -39,6 +39,8 @@ from staffcast.plans.forecast.explanations import (
 from staffcast.plans.forecast.requests import (
     baseline_forecast_metrics,
     forecast_backtest,
+    forecast_hit_rates,
+    forecast_reasons,
     forecast_requests,
 )
 from staffcast.plans.forecast.thresholds import request_threshold_discovery
@@ -182,7 +184,9 @@ __all__ = [
     "classification_metrics",
     "provider_measure_trees",
     "forecast_requests",
+    "forecast_reasons",
     "forecast_backtest",
+    "forecast_hit_rates",
     "baseline_forecast_metrics",
     "request_drivers",
     "capacity_versus_inflow",

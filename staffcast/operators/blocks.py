@@ -24,8 +24,11 @@ class Entries(NamedTuple):
 
     @classmethod
     def unpack(cls, packed: bytes) -> Entries:
-        values, codes, weights = np.frombuffer(packed, np.int64).reshape(3, -1)
-        return cls(values.view(np.float64), codes, weights)
+        code_size, weight_size = packed[-2:]
+        n = len(packed) // (8 + code_size + weight_size)
+        codes = np.frombuffer(packed, f"u{code_size}", n, offset=8 * n)
+        weights = np.frombuffer(packed, f"u{weight_size}", n, offset=(8 + code_size) * n)
+        return cls(np.frombuffer(packed, float, n), codes.astype(int), weights.astype(int))
 
     @classmethod
     def merge(cls, parts: Iterable[Entries]) -> Entries:
@@ -37,7 +40,10 @@ class Entries(NamedTuple):
         return cls(values[starts], codes[starts], np.add.reduceat(weights[order], starts))
 
     def pack(self) -> bytes:
-        return b"".join(array.tobytes() for array in self)
+        """The three arrays, the integers as narrow as they allow, and then those two widths."""
+        narrow = [array.astype(np.min_scalar_type(array.max())) for array in self[1:]]
+        widths = bytes(array.itemsize for array in narrow)
+        return b"".join([self.values.tobytes(), *narrow, widths])
 
     def cells(self, slot: int) -> np.ndarray:
         """class + 2 * fold under one label, or -1 where that label is missing."""

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffcast.functions.numbers import round_stably
 from staffcast.functions.text import quoted, string_literal
 
+_SPELLED_OUT = 32
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -55,10 +57,17 @@ class FeatureSet:
         """Filter, store or annotate the rows; `change` must not add any."""
         return replace(self, frame=change(self.frame))
 
+    def map_values(self, change: Callable[[Column], Column]) -> FeatureSet:
+        """Change every value. Spark interprets a lambda, so a short array is spelled out."""
+        if len(self.suffixes) > _SPELLED_OUT:
+            values = F.transform("values", change)
+        else:
+            values = F.array(*[change(F.col("values")[at]) for at in range(len(self.suffixes))])
+        return self.transform(lambda frame: frame.withColumn("values", values))
+
     def rounded(self, decimals: int = 6) -> FeatureSet:
         """Remove floating-point noise, which would count as distinct values and break ties."""
-        values = F.transform("values", lambda value: round_stably(value, decimals))
-        return self.transform(lambda frame: frame.withColumn("values", values))
+        return self.map_values(lambda value: round_stably(value, decimals))
 
     def with_suffixes(self, suffixes: Sequence[str]) -> FeatureSet:
         """Keep only these features of every stem."""

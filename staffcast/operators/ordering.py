@@ -26,10 +26,12 @@ def number_rows(
 ) -> DataFrame:
     """Add `name`, counting from 1 in `order` within each group, and optionally the group's size.
 
-    Rows that tie in `order` share a task, so see `with_row_id` if there can be many of them.
+    Rows that tie in `order` are divided by the partition that they come from, so that no task gets
+    all of them.
     """
     ranged = checkpoint(
-        frame.repartitionByRange(*by, *order)
+        frame.withColumn("_part", F.spark_partition_id())
+        .repartitionByRange(*by, *order, "_part")
         .sortWithinPartitions(*by, *order)
         .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
@@ -60,11 +62,6 @@ def running_totals(
     return placed.withColumns(added).drop("_part", *[f"{n}_before" for n in counts])
 
 
-def with_row_id(frame: DataFrame, name: str) -> DataFrame:
-    """Tell copies of a row apart by an id that is stored, and so is the same after a retry."""
-    return checkpoint(frame.withColumn(name, F.monotonically_increasing_id()))
-
-
 def _offsets(parts: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Add `<count>_before` and `<count>_total`. A group has at most one row per partition."""
     in_order = Window.partitionBy(*by).orderBy("_part")

@@ -29,7 +29,7 @@ Record = dict[str, Any]
 FAN_IN = 64
 """The most partial sums that are added up in one place."""
 
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 1 << 20
 
 
 def as_matrix(column: pa.ListArray) -> np.ndarray:

@@ -188,10 +188,8 @@ def _folded_pieces(
         counted = Entries.merge([entries._replace(codes=codes)])
         yield {"feature": stretch["feature"], "block": 0, "entries": counted.pack()}
 
-    # Range partitioning reads its input twice, so the features are stored first.
     ordered = (
-        checkpoint(coded.frame)
-        .repartitionByRange(n_tasks, "stem", *order)
+        coded.frame.repartitionByRange(n_tasks, "stem", *order)
         .sortWithinPartitions("stem", *order)
         .drop(*order)
     )

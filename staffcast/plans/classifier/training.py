@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffcast.operators.joins import Lookup
-from staffcast.operators.ordering import number_rows, with_row_id
+from staffcast.operators.ordering import number_rows
 from staffcast.operators.splits import random_side
 from staffcast.plans.intake.productivity import AMOUNTS, ATTRIBUTES, COUNTERS, MEASURES, read_clean
 from staffcast.plans.intake.registry import read_providers
-from staffcast.plans.panel.labels import monthly_targets
+from staffcast.plans.panel.labels import add_target, request_months
 from staffcast.study import DEFAULT_STUDY, KEYS, Study
 
 log = logging.getLogger(__name__)
@@ -31,24 +31,32 @@ DEFAULTS = {
 }
 
 
-def labelled_providers(
-    spark: SparkSession, data_dir: str, study: Study, heavy_work: bool = False
-) -> DataFrame:
+def labelled_providers(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
     """The rows of `training_table`.
 
     A left join from months to provider rows would put all rows of a large department-month into
-    one task. So the provider rows look up their label, and months without any are added after.
+    one task. So the provider rows look up their label, and months without any are added after. The
+    lookup has one row per department, not per month, and so stays small enough to broadcast longer.
     """
-    calendar = study.training_calendar
-    months = Lookup.of(monthly_targets(spark, data_dir, calendar), KEYS)
-    in_calendar = calendar.contains(F.col("post_pd"))
-    providers = read_clean(spark, data_dir, heavy_work).filter(in_calendar)
-    active = read_providers(spark, data_dir).filter(in_calendar).select(*KEYS).distinct()
-    matched = months.join(providers, "inner").withColumn("matched", F.lit(True))
-    idle = months.frame.join(active, list(KEYS), "anti")
-    return matched.selectExpr(*KEYS, "target", "matched", *ATTRIBUTES, *MEASURES).unionByName(
-        idle.withColumn("matched", F.lit(False)), allowMissingColumns=True
+    calendar, month = study.training_calendar, F.col("post_pd")
+    reported = (
+        read_providers(spark, data_dir)
+        .filter(calendar.contains(month))
+        .groupBy("dept")
+        .agg(calendar.month_set(month).alias("reported"))
+    )
+    requested = request_months(spark, data_dir, calendar)
+    departments = Lookup.of(requested.join(reported, "dept", "left"), ["dept"])
+
+    providers = read_clean(spark, data_dir).filter(calendar.contains(month))
+    matched = departments.select("requested").join(providers, "inner")
+    idle = (
+        departments.frame.withColumn("post_pd", F.explode(calendar.as_array()))
+        .filter(~calendar.is_in_set(month, "reported"))
+        .withColumn("matched", F.lit(False))
     )
+    rows = matched.withColumn("matched", F.lit(True)).unionByName(idle, allowMissingColumns=True)
+    return add_target(rows, calendar).selectExpr(*KEYS, "target", "matched", *ATTRIBUTES, *MEASURES)
 
 
 def training_table(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -76,8 +84,8 @@ def training_rows_sorted(
     """The training rows numbered by productivity month, the months without productivity first."""
     source_pd = F.when(F.col("matched"), F.col("post_pd")).alias("source_pd")
     rows = labelled_providers(spark, data_dir, study).select(source_pd, *ROW_IDENTITY, "target")
-    order = [F.asc_nulls_first("source_pd"), "row_id"]
-    return number_rows(with_row_id(rows, "row_id"), order, "row_no").select("row_no", *rows.columns)
+    numbered = number_rows(rows, [F.asc_nulls_first("source_pd")], "row_no")
+    return numbered.select("row_no", *rows.columns)
 
 
 def split_providers(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:

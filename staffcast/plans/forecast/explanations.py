@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffcast.concurrency import run_together
+from staffcast.functions.numbers import or_zero
 from staffcast.functions.periods import month_number
-from staffcast.models.boosting import fit_boosted_trees
+from staffcast.models.boosting import TreeInput
 from staffcast.operators import metrics
 from staffcast.operators.reshape import stack_records
 from staffcast.plans.forecast.requests import compressed_vectors, fit_panel_models
 from staffcast.plans.panel.features import department_series, feature_set, kept_panel
 from staffcast.plans.panel.labels import add_lead_labels
 from staffcast.plans.panel.panel import BASE_FEATURES
-from staffcast.sources.scratch import checkpoint
 from staffcast.sources.tables import literal_table
 from staffcast.study import DEFAULT_STUDY, LABELS, LEAD_LABELS, Study
 
@@ -36,9 +36,9 @@ def request_drivers(
 ) -> DataFrame:
     """Each base feature's share of the gain when boosted trees see all features together."""
     features = feature_set(kept_panel(spark, data_dir, study, BASE_FEATURES), study.windows)
-    complete = F.expr("transform(values, x -> coalesce(x, 0D)) AS features")
-    vectors = checkpoint(features.to_vectors().select("target", complete))
-    trees = fit_boosted_trees(vectors, "target", max_depth, n_estimators, study.seed)
+    vectors = features.map_values(or_zero).to_vectors().withColumnRenamed("values", "features")
+    rows = TreeInput.of(vectors, "target")
+    trees = rows.fit(len(features.names), max_depth, n_estimators, study.seed)
 
     shares = [
         (base, gains.sum(), base + features.suffixes[gains.argmax()] if gains.any() else None)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffcast.functions.numbers import array_sum, or_zero, sigmoid
 from staffcast.functions.periods import add_months
 from staffcast.models.linear import LinearModel, fit_linear
 from staffcast.operators import metrics
@@ -29,8 +30,8 @@ def compressed_vectors(features: FeatureSet) -> DataFrame:
 
     Sums span orders of magnitude between departments. Unscaled, the largest would set every slope.
     """
-    scaled = F.expr("transform(values, x -> coalesce(sign(x) * log1p(abs(x)), 0D)) AS features")
-    return checkpoint(features.to_vectors().select(*features.context, scaled))
+    scaled = features.map_values(lambda value: or_zero(F.sign(value) * F.log1p(F.abs(value))))
+    return checkpoint(scaled.to_vectors().withColumnRenamed("values", "features"))
 
 
 def fit_panel_models(
@@ -61,10 +62,48 @@ def forecast_requests(
     }
     latest = vectors.filter(F.col("post_pd") == study.last_month)
     forecast = latest.select("dept", stack_records(per_horizon, "horizon"))
-    ranked = number_rows(forecast, [F.desc("probability"), "dept"], "rank_no", by=["horizon"])
+    ranked = number_rows(forecast, _likeliest_first(), "rank_no", by=["horizon"])
     return write_table(ranked, f"{output_dir}/forecast")
 
 
+def forecast_reasons(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, *, top: int = 3
+) -> DataFrame:
+    """Why each forecast is high or low: the base features that move it most, largest first.
+
+    `contribution` is what a base feature's series add to the log-odds, compared with the average
+    department-month, whose chance is `base_probability`. All contributions together turn that
+    chance into the `probability` of `forecast_requests`.
+    """
+    vectors, models = _fit_horizons(spark, data_dir, study, study.last_month, look_ahead=True)
+    per_horizon = {
+        days: [
+            model.probability().alias("probability"),
+            sigmoid(F.lit(float(model.intercept))).alias("base_probability"),
+            model.terms().alias("terms"),
+        ]
+        for days, model in models.items()
+    }
+    n_series = len(_averages(study))
+
+    def reason(base_feature: Column, at: Column) -> Column:
+        contribution = array_sum(F.slice("terms", at * n_series + 1, n_series))
+        return F.struct(
+            (-F.abs(contribution)).alias("order"),
+            base_feature.alias("base_feature"),
+            contribution.alias("contribution"),
+        )
+
+    largest = F.slice(F.sort_array(F.transform(F.lit(list(BASE_FEATURES)), reason)), 1, top)
+    forecast = ["dept", "horizon", "probability", "base_probability"]
+    return (
+        vectors.filter(F.col("post_pd") == study.last_month)
+        .select("dept", stack_records(per_horizon, "horizon"))
+        .select(*forecast, F.posexplode(largest).alias("at", "reason"))
+        .selectExpr(*forecast, "at + 1 AS rank_no", "reason.base_feature", "reason.contribution")
+    )
+
+
 def forecast_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -78,20 +117,39 @@ def forecast_backtest(
     precision, recall and F1 of each horizon are written to `backtest_metrics`.
     """
     output_dir = output_dir or new_folder(spark, "backtest")
-    last_known = add_months(study.holdout_from, -1)
-    vectors, models = _fit_horizons(spark, data_dir, study, last_known, look_ahead=False)
-    per_horizon = {
-        days: [F.col(LEAD_LABELS[days]).alias("actual"), model.probability().alias("probability")]
-        for days, model in models.items()
-    }
-    held_out = vectors.filter(F.col("post_pd") >= study.holdout_from)
-    forecasts = held_out.select(*KEYS, stack_records(per_horizon, "horizon"))
-    forecasts = checkpoint(forecasts.dropna(subset=["actual"]))
+    forecasts = _held_out_forecasts(spark, data_dir, study)
     quality = metrics.evaluate(forecasts, "probability", "actual", by=["horizon"])
     write_table(quality, f"{output_dir}/backtest_metrics")
     return forecasts
 
 
+def forecast_hit_rates(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, *, n_bands: int = 10
+) -> DataFrame:
+    """How many requests one would have got ahead of by calling the top-ranked departments.
+
+    In each held-out month, the backtest's ranking is cut into equal bands; band 1 is the top.
+    `share_caught` is the share of all requests that came from a band or those above it.
+    `mean_probability` beside `request_rate` shows whether the chances can be taken at face value.
+    """
+    forecasts = _held_out_forecasts(spark, data_dir, study)
+    ranked = number_rows(forecasts, _likeliest_first(), "rank_no", ["horizon", "post_pd"], "size")
+    horizon = Window.partitionBy("horizon")
+    all_requests = F.sum("requests").over(horizon)
+    caught = F.sum("requests").over(horizon.orderBy("band_no"))
+    return (
+        ranked.groupBy("horizon", F.expr(f"int((rank_no - 1) * {n_bands} DIV size + 1) AS band_no"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("actual").alias("requests"),
+            F.avg("probability").alias("mean_probability"),
+            F.avg("actual").alias("request_rate"),
+        )
+        .withColumn("lift", F.try_divide("request_rate", all_requests / F.sum("n").over(horizon)))
+        .withColumn("share_caught", F.try_divide(caught, all_requests))
+    )
+
+
 def baseline_forecast_metrics(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
@@ -108,17 +166,36 @@ def baseline_forecast_metrics(
     return quality.drop("precision", "recall", "f1")
 
 
+def _likeliest_first() -> list[Column]:
+    return [F.desc("probability"), F.asc("dept")]
+
+
+def _held_out_forecasts(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    last_known = add_months(study.holdout_from, -1)
+    vectors, models = _fit_horizons(spark, data_dir, study, last_known, look_ahead=False)
+    per_horizon = {
+        days: [F.col(LEAD_LABELS[days]).alias("actual"), model.probability().alias("probability")]
+        for days, model in models.items()
+    }
+    held_out = vectors.filter(F.col("post_pd") >= study.holdout_from)
+    forecasts = held_out.select(*KEYS, stack_records(per_horizon, "horizon"))
+    return checkpoint(forecasts.dropna(subset=["actual"]))
+
+
+def _averages(study: Study) -> list[str]:
+    """The series that the forecasts take of each base feature: its running and moving averages.
+
+    The other series are their differences, which a linear model forms by itself, and their signs.
+    """
+    return ["_total", *(f"_mav_{window}" for window in study.windows)]
+
+
 def _fit_horizons(
     spark: SparkSession, data_dir: str, study: Study, last_known: int, look_ahead: bool
 ) -> tuple[DataFrame, dict[int, LinearModel]]:
-    """A ridge logistic model per horizon, from the requests up to the month `last_known`.
-
-    The models take the running and moving averages. The other series are their differences, which
-    a linear model forms by itself, and the signs of those.
-    """
+    """A ridge logistic model per horizon, from the requests up to the month `last_known`."""
     panel = add_lead_labels(kept_panel(spark, data_dir, study, BASE_FEATURES))
-    averages = ["_total", *(f"_mav_{window}" for window in study.windows)]
-    features = feature_set(panel, study.windows, look_ahead).with_suffixes(averages)
+    features = feature_set(panel, study.windows, look_ahead).with_suffixes(_averages(study))
     vectors = compressed_vectors(features)
     labels = [
         F.when(F.col("post_pd") <= add_months(last_known, -months), F.col(LEAD_LABELS[days]))

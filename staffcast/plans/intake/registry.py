@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffcast.concurrency import run_together
 from staffcast.functions.numbers import flag
 from staffcast.functions.text import parse_date, parse_json
 from staffcast.operators.dedup import latest
 from staffcast.operators.joins import lookup_join
-from staffcast.sources.csv_files import write_csv
 from staffcast.sources.scratch import checkpoint, new_folder
+from staffcast.sources.stage_files import StageFiles
 from staffcast.sources.tables import read_table
 
 SMALLEST_VALID_NPI = 1_000_000_000
@@ -19,7 +20,7 @@ ATTRIBUTES = ("enumeration_date", "last_updated", "sole_proprietor", "specialty_
 FLAGS = ("is_sole_prop", "is_primary", "is_male")
 RECENCY = ("fetched_at", "response_id")
 
-LOOKUP_FILE = "registry"
+LOOKUP_FILE, MISSES_FILE = "registry", "registry_misses"
 LOOKUP_SCHEMA = """
     npi bigint, enumeration_date date, last_updated date, sole_proprietor string,
     specialty_desc string, primary boolean"""
@@ -63,7 +64,7 @@ def extract_answers(responses: DataFrame) -> DataFrame:
 
 def valid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct provider ids that are worth looking up: those of ten digits or more."""
-    return _provider_ids(spark, data_dir).filter(is_valid_npi("npi")).distinct()
+    return read_providers(spark, data_dir).select("npi").filter(is_valid_npi("npi")).distinct()
 
 
 def build_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +72,21 @@ def build_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lookup(_read_answers(spark, data_dir), valid_ids(spark, data_dir))
 
 
+def write_lookup(files: StageFiles, data_dir: str) -> DataFrame:
+    """Overwrite the lookup file and the list of missed ids, and return the lookup."""
+    spark = files.spark
+    answers, providers = run_together(
+        spark,
+        lambda: checkpoint(_read_answers(spark, data_dir)),
+        lambda: checkpoint(_rows_per_id(spark, data_dir)),
+    )
+    lookup = checkpoint(_lookup(answers, providers.select("npi")))
+    status = _pull_status(providers, answers, lookup)
+    files.write(MISSES_FILE, status.filter("status IN ('failed', 'no_result')"))
+    files.write(LOOKUP_FILE, lookup)
+    return lookup
+
+
 def registry_lookup(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -79,20 +95,14 @@ def registry_lookup(
     Broken responses are skipped. The lookup is written to `registry`, and the ids whose lookup
     failed or found nothing to `registry_misses`, both as gzipped CSV.
     """
-    output_dir = output_dir or new_folder(spark, "registry")
-    answers = checkpoint(_read_answers(spark, data_dir))
-    lookup = checkpoint(_lookup(answers, valid_ids(spark, data_dir)))
-    status = _pull_status(_provider_ids(spark, data_dir), answers, lookup)
-    write_csv(status.filter("status IN ('failed', 'no_result')"), f"{output_dir}/registry_misses")
-    write_csv(lookup, f"{output_dir}/{LOOKUP_FILE}")
-    return lookup
+    return write_lookup(StageFiles(spark, output_dir or new_folder(spark, "registry")), data_dir)
 
 
 def registry_pull_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider id with the outcome of its lookup, to see which are invalid or still due."""
-    answers = _read_answers(spark, data_dir)
-    lookup = _lookup(answers.drop(*ATTRIBUTES), valid_ids(spark, data_dir))
-    return _pull_status(_provider_ids(spark, data_dir), answers, lookup)
+    answers = checkpoint(_read_answers(spark, data_dir).drop(*ATTRIBUTES))
+    lookup = _lookup(answers, valid_ids(spark, data_dir))
+    return _pull_status(_rows_per_id(spark, data_dir), answers, lookup)
 
 
 def registry_taxonomies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +149,9 @@ def _read_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_answers(read_table(spark, data_dir, "registry_responses"))
 
 
-def _provider_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_providers(spark, data_dir).select("npi").dropna()
+def _rows_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    ids = read_providers(spark, data_dir).select("npi").dropna()
+    return ids.groupBy("npi").agg(F.count("*").alias("n_rows"))
 
 
 def _lookup(answers: DataFrame, ids: DataFrame) -> DataFrame:
@@ -151,7 +162,7 @@ def _lookup(answers: DataFrame, ids: DataFrame) -> DataFrame:
     return latest(wanted, ["npi"], RECENCY).drop("requested_npi", "no_result", *RECENCY)
 
 
-def _pull_status(provider_ids: DataFrame, answers: DataFrame, lookup: DataFrame) -> DataFrame:
+def _pull_status(rows_per_id: DataFrame, answers: DataFrame, lookup: DataFrame) -> DataFrame:
     calls = answers.groupBy(F.col("requested_npi").alias("npi")).agg(
         F.count("*").alias("n_responses"), F.bool_or("no_result").alias("no_result")
     )
@@ -163,9 +174,7 @@ def _pull_status(provider_ids: DataFrame, answers: DataFrame, lookup: DataFrame)
         .otherwise("failed")
     )
     return (
-        provider_ids.groupBy("npi")
-        .agg(F.count("*").alias("n_rows"))
-        .join(calls, "npi", "left")
+        rows_per_id.join(calls, "npi", "left")
         .join(lookup.select("npi", F.lit(True).alias("found")), "npi", "left")
         .fillna({"n_responses": 0})
         .select("npi", "n_rows", "n_responses", status.alias("status"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from staffcast.functions.numbers import finite
+from staffcast.functions.text import quoted
 from staffcast.limits import task_count
 from staffcast.operators.feature_set import FeatureSet, pack
 from staffcast.operators.reshape import stack
@@ -24,8 +25,8 @@ from staffcast.plans.panel.panel import (
     build_panel,
     panel_with,
 )
-from staffcast.sources.csv_files import read_stage_file, write_csv
 from staffcast.sources.scratch import checkpoint_and_count, new_folder
+from staffcast.sources.stage_files import CSV, StageFiles
 from staffcast.sources.tables import read_table
 from staffcast.study import DEFAULT_STUDY, KEYS, LABELS, Study
 
@@ -96,27 +97,25 @@ def feature_set(panel: DataFrame, windows: Sequence[int], look_ahead: bool = Tru
     return FeatureSet.from_long(series, stems, series_suffixes(windows), n_rows)
 
 
-def write_features(spark: SparkSession, data_dir: str, output_dir: str, study: Study) -> DataFrame:
+def write_features(files: StageFiles, data_dir: str, study: Study) -> DataFrame:
     """Read the panel file, overwrite the wide feature file, and return its values as series."""
-    panel = _restore_empty_name(read_stage_file(spark, f"{output_dir}/{PANEL_FILE}", PANEL_SCHEMA))
+    panel = _restore_empty_name(files.read(PANEL_FILE, PANEL_SCHEMA))
     missing = missing_counts(panel).first()
     log.info("%s is missing in %d months, and in %d after interpolation", ROW_COUNT, *missing)
 
-    kept = drop_without_data(drop_excluded(spark, data_dir, study, panel))
+    kept = drop_without_data(drop_excluded(files.spark, data_dir, study, panel))
     series, n_rows = department_series(kept, study.windows)
     suffixes = series_suffixes(study.windows)
     series = series.select(*KEYS, "feature", *LABELS, *suffixes)
     wide = FeatureSet.from_long(series, BASE_FEATURES, suffixes, n_rows).to_wide(_is_trend)
-    write_csv(wide, f"{output_dir}/{FEATURE_FILE}")
+    files.write(FEATURE_FILE, wide)
     return series
 
 
-def read_features(
-    spark: SparkSession, output_dir: str, names: Sequence[str] | None = None
-) -> FeatureSet:
+def read_features(files: StageFiles, names: Sequence[str] | None = None) -> FeatureSet:
     """Parse the wide feature file once. By default, every column but keys and labels is taken."""
-    path = f"{output_dir}/{FEATURE_FILE}"
-    wide = read_stage_file(spark, path, LABELLED_KEYS_SCHEMA, further=DoubleType())
+    required = [LABELLED_KEYS_SCHEMA, *(f"{quoted(name)} double" for name in names or ())]
+    wide = files.read(FEATURE_FILE, ", ".join(required), further=DoubleType())
     names = names or [column for column in wide.columns if column not in (*KEYS, *LABELS)]
     stored, n_rows = checkpoint_and_count(_restore_empty_name(pack(wide, names, (*KEYS, *LABELS))))
     return FeatureSet(stored, ("",), tuple(names), n_rows)
@@ -136,15 +135,17 @@ def engineer_features(
     study: Study = DEFAULT_STUDY,
     *,
     output_dir: str | None = None,
+    file_format: str = CSV,
 ) -> DataFrame:
     """Fill the panel's gaps and derive running, rolling and trend series from each base feature.
 
-    Writes the panel and the wide feature table as gzipped CSV, and returns the same features with
-    one row per department, month and base feature. `study` sets the windows and exclusions.
+    Writes the panel and the wide feature table, as gzipped CSV by default, and returns the same
+    features with one row per department, month and base feature. `study` sets the windows and
+    exclusions.
     """
-    output_dir = output_dir or new_folder(spark, "features")
-    write_csv(build_panel(spark, data_dir, study), f"{output_dir}/{PANEL_FILE}")
-    return write_features(spark, data_dir, output_dir, study)
+    files = StageFiles(spark, output_dir or new_folder(spark, "features"), file_format)
+    files.write(PANEL_FILE, build_panel(spark, data_dir, study))
+    return write_features(files, data_dir, study)
 
 
 def features_long(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:

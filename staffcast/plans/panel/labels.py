@@ -23,22 +23,32 @@ def panel_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mentions(spark, data_dir).select("dept").distinct()
 
 
-def monthly_targets(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
-    """Every panel department in every month, with `target` 1 if it made a request then.
-
-    Each department is reduced to its set of request months, which the calendar bounds, and then
-    expanded again. That takes one pre-aggregated shuffle and no join.
-    """
-    month = period_of("date_created")
+def request_months(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
+    """One row per panel department, with the month set `requested` in which it made a request."""
     return (
         _mentions(spark, data_dir)
+        .select("dept", period_of("date_created").alias("post_pd"))
         .groupBy("dept")
-        .agg(F.collect_set(F.when(calendar.contains(month), month)).alias("months"))
-        .select("dept", "months", F.explode(calendar.as_array()).alias("post_pd"))
-        .select("dept", "post_pd", flag(F.expr("array_contains(months, post_pd)")).alias("target"))
+        .agg(calendar.month_set(F.col("post_pd")).alias("requested"))
     )
 
 
+def add_target(rows: DataFrame, calendar: Calendar) -> DataFrame:
+    """Replace `requested` with `target`, which is 1 if it holds the row's month."""
+    target = flag(calendar.is_in_set(F.col("post_pd"), "requested"))
+    return rows.withColumn("target", target).drop("requested")
+
+
+def monthly_targets(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
+    """Every panel department in every month, with `target` 1 if it made a request then.
+
+    Each department is reduced to its set of request months, and then expanded again. That takes one
+    pre-aggregated shuffle and no join.
+    """
+    departments = request_months(spark, data_dir, calendar)
+    return add_target(departments.withColumn("post_pd", F.explode(calendar.as_array())), calendar)
+
+
 def add_lead_labels(targets: DataFrame) -> DataFrame:
     offsets = {LEAD_LABELS[days]: months for days, months in HORIZON_MONTHS.items()}
     return shift(targets, ["dept"], "post_pd", "target", offsets)

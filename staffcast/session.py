@@ -11,8 +11,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows that carry whole arrays reach Python in small batches, whose buffers can be reused.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Checkpoints are dropped as soon as no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs generate the same code again and again. With one class loader and a larger
+    # cache, it is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every Column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

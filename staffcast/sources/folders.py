@@ -1,4 +1,4 @@
-"""Read-only questions about folders on any file system that Hadoop can reach."""
+"""Folders and marker files on any file system that Hadoop can reach."""
 
 from __future__ import annotations
 
@@ -12,6 +12,11 @@ SUCCESS_MARKER = "_SUCCESS"
 _SPARK_OUTPUT = re.compile(r"\.?(part-|_)")
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names inside a folder, sorted; none if it does not exist."""
     file_system, path = _locate(spark, folder)
@@ -20,16 +25,31 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def finished_at(spark: SparkSession, folder: str) -> int | None:
-    """When Spark committed the write to this folder, in epoch milliseconds; None if it has not."""
-    file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    if not file_system.exists(marker):
-        return None
-    return file_system.getFileStatus(marker).getModificationTime()
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has committed a write to this folder."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    return finished_at(spark, folder) is not None
+def version(spark: SparkSession, location: str) -> tuple[int, ...]:
+    """Numbers that change when a file or table is rewritten or added to; none if it is missing.
+
+    They are its size, its number of files and, where known, when it was written. Object stores keep
+    no times for folders, so that of a table is read from its success marker.
+    """
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return ()
+    contents = file_system.getContentSummary(path)
+    _, marker = _locate(spark, f"{location}/{SUCCESS_MARKER}")
+    dated = next(filter(file_system.isFile, (path, marker)), None)
+    written_at = 0 if dated is None else file_system.getFileStatus(dated).getModificationTime()
+    return contents.getLength(), contents.getFileCount(), written_at
+
+
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file. Spark's readers skip it if its name starts with an underscore."""
+    file_system, path = _locate(spark, location)
+    file_system.createNewFile(path)
 
 
 def check_overwritable(spark: SparkSession, path: str) -> None:

@@ -36,7 +36,9 @@ class KeyedTable:
         return bool(self._current_folders())
 
     def read(self) -> DataFrame:
-        return self._merge(self._stored_rows(self._current_folders())).drop("_version")
+        folders = self._current_folders()
+        rows = self._stored_rows(folders)
+        return (self._merge(rows) if len(folders) > 1 else rows).drop("_version")
 
     def upsert(self, rows: DataFrame) -> None:
         """Add `rows`, which hold each key once, in place of the stored rows with their keys."""
@@ -56,7 +58,8 @@ class KeyedTable:
         rows.write.parquet(f"{self.path}/{version:010d}-{kind}")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.keys, [*self.precedence, "_version"])
+        # The versions of a key lie in different files, so there is nothing to pre-aggregate.
+        return latest(rows.repartition(*self.keys), self.keys, [*self.precedence, "_version"])
 
     def _stored_rows(self, folders: list[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]

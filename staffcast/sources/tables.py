@@ -73,10 +73,10 @@ def use_all_cores(stored: DataFrame) -> DataFrame:
     return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, **options: str | int) -> DataFrame:
     """Overwrite a Parquet table and return the stored rows."""
     check_overwritable(frame.sparkSession, path)
-    frame.write.parquet(path, mode="overwrite")
+    frame.write.options(**options).parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -31,15 +31,17 @@ class Feed:
 def backfill_feed(spark: SparkSession, data_dir: str, table: str, output_dir: str) -> Feed:
     """A stored table as a feed of several batches.
 
-    A table of many files is streamed in place. One of too few is first dealt into more, once.
+    A table of many files is streamed in place. A batch cannot be smaller than a file, so a table of
+    too few is first copied into more, once, with its rows and their order unchanged.
     """
     rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    n_files = len(rows.inputFiles())
-    if n_files < BACKFILL_BATCHES:
-        path, n_files = f"{output_dir}/backfill/{table}", BACKFILL_BATCHES
+    if len(rows.inputFiles()) < BACKFILL_BATCHES:
+        path = f"{output_dir}/backfill/{table}"
         if not is_finished(spark, path):
-            write_table(rows.repartition(n_files), path)
-    return Feed(path, min(math.ceil(n_files / BACKFILL_BATCHES), Feed.files_per_batch))
+            write_table(rows, path, maxRecordsPerFile=math.ceil(rows.count() / BACKFILL_BATCHES))
+        rows = spark.read.schema(rows.schema).parquet(path)
+    files_per_batch = max(1, round(len(rows.inputFiles()) / BACKFILL_BATCHES))
+    return Feed(path, min(files_per_batch, Feed.files_per_batch))
 
 
 @dataclass(frozen=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from staffcast.functions.periods import is_period, period_of
 from staffcast.models.classifier import Classifier
 from staffcast.operators.dedup import latest
+from staffcast.operators.joins import Lookup
 from staffcast.operators.reshape import stack_records
 from staffcast.operators.rollup import MERGEABLE, statistic
 from staffcast.plans.classifier.fitting import SCORING_TREES, TrainingSet
@@ -21,7 +22,7 @@ from staffcast.plans.classifier.variables import earlier_and_later
 from staffcast.plans.intake.productivity import MEASURES, clean
 from staffcast.plans.intake.registry import LOOKUP_SCHEMA, RECENCY, extract_answers, is_valid_npi
 from staffcast.plans.panel.features import STAFFING, drop_excluded, staffing_series
-from staffcast.plans.panel.labels import monthly_targets
+from staffcast.plans.panel.labels import add_target, request_months
 from staffcast.sources.scratch import checkpoint
 from staffcast.streaming.feeds import Feed, StreamJob, wait_for
 from staffcast.study import DEFAULT_STUDY, KEYS, Study
@@ -118,8 +119,8 @@ def stream_staffing_trend(
     """
     job = StreamJob.open(spark, data_dir, "provider_productivity", output_dir, feed)
     calendar = study.calendar
-    targets = monthly_targets(spark, data_dir, calendar)
-    targets = checkpoint(drop_excluded(spark, data_dir, study, targets))
+    requested = request_months(spark, data_dir, calendar)
+    departments = Lookup.of(drop_excluded(spark, data_dir, study, requested), ["dept"])
     per_month = ", ".join(
         f"{month}, sum(if(post_pd = {month}, coalesce(provider_clinical_fte, 0), NULL))"
         for month in calendar.periods
@@ -129,12 +130,13 @@ def stream_staffing_trend(
         .filter(F.isnotnull("dept") & calendar.contains(F.col("post_pd")))
         .groupBy("dept")
         .agg(F.expr(f"map({per_month}) AS by_month"))
-        .select("dept", F.explode("by_month").alias("post_pd", STAFFING))
     )
 
     def revise(batch: DataFrame) -> DataFrame:
         # Stored first, so that the state advances even where a join could skip reading the batch.
-        return staffing_series(checkpoint(batch).join(targets, list(KEYS)))
+        touched = departments.join(checkpoint(batch), "inner")
+        months = F.explode("by_month").alias("post_pd", STAFFING)
+        return staffing_series(add_target(touched.select("dept", "requested", months), calendar))
 
     table = job.table("staffing_trend", _TREND_SCHEMA, KEYS)
     wait_for(job.upsert(staffing, table, revise))

@@ -12,6 +12,7 @@ from staffcast.functions.numbers import finite, parse_number, ratio, round_stabl
 from staffcast.functions.periods import Calendar, add_months, is_period
 from staffcast.functions.text import csv_fields, parse_date, parse_json, string_literal
 from staffcast.sources.tables import literal_table
+from tests.support import rows_of
 
 
 def check(spark, kind: str, column, cases: dict) -> None:
@@ -48,6 +49,18 @@ def test_months():
             Calendar(first, last)
 
 
+def test_a_month_set_holds_exactly_its_months_of_a_long_calendar(spark):
+    calendar, inside = Calendar(200003, 201512), [200003, 200506, 200507, 201010, 201011, 201512]
+    outside = [200002, 201601, 200513, 0, -5, 2**31 - 1, None]
+    months = literal_table(spark, zip(inside * 2 + outside), "x int")
+    found = (
+        months.select(calendar.month_set(F.col("x")).alias("months"))
+        .withColumn("x", F.explode(F.concat(calendar.as_array(), F.lit(outside))))
+        .filter(calendar.is_in_set(F.col("x"), "months"))
+    )
+    assert rows_of(found.select("x")) == list(zip(inside))
+
+
 def test_impossible_months_are_recognised(spark):
     invalid = dict.fromkeys([0, 2018, 201713, 201800, 20180301, -201801, None], False)
     check(spark, "int", is_period(F.col("x")), {201801: True, 999912: True, **invalid})

@@ -14,7 +14,7 @@ from staffcast.functions.periods import Calendar
 from staffcast.operators import histograms, metrics, profiles
 from staffcast.operators.feature_set import FeatureSet
 from staffcast.operators.joins import lookup_join
-from staffcast.operators.ordering import number_rows, running_totals, with_row_id
+from staffcast.operators.ordering import number_rows, running_totals
 from staffcast.operators.reshape import lower_case_names
 from staffcast.operators.rollup import STATISTICS, rollup
 from staffcast.operators.series import add_trends, fill_gaps
@@ -110,8 +110,8 @@ def test_rows_are_numbered_across_partitions(spark, either_size, fixed_partition
 
 
 def test_copies_of_one_row_are_numbered_in_many_tasks(spark, fixed_partitions):
-    copies = with_row_id(spark.range(800).selectExpr("0 AS x"), "id")
-    numbered = number_rows(copies, ["x", "id"], "no").withColumn("task", F.spark_partition_id())
+    copies = spark.range(0, 800, 1, 32).selectExpr("0 AS x")
+    numbered = number_rows(copies, ["x"], "no").withColumn("task", F.spark_partition_id())
     result = numbered.toPandas()
     assert sorted(result["no"]) == list(range(1, 801))
     assert result["task"].value_counts().max() < 200

@@ -30,7 +30,7 @@ def shuffles(plan: str) -> int:
         ("enrich_providers", 0),
         ("forecast_labels", 1),
         ("department_rollup", 1),
-        ("training_table", 1),
+        ("training_table", 0),
         ("engineer_features", 1),
         ("provider_trend_features", 2),
     ],

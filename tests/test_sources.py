@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import gzip
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,9 +10,10 @@ from pyspark.sql import functions as F
 
 from staffcast import jobs
 from staffcast.plans.intake.requests import REQUEST_LABELS_SQL
-from staffcast.sources.csv_files import StageInputError, read_csv, read_stage_file, write_csv
+from staffcast.sources.csv_files import read_csv, write_csv
 from staffcast.sources.keyed_table import KeyedTable
 from staffcast.sources.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
+from staffcast.sources.stage_files import WRITERS, StageFiles, StageInputError
 from staffcast.sources.tables import literal_table, read_table, table_path
 from tests.support import assert_same_rows, rows_of
 
@@ -70,19 +70,20 @@ def test_csv_keeps_every_kind_of_text(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "file"), frame.schema), frame)
 
 
-def test_stage_files_must_be_finished_and_complete(spark, tmp_path):
-    path = str(tmp_path / "file")
+@pytest.mark.parametrize("file_format", WRITERS)
+def test_stage_files_must_be_finished_and_complete(spark, tmp_path, file_format):
+    files = StageFiles(spark, str(tmp_path), file_format)
     with pytest.raises(StageInputError, match="missing or unfinished"):
-        read_stage_file(spark, path, "id bigint")
+        files.read("file", "id bigint")
 
-    write_csv(spark.range(3), path)
-    assert read_stage_file(spark, path, "id bigint").count() == 3
+    files.write("file", spark.range(3))
+    assert rows_of(files.read("file", "id bigint")) == [(0,), (1,), (2,)]
     with pytest.raises(StageInputError, match="lacks the columns .*other"):
-        read_stage_file(spark, path, "id bigint, other int")
+        files.read("file", "id bigint, other int")
 
-    Path(path, "_SUCCESS").unlink()
+    (tmp_path / "file" / "_SUCCESS").unlink()
     with pytest.raises(StageInputError, match="missing or unfinished"):
-        read_stage_file(spark, path, "id bigint")
+        files.read("file", "id bigint")
 
 
 def test_upserts_replace_whole_rows_across_snapshots(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -12,10 +13,12 @@ import pytest
 from staffcast import jobs
 from staffcast.cli import main
 from staffcast.plans import stages
+from staffcast.plans.panel.panel import PANEL_SCHEMA
 from staffcast.plans.screening.profiles import REVIEWED_FEATURE
 from staffcast.plans.screening.report import read_report, review
-from staffcast.sources.csv_files import StageInputError, write_csv
+from staffcast.sources.stage_files import PARQUET, StageFiles, StageInputError
 from staffcast.study import Study
+from tests.awkward_data import write_input_table
 from tests.support import assert_same_rows
 
 
@@ -49,13 +52,13 @@ def test_the_report_joins_the_profile_and_both_models(spark, staged, awkward):
     expected = awkward.frame("feature_profile").drop(columns="n")
     for part in parts:
         expected = expected.merge(part)
-    report = read_report(spark, str(staged[0]))
+    report = read_report(StageFiles(spark, str(staged[0])))
     expected = expected.rename(columns={"label": "target"})[report.columns]
     assert_same_rows(report, spark.createDataFrame(expected).replace(float("nan"), None))
 
 
 def test_the_review_describes_the_chosen_pair(spark, staged, awkward):
-    tables = review(spark, str(staged[0]), pattern="_std$", top=3)
+    tables = review(StageFiles(spark, str(staged[0])), pattern="_std$", top=3)
     chosen = f"SELECT * FROM {{}} WHERE feature = '{REVIEWED_FEATURE}'"
     summary = awkward.table("feature_class_summary", chosen + " AND label = 'target_30'")
     assert_same_rows(tables.class_summary, summary)
@@ -91,8 +94,10 @@ def test_the_wide_file_holds_the_returned_series(spark, awkward, tmp_path, caplo
 
 
 def test_unfinished_forced_and_outdated_stages_run_again(spark, awkward, tmp_path):
+    files = StageFiles(spark, str(tmp_path))
+
     def run(*names: str, force: bool = False) -> list[bool]:
-        return list(stages.run(spark, awkward.path, str(tmp_path), names, force=force).values())
+        return list(stages.run(files, awkward.path, names, force=force).values())
 
     assert run("registry", "panel") == [False, False]
     (tmp_path / "panel" / "_SUCCESS").unlink()
@@ -104,14 +109,44 @@ def test_unfinished_forced_and_outdated_stages_run_again(spark, awkward, tmp_pat
     assert len(read_with_pandas(tmp_path / "panel")) == len(awkward.table("build_panel"))
 
 
+def test_changed_tables_and_settings_rerun_the_stages_that_use_them(spark, awkward, tmp_path):
+    data = shutil.copytree(awkward.path, tmp_path / "data")
+    files = StageFiles(spark, str(tmp_path / "stages"), PARQUET)
+
+    def run(**settings) -> list[bool]:
+        return list(stages.run(files, str(data), ["registry", "panel"], Study(**settings)).values())
+
+    assert run() == [False, False]
+    assert_same_rows(files.read("panel", PANEL_SCHEMA), awkward.table("build_panel"))
+    assert run(windows=(6,), seed=1) == [True, True]
+    assert run(last_month=201706) == [True, False]
+    write_input_table(data, "department_lists", [{"dept": "New wing", "list_name": "extra"}])
+    assert run(last_month=201706) == [True, False]
+    assert files.read("panel", PANEL_SCHEMA).filter("dept = 'New wing'").count() == 6
+
+
+def test_parquet_files_give_the_same_report(spark, staged, awkward):
+    from_parquet = jobs.screen_features(spark, awkward.path, file_format=PARQUET)
+    assert_same_rows(from_parquet, read_report(StageFiles(spark, str(staged[0]))))
+
+
+def test_the_command_line_reviews_finished_files(spark, staged, capsys):
+    arguments = ["review", "--output", str(staged[0]), "--label", "target_60", "--feature"]
+    assert main([*arguments, "wrvus_max_mav_2"]) == 0
+    assert "|wrvus_max_mav_2|target_60|1" in capsys.readouterr().out
+    assert main([*arguments, "shoe_size"]) == 1
+    assert "lacks the columns ['shoe_size']" in capsys.readouterr().err
+
+
 def test_a_stage_names_what_its_input_lacks(spark, awkward, tmp_path, capsys):
     arguments = ["stages", "--input", awkward.path, "--output", str(tmp_path)]
     assert main([*arguments, "--stages", "features"]) == 1
     assert "panel is missing" in capsys.readouterr().err
 
-    write_csv(jobs.horizon_labels(spark, awkward.path), str(tmp_path / "panel"))
+    files = StageFiles(spark, str(tmp_path))
+    files.write("panel", jobs.horizon_labels(spark, awkward.path))
     with pytest.raises(StageInputError, match="wrvus_median"):
-        stages.run(spark, awkward.path, str(tmp_path), ["features"])
+        stages.run(files, awkward.path, ["features"])
 
 
 def test_rejected_cache_lines_are_quarantined_raw(spark, awkward, tmp_path):
