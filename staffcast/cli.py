@@ -8,10 +8,12 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staffcast import jobs
+from staffcast.models.tuning import Search
 from staffcast.plans import stages
 from staffcast.plans.screening.report import review
 from staffcast.session import get_session
@@ -20,6 +22,8 @@ from staffcast.sources.tables import read_sql
 from staffcast.streaming.feeds import Feed
 from staffcast.study import DEFAULT_STUDY, Study
 
+Settings = TypeVar("Settings", Study, Search)
+
 _REVIEW_OPTIONS = {"feature": str, "label": str, "pattern": str, "top": int}
 _REVIEW_ROWS = 100
 _OPTION_TYPES = {
@@ -40,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     try:
-        study = _study(args)
+        study = _adjusted(DEFAULT_STUDY, args)
         options = _job_options(args, study) if args.command == "run" else {}
     except ValueError as error:
         parser.error(str(error))
@@ -80,10 +84,11 @@ def _deliver(result: DataFrame, name: str, args: argparse.Namespace) -> None:
     print(f"Wrote {path}")
 
 
-def _study(args: argparse.Namespace) -> Study:
-    given = {field.name: getattr(args, field.name, None) for field in dataclasses.fields(Study)}
+def _adjusted(defaults: Settings, args: argparse.Namespace) -> Settings:
+    """A copy of a dataclass in which the arguments that were given replace their namesakes."""
+    given = {field.name: getattr(args, field.name, None) for field in dataclasses.fields(defaults)}
     changes = {k: tuple(v) if isinstance(v, list) else v for k, v in given.items() if v is not None}
-    return dataclasses.replace(DEFAULT_STUDY, **changes)
+    return dataclasses.replace(defaults, **changes)
 
 
 def _job_options(args: argparse.Namespace, study: Study) -> dict:
@@ -92,7 +97,8 @@ def _job_options(args: argparse.Namespace, study: Study) -> dict:
     if args.feed and "feed" not in parameters:
         raise ValueError(f"{args.job} is not a streaming job and takes no --feed")
     feed = Feed(args.feed, args.files_per_batch, args.interval) if args.feed else None
-    shared = {"study": study, "output_dir": args.output, "feed": feed}
+    search = _adjusted(Search(), args)
+    shared = {"study": study, "search": search, "output_dir": args.output, "feed": feed}
     options = {name: value for name, value in shared.items() if name in parameters}
     settable = {
         name: _OPTION_TYPES[parameter.annotation]
@@ -149,9 +155,16 @@ def _parser() -> argparse.ArgumentParser:
     single = commands.add_parser("run", parents=[source, result, study], help="run one job")
     single.add_argument("job", choices=jobs.__all__, metavar="JOB")
     single.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
-    single.add_argument("--feed", help="folder that a streaming job watches for Parquet files")
-    single.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
-    single.add_argument("--interval", help="keep watching the feed, e.g. every '5 minutes'")
+    stream = single.add_argument_group("streaming jobs")
+    stream.add_argument("--feed", help="folder to watch for Parquet files")
+    stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+    stream.add_argument("--interval", help="keep watching the feed, e.g. every '5 minutes'")
+    search = single.add_argument_group("tuning jobs")
+    search.add_argument("--boosters", nargs="+", choices=Search.boosters)
+    search.add_argument("--max-depths", type=int, nargs="+", metavar="DEPTH")
+    search.add_argument("--n-estimators", type=int, nargs="+", metavar="LENGTH")
+    search.add_argument("--n-trials", type=int)
+    search.add_argument("--n-folds", type=int)
 
     sql = commands.add_parser("sql", parents=[source, result], help="query the input tables")
     sql.add_argument("text", help="a Spark SQL query")

@@ -11,10 +11,11 @@ import json
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,55 +118,25 @@ class Treatment:
 def fit_treatment(
     rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str
 ) -> Treatment:
-    """Learn the treatment of the given columns for a 0/1 label."""
-    per_column = [F.struct(F.count(value), F.avg(value)) for value in map(finite, numeric)]
-    (n_rows, base_rate, *known), *counted = run_together(
-        rows.sparkSession,
-        rows.agg(F.count("*"), F.avg(label), *per_column).first,
-        *[partial(Lookup.of, _count_labels(rows, [c], label), [c]) for c in categorical],
-    )
-    means = {column: mean or 0.0 for column, (_, mean) in zip(numeric, known)}
-    incomplete = [column for column, (n_known, _) in zip(numeric, known) if n_known < n_rows]
+    """Learn the treatment of numeric and text columns for a 0/1 label, in one pass."""
+    return _Counts.of(rows.withColumn("fold", F.lit(0)), numeric, categorical, label).treatment()
 
-    codes = {
-        "prevalence_code": F.col("n") / n_rows,
-        "logit_code": _logit_code(F.col("positives"), F.col("n"), F.lit(base_rate or 0.0)),
-    }
-    levels, frequent = {}, {}
-    for column, counts in zip(categorical, counted):
-        levels[column] = replace(counts, frame=counts.frame.withColumns(codes))
-        common = levels[column].frame.filter(F.col("prevalence_code") >= FREQUENT_SHARE).collect()
-        found = [row[column] for row in common]
-        frequent[column] = sorted(found, key=lambda level: (level is not None, level))
-    return Treatment(means, incomplete, frequent, levels)
 
-
-def cross_frame(treatment: Treatment, rows: DataFrame, label: str, fold: Column) -> DataFrame:
-    """Encode the training rows and add `fold`; a row's logit code ignores its own fold.
+def fit_cross_frame(
+    rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str, fold: Column
+) -> tuple[Treatment, DataFrame]:
+    """The treatment, and the training rows encoded with a logit code that ignores their own `fold`.
 
     A code fitted on a row's own label would look more useful in training than it is on new rows.
     """
     folded = rows.withColumn("fold", fold)
-    lookups = {}
-    for column, levels in treatment.levels.items():
-        cells = checkpoint(_count_labels(folded, [column, "fold"], label))
-        folds = cells.groupBy("fold").agg(F.sum("n"), F.sum("positives")).collect()
-        n_rows, positives = (sum(row[at] for row in folds) for at in (1, 2))
-        base_rate = F.lit(None).cast("double")
-        for number, own_rows, own_positives in folds:
-            elsewhere = (positives - own_positives) / max(n_rows - own_rows, 1)
-            base_rate = F.when(F.col("fold") == number, elsewhere).otherwise(base_rate)
-
-        same_level = Window.partitionBy(column)
-        others = [F.sum(count).over(same_level) - F.col(count) for count in ("positives", "n")]
-        codes = cells.withColumns(
-            {
-                "prevalence_code": F.sum("n").over(same_level) / n_rows,
-                "logit_code": _logit_code(*others, base_rate),
-            }
-        )
-        lookups[column] = Lookup.of(codes, [*levels.keys, "fold"])
-    return _add_codes(_impute(folded, treatment.means), lookups)
+    counts = _Counts.of(folded, numeric, categorical, label)
+    treatment, *lookups = run_together(
+        rows.sparkSession,
+        counts.treatment,
+        *[partial(counts.out_of_fold_codes, column) for column in categorical],
+    )
+    return treatment, _add_codes(_impute(folded, treatment.means), dict(zip(categorical, lookups)))
 
 
 def score_variables(encoded: DataFrame, variables: Sequence[Variable], label: str) -> list[Score]:
@@ -190,8 +161,90 @@ def score_variables(encoded: DataFrame, variables: Sequence[Variable], label: st
     return scores
 
 
-def _count_labels(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(label).alias("positives"))
+def recommended_variables(
+    encoded: DataFrame, variables: Sequence[Variable], label: str
+) -> list[Variable]:
+    scores = score_variables(encoded, variables, label)
+    return [variable for variable, score in zip(variables, scores) if score.recommended]
+
+
+@dataclass(frozen=True)
+class _Counts:
+    """All that a treatment needs to know of the training rows."""
+
+    cells: Mapping[str, DataFrame]
+    """Per categorical column: `n` and `positives` by level and fold."""
+    folds: pd.DataFrame
+    """By fold: `n`, `positives`, and each numeric column's `<column>_known` and `<column>_sum`."""
+    numeric: Sequence[str]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str
+    ) -> _Counts:
+        totals = {"n": F.count("*"), "positives": F.sum(label)}
+        for column, value in zip(numeric, map(finite, numeric)):
+            totals |= {f"{column}_known": F.count(value), f"{column}_sum": F.sum(value)}
+        levels = F.array(*map(quoted, categorical)).cast("array<string>")
+        stored = checkpoint(
+            rows.select("*", F.posexplode_outer(levels).alias("_at", "_level"))
+            .groupBy("_at", "_level", "fold")
+            .agg(*[total.alias(name) for name, total in totals.items()])
+        )
+        cells = {
+            column: stored.filter(F.col("_at") == at).select(
+                F.col("_level").alias(column), "fold", "n", "positives"
+            )
+            for at, column in enumerate(categorical)
+        }
+        # Every categorical column has counted all rows, so the first one's cells are enough.
+        folds = (
+            stored.filter("coalesce(_at, 0) = 0")
+            .groupBy("fold")
+            .agg(*[F.sum(quoted(name)).alias(name) for name in totals])
+        )
+        return cls(cells, folds.toArrow().to_pandas().set_index("fold"), numeric)
+
+    def total(self, name: str) -> float:
+        return float(self.folds[name].sum())
+
+    def treatment(self) -> Treatment:
+        known = {column: self.total(f"{column}_known") for column in self.numeric}
+        means = {column: self.total(f"{column}_sum") / max(n, 1) for column, n in known.items()}
+        incomplete = [column for column, n in known.items() if n < self.total("n")]
+        levels = {column: self._level_codes(column) for column in self.cells}
+        frequent = {column: _frequent_levels(lookup) for column, lookup in levels.items()}
+        return Treatment(means, incomplete, frequent, levels)
+
+    def out_of_fold_codes(self, column: str) -> Lookup:
+        elsewhere = self.folds.sum() - self.folds
+        base_rate = F.lit(None).cast("double")
+        for fold, rate in (elsewhere["positives"] / elsewhere["n"].clip(lower=1)).items():
+            base_rate = F.when(F.col("fold") == fold, rate).otherwise(base_rate)
+
+        same_level = Window.partitionBy(column)
+        others = [F.sum(count).over(same_level) - F.col(count) for count in ("positives", "n")]
+        codes = {
+            "prevalence_code": F.sum("n").over(same_level) / self.total("n"),
+            "logit_code": _logit_code(*others, base_rate),
+        }
+        return Lookup.of(self.cells[column].withColumns(codes), [column, "fold"])
+
+    def _level_codes(self, column: str) -> Lookup:
+        base_rate = self.total("positives") / max(self.total("n"), 1)
+        codes = (
+            self.cells[column]
+            .groupBy(column)
+            .agg(F.sum("n").alias("n"), F.sum("positives").alias("positives"))
+            .withColumn("prevalence_code", F.col("n") / self.total("n"))
+            .withColumn("logit_code", _logit_code(F.col("positives"), F.col("n"), F.lit(base_rate)))
+        )
+        return Lookup.of(codes, [column])
+
+
+def _frequent_levels(levels: Lookup) -> list[Level]:
+    frequent = levels.frame.filter(F.col("prevalence_code") >= FREQUENT_SHARE).select(*levels.keys)
+    return sorted((row[0] for row in frequent.collect()), key=lambda it: (it is not None, it))
 
 
 def _logit_code(positives: Column, n: Column, base_rate: Column) -> Column:

@@ -38,6 +38,20 @@ _OF_SORTED = {
                        / (size({values}) - 1)) END""",
 }
 
+# And from a large group's distinct values, each with its count `n` and its part of the sum.
+_OF_COUNTS = {
+    "mean": "try_divide(sum(amount), sum(n))",
+    "sum": "sum(amount)",
+    "min": "min(value)",
+    "max": "max(value)",
+    "median": "avg(if(n_total BETWEEN 2 * (n_so_far - n) AND 2 * n_so_far, value, NULL))",
+    "std": """
+        CASE WHEN sum(n) < 2 THEN NULL
+             WHEN min(value) = max(value) THEN 0
+             ELSE sqrt(sum(n * pow(value - try_divide(amount_total, n_total), 2))
+                       / (sum(n) - 1)) END""",
+}
+
 
 def statistic(measure: str, name: str) -> Column:
     """The aggregate `<measure>_<name>` for any statistic but the median. Nulls are skipped."""
@@ -57,25 +71,16 @@ def rollup(
     """
     rows = rows.selectExpr(*map(quoted, (*keys, *measures))).dropna(subset=list(keys))
     if "median" not in statistics or not measures:
-        return _mergeable(rows, keys, measures, statistics)
+        aggregates = [statistic(measure, name) for measure in measures for name in statistics]
+        return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), *aggregates)
 
     limit = Limits.of(rows.sparkSession).group_rows
     large = Lookup.of(rows.groupBy(*keys).count().filter(F.col("count") > limit), keys)
     if large.n_rows == 0:
         return _small_groups(rows, keys, measures, statistics)
-    small_summary = _small_groups(large.join(rows, "anti"), keys, measures, statistics)
-    large_rows = large.join(rows, "semi")
-    large_summary = _mergeable(large_rows, keys, measures, statistics).join(
-        _large_medians(large_rows, keys, measures), list(keys), "left"
+    return _small_groups(large.join(rows, "anti"), keys, measures, statistics).unionByName(
+        _large_groups(large.join(rows, "semi"), keys, measures, statistics)
     )
-    return small_summary.unionByName(large_summary)
-
-
-def _mergeable(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], statistics: Sequence[str]
-) -> DataFrame:
-    aggregates = [statistic(m, name) for m in measures for name in statistics if name != "median"]
-    return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), *aggregates)
 
 
 def _small_groups(
@@ -102,22 +107,27 @@ def _small_groups(
     )
 
 
-def _large_medians(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Medians from value counts that are spread over range partitions."""
+def _large_groups(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], statistics: Sequence[str]
+) -> DataFrame:
+    """Each task counts the values that it reads, and the counts are spread over value ranges."""
+    series = [*keys, "measure_no"]
+    values = F.posexplode(F.array(*map(quoted, measures))).alias("measure_no", "value")
     counts = (
-        rows.select(*keys, stack(measures, "measure"))
-        .dropna(subset=["value"])
-        .groupBy(*keys, "measure", "value")
-        .agg(F.expr("count(*) AS n"))
+        rows.select(*keys, values)
+        .groupBy(*series, "value")
+        .agg(F.expr("count(*) AS n_rows"), F.expr("count(value) AS n"))
+        .withColumn("amount", F.expr("coalesce(n * value, 0D)"))
     )
+    columns = [
+        F.expr(f"max(if(measure_no = {at}, {name}, NULL)) AS {quoted(f'{measure}_{name}')}")
+        for at, measure in enumerate(measures)
+        for name in statistics
+    ]
     return (
-        running_totals(counts, ["value"], ["n"], by=[*keys, "measure"])
-        .filter("2 * n_so_far >= n_total AND 2 * (n_so_far - n) <= n_total")
+        running_totals(counts, ["value"], ["n", "amount"], by=series)
+        .groupBy(*series)
+        .agg(F.sum("n_rows").alias("n_rows"), *[F.expr(_OF_COUNTS[s]).alias(s) for s in statistics])
         .groupBy(*keys)
-        .agg(
-            *[
-                F.avg(F.when(F.col("measure") == m, F.col("value"))).alias(f"{m}_median")
-                for m in measures
-            ]
-        )
+        .agg(F.max("n_rows").alias("n_rows"), *columns)
     )

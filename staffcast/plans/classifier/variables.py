@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffcast.functions.text import string_literal
 from staffcast.models.treatment import (
     SCORE_SCHEMA,
-    Score,
     Treatment,
-    cross_frame,
+    fit_cross_frame,
     fit_treatment,
+    recommended_variables,
     score_variables,
 )
 from staffcast.operators.splits import random_fold
@@ -29,13 +29,9 @@ MISSING_FLAGS = tuple(f"{measure}_is_bad" for measure in MEASURES)
 CODE_FOLDS = 5
 
 
-def treat_predictors(rows: DataFrame) -> Treatment:
-    return fit_treatment(rows, MEASURES, [CATEGORY], "target")
-
-
-def month_fold() -> Column:
-    """Folds for the logit code that keep each month, and so each shared label, together."""
-    return F.col("post_pd") % CODE_FOLDS
+def treat_predictors(rows: DataFrame) -> tuple[Treatment, DataFrame]:
+    """The treatment and its cross frame, whose folds keep a month and its labels together."""
+    return fit_cross_frame(rows, MEASURES, [CATEGORY], "target", F.col("post_pd") % CODE_FOLDS)
 
 
 def earlier_and_later(rows: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
@@ -72,8 +68,8 @@ def treat_cross_frame(
 ) -> DataFrame:
     """Every training row's logit code, learned from the other folds so that it hides its label."""
     rows = labelled_providers(spark, data_dir, study)
-    treatment = fit_treatment(rows, [], [CATEGORY], "target")
-    encoded = cross_frame(treatment, rows, "target", random_fold(KEYS, study.seed, CODE_FOLDS))
+    fold = random_fold(KEYS, study.seed, CODE_FOLDS)
+    _, encoded = fit_cross_frame(rows, [], [CATEGORY], "target", fold)
     code = f"{CATEGORY}_logit_code AS logit_code"
     return encoded.selectExpr(*ROW_IDENTITY, CATEGORY, "target", "fold", code)
 
@@ -82,8 +78,9 @@ def treat_score_frame(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Every derived variable's correlation with the label, and whether it is recommended."""
-    rows = labelled_providers(spark, data_dir, study)
-    return literal_table(spark, _scores(treat_predictors(rows), rows), SCORE_SCHEMA)
+    treatment, encoded = treat_predictors(labelled_providers(spark, data_dir, study))
+    scores = score_variables(encoded, treatment.variables, "target")
+    return literal_table(spark, scores, SCORE_SCHEMA)
 
 
 def treat_apply(
@@ -96,7 +93,7 @@ def treat_apply(
     """Fit the treatment on earlier months, save it, and encode later rows with the saved copy."""
     path = f"{output_dir or new_folder(spark, 'treatment')}/treatment"
     earlier, later = earlier_and_later(labelled_providers(spark, data_dir, study), study)
-    treat_predictors(earlier).save(spark, path)
+    fit_treatment(earlier, MEASURES, [CATEGORY], "target").save(spark, path)
 
     treatment = Treatment.load(spark, path)
     names = [F.when(F.expr(sql) == 1, name) for name, _, sql in treatment.indicators(CATEGORY)]
@@ -112,11 +109,9 @@ def recommended_matrix(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> tuple[DataFrame, list[str]]:
     """Later rows with an MLlib vector of what the earlier months recommend, and its names."""
-    rows = labelled_providers(spark, data_dir, study)
-    earlier, later = earlier_and_later(rows, study)
-    treatment = treat_predictors(earlier)
-    scored = zip(treatment.variables, _scores(treatment, earlier))
-    chosen = sorted(variable for variable, score in scored if score.recommended)
+    earlier, later = earlier_and_later(labelled_providers(spark, data_dir, study), study)
+    treatment, encoded = treat_predictors(earlier)
+    chosen = sorted(recommended_variables(encoded, treatment.variables, "target"))
 
     columns = {f"_variable_{at}": F.expr(variable.sql) for at, variable in enumerate(chosen)}
     assembler = VectorAssembler(inputCols=list(columns), outputCol="features")
@@ -147,8 +142,3 @@ def assemble_recommended(
         .join(columns, "column_no")
         .select(*ROW_IDENTITY, "column_no", "variable", "value")
     )
-
-
-def _scores(treatment: Treatment, rows: DataFrame) -> list[Score]:
-    encoded = cross_frame(treatment, rows, "target", month_fold())
-    return score_variables(encoded, treatment.variables, "target")

@@ -65,7 +65,7 @@ def read_sql(
 
 
 def use_all_cores(stored: DataFrame) -> DataFrame:
-    """Deal out a table or checkpoint that has fewer splits than there are cores.
+    """Deal out a stored table that has fewer splits than there are cores.
 
     It pays before heavy work per row. Large inputs have enough splits and are left alone.
     """

@@ -148,17 +148,18 @@ def stream_scoring(
     data_dir: str,
     study: Study = DEFAULT_STUDY,
     *,
+    classifier_dir: str | None = None,
     output_dir: str | None = None,
     feed: Feed | None = None,
 ) -> DataFrame:
-    """Score each arriving row with the saved `classifier`, and append the result to `row_scores`.
+    """Score each arriving row with a saved classifier, and append the result to `row_scores`.
 
-    If `output_dir` has no classifier yet, one is fitted on the earlier months before the stream
-    starts. The stream itself never refits.
+    Without a `classifier_dir`, the first run fits a `classifier` on the earlier months and saves it
+    in `output_dir` before the stream starts. The stream itself never refits.
     """
     job = StreamJob.open(spark, data_dir, "provider_productivity", output_dir, feed)
-    path = f"{job.output_dir}/classifier"
-    if not Classifier.is_saved(spark, path):
+    path = classifier_dir or f"{job.output_dir}/classifier"
+    if classifier_dir is None and not Classifier.is_saved(spark, path):
         earlier, _ = earlier_and_later(labelled_providers(spark, data_dir, study), study)
         TrainingSet.of(earlier, study.seed).fit(SCORING_TREES).save(spark, path)
     scored = Classifier.load(spark, path).predict(clean(job.rows))
