@@ -10,8 +10,9 @@ from staffcast.functions.text import quoted
 # Spark's cast also accepts "1d", "0x1p3" and "inf", so the text is matched first.
 _DECIMAL_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
-# Spark orders NaN above infinity.
-_IF_FINITE = "if(abs({0}) < double('inf'), {0}, NULL)"
+# Infinity times 0 is NaN. As the operand occurs twice outside any branch, Spark computes it once,
+# in a method of its own. That keeps the loop over the rows small enough for the JVM to compile.
+_IF_FINITE = "nanvl(({0}) * 0D + ({0}), NULL)"
 
 NOISE = 1e-9
 """Differences below this size are taken for floating-point error."""
@@ -23,10 +24,18 @@ def finite(column: str) -> Column:
 
 
 def parse_number(column: str) -> Column:
-    """The finite decimal number that a text spells, ignoring outer white space, or null."""
+    """The finite decimal number that a text spells, ignoring outer white space, or null.
+
+    Most texts are a few digits. They skip the pattern, which would cost more than reading them.
+    """
     text = quoted(column)
-    number = _IF_FINITE.format(f"try_cast({text} AS double)")
-    return F.expr(f"if({text} RLIKE r'{_DECIMAL_NUMBER}', {number}, NULL)")
+    number = f"""
+        CASE WHEN {text} != '' AND octet_length({text}) < 10
+                  AND trim(LEADING '0123456789' FROM {text}) = ''
+             THEN double(int({text}))
+             WHEN {text} RLIKE r'{_DECIMAL_NUMBER}'
+             THEN try_cast({text} AS double) END"""
+    return F.expr(_IF_FINITE.format(number))
 
 
 def ratio(dividend: str, divisor: str) -> Column:

@@ -10,13 +10,13 @@ _DISTINCT_BITS = 14
 """Sketched distinct counts have a standard error of 0.8%."""
 
 
-def sketched_quantiles(value: str, shares: Sequence[float]) -> str:
+def sketched_quantiles(value: str, shares: Sequence[float], items: int = _QUANTILE_ITEMS) -> str:
     """An array with one of the group's values per share; null if it has none.
 
     Spark's KLL sketch takes in values several times faster than `percentile_approx`.
     """
     ranks = ", ".join(f"{share!r}D" for share in shares)
-    sketch = f"kll_sketch_agg_double({value}, {_QUANTILE_ITEMS})"
+    sketch = f"kll_sketch_agg_double({value}, {items})"
     return f"if(count({value}) = 0, NULL, kll_sketch_get_quantile_double({sketch}, array({ranks})))"
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,3 +13,18 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     """The whole row with the greatest `order` for each key. Tasks pre-aggregate a hot key."""
     winner = F.max_by(F.struct(*rows.columns), F.struct(*order))
     return rows.groupBy(*keys).agg(winner.alias("_row")).select("_row.*")
+
+
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, with no shuffle and no state.
+
+    A stream's `dropDuplicates` does not pre-aggregate. Without this step before it, all copies of
+    a much repeated row would travel to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -19,8 +19,8 @@ from staffcast.sources.tables import literal_table
 
 PERCENTILES = {"p5": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
-_MEDIAN_ACCURACY = 1000
-"""Approximate medians are off by at most 0.1% of their group's rows."""
+_MEDIAN_ITEMS = 1024
+"""Every group has a sketch of its own, so they are small: exact up to here, then within 0.3%."""
 
 # The fewest values that each statistic needs, and its bias-corrected form in terms of the number
 # of values and their summed central powers m2 to m4.
@@ -107,7 +107,7 @@ def approximate_medians(rows: DataFrame, keys: Sequence[str], measures: Sequence
     """The exact count and a sketched median for every group and measure."""
     summaries = ", ".join(
         f"struct({string_literal(measure)} AS measure, count({quoted(measure)}) AS n, "
-        f"percentile_approx({quoted(measure)}, 0.5, {_MEDIAN_ACCURACY}) AS median)"
+        f"{sketched_quantiles(quoted(measure), [0.5], _MEDIAN_ITEMS)}[0] AS median)"
         for measure in measures
     )
     grouped = rows.groupBy(*keys).agg(F.expr(f"array({summaries}) AS summaries"))

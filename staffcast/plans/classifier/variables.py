@@ -139,6 +139,6 @@ def assemble_recommended(
         write_table(matrix, f"{output_dir}/matrix")
         .select(*ROW_IDENTITY, entries)
         .filter("value != 0")
-        .join(columns, "column_no")
+        .withColumn("variable", F.get(F.lit(names).cast("array<string>"), "column_no"))
         .select(*ROW_IDENTITY, "column_no", "variable", "value")
     )

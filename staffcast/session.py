@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     # cache, it is compiled once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so Spark does better not to fuse such a stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every Column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

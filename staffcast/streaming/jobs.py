@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from staffcast.functions.periods import is_period, period_of
 from staffcast.models.classifier import Classifier
-from staffcast.operators.dedup import latest
+from staffcast.operators.dedup import drop_nearby_copies, latest
 from staffcast.operators.joins import Lookup
 from staffcast.operators.reshape import stack_records
 from staffcast.operators.rollup import MERGEABLE, statistic
@@ -44,7 +44,7 @@ def stream_request_labels(
     """Keep monthly labels and request counts current. A request that is sent again counts once."""
     job = StreamJob.open(spark, data_dir, "hiring_requests", output_dir, feed)
     requests = job.rows.withColumn("post_pd", period_of("date_created")).dropna(subset=list(KEYS))
-    first_sightings = requests.select(*KEYS, "request_id").dropDuplicates()
+    first_sightings = drop_nearby_copies(requests.select(*KEYS, "request_id")).dropDuplicates()
     counts = (
         first_sightings.unionByName(requests.select(*KEYS, "replacement"), allowMissingColumns=True)
         .groupBy(*KEYS)

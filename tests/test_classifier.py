@@ -9,6 +9,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from staffcast import jobs
+from staffcast.models.boosting import BoostedTrees
 from staffcast.models.classifier import Classifier
 from staffcast.models.treatment import Treatment, as_vector, fit_treatment
 from staffcast.models.tuning import LINEAR, TREE, Search, Setting, run_search
@@ -117,13 +118,26 @@ def test_a_constant_label_gives_that_constant(spark, label):
     assert {row.probability for row in model.predict(rows).collect()} == {label}
 
 
-def test_shared_fits_score_like_a_separate_fit_per_trial(spark):
+@pytest.fixture
+def noisy_product(spark):
     rows = spark.range(0, 600, 1, 2).selectExpr(
         "array(double(id % 11), double(id * id % 13)) AS features", "int(id % 2) AS fold", "id"
     )
-    rows = rows.withColumn("y", F.expr("int(features[0] * features[1] + pmod(hash(id), 90) > 85)"))
+    return rows.withColumn("y", F.expr("int(features[0] * features[1] + pmod(hash(id), 90) > 85)"))
+
+
+def test_the_first_trees_of_an_ensemble_equal_a_shorter_fit(spark, noisy_product, tmp_path):
+    short, long = (Setting(TREE, 2, n).fit(noisy_product, 2, "y", seed=0) for n in (2, 5))
+    long.first(2).save(spark, str(tmp_path / "trees"))
+    for cut in (long.first(2), BoostedTrees.load(spark, str(tmp_path / "trees"))):
+        assert_same_rows(*(trees.predict(noisy_product).drop("features") for trees in (cut, short)))
+        assert_allclose(cut.importances, short.importances)
+
+
+def test_shared_fits_score_like_a_separate_fit_per_trial(spark, noisy_product):
+    rows = noisy_product
     search = Search(max_depths=[2], n_estimators=[1, 3, 8], n_trials=6, n_folds=2)
-    trials = run_search(rows, 2, "y", search, seed=0)
+    trials = run_search(rows, 2, "y", search, seed=0).trials
     assert len({trial.setting for trial in trials}) == 6
 
     for setting, cv_f1 in trials:

@@ -27,6 +27,12 @@ def test_only_plain_decimal_numbers_are_parsed(spark):
     check(spark, "string", parse_number("x"), numbers | dict.fromkeys(others))
 
 
+def test_digits_are_parsed_at_any_length(spark):
+    numbers = {text: float(text) for text in ("007", "9" * 9, "9" * 10, "1" * 30)}
+    others = ["9" * 400, "١٢", "１２", "1 2", "12\x00"]
+    check(spark, "string", parse_number("x"), numbers | dict.fromkeys(others))
+
+
 def test_non_finite_numbers_become_null(spark):
     check(spark, "double", finite("x"), {1.5: 1.5, math.nan: None, math.inf: None, -math.inf: None})
 

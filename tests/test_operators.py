@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staffcast.functions.periods import Calendar
 from staffcast.operators import histograms, metrics, profiles
+from staffcast.operators.dedup import drop_nearby_copies
 from staffcast.operators.feature_set import FeatureSet
 from staffcast.operators.joins import lookup_join
 from staffcast.operators.ordering import number_rows, running_totals
@@ -98,6 +99,13 @@ def test_copies_of_one_row_are_spread_over_the_join_tasks(spark, as_if_large, fi
     assert sizes.sum() == 3200 and sizes.max() < 3200 / 2
 
 
+def test_copies_of_one_row_collapse_before_any_shuffle(spark):
+    rows = spark.range(0, 4000, 1, 4).selectExpr("if(id % 1000 = 0, string(id), NULL) AS key")
+    thinned = drop_nearby_copies(rows)
+    assert thinned.count() == 8
+    assert rows_of(thinned.distinct()) == rows_of(rows.distinct())
+
+
 def test_rows_are_numbered_across_partitions(spark, either_size, fixed_partitions):
     rows = spark.range(500).selectExpr("nullif(id % 7 DIV 5, 1) AS key", "id * 37 % 500 AS x")
     numbered = number_rows(rows, [F.desc("x")], "no", ["key"], group_size="size")

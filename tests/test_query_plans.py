@@ -47,5 +47,14 @@ def test_the_staffing_trend_prunes_columns_and_pushes_its_months_down(plan_of):
     assert "GreaterThanOrEqual(post_pd,201701), LessThanOrEqual(post_pd,201910)" in plan
 
 
+@pytest.mark.parametrize("job", ["fill_provider_defaults", "treat_apply", "department_rollup"])
+def test_row_loops_are_small_enough_for_the_jvm_to_compile(spark, small, either_size, capsys, job):
+    result = getattr(jobs, job)(spark, small.path)
+    result.collect()
+    result.explain("codegen")
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, method_sizes)) < 8000
+
+
 def test_a_body_is_parsed_once(plan_of):
     assert plan_of("registry_taxonomies").count("from_json") == 1
