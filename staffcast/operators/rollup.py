@@ -11,7 +11,6 @@ from staffcast.functions.text import quoted
 from staffcast.limits import Limits
 from staffcast.operators.joins import Lookup
 from staffcast.operators.ordering import running_totals
-from staffcast.operators.reshape import stack
 
 STATISTICS = ("mean", "sum", "min", "max", "median", "std")
 
