@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -161,6 +164,24 @@ def test_a_loaded_classifier_predicts_the_same(spark, small, tmp_path, setting):
     assert rows_of(loaded.predict(rows)) == rows_of(fitted.predict(rows))
 
 
+def test_saving_again_replaces_a_classifier_whole_or_not_at_all(spark, awkward, tmp_path):
+    def fail(spark, path):
+        raise OSError("a failure made up for the test")
+
+    path = str(tmp_path)
+    training = TrainingSet.of(jobs.training_table(spark, awkward.path), seed=0)
+    training.fit(Setting(TREE, 1, 1)).save(spark, path)
+    linear = training.fit(Setting(LINEAR, None, 1))
+    linear.save(spark, path)
+
+    other_treatment = replace(linear.treatment, means=dict.fromkeys(MEASURES, -1.0))
+    with pytest.raises(OSError):
+        Classifier(other_treatment, linear.variables, SimpleNamespace(save=fail)).save(spark, path)
+    loaded = Classifier.load(spark, path)
+    assert loaded.treatment.means == linear.treatment.means
+    assert_allclose(loaded.learner.coefficients, linear.learner.coefficients)
+
+
 def test_boosted_trees_are_calibrated_and_hold_up_on_the_test_side(spark, medium):
     result = jobs.boosted_classifier(spark, medium.path)
     assert_same_rows(result.select(*IDENTITY, "split"), jobs.train_test_split(spark, medium.path))
