@@ -36,8 +36,8 @@ class Banding:
     seed: int = 42
 
     def __post_init__(self):
-        if not 1 <= self.passage < self.window:
-            raise ValueError("a passage must be shorter than a window")
+        if not 2 <= self.passage < self.window:
+            raise ValueError("a passage must have two shingles or more, and fewer than a window")
 
     def n_bands(self, n_shingles: int, min_containment: float) -> int:
         """The bands after which a passage is missed with at most `miss_probability`.
@@ -53,24 +53,22 @@ class Banding:
     def with_keys(self, windows: DataFrame, hashes: Sequence[Column], n_bands: int) -> DataFrame:
         """A row per window and `band`, with the `key` of the band's minima over the hashes.
 
-        Multiplying by an odd number permutes 32-bit values.
+        Multiplying by an odd factor permutes 32-bit values. Each band has a factor, which its
+        further rows vary by a mask.
         """
-        draw, rows = random.Random(self.seed), range(self.rows_per_band)
-        factors = [[f"{draw.getrandbits(31) | 1}L" for _ in rows] for _ in range(n_bands)]
-        bands = ", ".join(f"struct({band}, {', '.join(own)})" for band, own in enumerate(factors))
-        names = ", ".join(f"factor_{row}" for row in rows)
+        draw = random.Random(self.seed)
+        factors = ", ".join(f"{draw.getrandbits(31) | 1}L" for _ in range(n_bands))
+        masks = [draw.getrandbits(30) << 1 for _ in range(1, self.rows_per_band)]
         values = {f"hash_{i}": each.bitwiseAND(_LOW_32_BITS) for i, each in enumerate(hashes)}
-        minima = (
-            F.least(
-                *(F.expr(f"{value} * factor_{row} & {_LOW_32_BITS}") for value in values),
-                F.lit(_LOW_32_BITS),
-            )
-            for row in rows
+        first, *others = (
+            F.least(*(F.expr(f"{value} * {factor} & {_LOW_32_BITS}") for value in values))
+            for factor in ("factor", *(f"(factor ^ {mask})" for mask in masks))
         )
+        minima = F.xxhash64(first, *others) if others else first
         return (
             windows.withColumns(values)
-            .selectExpr("*", f"inline(array({bands})) AS (band, {names})")
-            .withColumn("key", F.xxhash64("band", *minima))
+            .selectExpr("*", f"posexplode(array({factors})) AS (band, factor)")
+            .withColumn("key", minima.bitwiseXOR(F.shiftleft("factor", 32)))
         )
 
 
@@ -79,8 +77,7 @@ class LicenseScan:
     """Reports the templates of whose shingles a document contains at least `min_containment`.
 
     Words are runs of letters and digits, in lower case. Null texts and those shorter than a shingle
-    match nothing. Rows with the same id and text are reported once, and ids may be null. Other
-    columns are ignored.
+    match nothing. Repeated rows are each reported, and ids may be null. Other columns are ignored.
     """
 
     templates: Sequence[Template] = TEMPLATES
@@ -156,7 +153,8 @@ class LicenseScan:
         worded = texts.select("identity.text_hash", _words("text").alias("words"))
         stride = banding.window - size + 1
         bands = banding.with_keys(*self._windows(worded, banding.window, stride), n_bands)
-        hits = lookup_join(bands.select("text_hash", "key"), index, ["key"], "inner")
+        # The index has at most `n_bands` keys per word of the templates, whatever the corpus.
+        hits = bands.join(F.broadcast(index), "key")
         return hits.select("text_hash", F.explode("numbers").alias("number")).distinct()
 
     def _windows(self, rows: DataFrame, size: int, stride: int) -> tuple[DataFrame, list[Column]]:
