@@ -15,20 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from staffcast import jobs
 from staffcast.models.tuning import Search
 from staffcast.plans import stages
-from staffcast.plans.screening.report import review
+from staffcast.plans.screening.report import REVIEW_FOLDER, review
 from staffcast.session import get_session
 from staffcast.sources.stage_files import CSV, PARQUET, WRITERS, StageFiles, StageInputError
-from staffcast.sources.tables import read_sql
+from staffcast.sources.tables import SCHEMAS, read_sql
 from staffcast.streaming.feeds import Feed
 from staffcast.study import DEFAULT_STUDY, Study
 
 Settings = TypeVar("Settings", Study, Search)
 
 _REVIEW_OPTIONS = {"feature": str, "label": str, "pattern": str, "top": int}
-_REVIEW_ROWS = 100
+_PREVIEW_ROWS = 100
 _OPTION_TYPES = {
     "str": str,
     "str | None": str,
+    "Sequence[str]": lambda text: text.split(",") if text else [],
     "int": int,
     "float": float,
     "bool": lambda text: bool(["false", "true"].index(text.lower())),
@@ -59,20 +60,27 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _execute(spark: SparkSession, args: argparse.Namespace, study: Study, options: dict) -> None:
+    if args.command == "review":
+        _review(StageFiles(spark, args.output, args.format), args)
+        return
+    data = args.input or dict(args.tables)
     if args.command == "stages":
         files = StageFiles(spark, args.output, args.format)
-        reused = stages.run(files, args.input, args.stages, study, args.force)
+        reused = stages.run(files, data, args.stages, study, args.force)
         stages.summarise(files, reused).show()
-    elif args.command == "review":
-        chosen = {name: value for name, value in vars(args).items() if name in _REVIEW_OPTIONS}
-        tables = review(StageFiles(spark, args.output, args.format), **chosen)
-        for name, table in tables._asdict().items():
-            print(name)
-            table.orderBy(*table.columns).show(_REVIEW_ROWS, truncate=False)
     elif args.command == "sql":
-        _deliver(read_sql(spark, args.input, args.text), "query", args)
+        _deliver(read_sql(spark, data, args.text), "query", args)
     else:
-        _deliver(getattr(jobs, args.job)(spark, args.input, **options), args.job, args)
+        _deliver(getattr(jobs, args.job)(spark, data, **options), args.job, args)
+
+
+def _review(files: StageFiles, args: argparse.Namespace) -> None:
+    chosen = {name: value for name, value in vars(args).items() if name in _REVIEW_OPTIONS}
+    tables = review(files, **chosen)
+    tables.write(files)
+    for name, table in tables._asdict().items():
+        print(f"{name}, in full at {files.path(f'{REVIEW_FOLDER}/{name}')}")
+        table.orderBy(*table.columns).show(_PREVIEW_ROWS, truncate=False)
 
 
 def _deliver(result: DataFrame, name: str, args: argparse.Namespace) -> None:
@@ -114,12 +122,27 @@ def _job_options(args: argparse.Namespace, study: Study) -> dict:
     return options
 
 
+def _named_table(text: str) -> tuple[str, str]:
+    name, _, source = text.partition("=")
+    if name not in SCHEMAS or not source:
+        raise argparse.ArgumentTypeError(f"give one of {list(SCHEMAS)}, '=' and a table or query")
+    return name, source
+
+
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; by default that of spark-submit")
 
     source = argparse.ArgumentParser(add_help=False, parents=[session])
-    source.add_argument("--input", required=True, help="folder of the input tables")
+    inputs = source.add_mutually_exclusive_group(required=True)
+    inputs.add_argument("--input", help="folder of the input tables")
+    inputs.add_argument(
+        "--tables",
+        type=_named_table,
+        nargs="*",
+        metavar="NAME=SOURCE",
+        help="read the catalog instead: the given tables or queries, and the others by name",
+    )
 
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--output", required=True, help="folder of the stage files")
@@ -134,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         study.add_argument(f"--{month}", type=int, metavar="YYYYMM")
     study.add_argument("--windows", type=int, nargs="+", metavar="MONTHS")
     study.add_argument("--exclude", nargs="+", dest="excluded_departments", metavar="DEPT")
+    study.add_argument("--further-predictors", nargs="+", metavar="COLUMN")
     study.add_argument("--seed", type=int)
 
     parser = argparse.ArgumentParser(prog="staffcast", description=__doc__)

@@ -1,9 +1,10 @@
-"""Strict readings of text as dates, JSON and CSV fields. Bad input gives null."""
+"""Strict readings of text as other types, dates, JSON and CSV fields."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
 _ISO_DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
 _CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -20,8 +21,19 @@ def string_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def strict_cast(column: str, to: DataType) -> Column:
+    """The column as another type. A value that does not fit stops the job, also outside ANSI mode."""
+    value = F.col(quoted(column))
+    converted = value.try_cast(to)
+    fits = converted.isNotNull()
+    if isinstance(to, IntegralType):
+        fits &= converted == value.try_cast("double")
+    message = F.format_string(f"%s must be {to.simpleString()}, not '%s'", F.lit(column), value)
+    return F.when(value.isNull() | fits, converted).otherwise(F.raise_error(message))
+
+
 def parse_date(text: Column) -> Column:
-    """A real day written as YYYY-MM-DD."""
+    """A real day written as YYYY-MM-DD, or null."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 

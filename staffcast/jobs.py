@@ -1,4 +1,4 @@
-"""Every job in one place. Each takes a session and the data folder, and returns a DataFrame."""
+"""Every job in one place. Each takes a session and its input tables, and returns a DataFrame."""
 
 from staffcast.plans.classifier.evaluation import (
     approx_roc_curve,

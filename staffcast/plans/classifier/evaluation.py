@@ -10,6 +10,7 @@ from staffcast.operators.feature_set import FeatureSet
 from staffcast.operators.tally import Tally, count_values
 from staffcast.plans.classifier.training import labelled_providers
 from staffcast.plans.intake.productivity import MEASURES
+from staffcast.sources.tables import Inputs
 from staffcast.study import DEFAULT_STUDY, Study
 
 SLOT_UTILISATION = "percentage_completed_slots_available"
@@ -17,48 +18,48 @@ SLOT_UTILISATION = "percentage_completed_slots_available"
 
 def roc_curve(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     score: str = SLOT_UTILISATION,
 ) -> DataFrame:
     """The full ROC curve of one measure, with a point for every distinct value."""
-    return metrics.roc_curve(labelled_providers(spark, data_dir, study), score, "target")
+    return metrics.roc_curve(labelled_providers(spark, data, study), score, "target")
 
 
-def approx_roc_curve(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def approx_roc_curve(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """A ROC curve of 101 points, small enough to plot, for every measure."""
-    rows = labelled_providers(spark, data_dir, study)
+    rows = labelled_providers(spark, data, study)
     curves = metrics.approximate_roc_curves(rows, MEASURES, "target")
     return curves.withColumnRenamed("score", "measure")
 
 
 def classification_metrics(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     score: str = SLOT_UTILISATION,
 ) -> DataFrame:
     """Confusion counts, precision, recall and F1 of one measure at thresholds from 5% to 95%."""
-    rows = labelled_providers(spark, data_dir, study)
+    rows = labelled_providers(spark, data, study)
     return metrics.confusion_by_threshold(rows, score, "target", range(5, 100, 5))
 
 
-def measure_auc(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def measure_auc(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The exact area under the ROC curve of every measure; below 0.5 if it falls with requests."""
-    areas = metrics.feature_auc(_tally(spark, data_dir, study))
+    areas = metrics.feature_auc(_tally(spark, data, study))
     return areas.selectExpr("feature AS measure", "positives", "negatives", "auc")
 
 
 def provider_measure_trees(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The thresholds of each measure that best separate request months: a depth-3 tree's leaves."""
-    leaves = fit_trees(_tally(spark, data_dir, study)).leaves()
+    leaves = fit_trees(_tally(spark, data, study)).leaves()
     return leaves.drop("label").withColumnRenamed("feature", "measure")
 
 
-def _tally(spark: SparkSession, data_dir: str, study: Study) -> Tally:
-    rows = labelled_providers(spark, data_dir, study)
+def _tally(spark: SparkSession, data: Inputs, study: Study) -> Tally:
+    rows = labelled_providers(spark, data, study)
     return count_values(FeatureSet.from_wide(rows, MEASURES, ["target"]), ["target"])

@@ -13,6 +13,7 @@ from staffcast.operators.splits import random_side
 from staffcast.plans.intake.productivity import AMOUNTS, ATTRIBUTES, COUNTERS, MEASURES, read_clean
 from staffcast.plans.intake.registry import read_providers
 from staffcast.plans.panel.labels import add_target, request_months
+from staffcast.sources.tables import Inputs
 from staffcast.study import DEFAULT_STUDY, KEYS, Study
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,7 @@ DEFAULTS = {
 }
 
 
-def labelled_providers(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+def labelled_providers(spark: SparkSession, data: Inputs, study: Study) -> DataFrame:
     """The rows of `training_table`.
 
     A left join from months to provider rows would put all rows of a large department-month into
@@ -40,15 +41,15 @@ def labelled_providers(spark: SparkSession, data_dir: str, study: Study) -> Data
     """
     calendar, month = study.training_calendar, F.col("post_pd")
     reported = (
-        read_providers(spark, data_dir)
+        read_providers(spark, data)
         .filter(calendar.contains(month))
         .groupBy("dept")
         .agg(calendar.month_set(month).alias("reported"))
     )
-    requested = request_months(spark, data_dir, calendar)
+    requested = request_months(spark, data, calendar)
     departments = Lookup.of(requested.join(reported, "dept", "left"), ["dept"])
 
-    providers = read_clean(spark, data_dir).filter(calendar.contains(month))
+    providers = read_clean(spark, data).filter(calendar.contains(month))
     matched = departments.select("requested").join(providers, "inner")
     idle = (
         departments.frame.withColumn("post_pd", F.explode(calendar.as_array()))
@@ -59,41 +60,41 @@ def labelled_providers(spark: SparkSession, data_dir: str, study: Study) -> Data
     return add_target(rows, calendar).selectExpr(*KEYS, "target", "matched", *ATTRIBUTES, *MEASURES)
 
 
-def training_table(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def training_table(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every provider row, with `target` 1 if its department asked for headcount that month.
 
     A department-month without productivity keeps one row of nulls, with `matched` false. The size
     of each class is logged.
     """
-    table = labelled_providers(spark, data_dir, study)
+    table = labelled_providers(spark, data, study)
     sizes = table.selectExpr("count_if(target = 1)", "count_if(target = 0)").first()
     log.info("The training table has %d positive and %d negative rows", *sizes)
     return table
 
 
 def fill_provider_defaults(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The training table with each missing value replaced by its column's default."""
-    return labelled_providers(spark, data_dir, study).fillna(DEFAULTS)
+    return labelled_providers(spark, data, study).fillna(DEFAULTS)
 
 
 def training_rows_sorted(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The training rows numbered by productivity month, the months without productivity first."""
     source_pd = F.when(F.col("matched"), F.col("post_pd")).alias("source_pd")
-    rows = labelled_providers(spark, data_dir, study).select(source_pd, *ROW_IDENTITY, "target")
+    rows = labelled_providers(spark, data, study).select(source_pd, *ROW_IDENTITY, "target")
     numbered = number_rows(rows, [F.asc_nulls_first("source_pd")], "row_no")
     return numbered.select("row_no", *rows.columns)
 
 
-def split_providers(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+def split_providers(spark: SparkSession, data: Inputs, study: Study) -> DataFrame:
     """The training table with the column `split`."""
-    rows = labelled_providers(spark, data_dir, study)
+    rows = labelled_providers(spark, data, study)
     return rows.withColumn("split", random_side(KEYS, study.seed))
 
 
-def train_test_split(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def train_test_split(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """A seeded 80/20 split by department-month, so rows that share a label are on one side."""
-    return split_providers(spark, data_dir, study).select(*ROW_IDENTITY, "target", "split")
+    return split_providers(spark, data, study).select(*ROW_IDENTITY, "target", "split")

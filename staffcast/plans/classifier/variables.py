@@ -20,7 +20,7 @@ from staffcast.operators.splits import random_fold
 from staffcast.plans.classifier.training import ROW_IDENTITY, labelled_providers
 from staffcast.plans.intake.productivity import MEASURES
 from staffcast.sources.scratch import new_folder
-from staffcast.sources.tables import literal_table, write_table
+from staffcast.sources.tables import Inputs, literal_table, write_table
 from staffcast.study import DEFAULT_STUDY, KEYS, Study
 
 CATEGORY = "provider_type"
@@ -39,60 +39,54 @@ def earlier_and_later(rows: DataFrame, study: Study) -> tuple[DataFrame, DataFra
     return rows.filter(earlier), rows.filter(~earlier)
 
 
-def treat_numeric(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def treat_numeric(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every training row with missing measures replaced by their mean, and flags for those."""
-    rows = labelled_providers(spark, data_dir, study)
+    rows = labelled_providers(spark, data, study)
     encoded = fit_treatment(rows, MEASURES, [], "target").encode(rows)
     return encoded.selectExpr(*ROW_IDENTITY, *MEASURES, *MISSING_FLAGS)
 
 
-def treat_indicators(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def treat_indicators(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """For every training row, the 0/1 variable of each frequent provider type."""
-    rows = labelled_providers(spark, data_dir, study)
+    rows = labelled_providers(spark, data, study)
     indicators = fit_treatment(rows, [], [CATEGORY], "target").indicators(CATEGORY)
     entries = ", ".join(f"struct({string_literal(name)}, {sql})" for name, _, sql in indicators)
     typed = f"CAST(array({entries}) AS array<struct<variable string, value int>>)"
     return rows.selectExpr(*ROW_IDENTITY, CATEGORY, f"inline({typed})")
 
 
-def treat_level_codes(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
+def treat_level_codes(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The prevalence code and the smoothed log-odds code of every provider type."""
-    rows = labelled_providers(spark, data_dir, study)
+    rows = labelled_providers(spark, data, study)
     return fit_treatment(rows, [], [CATEGORY], "target").levels[CATEGORY].frame
 
 
-def treat_cross_frame(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
+def treat_cross_frame(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every training row's logit code, learned from the other folds so that it hides its label."""
-    rows = labelled_providers(spark, data_dir, study)
+    rows = labelled_providers(spark, data, study)
     fold = random_fold(KEYS, study.seed, CODE_FOLDS)
     _, encoded = fit_cross_frame(rows, [], [CATEGORY], "target", fold)
     code = f"{CATEGORY}_logit_code AS logit_code"
     return encoded.selectExpr(*ROW_IDENTITY, CATEGORY, "target", "fold", code)
 
 
-def treat_score_frame(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
+def treat_score_frame(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every derived variable's correlation with the label, and whether it is recommended."""
-    treatment, encoded = treat_predictors(labelled_providers(spark, data_dir, study))
+    treatment, encoded = treat_predictors(labelled_providers(spark, data, study))
     scores = score_variables(encoded, treatment.variables, "target")
     return literal_table(spark, scores, SCORE_SCHEMA)
 
 
 def treat_apply(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fit the treatment on earlier months, save it, and encode later rows with the saved copy."""
     path = f"{output_dir or new_folder(spark, 'treatment')}/treatment"
-    earlier, later = earlier_and_later(labelled_providers(spark, data_dir, study), study)
+    earlier, later = earlier_and_later(labelled_providers(spark, data, study), study)
     fit_treatment(earlier, MEASURES, [CATEGORY], "target").save(spark, path)
 
     treatment = Treatment.load(spark, path)
@@ -106,10 +100,10 @@ def treat_apply(
 
 
 def recommended_matrix(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY
 ) -> tuple[DataFrame, list[str]]:
     """Later rows with an MLlib vector of what the earlier months recommend, and its names."""
-    earlier, later = earlier_and_later(labelled_providers(spark, data_dir, study), study)
+    earlier, later = earlier_and_later(labelled_providers(spark, data, study), study)
     treatment, encoded = treat_predictors(earlier)
     chosen = sorted(recommended_variables(encoded, treatment.variables, "target"))
 
@@ -121,7 +115,7 @@ def recommended_matrix(
 
 def assemble_recommended(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     output_dir: str | None = None,
@@ -131,7 +125,7 @@ def assemble_recommended(
     The vectors are written to `matrix`, and their variable names to `matrix_columns`.
     """
     output_dir = output_dir or new_folder(spark, "matrix")
-    matrix, names = recommended_matrix(spark, data_dir, study)
+    matrix, names = recommended_matrix(spark, data, study)
     columns = literal_table(spark, enumerate(names), "column_no int, variable string")
     write_table(columns, f"{output_dir}/matrix_columns")
     entries = F.posexplode(vector_to_array(F.col("features"))).alias("column_no", "value")

@@ -17,7 +17,7 @@ from staffcast.plans.forecast.requests import compressed_vectors, fit_panel_mode
 from staffcast.plans.panel.features import department_series, feature_set, kept_panel
 from staffcast.plans.panel.labels import add_lead_labels
 from staffcast.plans.panel.panel import BASE_FEATURES
-from staffcast.sources.tables import literal_table
+from staffcast.sources.tables import Inputs, literal_table
 from staffcast.study import DEFAULT_STUDY, LABELS, LEAD_LABELS, Study
 
 # The starts of the names of the features that describe capacity and patient inflow.
@@ -28,14 +28,14 @@ FEATURE_SETS = {"capacity": CAPACITY, "inflow": INFLOW, "both": CAPACITY + INFLO
 
 def request_drivers(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     max_depth: int = 2,
     n_estimators: int = 20,
 ) -> DataFrame:
     """Each base feature's share of the gain when boosted trees see all features together."""
-    features = feature_set(kept_panel(spark, data_dir, study, BASE_FEATURES), study.windows)
+    features = feature_set(kept_panel(spark, data, study, BASE_FEATURES), study.windows)
     vectors = features.map_values(or_zero).to_vectors().withColumnRenamed("values", "features")
     rows = TreeInput.of(vectors, "target")
     trees = rows.fit(len(features.names), max_depth, n_estimators, study.seed)
@@ -53,14 +53,14 @@ def request_drivers(
 
 
 def capacity_versus_inflow(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """How well capacity, patient inflow and both together explain requests in later months.
 
     Each set gets the same ridge logistic model, fitted on the months before the hold-out.
     """
     base_features = [base for base in BASE_FEATURES if base.startswith(FEATURE_SETS["both"])]
-    features = feature_set(kept_panel(spark, data_dir, study, base_features), study.windows)
+    features = feature_set(kept_panel(spark, data, study, base_features), study.windows)
     vectors = compressed_vectors(features)
     is_train = F.col("post_pd") < study.holdout_from
     members = {
@@ -94,10 +94,10 @@ def capacity_versus_inflow(
 
 
 def request_rate_by_trend(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """How often a request follows when a feature runs above, at or below its running average."""
-    panel = add_lead_labels(kept_panel(spark, data_dir, study, BASE_FEATURES)).drop(*LABELS)
+    panel = add_lead_labels(kept_panel(spark, data, study, BASE_FEATURES)).drop(*LABELS)
     series, _ = department_series(panel, study.windows)
     trends = {k: [F.col(f"mav_{k}_trend").alias("trend")] for k in study.windows}
     outcomes = ", ".join(
@@ -120,13 +120,13 @@ def request_rate_by_trend(
 
 
 def months_to_request(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, *, window: int = 3
+    spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY, *, window: int = 3
 ) -> DataFrame:
     """How many months pass from a moving average crossing its running average to a request."""
     month = month_number(F.col("post_pd"))
     from_the_end = Window.partitionBy("dept").orderBy(F.desc("post_pd"))
     next_request = F.min(F.when(F.col("target") == 1, month)).over(from_the_end)
-    panel = kept_panel(spark, data_dir, study, BASE_FEATURES)
+    panel = kept_panel(spark, data, study, BASE_FEATURES)
     series, _ = department_series(panel.withColumn("wait", next_request - month), [window])
 
     trend = F.col(f"mav_{window}_trend")

@@ -18,7 +18,7 @@ from staffcast.plans.panel.features import feature_set, kept_panel
 from staffcast.plans.panel.labels import add_lead_labels, forecast_labels
 from staffcast.plans.panel.panel import BASE_FEATURES
 from staffcast.sources.scratch import checkpoint, new_folder
-from staffcast.sources.tables import write_table
+from staffcast.sources.tables import Inputs, write_table
 from staffcast.study import DEFAULT_STUDY, HORIZON_MONTHS, KEYS, LEAD_LABELS, Study
 
 RIDGE_PER_ROW = 0.1
@@ -42,7 +42,7 @@ def fit_panel_models(
 
 def forecast_requests(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     output_dir: str | None = None,
@@ -52,7 +52,7 @@ def forecast_requests(
     The result is also written to `forecast`.
     """
     output_dir = output_dir or new_folder(spark, "forecast")
-    vectors, models = _fit_horizons(spark, data_dir, study, study.last_month, look_ahead=True)
+    vectors, models = _fit_horizons(spark, data, study, study.last_month, look_ahead=True)
     per_horizon = {
         days: [
             F.lit(add_months(study.last_month, HORIZON_MONTHS[days])).alias("forecast_pd"),
@@ -67,7 +67,7 @@ def forecast_requests(
 
 
 def forecast_reasons(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, *, top: int = 3
+    spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY, *, top: int = 3
 ) -> DataFrame:
     """Why each forecast is high or low: the base features that move it most, largest first.
 
@@ -75,7 +75,7 @@ def forecast_reasons(
     department-month, whose chance is `base_probability`. All contributions together turn that
     chance into the `probability` of `forecast_requests`.
     """
-    vectors, models = _fit_horizons(spark, data_dir, study, study.last_month, look_ahead=True)
+    vectors, models = _fit_horizons(spark, data, study, study.last_month, look_ahead=True)
     per_horizon = {
         days: [
             model.probability().alias("probability"),
@@ -106,7 +106,7 @@ def forecast_reasons(
 
 def forecast_backtest(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     output_dir: str | None = None,
@@ -117,14 +117,14 @@ def forecast_backtest(
     precision, recall and F1 of each horizon are written to `backtest_metrics`.
     """
     output_dir = output_dir or new_folder(spark, "backtest")
-    forecasts = _held_out_forecasts(spark, data_dir, study)
+    forecasts = _held_out_forecasts(spark, data, study)
     quality = metrics.evaluate(forecasts, "probability", "actual", by=["horizon"])
     write_table(quality, f"{output_dir}/backtest_metrics")
     return forecasts
 
 
 def forecast_hit_rates(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, *, n_bands: int = 10
+    spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY, *, n_bands: int = 10
 ) -> DataFrame:
     """How many requests one would have got ahead of by calling the top-ranked departments.
 
@@ -132,7 +132,7 @@ def forecast_hit_rates(
     `share_caught` is the share of all requests that came from a band or those above it.
     `mean_probability` beside `request_rate` shows whether the chances can be taken at face value.
     """
-    forecasts = _held_out_forecasts(spark, data_dir, study)
+    forecasts = _held_out_forecasts(spark, data, study)
     ranked = number_rows(forecasts, _likeliest_first(), "rank_no", ["horizon", "post_pd"], "size")
     horizon = Window.partitionBy("horizon")
     all_requests = F.sum("requests").over(horizon)
@@ -151,14 +151,14 @@ def forecast_hit_rates(
 
 
 def baseline_forecast_metrics(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The bar for any model: how well a department's request rate so far does as a forecast."""
     so_far = Window.partitionBy("dept").orderBy("post_pd")
     outcomes = {days: [F.col(label).alias("actual")] for days, label in LEAD_LABELS.items()}
     split = F.when(F.col("post_pd") < study.holdout_from, "train").otherwise("test")
     forecasts = (
-        forecast_labels(spark, data_dir, study)
+        forecast_labels(spark, data, study)
         .withColumn("rate", F.avg("target").over(so_far))
         .select("rate", split.alias("split"), stack_records(outcomes, "horizon"))
     )
@@ -170,9 +170,9 @@ def _likeliest_first() -> list[Column]:
     return [F.desc("probability"), F.asc("dept")]
 
 
-def _held_out_forecasts(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+def _held_out_forecasts(spark: SparkSession, data: Inputs, study: Study) -> DataFrame:
     last_known = add_months(study.holdout_from, -1)
-    vectors, models = _fit_horizons(spark, data_dir, study, last_known, look_ahead=False)
+    vectors, models = _fit_horizons(spark, data, study, last_known, look_ahead=False)
     per_horizon = {
         days: [F.col(LEAD_LABELS[days]).alias("actual"), model.probability().alias("probability")]
         for days, model in models.items()
@@ -191,10 +191,10 @@ def _averages(study: Study) -> list[str]:
 
 
 def _fit_horizons(
-    spark: SparkSession, data_dir: str, study: Study, last_known: int, look_ahead: bool
+    spark: SparkSession, data: Inputs, study: Study, last_known: int, look_ahead: bool
 ) -> tuple[DataFrame, dict[int, LinearModel]]:
     """A ridge logistic model per horizon, from the requests up to the month `last_known`."""
-    panel = add_lead_labels(kept_panel(spark, data_dir, study, BASE_FEATURES))
+    panel = add_lead_labels(kept_panel(spark, data, study, BASE_FEATURES))
     features = feature_set(panel, study.windows, look_ahead).with_suffixes(_averages(study))
     vectors = compressed_vectors(features)
     labels = [

@@ -13,7 +13,7 @@ from staffcast.plans.panel.features import kept_panel
 from staffcast.plans.panel.labels import add_lead_labels
 from staffcast.plans.panel.panel import ROW_COUNT
 from staffcast.sources.scratch import checkpoint
-from staffcast.sources.tables import literal_table
+from staffcast.sources.tables import Inputs, literal_table
 from staffcast.study import DEFAULT_STUDY, HORIZON_MONTHS, Study
 
 # Indicators of one month that a manager can read: a base feature, or the ratio of two.
@@ -36,7 +36,7 @@ _RULE = [f"{side}_{part}" for side in _SIDES for part in ("indicator", "is", "th
 
 def request_threshold_discovery(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     n_bins: int = 10,
@@ -53,7 +53,7 @@ def request_threshold_discovery(
     `capacity_only_rate_90` and `inflow_only_rate_90` show what each half achieves alone, and the
     `holdout_` columns whether the rule still works in later months.
     """
-    months = checkpoint(_indicator_months(spark, data_dir, study))
+    months = checkpoint(_indicator_months(spark, data, study))
     rules = _measure(_count_rules(months, _candidate_thresholds(months, n_bins)))
     best_first = [F.desc_nulls_last("z"), *_RULE]
     return (
@@ -65,7 +65,7 @@ def request_threshold_discovery(
     )
 
 
-def _indicator_months(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+def _indicator_months(spark: SparkSession, data: Inputs, study: Study) -> DataFrame:
     """Observed months with a full follow-up: indicators, `days` to a request, and `holdout`."""
     base_features = sorted({ROW_COUNT, *itertools.chain(*_INDICATORS.values())})
     indicators = [
@@ -76,7 +76,7 @@ def _indicator_months(spark: SparkSession, data_dir: str, study: Study) -> DataF
     holdout = F.col("post_pd") >= study.holdout_from
     known_earlier = F.col("post_pd") < add_months(study.holdout_from, -HORIZON_MONTHS[90])
     return (
-        add_lead_labels(kept_panel(spark, data_dir, study, base_features))
+        add_lead_labels(kept_panel(spark, data, study, base_features))
         .dropna(subset=[ROW_COUNT, "lead_90"])
         .filter(holdout | known_earlier)
         .select(holdout.alias("holdout"), F.expr(days).alias("days"), *indicators)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffcast.sources.tables import read_sql
+from staffcast.sources.tables import Inputs, read_sql
 from staffcast.study import DEFAULT_STUDY, Study
 
 _MONTH_CALENDAR = """
@@ -33,7 +33,7 @@ LEFT JOIN productivity USING (post_pd)
 """
 
 
-def month_calendar(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def month_calendar(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every month of the study with its requests and productivity, to check the panel's cutoff."""
     arguments = {"periods": study.training_calendar.periods, "last_month": study.last_month}
-    return read_sql(spark, data_dir, _MONTH_CALENDAR, arguments)
+    return read_sql(spark, data, _MONTH_CALENDAR, arguments)

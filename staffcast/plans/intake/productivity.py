@@ -11,7 +11,7 @@ from staffcast.operators.ordering import number_rows
 from staffcast.operators.reshape import lower_case_names, stack
 from staffcast.sources.csv_files import read_csv, write_csv
 from staffcast.sources.scratch import new_folder
-from staffcast.sources.tables import read_sql, read_table, read_whole_table, use_all_cores
+from staffcast.sources.tables import Inputs, read_sql, read_table, read_whole_table, use_all_cores
 
 CATEGORIES = ("gender", "provider_type", "provider_specialty", "provider_reporting_specialty")
 ATTRIBUTES = ("npi", "provider_name", *CATEGORIES)
@@ -50,39 +50,39 @@ def clean(raw: DataFrame) -> DataFrame:
     return parsed.selectExpr(*leading, *map(quoted, further))
 
 
-def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_clean(spark: SparkSession, data: Inputs) -> DataFrame:
     """The cleaned table with its declared columns only, which is all that later jobs use."""
-    return clean(read_table(spark, data_dir, "provider_productivity"))
+    return clean(read_table(spark, data, "provider_productivity"))
 
 
-def clean_productivity(spark: SparkSession, data_dir: str, *, sql: str | None = None) -> DataFrame:
+def clean_productivity(spark: SparkSession, data: Inputs, *, sql: str | None = None) -> DataFrame:
     """Every productivity row with its keys renamed, counters parsed and two utilisation ratios.
 
     A counter that is no finite number becomes 0; NaN and infinite amounts become null. Pass `sql`
     to load the raw rows from SQL text over the table `provider_productivity`.
     """
     if sql is not None:
-        return clean(read_sql(spark, data_dir, sql))
-    return clean(read_whole_table(spark, data_dir, "provider_productivity"))
+        return clean(read_sql(spark, data, sql))
+    return clean(read_whole_table(spark, data, "provider_productivity"))
 
 
 def productivity_csv_round_trip(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data: Inputs, *, output_dir: str | None = None
 ) -> DataFrame:
     """Export cleaned productivity as gzipped CSV and return what the export holds.
 
     Every value survives, except that CSV cannot tell an empty string from a missing one.
     """
     path = f"{output_dir or new_folder(spark, 'export')}/productivity"
-    cleaned = clean(use_all_cores(read_whole_table(spark, data_dir, "provider_productivity")))
+    cleaned = clean(use_all_cores(read_whole_table(spark, data, "provider_productivity")))
     write_csv(cleaned, path)
     return read_csv(spark, path, cleaned.schema)
 
 
-def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_value_counts(spark: SparkSession, data: Inputs) -> DataFrame:
     """The number of rows for each department and each provider category, ranked per column."""
     counts = (
-        read_table(spark, data_dir, "provider_productivity")
+        read_table(spark, data, "provider_productivity")
         .select(stack(("dept_name", *CATEGORIES), "column_name"))
         .dropna(subset=["value"])
         .groupBy("column_name", "value")
@@ -91,10 +91,10 @@ def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(counts, [F.desc("n"), "value"], "rank_no", by=["column_name"])
 
 
-def counter_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_parse_audit(spark: SparkSession, data: Inputs) -> DataFrame:
     """Per month and counter, how many values cleaning turns into 0 and how many really are 0."""
     return (
-        read_table(spark, data_dir, "provider_productivity")
+        read_table(spark, data, "provider_productivity")
         .select("post_pd", stack(COUNTERS, "counter", "text"))
         .withColumn("number", parse_number("text"))
         .groupBy("post_pd", "counter")

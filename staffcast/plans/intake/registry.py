@@ -12,7 +12,7 @@ from staffcast.operators.dedup import latest
 from staffcast.operators.joins import lookup_join
 from staffcast.sources.scratch import checkpoint, new_folder
 from staffcast.sources.stage_files import StageFiles
-from staffcast.sources.tables import read_table
+from staffcast.sources.tables import Inputs, read_table
 
 SMALLEST_VALID_NPI = 1_000_000_000
 
@@ -62,23 +62,23 @@ def extract_answers(responses: DataFrame) -> DataFrame:
     )
 
 
-def valid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_ids(spark: SparkSession, data: Inputs) -> DataFrame:
     """The distinct provider ids that are worth looking up: those of ten digits or more."""
-    return read_providers(spark, data_dir).select("npi").filter(is_valid_npi("npi")).distinct()
+    return read_providers(spark, data).select("npi").filter(is_valid_npi("npi")).distinct()
 
 
-def build_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_lookup(spark: SparkSession, data: Inputs) -> DataFrame:
     """The rows of `registry_lookup`, without writing any file."""
-    return _lookup(_read_answers(spark, data_dir), valid_ids(spark, data_dir))
+    return _lookup(_read_answers(spark, data), valid_ids(spark, data))
 
 
-def write_lookup(files: StageFiles, data_dir: str) -> DataFrame:
+def write_lookup(files: StageFiles, data: Inputs) -> DataFrame:
     """Overwrite the lookup file and the list of missed ids, and return the lookup."""
     spark = files.spark
     answers, providers = run_together(
         spark,
-        lambda: checkpoint(_read_answers(spark, data_dir)),
-        lambda: checkpoint(_rows_per_id(spark, data_dir)),
+        lambda: checkpoint(_read_answers(spark, data)),
+        lambda: checkpoint(_rows_per_id(spark, data)),
     )
     lookup = checkpoint(_lookup(answers, providers.select("npi")))
     status = _pull_status(providers, answers, lookup)
@@ -88,27 +88,27 @@ def write_lookup(files: StageFiles, data_dir: str) -> DataFrame:
 
 
 def registry_lookup(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data: Inputs, *, output_dir: str | None = None
 ) -> DataFrame:
     """One row per provider, from the latest usable response to a request for a valid id.
 
     Broken responses are skipped. The lookup is written to `registry`, and the ids whose lookup
     failed or found nothing to `registry_misses`, both as gzipped CSV.
     """
-    return write_lookup(StageFiles(spark, output_dir or new_folder(spark, "registry")), data_dir)
+    return write_lookup(StageFiles(spark, output_dir or new_folder(spark, "registry")), data)
 
 
-def registry_pull_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_pull_status(spark: SparkSession, data: Inputs) -> DataFrame:
     """Every provider id with the outcome of its lookup, to see which are invalid or still due."""
-    answers = checkpoint(_read_answers(spark, data_dir).drop(*ATTRIBUTES))
-    lookup = _lookup(answers, valid_ids(spark, data_dir))
-    return _pull_status(_rows_per_id(spark, data_dir), answers, lookup)
+    answers = checkpoint(_read_answers(spark, data).drop(*ATTRIBUTES))
+    lookup = _lookup(answers, valid_ids(spark, data))
+    return _pull_status(_rows_per_id(spark, data), answers, lookup)
 
 
-def registry_taxonomies(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_taxonomies(spark: SparkSession, data: Inputs) -> DataFrame:
     """Every taxonomy record of every result of every readable response."""
     return (
-        parse_bodies(read_table(spark, data_dir, "registry_responses"))
+        parse_bodies(read_table(spark, data, "registry_responses"))
         .select("response_id", F.posexplode("results").alias("result_at", "result"))
         .select("*", F.posexplode("result.taxonomies").alias("taxonomy_at", "taxonomy"))
         .selectExpr(
@@ -133,24 +133,24 @@ def enrich(providers: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def read_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_providers(spark: SparkSession, data: Inputs) -> DataFrame:
     """The columns of productivity that say who worked where and when."""
-    return read_table(spark, data_dir, "provider_productivity").selectExpr(
+    return read_table(spark, data, "provider_productivity").selectExpr(
         "dept_name AS dept", "post_pd", "provider_npi AS npi", "gender"
     )
 
 
-def enrich_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_providers(spark: SparkSession, data: Inputs) -> DataFrame:
     """Every productivity row with its provider's registry attributes and three 0/1 flags."""
-    return enrich(read_providers(spark, data_dir), build_lookup(spark, data_dir))
+    return enrich(read_providers(spark, data), build_lookup(spark, data))
 
 
-def _read_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract_answers(read_table(spark, data_dir, "registry_responses"))
+def _read_answers(spark: SparkSession, data: Inputs) -> DataFrame:
+    return extract_answers(read_table(spark, data, "registry_responses"))
 
 
-def _rows_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    ids = read_providers(spark, data_dir).select("npi").dropna()
+def _rows_per_id(spark: SparkSession, data: Inputs) -> DataFrame:
+    ids = read_providers(spark, data).select("npi").dropna()
     return ids.groupBy("npi").agg(F.count("*").alias("n_rows"))
 
 

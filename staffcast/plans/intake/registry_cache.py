@@ -10,7 +10,7 @@ from staffcast.operators.dedup import latest
 from staffcast.plans.intake.registry import ATTRIBUTES, LOOKUP_SCHEMA, build_lookup
 from staffcast.sources.keyed_table import KeyedTable
 from staffcast.sources.scratch import checkpoint, new_folder
-from staffcast.sources.tables import read_table, write_table
+from staffcast.sources.tables import Inputs, read_table, write_table
 
 _POSITION = ("file_name", "line_no")
 
@@ -41,11 +41,11 @@ def parse_cache_lines(lines: DataFrame) -> DataFrame:
 
 
 def registry_cache_import(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data: Inputs, *, output_dir: str | None = None
 ) -> DataFrame:
     """Cached CSV lines as typed columns. Malformed lines also go, raw, to `quarantine`."""
     output_dir = output_dir or new_folder(spark, "registry-cache")
-    parsed = checkpoint(parse_cache_lines(read_table(spark, data_dir, "registry_cache_lines")))
+    parsed = checkpoint(parse_cache_lines(read_table(spark, data, "registry_cache_lines")))
     rejected = parsed.filter(~F.col("accepted")).select(*_POSITION, "line_text")
     write_table(rejected, f"{output_dir}/quarantine")
     return parsed.drop("line_text")
@@ -63,7 +63,7 @@ def merge_pull(table: KeyedTable, fresh: DataFrame) -> None:
 
 
 def registry_cache_upsert(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data: Inputs, *, output_dir: str | None = None
 ) -> DataFrame:
     """Merge a fresh registry pull into the stored table `provider_lookup`, and return the table.
 
@@ -72,9 +72,9 @@ def registry_cache_upsert(
     output_dir = output_dir or new_folder(spark, "registry-cache")
     table = stored_lookup(spark, f"{output_dir}/provider_lookup")
     if not table.exists():
-        parsed = parse_cache_lines(read_table(spark, data_dir, "registry_cache_lines"))
+        parsed = parse_cache_lines(read_table(spark, data, "registry_cache_lines"))
         records = parsed.select(*_POSITION, "npi", *ATTRIBUTES)
         starting = latest(records, ["npi"], _POSITION).dropna(subset=["npi"])
         table.upsert(starting.withColumn("origin", F.lit("kept")))
-    merge_pull(table, build_lookup(spark, data_dir))
+    merge_pull(table, build_lookup(spark, data))
     return table.read()

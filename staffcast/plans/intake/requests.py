@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffcast.sources.tables import read_sql, read_table
+from staffcast.sources.tables import Inputs, read_sql, read_table
 
 REQUEST_LABELS_SQL = """
 SELECT DISTINCT dept, date_format(to_date(date_created), 'yyyyMM') AS post_pd, 1 AS target
@@ -15,16 +15,16 @@ WHERE dept IS NOT NULL
 """`request_labels` in Spark SQL, as a starting point for labels of one's own."""
 
 
-def request_labels(spark: SparkSession, data_dir: str, *, sql: str | None = None) -> DataFrame:
+def request_labels(spark: SparkSession, data: Inputs, *, sql: str | None = None) -> DataFrame:
     """One positive label for each department and month (YYYYMM, as text) with a request.
 
     Requests without a department are dropped, and those without a date share a null month. Pass
     `sql` to load the labels from SQL text over the table `hiring_requests` instead.
     """
     if sql is not None:
-        return read_sql(spark, data_dir, sql)
+        return read_sql(spark, data, sql)
     return (
-        read_table(spark, data_dir, "hiring_requests")
+        read_table(spark, data, "hiring_requests")
         .dropna(subset=["dept"])
         .select("dept", F.date_format(F.to_date("date_created"), "yyyyMM").alias("post_pd"))
         .distinct()
@@ -32,10 +32,10 @@ def request_labels(spark: SparkSession, data_dir: str, *, sql: str | None = None
     )
 
 
-def daily_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_request_counts(spark: SparkSession, data: Inputs) -> DataFrame:
     """For each day and department, the number of requests that carry a replacement entry."""
     return (
-        read_table(spark, data_dir, "hiring_requests")
+        read_table(spark, data, "hiring_requests")
         .groupBy(F.to_date("date_created").alias("request_date"), "dept")
         .agg(F.count("replacement").alias("replacement_counts"))
         .select(

@@ -27,7 +27,7 @@ from staffcast.plans.panel.panel import (
 )
 from staffcast.sources.scratch import checkpoint_and_count, new_folder
 from staffcast.sources.stage_files import CSV, StageFiles
-from staffcast.sources.tables import read_table
+from staffcast.sources.tables import Inputs, read_table
 from staffcast.study import DEFAULT_STUDY, KEYS, LABELS, Study
 
 log = logging.getLogger(__name__)
@@ -57,10 +57,10 @@ def derive_series(
     return add_trends(filled, keys, "post_pd", windows)
 
 
-def drop_excluded(spark: SparkSession, data_dir: str, study: Study, rows: DataFrame) -> DataFrame:
+def drop_excluded(spark: SparkSession, data: Inputs, study: Study, rows: DataFrame) -> DataFrame:
     """Drop the departments that the study or the hand-kept list excludes."""
     allowed = rows.filter(~F.col("dept").isin(*study.excluded_departments))
-    return allowed.join(listed_departments(spark, data_dir, "excluded"), "dept", "anti")
+    return allowed.join(listed_departments(spark, data, "excluded"), "dept", "anti")
 
 
 def drop_without_data(panel: DataFrame) -> DataFrame:
@@ -70,11 +70,11 @@ def drop_without_data(panel: DataFrame) -> DataFrame:
 
 
 def kept_panel(
-    spark: SparkSession, data_dir: str, study: Study, base_features: Sequence[str] = ()
+    spark: SparkSession, data: Inputs, study: Study, base_features: Sequence[str] = ()
 ) -> DataFrame:
     """The keys, labels and given base features of the departments that get features."""
-    panel = panel_with(spark, data_dir, study, base_features)
-    kept = drop_without_data(drop_excluded(spark, data_dir, study, panel))
+    panel = panel_with(spark, data, study, base_features)
+    kept = drop_without_data(drop_excluded(spark, data, study, panel))
     return kept.selectExpr(*KEYS, *LABELS, *base_features)
 
 
@@ -97,13 +97,13 @@ def feature_set(panel: DataFrame, windows: Sequence[int], look_ahead: bool = Tru
     return FeatureSet.from_long(series, stems, series_suffixes(windows), n_rows)
 
 
-def write_features(files: StageFiles, data_dir: str, study: Study) -> DataFrame:
+def write_features(files: StageFiles, data: Inputs, study: Study) -> DataFrame:
     """Read the panel file, overwrite the wide feature file, and return its values as series."""
     panel = _restore_empty_name(files.read(PANEL_FILE, PANEL_SCHEMA))
     missing = missing_counts(panel).first()
     log.info("%s is missing in %d months, and in %d after interpolation", ROW_COUNT, *missing)
 
-    kept = drop_without_data(drop_excluded(files.spark, data_dir, study, panel))
+    kept = drop_without_data(drop_excluded(files.spark, data, study, panel))
     series, n_rows = department_series(kept, study.windows)
     suffixes = series_suffixes(study.windows)
     series = series.select(*KEYS, "feature", *LABELS, *suffixes)
@@ -131,7 +131,7 @@ def missing_counts(panel: DataFrame) -> DataFrame:
 
 def engineer_features(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     output_dir: str | None = None,
@@ -144,21 +144,19 @@ def engineer_features(
     exclusions.
     """
     files = StageFiles(spark, output_dir or new_folder(spark, "features"), file_format)
-    files.write(PANEL_FILE, build_panel(spark, data_dir, study))
-    return write_features(files, data_dir, study)
+    files.write(PANEL_FILE, build_panel(spark, data, study))
+    return write_features(files, data, study)
 
 
-def features_long(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def features_long(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The panel with one row per department, month and base feature, gaps left as they are."""
-    panel = build_panel(spark, data_dir, study)
+    panel = build_panel(spark, data, study)
     return panel.select(*KEYS, *LABELS, stack(BASE_FEATURES, "feature"))
 
 
-def interpolate_panel(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
-) -> DataFrame:
+def interpolate_panel(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every null cell of the panel, with the kind of its gap and the value that fills it."""
-    return panel_gaps(*checkpoint_and_count(build_panel(spark, data_dir, study)))
+    return panel_gaps(*checkpoint_and_count(build_panel(spark, data, study)))
 
 
 def panel_gaps(panel: DataFrame, n_rows: int) -> DataFrame:
@@ -176,21 +174,21 @@ def staffing_series(panel: DataFrame) -> DataFrame:
     return trends.withColumnRenamed("value", "fte")
 
 
-def staffing_trend(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def staffing_trend(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per department and month: was there a request, and is recent staffing above its average?"""
-    return staffing_series(kept_panel(spark, data_dir, study, [STAFFING]))
+    return staffing_series(kept_panel(spark, data, study, [STAFFING]))
 
 
 def provider_trend_features(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     amounts: Sequence[str] = ("provider_clinical_fte", "wrvus"),
 ) -> DataFrame:
     """The trend series with the provider as the entity, summed over the provider's departments."""
     observed = (
-        read_table(spark, data_dir, "provider_productivity")
+        read_table(spark, data, "provider_productivity")
         .filter(F.isnotnull("provider_number") & study.calendar.contains(F.col("post_pd")))
         .groupBy("provider_number", "post_pd")
         .agg(*[F.sum(finite(amount)).alias(amount) for amount in amounts])

@@ -8,25 +8,25 @@ from pyspark.sql import functions as F
 from staffcast.functions.numbers import flag
 from staffcast.functions.periods import Calendar, period_of
 from staffcast.operators.series import shift
-from staffcast.sources.tables import read_table
+from staffcast.sources.tables import Inputs, read_table
 from staffcast.study import DEFAULT_STUDY, HORIZON_MONTHS, LEAD_LABELS, PAST_LABELS, Study
 
 
-def listed_departments(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
+def listed_departments(spark: SparkSession, data: Inputs, list_name: str) -> DataFrame:
     """The names on one of the hand-kept lists, 'extra' or 'excluded'."""
-    lists = read_table(spark, data_dir, "department_lists")
+    lists = read_table(spark, data, "department_lists")
     return lists.filter(F.col("list_name") == list_name).select("dept")
 
 
-def panel_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_departments(spark: SparkSession, data: Inputs) -> DataFrame:
     """The departments that ever made a request or are listed as extra, each once."""
-    return _mentions(spark, data_dir).select("dept").distinct()
+    return _mentions(spark, data).select("dept").distinct()
 
 
-def request_months(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
+def request_months(spark: SparkSession, data: Inputs, calendar: Calendar) -> DataFrame:
     """One row per panel department, with the month set `requested` in which it made a request."""
     return (
-        _mentions(spark, data_dir)
+        _mentions(spark, data)
         .select("dept", period_of("date_created").alias("post_pd"))
         .groupBy("dept")
         .agg(calendar.month_set(F.col("post_pd")).alias("requested"))
@@ -39,13 +39,13 @@ def add_target(rows: DataFrame, calendar: Calendar) -> DataFrame:
     return rows.withColumn("target", target).drop("requested")
 
 
-def monthly_targets(spark: SparkSession, data_dir: str, calendar: Calendar) -> DataFrame:
+def monthly_targets(spark: SparkSession, data: Inputs, calendar: Calendar) -> DataFrame:
     """Every panel department in every month, with `target` 1 if it made a request then.
 
     Each department is reduced to its set of request months, and then expanded again. That takes one
     pre-aggregated shuffle and no join.
     """
-    departments = request_months(spark, data_dir, calendar)
+    departments = request_months(spark, data, calendar)
     return add_target(departments.withColumn("post_pd", F.explode(calendar.as_array())), calendar)
 
 
@@ -54,20 +54,20 @@ def add_lead_labels(targets: DataFrame) -> DataFrame:
     return shift(targets, ["dept"], "post_pd", "target", offsets)
 
 
-def horizon_labels(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def horizon_labels(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The panel's labels: whether there was a request this month, and 30, 60 or 90 days earlier."""
     offsets = {PAST_LABELS[days]: -months for days, months in HORIZON_MONTHS.items()}
-    targets = monthly_targets(spark, data_dir, study.calendar)
+    targets = monthly_targets(spark, data, study.calendar)
     return shift(targets, ["dept"], "post_pd", "target", offsets)
 
 
-def forecast_labels(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def forecast_labels(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Whether a request follows 30, 60 or 90 days later; null beyond the panel's last month."""
-    return add_lead_labels(monthly_targets(spark, data_dir, study.calendar))
+    return add_lead_labels(monthly_targets(spark, data, study.calendar))
 
 
-def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _mentions(spark: SparkSession, data: Inputs) -> DataFrame:
     """The requests, and an undated row for each extra department."""
-    requests = read_table(spark, data_dir, "hiring_requests").select("dept", "date_created")
-    extra = listed_departments(spark, data_dir, "extra")
+    requests = read_table(spark, data, "hiring_requests").select("dept", "date_created")
+    extra = listed_departments(spark, data, "extra")
     return requests.unionByName(extra, allowMissingColumns=True).dropna(subset=["dept"])

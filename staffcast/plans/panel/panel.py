@@ -13,6 +13,7 @@ from staffcast.plans.intake.productivity import MEASURES, read_clean
 from staffcast.plans.intake.registry import FLAGS, build_lookup, enrich, read_providers
 from staffcast.plans.panel.labels import horizon_labels
 from staffcast.sources.scratch import checkpoint
+from staffcast.sources.tables import Inputs
 from staffcast.study import DEFAULT_STUDY, KEYS, LABELS, Study
 
 ROW_COUNT = "post_pd_count"
@@ -30,14 +31,14 @@ PANEL_SCHEMA = ", ".join([LABELLED_KEYS_SCHEMA, *(f"{name} double" for name in B
 
 def department_rollup(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     measures: Sequence[str] = MEASURES,
     statistics: Sequence[str] = STATISTICS,
 ) -> DataFrame:
     """The row count and the statistics of each measure, per department and calendar month."""
-    rows = read_clean(spark, data_dir).filter(study.calendar.contains(F.col("post_pd")))
+    rows = read_clean(spark, data).filter(study.calendar.contains(F.col("post_pd")))
     summary = rollup(rows, KEYS, measures, statistics)
     # Gaps are interpolated later, so even the count is a double.
     counted = summary.withColumn("n_rows", F.expr("double(n_rows)"))
@@ -46,21 +47,21 @@ def department_rollup(
 
 def department_flag_rates(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     lookup: DataFrame | None = None,
 ) -> DataFrame:
     """The number and share of rows with each provider flag, per department and calendar month."""
-    lookup = build_lookup(spark, data_dir) if lookup is None else lookup
-    providers = read_providers(spark, data_dir).filter(study.calendar.contains(F.col("post_pd")))
+    lookup = build_lookup(spark, data) if lookup is None else lookup
+    providers = read_providers(spark, data).filter(study.calendar.contains(F.col("post_pd")))
     flagged = enrich(providers, lookup.select("npi", "sole_proprietor", "primary"))
     return rollup(flagged, KEYS, FLAGS, FLAG_STATISTICS).drop("n_rows")
 
 
 def panel_with(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study,
     base_features: Collection[str] = (),
     lookup: DataFrame | None = None,
@@ -76,10 +77,10 @@ def panel_with(
     keys = list(KEYS)
 
     def labels() -> DataFrame:
-        return horizon_labels(spark, data_dir, study)
+        return horizon_labels(spark, data, study)
 
     def summary() -> DataFrame:
-        return department_rollup(spark, data_dir, study, measures=measures, statistics=statistics)
+        return department_rollup(spark, data, study, measures=measures, statistics=statistics)
 
     if not any(feature.startswith(FLAGS) for feature in base_features):
         return labels().join(summary(), keys, "left")
@@ -89,14 +90,14 @@ def panel_with(
         spark,
         lambda: checkpoint(labels()),
         lambda: checkpoint(summary()),
-        lambda: checkpoint(department_flag_rates(spark, data_dir, study, lookup=lookup)),
+        lambda: checkpoint(department_flag_rates(spark, data, study, lookup=lookup)),
     )
     return spine.join(measured, keys, "left").join(flag_rates, keys, "left")
 
 
 def build_panel(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     lookup: DataFrame | None = None,
@@ -106,4 +107,4 @@ def build_panel(
     All features of a month without productivity are null, its count and sums included. The
     provider `lookup` is built from the registry responses unless it is given.
     """
-    return panel_with(spark, data_dir, study, BASE_FEATURES, lookup)
+    return panel_with(spark, data, study, BASE_FEATURES, lookup)

@@ -13,6 +13,7 @@ from staffcast.operators.tally import count_values
 from staffcast.plans.intake.productivity import MEASURES, read_clean
 from staffcast.plans.panel.features import feature_set, kept_panel
 from staffcast.plans.panel.panel import BASE_FEATURES
+from staffcast.sources.tables import Inputs
 from staffcast.study import DEFAULT_STUDY, KEYS, LABELS, Study
 
 REVIEWED_FEATURE = "provider_clinical_fte_sum_mav_3_vs_total"
@@ -20,27 +21,27 @@ REVIEWED_LABEL = "target_30"
 
 
 def screened_features(
-    spark: SparkSession, data_dir: str, study: Study, base_features: Sequence[str] = BASE_FEATURES
+    spark: SparkSession, data: Inputs, study: Study, base_features: Sequence[str] = BASE_FEATURES
 ) -> FeatureSet:
     """The engineered features as screening sees them: rounded to six decimals."""
-    return feature_set(kept_panel(spark, data_dir, study, base_features), study.windows).rounded()
+    return feature_set(kept_panel(spark, data, study, base_features), study.windows).rounded()
 
 
-def feature_profile(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def feature_profile(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Distinct values, moments and exact percentiles of every engineered feature."""
-    return profiles.describe(count_values(screened_features(spark, data_dir, study)))
+    return profiles.describe(count_values(screened_features(spark, data, study)))
 
 
 def approx_feature_profile(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Sketched distinct counts and percentiles of every engineered feature."""
-    return profiles.describe_approximately(screened_features(spark, data_dir, study))
+    return profiles.describe_approximately(screened_features(spark, data, study))
 
 
-def feature_extremes(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def feature_extremes(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """The department and month where each feature is smallest and largest."""
-    return profiles.extremes(screened_features(spark, data_dir, study), KEYS)
+    return profiles.extremes(screened_features(spark, data, study), KEYS)
 
 
 def class_summary(features: FeatureSet, labels: Sequence[str]) -> DataFrame:
@@ -49,45 +50,45 @@ def class_summary(features: FeatureSet, labels: Sequence[str]) -> DataFrame:
 
 
 def feature_class_summary(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+    spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Every feature described apart for the months with and without a request, for each label."""
-    return class_summary(screened_features(spark, data_dir, study), LABELS)
+    return class_summary(screened_features(spark, data, study), LABELS)
 
 
 def class_histograms(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, *, label: str = REVIEWED_LABEL
+    spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY, *, label: str = REVIEWED_LABEL
 ) -> DataFrame:
     """Ten equal bins of every feature over each class's own range."""
-    return histograms.class_histograms(screened_features(spark, data_dir, study), label)
+    return histograms.class_histograms(screened_features(spark, data, study), label)
 
 
 def shared_bin_histograms(
-    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY, *, label: str = REVIEWED_LABEL
+    spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY, *, label: str = REVIEWED_LABEL
 ) -> DataFrame:
     """Both classes of every feature on the bins of the class without requests."""
-    return histograms.shared_bin_histograms(screened_features(spark, data_dir, study), label)
+    return histograms.shared_bin_histograms(screened_features(spark, data, study), label)
 
 
-def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_profile(spark: SparkSession, data: Inputs) -> DataFrame:
     """Nulls, distinct values, moments and exact percentiles of each measure over all rows."""
-    measures = _measures(spark, data_dir)
+    measures = _measures(spark, data)
     profile = profiles.describe(count_values(measures))
     n_null = (measures.n_rows - F.col("n")).alias("n_null")
     return profile.select(F.col("feature").alias("measure"), "n", n_null, *profile.columns[2:])
 
 
-def approx_measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_measure_profile(spark: SparkSession, data: Inputs) -> DataFrame:
     """Sketched distinct counts and percentiles of each measure, where exact ones cost too much."""
-    profile = profiles.describe_approximately(_measures(spark, data_dir))
+    profile = profiles.describe_approximately(_measures(spark, data))
     return profile.withColumnRenamed("feature", "measure")
 
 
-def approx_rollup_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rollup_medians(spark: SparkSession, data: Inputs) -> DataFrame:
     """Sketched medians of each measure per department and month, in bounded memory per group."""
-    rows = read_clean(spark, data_dir).dropna(subset=list(KEYS))
+    rows = read_clean(spark, data).dropna(subset=list(KEYS))
     return profiles.approximate_medians(rows, KEYS, MEASURES)
 
 
-def _measures(spark: SparkSession, data_dir: str) -> FeatureSet:
-    return FeatureSet.from_wide(read_clean(spark, data_dir), MEASURES)
+def _measures(spark: SparkSession, data: Inputs) -> FeatureSet:
+    return FeatureSet.from_wide(read_clean(spark, data), MEASURES)

@@ -1,16 +1,27 @@
-"""The input tables: one Parquet file or folder `<name>.parquet` each, in one data folder."""
+"""The input tables, as Parquet in one folder or as named tables of the session."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
+from staffcast.functions.text import quoted, strict_cast
 from staffcast.sources.folders import check_overwritable, child_names
 
+Inputs = str | Mapping[str, str | DataFrame]
+"""Where a job finds its input tables.
+
+Either a folder that holds a file or folder `<name>.parquet` for each, or a mapping from their names
+to a table of the session, a SQL query or a DataFrame. A table that the mapping leaves out goes by
+its own name in the session.
+"""
+
 SCHEMAS = {
     "hiring_requests": """
         request_id bigint, date_created timestamp_ntz, dept string, replacement string,
@@ -28,40 +39,77 @@ SCHEMAS = {
     "department_lists": "dept string, list_name string",
 }
 
+OPTIONAL_COLUMNS = {"loaded_at"}
+"""Null where a source lacks them."""
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
     """The declared columns of an input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_whole_table(spark, data, name).selectExpr(*StructType.fromDDL(SCHEMAS[name]).names)
+
+
+def read_whole_table(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
+    """The declared columns of an input table, followed by any others that it has."""
+    if isinstance(data, str):
+        path = table_path(data, name)
+        return conform(spark.read.schema(file_schema(spark, path, name)).parquet(path), name)
+    source = data.get(name, name)
+    if isinstance(source, str):
+        source = spark.sql(source) if len(source.split()) > 1 else spark.table(source)
+    return conform(source, name)
 
 
-def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns, which must exist, followed by any others that the files hold."""
-    path = table_path(data_dir, name)
+def file_schema(spark: SparkSession, path: str, name: str) -> StructType:
+    """The schema of an input table's files. Its declared times are read as they were written."""
     declared = StructType.fromDDL(SCHEMAS[name])
+    times = {field.name: field.dataType for field in declared if field.dataType == TimestampNTZType()}
     stored = spark.read.parquet(path).schema
-    missing = set(declared.names) - {column.lower() for column in stored.names}
-    if missing:
-        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-    further = [field for field in stored if field.name.lower() not in declared.names]
-    return spark.read.schema(StructType(declared.fields + further)).parquet(path)
+    return StructType([StructField(f.name, times.get(f.name.lower(), f.dataType)) for f in stored])
+
+
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """Give an input table's columns their declared names and types, such as a month held as text.
+
+    A missing column raises an error at once, and a value that does not fit when it is read.
+    """
+    declared = StructType.fromDDL(SCHEMAS[name])
+    types = {field.name.lower(): field.dataType for field in rows.schema}
+    if missing := set(declared.names) - set(types) - OPTIONAL_COLUMNS:
+        raise ValueError(f"{name} lacks the columns {sorted(missing)}")
+    changed = {
+        field.name: strict_cast(field.name, field.dataType)
+        if field.name in types
+        else F.lit(None).cast(field.dataType)
+        for field in declared
+        if types.get(field.name) != field.dataType
+    }
+    further = [quoted(column) for column in rows.columns if column.lower() not in declared.names]
+    return rows.withColumns(changed).selectExpr(*(f"{c} AS {c}" for c in declared.names), *further)
 
 
 def read_sql(
-    spark: SparkSession, data_dir: str, text: str, arguments: dict | None = None
+    spark: SparkSession,
+    data: Inputs,
+    text: str,
+    arguments: dict | None = None,
+    **derived: Callable[[], DataFrame],
 ) -> DataFrame:
-    """Run Spark SQL in which the folder's input tables go by their names, as temporary views.
+    """Run a Spark SQL query in which the input tables and the `derived` ones go by their names.
 
-    `arguments` gives the values of `:name` parameters.
+    `arguments` gives the values of `:name` parameters. The session's own views are left alone.
     """
-    present = child_names(spark, data_dir)
-    for name in SCHEMAS:
-        if name in text.lower() and f"{name}.parquet" in present:
-            read_whole_table(spark, data_dir, name).createOrReplaceTempView(name)
-    return spark.sql(text, arguments)
+    files = child_names(spark, data) if isinstance(data, str) else [f"{n}.parquet" for n in data]
+    inputs = {n: partial(read_whole_table, spark, data, n) for n in SCHEMAS if f"{n}.parquet" in files}
+    used = {name: read() for name, read in (inputs | derived).items() if name in text.lower()}
+    if not used:
+        return spark.sql(text, arguments)
+    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
+    query = text.rstrip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {names} SELECT * FROM (\n{query}\n)", arguments, **used)
 
 
 def use_all_cores(stored: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from staffcast.sources.folders import is_finished
 from staffcast.sources.keyed_table import KeyedTable
 from staffcast.sources.scratch import new_folder
-from staffcast.sources.tables import SCHEMAS, read_table, table_path, write_table
+from staffcast.sources.tables import SCHEMAS, Inputs, read_table, table_path, write_table
 
 BACKFILL_BATCHES = 3
 
@@ -28,14 +28,16 @@ class Feed:
     """How often to look for files, such as '5 minutes'. Without it, a job stops once caught up."""
 
 
-def backfill_feed(spark: SparkSession, data_dir: str, table: str, output_dir: str) -> Feed:
+def backfill_feed(spark: SparkSession, data: Inputs, table: str, output_dir: str) -> Feed:
     """A stored table as a feed of several batches.
 
     A table of many files is streamed in place. A batch cannot be smaller than a file, so a table of
     too few is first copied into more, once, with its rows and their order unchanged.
     """
-    rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < BACKFILL_BATCHES:
+    rows = read_table(spark, data, table)
+    if isinstance(data, str) and len(rows.inputFiles()) >= BACKFILL_BATCHES:
+        path = table_path(data, table)
+    else:
         path = f"{output_dir}/backfill/{table}"
         if not is_finished(spark, path):
             write_table(rows, path, maxRecordsPerFile=math.ceil(rows.count() / BACKFILL_BATCHES))
@@ -59,13 +61,13 @@ class StreamJob:
     def open(
         cls,
         spark: SparkSession,
-        data_dir: str,
+        data: Inputs,
         table: str,
         output_dir: str | None,
         feed: Feed | None,
     ) -> StreamJob:
         output_dir = output_dir or new_folder(spark, "stream")
-        feed = feed or backfill_feed(spark, data_dir, table, output_dir)
+        feed = feed or backfill_feed(spark, data, table, output_dir)
         reader = spark.readStream.schema(SCHEMAS[table])
         rows = reader.option("maxFilesPerTrigger", feed.files_per_batch).parquet(feed.path)
         return cls(rows, feed, output_dir)

@@ -1,6 +1,6 @@
 """The streaming jobs. Each catches up with its feed and returns its stored table.
 
-Without a `feed`, a job backfills from the table in `data_dir`. Call it again with the same
+Without a `feed`, a job backfills from the table in `data`. Call it again with the same
 `output_dir` to resume. There are no watermarks, because a row may be many months late and must
 still count; state is kept per key and pre-aggregated, so it never holds a key's rows.
 """
@@ -24,6 +24,7 @@ from staffcast.plans.intake.registry import LOOKUP_SCHEMA, RECENCY, extract_answ
 from staffcast.plans.panel.features import STAFFING, drop_excluded, staffing_series
 from staffcast.plans.panel.labels import add_target, request_months
 from staffcast.sources.scratch import checkpoint
+from staffcast.sources.tables import Inputs
 from staffcast.streaming.feeds import Feed, StreamJob, wait_for
 from staffcast.study import DEFAULT_STUDY, KEYS, Study
 
@@ -39,10 +40,10 @@ _TREND_SCHEMA = """
 
 
 def stream_request_labels(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed | None = None
+    spark: SparkSession, data: Inputs, *, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Keep monthly labels and request counts current. A request that is sent again counts once."""
-    job = StreamJob.open(spark, data_dir, "hiring_requests", output_dir, feed)
+    job = StreamJob.open(spark, data, "hiring_requests", output_dir, feed)
     requests = job.rows.withColumn("post_pd", period_of("date_created")).dropna(subset=list(KEYS))
     first_sightings = drop_nearby_copies(requests.select(*KEYS, "request_id")).dropDuplicates()
     counts = (
@@ -59,10 +60,10 @@ def stream_request_labels(
 
 
 def stream_clean_productivity(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed | None = None
+    spark: SparkSession, data: Inputs, *, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Append cleaned rows to a table laid out by month; rows with bad keys go to `quarantine`."""
-    job = StreamJob.open(spark, data_dir, "provider_productivity", output_dir, feed)
+    job = StreamJob.open(spark, data, "provider_productivity", output_dir, feed)
     has_good_keys = F.isnotnull("dept_name") & is_period(F.col("post_pd"))
     cleaned = clean(job.rows.filter(has_good_keys))
     wait_for(
@@ -73,10 +74,10 @@ def stream_clean_productivity(
 
 
 def stream_department_rollup(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed | None = None
+    spark: SparkSession, data: Inputs, *, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Keep the monthly statistics of every measure current for every department."""
-    job = StreamJob.open(spark, data_dir, "provider_productivity", output_dir, feed)
+    job = StreamJob.open(spark, data, "provider_productivity", output_dir, feed)
     per_measure = {
         measure: [F.expr(f"{measure}_{name} AS {name}") for name in MERGEABLE]
         for measure in MEASURES
@@ -94,10 +95,10 @@ def stream_department_rollup(
 
 
 def stream_registry_upsert(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, feed: Feed | None = None
+    spark: SparkSession, data: Inputs, *, output_dir: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Keep the provider lookup current. An older or broken response never replaces a row."""
-    job = StreamJob.open(spark, data_dir, "registry_responses", output_dir, feed)
+    job = StreamJob.open(spark, data, "registry_responses", output_dir, feed)
     usable = extract_answers(job.rows.filter(is_valid_npi("requested_npi"))).dropna(subset=["npi"])
     table = job.table("provider_lookup", _LOOKUP_SCHEMA, ["npi"], precedence=RECENCY)
     wait_for(job.upsert(usable, table, lambda batch: latest(batch, ["npi"], RECENCY)))
@@ -106,7 +107,7 @@ def stream_registry_upsert(
 
 def stream_staffing_trend(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     output_dir: str | None = None,
@@ -117,10 +118,10 @@ def stream_staffing_trend(
     A department's state is one running sum per calendar month. A batch emits those sums for the
     departments that it touched, and their series are derived again. Labels are read at the start.
     """
-    job = StreamJob.open(spark, data_dir, "provider_productivity", output_dir, feed)
+    job = StreamJob.open(spark, data, "provider_productivity", output_dir, feed)
     calendar = study.calendar
-    requested = request_months(spark, data_dir, calendar)
-    departments = Lookup.of(drop_excluded(spark, data_dir, study, requested), ["dept"])
+    requested = request_months(spark, data, calendar)
+    departments = Lookup.of(drop_excluded(spark, data, study, requested), ["dept"])
     per_month = ", ".join(
         f"{month}, sum(if(post_pd = {month}, coalesce(provider_clinical_fte, 0), NULL))"
         for month in calendar.periods
@@ -145,7 +146,7 @@ def stream_staffing_trend(
 
 def stream_scoring(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
     classifier_dir: str | None = None,
@@ -157,10 +158,10 @@ def stream_scoring(
     Without a `classifier_dir`, the first run fits a `classifier` on the earlier months and saves it
     in `output_dir` before the stream starts. The stream itself never refits.
     """
-    job = StreamJob.open(spark, data_dir, "provider_productivity", output_dir, feed)
+    job = StreamJob.open(spark, data, "provider_productivity", output_dir, feed)
     path = classifier_dir or f"{job.output_dir}/classifier"
     if classifier_dir is None and not Classifier.is_saved(spark, path):
-        earlier, _ = earlier_and_later(labelled_providers(spark, data_dir, study), study)
+        earlier, _ = earlier_and_later(labelled_providers(spark, data, study), study)
         TrainingSet.of(earlier, study.seed).fit(SCORING_TREES).save(spark, path)
     scored = Classifier.load(spark, path).predict(clean(job.rows))
     scores = scored.select(*ROW_IDENTITY, "probability", "prediction")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 import duckdb
 import numpy as np
@@ -35,21 +35,30 @@ class Dataset:
 
 
 @contextmanager
-def lowered_limits(spark: SparkSession) -> Iterator[None]:
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def lowered_limits(spark: SparkSession) -> AbstractContextManager[None]:
     """Lower the size limits so far that small inputs take the paths meant for large ones."""
     settings = {
         SETTING_PREFIX + "broadcast_bytes": "0",
         SETTING_PREFIX + "group_rows": "5",
         SETTING_PREFIX + "block_values": "100",
+        SETTING_PREFIX + "task_values": "30000",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
+    return changed_settings(spark, settings)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

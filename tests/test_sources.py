@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffcast import jobs
+from staffcast.cli import main
 from staffcast.plans.intake.requests import REQUEST_LABELS_SQL
 from staffcast.sources.csv_files import read_csv, write_csv
 from staffcast.sources.keyed_table import KeyedTable
 from staffcast.sources.scratch import CHECKPOINT_SETTING, new_folder, shared_folder
 from staffcast.sources.stage_files import WRITERS, StageFiles, StageInputError
-from staffcast.sources.tables import literal_table, read_table, table_path
-from tests.support import assert_same_rows, rows_of
+from staffcast.sources.tables import SCHEMAS, literal_table, read_sql, read_table, table_path
+from tests.support import assert_same_rows, changed_settings, rows_of
 
 
 def test_jobs_load_from_sql_text(spark, awkward):
@@ -27,6 +28,47 @@ def test_jobs_load_from_sql_text(spark, awkward):
     assert_same_rows(jobs.clean_productivity(spark, awkward.path, sql=text), expected)
 
 
+@pytest.fixture
+def named_tables(spark, awkward):
+    """The awkward tables as views. Productivity has another name, text months and no load time."""
+    tables = {name: read_table(spark, awkward.path, name) for name in SCHEMAS}
+    work = tables.pop("provider_productivity").drop("loaded_at")
+    tables["monthly_work"] = work.withColumn("POST_PD", F.col("post_pd").cast("string"))
+    for name, rows in tables.items():
+        rows.createTempView(name)
+    yield {"provider_productivity": "monthly_work", "hiring_requests": "TABLE hiring_requests"}
+    for name in tables:
+        spark.catalog.dropTempView(name)
+
+
+def test_the_panel_is_built_from_named_tables(spark, awkward, named_tables):
+    assert_same_rows(jobs.build_panel(spark, named_tables), awkward.table("build_panel"))
+
+
+def test_the_command_line_reads_named_tables(spark, awkward, named_tables, tmp_path):
+    job = ["run", "month_calendar", "--output", str(tmp_path)]
+    assert main([*job, "--tables", *map("=".join, named_tables.items())]) == 0
+    result = spark.read.parquet(f"{tmp_path}/results/month_calendar")
+    assert_same_rows(result, awkward.table("month_calendar"))
+
+
+def test_sql_text_leaves_no_view_behind(spark, awkward):
+    text = "SELECT DISTINCT '{}' || list_name FROM department_lists WHERE list_name = :name;"
+    assert rows_of(read_sql(spark, awkward.path, text, {"name": "extra"})) == [("{}extra",)]
+    assert not spark.catalog.listTables()
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("month", ["2018-01", "", 201801.5])
+def test_a_month_that_is_no_integer_stops_the_job(spark, awkward, tmp_path, month, ansi):
+    source = read_table(spark, awkward.path, "provider_productivity")
+    source = source.withColumn("post_pd", F.lit(month))
+    source.write.parquet(table_path(str(tmp_path), "provider_productivity"))
+    refusal = pytest.raises(Exception, match=f"post_pd must be int, not '{month}'")
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}), refusal:
+        jobs.clean_productivity(spark, str(tmp_path)).collect()
+
+
 def test_further_source_columns_pass_through_in_lower_case(spark, small, tmp_path):
     source = read_table(spark, small.path, "provider_productivity")
     shouting = source.toDF(*map(str.upper, source.columns)).withColumn("Site Name", F.lit("north"))

@@ -134,6 +134,8 @@ def test_the_command_line_reviews_finished_files(spark, staged, capsys):
     arguments = ["review", "--output", str(staged[0]), "--label", "target_60", "--feature"]
     assert main([*arguments, "wrvus_max_mav_2"]) == 0
     assert "|wrvus_max_mav_2|target_60|1" in capsys.readouterr().out
+    written = read_with_pandas(staged[0] / "review" / "positive_months")
+    assert set(written["dept"]) == set(read_with_pandas(staged[0] / "features")["dept"])
     assert main([*arguments, "shoe_size"]) == 1
     assert "lacks the columns ['shoe_size']" in capsys.readouterr().err
 
