@@ -67,7 +67,9 @@ def round_stably(number: Column, decimals: int = 6) -> Column:
     The tipping point therefore lies a little below the half. The result is never negative zero.
     """
     scale = 10.0**decimals
-    return F.rint(number * scale + 0.001) / scale + 0.0
+    shifted = number * scale + 0.501
+    # Spark's floor gives a bigint. Doubles too large for one have no fraction to remove.
+    return F.when(F.abs(shifted) < 2.0**53, F.floor(shifted)).otherwise(shifted) / scale
 
 
 def logit(probability: Column) -> Column:

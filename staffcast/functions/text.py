@@ -22,7 +22,7 @@ def string_literal(text: str) -> str:
 
 
 def strict_cast(column: str, to: DataType) -> Column:
-    """The column as another type. A value that does not fit stops the job, also outside ANSI mode."""
+    """The column as another type. A value that does not fit raises, also outside ANSI mode."""
     value = F.col(quoted(column))
     converted = value.try_cast(to)
     fits = converted.isNotNull()
@@ -38,16 +38,32 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_json(text: Column, schema: str) -> Column:
-    """The fields of `schema` from a text that is one whole JSON document.
+    """The fields of `schema` from a text that is one whole JSON document; else null.
 
-    On its own, `from_json` keeps the readable start of a broken document and ignores whatever
-    follows a good one. Here the text is wrapped in an object whose last field is reached only if
-    everything before it is well formed.
+    Spark's parsers ignore whatever follows a good document. So the text is put in an array before a
+    seal made of its own digest, which it cannot forge. The seal is the second element only if the
+    text is exactly one value.
+
+    Read as a variant, an array element of another type is null without taking its neighbours with
+    it. Variants refuse a repeated key, though, so such documents are read by their schema.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(wrapped, f"document struct<{schema}>, closed boolean", _STANDARD_JSON)
+    seal, pair = F.md5(text), f"array<struct<{schema}, _seal string>>"
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    parsed = F.coalesce(
+        F.try_variant_get(F.try_parse_json(sealed), "$", pair),
+        F.from_json(sealed, pair, _STANDARD_JSON),
+    )
+
+    def document(both: Column) -> Column:
+        return F.when(F.get(both, 1)["_seal"] == seal, both[0].dropFields("_seal"))
+
     # Bound to a lambda variable, the text is parsed once rather than once per mention.
-    return F.transform(F.array(parsed), lambda it: F.when(it["closed"], it["document"]))[0]
+    return F.transform(F.array(parsed), document)[0]
+
+
+def json_scalar(variant: Column, kind: str) -> Column:
+    """A JSON value that is written as a 'bigint' or a 'boolean'; null for any other kind."""
+    return F.when(F.schema_of_variant(variant) == kind.upper(), variant.try_cast(kind))
 
 
 def csv_fields(line: Column, width: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staffcast.concurrency import run_together
 from staffcast.functions.numbers import flag
-from staffcast.functions.text import parse_date, parse_json
+from staffcast.functions.text import json_scalar, parse_date, parse_json
 from staffcast.operators.dedup import latest
 from staffcast.operators.joins import lookup_join
 from staffcast.sources.scratch import checkpoint, new_folder
@@ -28,9 +28,9 @@ LOOKUP_SCHEMA = """
 _BODY_SCHEMA = """
     result_count double,
     results array<struct<
-        number bigint,
+        number variant,
         basic struct<enumeration_date string, last_updated string, sole_proprietor string>,
-        taxonomies array<struct<desc string, primary boolean>>>>"""
+        taxonomies array<struct<desc string, primary variant>>>>"""
 
 
 def is_valid_npi(column: str) -> Column:
@@ -53,12 +53,12 @@ def extract_answers(responses: DataFrame) -> DataFrame:
         "requested_npi",
         *RECENCY,
         no_result.alias("no_result"),
-        F.when(~no_result, first["number"]).alias("npi"),
+        F.when(~no_result, json_scalar(first["number"], "bigint")).alias("npi"),
         parse_date(first["basic"]["enumeration_date"]).alias("enumeration_date"),
         parse_date(first["basic"]["last_updated"]).alias("last_updated"),
         first["basic"]["sole_proprietor"].alias("sole_proprietor"),
         taxonomy["desc"].alias("specialty_desc"),
-        taxonomy["primary"].alias("primary"),
+        json_scalar(taxonomy["primary"], "boolean").alias("primary"),
     )
 
 
@@ -111,13 +111,13 @@ def registry_taxonomies(spark: SparkSession, data: Inputs) -> DataFrame:
         parse_bodies(read_table(spark, data, "registry_responses"))
         .select("response_id", F.posexplode("results").alias("result_at", "result"))
         .select("*", F.posexplode("result.taxonomies").alias("taxonomy_at", "taxonomy"))
-        .selectExpr(
+        .select(
             "response_id",
-            "result_at + 1 AS result_no",
-            "taxonomy_at + 1 AS taxonomy_no",
-            "result.number AS npi",
-            "taxonomy.desc AS specialty_desc",
-            "taxonomy.primary AS primary",
+            F.expr("result_at + 1 AS result_no"),
+            F.expr("taxonomy_at + 1 AS taxonomy_no"),
+            json_scalar(F.col("result.number"), "bigint").alias("npi"),
+            F.col("taxonomy.desc").alias("specialty_desc"),
+            json_scalar(F.col("taxonomy.primary"), "boolean").alias("primary"),
         )
     )
 

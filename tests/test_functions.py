@@ -47,6 +47,12 @@ def test_rounding_sends_noisy_halves_the_same_way(spark):
     check(spark, "double", round_stably(F.col("x")), cases)
 
 
+def test_rounding_takes_the_floor_beyond_its_tipping_point(spark):
+    values = [1.000000499, 40000000.0078125, -1.000000501, -1e-9, 0.4999994]
+    cases = {x: math.floor(x * 1e6 + 0.501) / 1e6 for x in values}
+    check(spark, "double", round_stably(F.col("x")), cases)
+
+
 def test_months():
     assert Calendar(201711, 201802).periods == [201711, 201712, 201801, 201802]
     assert [add_months(201911, step) for step in (-11, 1, 2)] == [201812, 201912, 202001]
@@ -79,6 +85,7 @@ def test_only_real_iso_dates_are_parsed(spark):
 
 def test_json_must_be_one_whole_document(spark):
     broken = dict.fromkeys(['{"a": 1', '{"a": 1} x', '{"a": 1}}', "{'a': 1}", '{"a": 1, "b": tru}'])
+    broken |= dict.fromkeys(['{"a": 1},"x":1', '{"a": 1}]', '{"a": 1}, {}', '[{"a": 1}]', "", None])
     check(spark, "string", parse_json(F.col("x"), "a int")["a"], {' {"a":\n1} ': 1, **broken})
 
 
