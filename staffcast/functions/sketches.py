@@ -1,8 +1,9 @@
-"""SQL aggregates over mergeable sketches, whose size does not grow with their group."""
+"""SQL for mergeable sketches, whose size does not grow with their group."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 _QUANTILE_ITEMS = 4096
 """Sketched quantiles are off by under 0.1% of the rows with 99% confidence, and exact for few."""
@@ -10,17 +11,31 @@ _DISTINCT_BITS = 14
 """Sketched distinct counts have a standard error of 0.8%."""
 
 
-def sketched_quantiles(value: str, shares: Sequence[float], items: int = _QUANTILE_ITEMS) -> str:
-    """An array with one of the group's values per share; null if it has none.
+class Mergeable(NamedTuple):
+    build: str
+    """The aggregate over rows."""
+    merge: str
+    """The aggregate over such results, in which {0} stands for their column."""
 
-    Spark's KLL sketch takes in values several times faster than `percentile_approx`.
-    """
-    ranks = ", ".join(f"{share!r}D" for share in shares)
-    sketch = f"kll_sketch_agg_double({value}, {items})"
-    return f"if(count({value}) = 0, NULL, kll_sketch_get_quantile_double({sketch}, array({ranks})))"
+
+def exact_count(value: str) -> Mergeable:
+    return Mergeable(f"count({value})", "sum({0})")
+
+
+def quantile_sketch(value: str, items: int = _QUANTILE_ITEMS) -> Mergeable:
+    """Spark's KLL sketch takes in values several times faster than `percentile_approx`."""
+    merge = f"kll_merge_agg_double({{0}}, {items})"
+    return Mergeable(f"kll_sketch_agg_double({value}, {items})", merge)
 
 
-def sketched_distinct_count(value: str) -> str:
+def distinct_sketch(value: str) -> Mergeable:
     """Of non-null doubles, counting zero and negative zero as one."""
     hashed = f"if({value} IS NULL, NULL, xxhash64({value} + 0D))"
-    return f"least(count({value}), hll_sketch_estimate(hll_sketch_agg({hashed}, {_DISTINCT_BITS})))"
+    return Mergeable(f"hll_sketch_agg({hashed}, {_DISTINCT_BITS})", "hll_union_agg({0})")
+
+
+def quantiles_of(sketch: str, shares: Sequence[float]) -> str:
+    """An array with one of the sketched values per share; null if there are none."""
+    ranks = ", ".join(f"{share!r}D" for share in shares)
+    quantiles = f"kll_sketch_get_quantile_double({sketch}, array({ranks}))"
+    return f"if(kll_sketch_get_n_double({sketch}) = 0, NULL, {quantiles})"

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffcast.functions.numbers import NOISE, or_zero
-from staffcast.functions.sketches import sketched_quantiles
+from staffcast.functions.sketches import quantile_sketch, quantiles_of
 from staffcast.operators.blocks import Sample
 from staffcast.operators.ordering import running_totals
 from staffcast.operators.records import Record
 from staffcast.operators.reshape import stack
 from staffcast.operators.tally import Tally
+from staffcast.operators.tree_merge import aggregate_as_tree
 
 SMALLEST_PROBABILITY = 1e-15
 """Log loss treats no outcome as less likely than this."""
@@ -131,13 +132,10 @@ def approximate_roc_curves(rows: DataFrame, scores: Sequence[str], label: str) -
     """
     classes = ("negatives", "positives")
     shares = [(step + 0.5) / _ROC_GRID for step in range(_ROC_GRID)]
-    grid = sketched_quantiles("if(label = {0}, value, NULL)", shares)
-    grids = (
-        rows.select(F.col(label).alias("label"), stack(scores, "score"))
-        .groupBy("score")
-        .agg(*[F.expr(grid.format(value)).alias(name) for value, name in enumerate(classes)])
-        .dropna()
-    )
+    values = rows.select(F.col(label).alias("label"), stack(scores, "score"))
+    sketches = {c: quantile_sketch(f"if(label = {y}, value, NULL)") for y, c in enumerate(classes)}
+    merged = aggregate_as_tree(values, ["score"], sketches)
+    grids = merged.withColumns({c: F.expr(quantiles_of(c, shares)) for c in classes}).dropna()
     wanted = f"fpr_percent * {_ROC_GRID // 100}"
     counts = {
         f"{name}_{side}": F.expr(f"size(filter({name}, value -> value {test} threshold))")

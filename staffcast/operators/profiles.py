@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffcast.functions.numbers import snap_to_zero
-from staffcast.functions.sketches import sketched_distinct_count, sketched_quantiles
+from staffcast.functions.sketches import distinct_sketch, exact_count, quantile_sketch, quantiles_of
 from staffcast.functions.text import quoted, string_literal
 from staffcast.operators.blocks import Sample
 from staffcast.operators.feature_set import FeatureSet
 from staffcast.operators.records import Record
 from staffcast.operators.tally import ALL_ROWS, Tally
+from staffcast.operators.tree_merge import aggregate_as_tree
 from staffcast.sources.tables import literal_table
 
 PERCENTILES = {"p5": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -86,18 +87,49 @@ def describe(tally: Tally) -> DataFrame:
     )
 
 
+def quantile_edges(tally: Tally, n_bins: int) -> list[np.ndarray]:
+    """For each feature, the values that cut its rows into at most `n_bins` near-equal bins.
+
+    All rows of a value go to the bin of their middle rank, and an edge lies halfway between the
+    values on either side. Every row counts, so the edges depend on nothing but the rows.
+    """
+
+    def spans(sample: Sample) -> Iterator[Record]:
+        counts = sample.counts[0]
+        middle_ranks = sample.before[0] + counts.cumsum() - counts / 2
+        bins, first = np.unique(middle_ranks * n_bins // sample.total[0], return_index=True)
+        highs = np.maximum.reduceat(sample.values, first)
+        for number, low, high in zip(bins, sample.values[first], highs):
+            yield {"bin": int(number), "low": low, "high": high}
+
+    bins = (
+        tally.for_labels(ALL_ROWS)
+        .map(spans, "bin int, low double, high double")
+        .groupBy("feature", "bin")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    )
+    edges = dict.fromkeys(tally.features, np.empty(0))
+    for feature, own in bins.toArrow().to_pandas().sort_values("bin").groupby("feature"):
+        edges[feature] = own["high"].to_numpy()[:-1] / 2 + own["low"].to_numpy()[1:] / 2
+    return list(edges.values())
+
+
 def describe_approximately(features: FeatureSet) -> DataFrame:
-    """The exact count, and distinct counts and percentiles from sketches, in one small shuffle."""
-    sketched = _aggregate_each(
+    """The exact count, and distinct counts and percentiles from sketches, in one pass."""
+    kinds = {"n": exact_count, "distinct": distinct_sketch, "ranks": quantile_sketch}
+    positions = range(len(features.suffixes))
+    sketches = {f"{k}_{at}": of(f"values[{at}]") for at in positions for k, of in kinds.items()}
+    summaries = _per_suffix(
         features,
-        n="count({0})",
-        cardinality=sketched_distinct_count("{0}"),
-        percentiles=sketched_quantiles("{0}", list(PERCENTILES.values())),
+        n="n_{0}",
+        cardinality="least(n_{0}, hll_sketch_estimate(distinct_{0}))",
+        percentiles=quantiles_of("ranks_{0}", list(PERCENTILES.values())),
     )
-    names = literal_table(sketched.sparkSession, zip(features.names), "feature string")
+    merged = aggregate_as_tree(features.frame, ["stem"], sketches)
+    names = literal_table(merged.sparkSession, zip(features.names), "feature string")
     percentiles = [f"percentiles[{at}] AS {name}" for at, name in enumerate(PERCENTILES)]
     return (
-        names.join(sketched, "feature", "left")
+        names.join(_by_feature(merged.select("stem", summaries)), "feature", "left")
         .selectExpr("feature", "n", "cardinality", *percentiles)
         .fillna(0, ["n", "cardinality"])
     )
@@ -105,23 +137,28 @@ def describe_approximately(features: FeatureSet) -> DataFrame:
 
 def approximate_medians(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The exact count and a sketched median for every group and measure."""
+    sketches = {
+        f"_ranks_{at}": quantile_sketch(quoted(measure), _MEDIAN_ITEMS)
+        for at, measure in enumerate(measures)
+    }
     summaries = ", ".join(
-        f"struct({string_literal(measure)} AS measure, count({quoted(measure)}) AS n, "
-        f"{sketched_quantiles(quoted(measure), [0.5], _MEDIAN_ITEMS)}[0] AS median)"
-        for measure in measures
+        f"struct({string_literal(measure)} AS measure, kll_sketch_get_n_double({sketch}) AS n, "
+        f"{quantiles_of(sketch, [0.5])}[0] AS median)"
+        for measure, sketch in zip(measures, sketches)
     )
-    grouped = rows.groupBy(*keys).agg(F.expr(f"array({summaries}) AS summaries"))
-    return grouped.select(*keys, F.inline("summaries"))
+    merged = aggregate_as_tree(rows, keys, sketches)
+    return merged.select(*keys, F.expr(f"inline(array({summaries}))"))
 
 
 def extremes(features: FeatureSet, keys: Sequence[str]) -> DataFrame:
     """Each feature's smallest and largest value with its `keys`; the first keys win a tie."""
     where = ", ".join(map(quoted, keys))
-    ends = _aggregate_each(
+    both_ends = _per_suffix(
         features,
-        min=f"min(if({{0}} IS NULL, NULL, struct({{0}} + 0D AS value, {where})))",
-        max=f"min(if({{0}} IS NULL, NULL, struct(0D - {{0}} AS value, {where})))",
+        min=f"min(if(values[{{0}}] IS NULL, NULL, struct(values[{{0}}] + 0D AS value, {where})))",
+        max=f"min(if(values[{{0}}] IS NULL, NULL, struct(0D - values[{{0}}] AS value, {where})))",
     )
+    ends = _by_feature(features.frame.groupBy("stem").agg(both_ends))
     return ends.dropna(subset=["min"]).selectExpr(
         "feature",
         "min.value AS min_value",
@@ -141,23 +178,23 @@ def null_counts(frame: DataFrame) -> DataFrame:
     return frame.selectExpr(f"array({counts}) AS counts").select(F.inline("counts"))
 
 
-def _aggregate_each(features: FeatureSet, **aggregates: str) -> DataFrame:
-    """One row per feature, from SQL aggregates in which {0} stands for its value.
+def _per_suffix(features: FeatureSet, **fields: str) -> Column:
+    """`results`: a struct per suffix, from SQL in which {0} stands for the suffix's position.
 
-    The packed rows are aggregated as they are; only the results are exploded.
+    So the packed rows are aggregated as they are, and only the results are exploded.
     """
-    per_suffix = ", ".join(
+    structs = ", ".join(
         f"struct({string_literal(suffix)} AS suffix, "
-        + ", ".join(f"{sql.format(f'values[{at}]')} AS {name}" for name, sql in aggregates.items())
+        + ", ".join(f"{sql.format(at)} AS {name}" for name, sql in fields.items())
         + ")"
         for at, suffix in enumerate(features.suffixes)
     )
-    return (
-        features.frame.groupBy("stem")
-        .agg(F.expr(f"array({per_suffix}) AS results"))
-        .select("stem", F.inline("results"))
-        .selectExpr("concat(stem, suffix) AS feature", *aggregates)
-    )
+    return F.expr(f"array({structs}) AS results")
+
+
+def _by_feature(per_stem: DataFrame) -> DataFrame:
+    exploded = per_stem.select("stem", F.inline("results"))
+    return exploded.withColumn("feature", F.concat("stem", "suffix"))
 
 
 def _block_statistics(sample: Sample) -> Iterator[Record]:

@@ -6,7 +6,16 @@ import numpy as np
 import pytest
 
 from staffcast import jobs
+from staffcast.functions.sketches import (
+    Mergeable,
+    distinct_sketch,
+    exact_count,
+    quantile_sketch,
+    quantiles_of,
+)
 from staffcast.operators.profiles import PERCENTILES
+from staffcast.operators.records import FAN_IN
+from staffcast.operators.tree_merge import aggregate_as_tree
 
 
 def values_by(dataset, definition: str, keys: str):
@@ -66,3 +75,20 @@ def test_roc_curves(spark, dataset):
         # The nearest point of a rising curve has the same sum of coordinates.
         nearest_tpr = np.interp(curve["fpr_percent"] / 100 + curve["tpr"], fpr + tpr, tpr)
         assert np.abs(nearest_tpr - curve["tpr"]).max() <= 0.002
+
+
+def test_sketches_of_many_partitions_merge_a_few_at_a_time(spark):
+    rows = spark.range(0, 90_000, 1, 300).selectExpr(
+        "id % 2 AS key", "double(id) AS value", "spark_partition_id() AS task"
+    )
+    aggregates = {
+        "most_merged": Mergeable("size(collect_set(task))", "greatest(max({0}), count(*))"),
+        "n": exact_count("value"),
+        "ranks": quantile_sketch("value"),
+        "kinds": distinct_sketch("value"),
+    }
+    merged = aggregate_as_tree(rows, ["key"], aggregates).selectExpr(
+        "most_merged", "n", f"{quantiles_of('ranks', [0.5])}[0]", "hll_sketch_estimate(kinds)"
+    )
+    expected = FAN_IN, 45_000, pytest.approx(45_000, abs=200), pytest.approx(45_000, rel=0.03)
+    assert list(map(tuple, merged.collect())) == [expected] * 2
