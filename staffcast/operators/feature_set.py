@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +27,14 @@ class FeatureSet:
     frame: DataFrame
     stems: tuple[str, ...]
     suffixes: tuple[str, ...]
-    n_rows: int
-    """An upper bound on the rows of each feature, by which operators size their partitions."""
+    most_rows: int | None = None
+    """An upper bound on the rows of each feature, where one is known."""
 
     @classmethod
     def from_wide(
         cls, frame: DataFrame, features: Sequence[str], context: Sequence[str] = ()
     ) -> FeatureSet:
-        return cls(pack(frame, features, context), ("",), tuple(features), frame.count())
+        return cls(pack(frame, features, context), ("",), tuple(features))
 
     @classmethod
     def from_long(
@@ -44,6 +45,11 @@ class FeatureSet:
         packed = pack(frame, list(suffixes), context, stem="feature")
         return cls(packed, tuple(stems), tuple(suffixes.values()), n_rows)
 
+    @cached_property
+    def n_rows(self) -> int:
+        """The bound by which operators size their partitions. It is counted only when asked for."""
+        return self.frame.count() if self.most_rows is None else self.most_rows
+
     @property
     def names(self) -> list[str]:
         return [stem + suffix for stem in self.stems for suffix in self.suffixes]
@@ -106,6 +112,11 @@ class FeatureSet:
         vector = F.expr(f"flatten(sort_array(collect_list({ranked})).values) AS values")
         return self.frame.groupBy(*self.context).agg(vector)
 
+    def as_one_stem(self) -> FeatureSet:
+        """The same features with one row per observation, as if they came from a wide table."""
+        frame = self.to_vectors().withColumn("stem", F.lit(""))
+        return replace(self, frame=frame, stems=("",), suffixes=tuple(self.names))
+
     def to_wide(self, integers: Callable[[str], bool] = lambda name: False) -> DataFrame:
         """One row per observation and one column per feature."""
         columns = [

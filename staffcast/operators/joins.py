@@ -33,24 +33,32 @@ class Lookup:
         stored = checkpoint(frame.observe(size, *measures))
         return cls(stored, tuple(keys), **size.get)
 
+    @property
+    def is_small(self) -> bool:
+        return self.n_bytes <= Limits.of(self.frame.sparkSession).broadcast_bytes
+
     def select(self, *columns: str) -> Lookup:
         """The same lookup with only these columns beside its keys."""
         return replace(self, frame=self.frame.select(*self.keys, *columns))
 
-    def join(self, rows: DataFrame, how: str = "left", match_nulls: bool = False) -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        match_nulls: bool = False,
+        share: str | None = None,
+    ) -> DataFrame:
         """Join `rows` (the left side) with the lookup; `match_nulls` makes null a key value.
 
         A lookup of a checked, small size is broadcast. Otherwise both sides are shuffled, with the
         rows of each hot key dealt over many tasks and its lookup row copied to each of them. A
-        stream needs no such help, because its batches are bounded.
+        stream cannot be counted in advance, so its hot keys are those of a large `share`, the
+        lookup's column with each key's expected part of the rows.
         """
-        limits = Limits.of(rows.sparkSession)
-        if self.n_bytes <= limits.broadcast_bytes:
+        if self.is_small:
             return _join(rows, F.broadcast(self.frame), self.keys, how, match_nulls)
-        if rows.isStreaming:
-            return _join(rows, self.frame, self.keys, how, match_nulls)
 
-        hot = self._hot_keys(rows, limits)
+        hot = self._hot_keys(rows, share)
         # The source partition tells exact copies apart and, unlike a random salt, survives a retry.
         salt = F.expr("pmod(hash(spark_partition_id()), coalesce(_salts, 1))")
         all_salts = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
@@ -60,16 +68,20 @@ class Lookup:
         )
         return _join(salted, copied, (*self.keys, "_salt"), how, match_nulls).drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame, limits: Limits) -> DataFrame:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.least(F.ceil(F.col("count") / limits.group_rows), F.lit(4 * partitions))
+    def _hot_keys(self, rows: DataFrame, share: str | None) -> DataFrame:
+        most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if not rows.isStreaming:
+            sizes = rows.groupBy(*self.keys).agg(F.count("*").alias("_rows"))
+            salts = F.col("_rows") / Limits.of(rows.sparkSession).group_rows
+        elif share:
+            sizes, salts = self.frame, F.col(share) * most_salts
+        else:
+            raise ValueError("a stream's join with a large lookup needs the share of each key")
         hot = (
-            rows.groupBy(*self.keys)
-            .count()
-            .filter(F.col("count") > limits.group_rows)
-            .orderBy(F.desc("count"))
+            sizes.filter(salts > 1)
+            .orderBy(salts.desc())
             .limit(_HOT_KEYS)
-            .select(*self.keys, salts.cast("int").alias("_salts"))
+            .select(*self.keys, F.least(F.ceil(salts), F.lit(most_salts)).alias("_salts"))
         )
         return F.broadcast(checkpoint(hot))
 

@@ -15,6 +15,7 @@ A block is one row, so later passes cost NumPy time per value and Spark time per
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -28,7 +29,7 @@ from staffcast.functions.text import string_literal
 from staffcast.limits import Limits, task_count
 from staffcast.operators.blocks import MAX_FOLDS, MAX_SLOTS, SLOT_BITS, Entries, Sample
 from staffcast.operators.feature_set import FeatureSet
-from staffcast.operators.joins import lookup_join
+from staffcast.operators.joins import Lookup, lookup_join
 from staffcast.operators.records import (
     Record,
     add_up,
@@ -247,7 +248,7 @@ def _cut_ranges(pieces: DataFrame, n_ranges: int, range_values: int) -> DataFram
 
     def probe(piece: Record) -> Iterator[Record]:
         values = Entries.unpack(piece["entries"]).values
-        drawn = np.random.default_rng().random(len(values)) < rate
+        drawn = np.random.default_rng(zlib.crc32(piece["entries"])).random(len(values)) < rate
         yield piece | {"probes": values[drawn]}
 
     def cut(piece: Record) -> Iterator[Record]:
@@ -304,7 +305,10 @@ def _place(blocks: DataFrame, n_slots: int) -> DataFrame:
         each(f"min(lows[{{}}]) {whole}", n_slots) + " AS lowest",
         each(f"max(highs[{{}}]) {whole}", n_slots) + " AS highest",
     )
-    return lookup_join(blocks.select(*_BLOCK, "entries"), places, _BLOCK)
+    lookup = Lookup.of(places, _BLOCK)
+    placed = lookup.join(blocks.select(*_BLOCK, "entries"))
+    # A join that shuffles the blocks is stored, or every later pass would repeat it.
+    return placed if lookup.is_small else checkpoint(placed)
 
 
 def _place_alone(blocks: DataFrame, n_slots: int) -> DataFrame:

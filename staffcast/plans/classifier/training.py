@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffcast.functions.periods import Calendar
+from staffcast.functions.text import quoted
 from staffcast.operators.joins import Lookup
 from staffcast.operators.ordering import number_rows
 from staffcast.operators.splits import random_side
-from staffcast.plans.intake.productivity import AMOUNTS, ATTRIBUTES, COUNTERS, MEASURES, read_clean
-from staffcast.plans.intake.registry import read_providers
+from staffcast.plans.intake.productivity import (
+    AMOUNTS,
+    ATTRIBUTES,
+    COUNTERS,
+    MEASURES,
+    clean_productivity,
+)
 from staffcast.plans.panel.labels import add_target, request_months
 from staffcast.sources.tables import Inputs
 from staffcast.study import DEFAULT_STUDY, KEYS, Study
@@ -31,33 +39,79 @@ DEFAULTS = {
     **dict.fromkeys((*AMOUNTS, *COUNTERS), 0.0),
 }
 
+# Columns that labelling, treatment and scoring add, and that provider rows therefore cannot have.
+_RESERVED = {
+    *("requested", "target", "matched", "split", "fold", "features", "probability", "prediction"),
+    *("n", "positives", "prevalence_code", "logit_code"),
+}
 
-def labelled_providers(spark: SparkSession, data: Inputs, study: Study) -> DataFrame:
-    """The rows of `training_table`.
+
+@dataclass(frozen=True)
+class Labelling:
+    """Provider rows, and for each department the months in which it asked and in which it reported.
 
     A left join from months to provider rows would put all rows of a large department-month into
     one task. So the provider rows look up their label, and months without any are added after. The
     lookup has one row per department, not per month, and so stays small enough to broadcast longer.
     """
-    calendar, month = study.training_calendar, F.col("post_pd")
-    reported = (
-        read_providers(spark, data)
-        .filter(calendar.contains(month))
-        .groupBy("dept")
-        .agg(calendar.month_set(month).alias("reported"))
-    )
-    requested = request_months(spark, data, calendar)
-    departments = Lookup.of(requested.join(reported, "dept", "left"), ["dept"])
-
-    providers = read_clean(spark, data).filter(calendar.contains(month))
-    matched = departments.select("requested").join(providers, "inner")
-    idle = (
-        departments.frame.withColumn("post_pd", F.explode(calendar.as_array()))
-        .filter(~calendar.is_in_set(month, "reported"))
-        .withColumn("matched", F.lit(False))
-    )
-    rows = matched.withColumn("matched", F.lit(True)).unionByName(idle, allowMissingColumns=True)
-    return add_target(rows, calendar).selectExpr(*KEYS, "target", "matched", *ATTRIBUTES, *MEASURES)
+
+    providers: DataFrame
+    departments: Lookup
+    calendar: Calendar
+
+    @classmethod
+    def of(cls, providers: DataFrame, requested: DataFrame, calendar: Calendar) -> Labelling:
+        """`providers` has the keys and any other columns; `requested` is as in `request_months`."""
+        unusable = [c for c in providers.columns if c in _RESERVED or not c.isidentifier()]
+        if unusable:
+            raise ValueError(f"rename or drop the columns {unusable}, whose names are unusable")
+        month = F.col("post_pd")
+        providers = providers.filter(calendar.contains(month))
+        beyond_one, has_asked = F.col("count") - 1, calendar.is_in_set(month, "requested")
+        departments = (
+            requested.join(providers.groupBy(*KEYS).count(), "dept", "left")
+            .groupBy("dept", "requested")
+            .agg(
+                calendar.month_set(month).alias("reported"),
+                F.sum(beyond_one).alias("further_rows"),
+                F.sum(F.when(has_asked, beyond_one)).alias("further_ones"),
+            )
+        )
+        return cls(providers, Lookup.of(departments, ["dept"]), calendar)
+
+    @classmethod
+    def read(cls, spark: SparkSession, data: Inputs, study: Study) -> Labelling:
+        calendar = study.training_calendar
+        columns = dict.fromkeys([*KEYS, *ATTRIBUTES, *MEASURES, *study.further_predictors])
+        providers = clean_productivity(spark, data).selectExpr(*map(quoted, columns))
+        return cls.of(providers, request_months(spark, data, calendar), calendar)
+
+    def rows(self) -> DataFrame:
+        """The keys, `target` and `matched`, and the other columns of the provider rows."""
+        matched = self.departments.select("requested").join(self.providers, "inner")
+        matched = matched.withColumn("matched", F.lit(True))
+        idle = (
+            self.departments.frame.withColumn("post_pd", F.explode(self.calendar.as_array()))
+            .filter(~self.calendar.is_in_set(F.col("post_pd"), "reported"))
+            .select(*KEYS, "requested", F.lit(False).alias("matched"))
+        )
+        rows = matched.unionByName(idle, allowMissingColumns=True)
+        others = [quoted(column) for column in self.providers.columns if column not in KEYS]
+        return add_target(rows, self.calendar).selectExpr(*KEYS, "target", "matched", *others)
+
+    def class_sizes(self) -> tuple[int, int]:
+        """The positive and the negative rows. Every month has one row, and maybe further ones."""
+        n_requested = "aggregate(requested, 0, (n, word) -> n + bit_count(word))"
+        positives, n_rows = self.departments.frame.selectExpr(
+            f"coalesce(sum({n_requested} + coalesce(further_ones, 0)), 0)",
+            f"count(*) * {len(self.calendar.periods)} + coalesce(sum(further_rows), 0)",
+        ).first()
+        return positives, n_rows - positives
+
+
+def labelled_providers(spark: SparkSession, data: Inputs, study: Study) -> DataFrame:
+    """The rows of `training_table`."""
+    return Labelling.read(spark, data, study).rows()
 
 
 def training_table(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
@@ -66,10 +120,9 @@ def training_table(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STU
     A department-month without productivity keeps one row of nulls, with `matched` false. The size
     of each class is logged.
     """
-    table = labelled_providers(spark, data, study)
-    sizes = table.selectExpr("count_if(target = 1)", "count_if(target = 0)").first()
-    log.info("The training table has %d positive and %d negative rows", *sizes)
-    return table
+    labelling = Labelling.read(spark, data, study)
+    log.info("The training table has %d positive and %d negative rows", *labelling.class_sizes())
+    return labelling.rows()
 
 
 def fill_provider_defaults(

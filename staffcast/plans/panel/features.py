@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from staffcast.concurrency import run_together
 from staffcast.functions.numbers import finite
 from staffcast.functions.text import quoted
 from staffcast.limits import task_count
@@ -25,7 +26,7 @@ from staffcast.plans.panel.panel import (
     build_panel,
     panel_with,
 )
-from staffcast.sources.scratch import checkpoint_and_count, new_folder
+from staffcast.sources.scratch import checkpoint, checkpoint_and_count, new_folder
 from staffcast.sources.stage_files import CSV, StageFiles
 from staffcast.sources.tables import Inputs, read_table
 from staffcast.study import DEFAULT_STUDY, KEYS, LABELS, Study
@@ -97,19 +98,25 @@ def feature_set(panel: DataFrame, windows: Sequence[int], look_ahead: bool = Tru
     return FeatureSet.from_long(series, stems, series_suffixes(windows), n_rows)
 
 
-def write_features(files: StageFiles, data: Inputs, study: Study) -> DataFrame:
-    """Read the panel file, overwrite the wide feature file, and return its values as series."""
-    panel = _restore_empty_name(files.read(PANEL_FILE, PANEL_SCHEMA))
-    missing = missing_counts(panel).first()
+def features_from_file(files: StageFiles, data: Inputs, study: Study) -> FeatureSet:
+    """All features that derive from the panel file, which is parsed once."""
+    declared = files.read(PANEL_FILE, PANEL_SCHEMA).selectExpr(*KEYS, *LABELS, *BASE_FEATURES)
+    panel = checkpoint(_restore_empty_name(declared))
+    kept = drop_without_data(drop_excluded(files.spark, data, study, panel))
+    missing, features = run_together(
+        files.spark, missing_counts(panel).first, lambda: feature_set(kept, study.windows)
+    )
     log.info("%s is missing in %d months, and in %d after interpolation", ROW_COUNT, *missing)
+    return features
 
-    kept = drop_without_data(drop_excluded(files.spark, data, study, panel))
-    series, n_rows = department_series(kept, study.windows)
-    suffixes = series_suffixes(study.windows)
-    series = series.select(*KEYS, "feature", *LABELS, *suffixes)
-    wide = FeatureSet.from_long(series, BASE_FEATURES, suffixes, n_rows).to_wide(_is_trend)
-    files.write(FEATURE_FILE, wide)
-    return series
+
+def wide_features(features: FeatureSet) -> DataFrame:
+    return features.to_wide(_is_trend)
+
+
+def write_features(files: StageFiles, data: Inputs, study: Study) -> None:
+    """Read the panel file and overwrite the wide feature file."""
+    files.write(FEATURE_FILE, wide_features(features_from_file(files, data, study)))
 
 
 def read_features(files: StageFiles, names: Sequence[str] | None = None) -> FeatureSet:
@@ -145,7 +152,17 @@ def engineer_features(
     """
     files = StageFiles(spark, output_dir or new_folder(spark, "features"), file_format)
     files.write(PANEL_FILE, build_panel(spark, data, study))
-    return write_features(files, data, study)
+    vectors = features_from_file(files, data, study).as_one_stem().transform(checkpoint)
+    files.write(FEATURE_FILE, wide_features(vectors))
+
+    columns = list(series_suffixes(study.windows))
+    first = F.col("base_no") * len(columns)
+    series = [
+        F.get("values", first + at).cast("int" if _is_trend(name) else "double").alias(name)
+        for at, name in enumerate(columns)
+    ]
+    bases = F.posexplode(F.lit(list(BASE_FEATURES))).alias("base_no", "feature")
+    return vectors.frame.select("*", bases).select(*KEYS, "feature", *LABELS, *series)
 
 
 def features_long(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:

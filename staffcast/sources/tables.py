@@ -66,7 +66,7 @@ def read_whole_table(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
 def file_schema(spark: SparkSession, path: str, name: str) -> StructType:
     """The schema of an input table's files. Its declared times are read as they were written."""
     declared = StructType.fromDDL(SCHEMAS[name])
-    times = {field.name: field.dataType for field in declared if field.dataType == TimestampNTZType()}
+    times = {f.name: f.dataType for f in declared if f.dataType == TimestampNTZType()}
     stored = spark.read.parquet(path).schema
     return StructType([StructField(f.name, times.get(f.name.lower(), f.dataType)) for f in stored])
 
@@ -102,8 +102,10 @@ def read_sql(
 
     `arguments` gives the values of `:name` parameters. The session's own views are left alone.
     """
-    files = child_names(spark, data) if isinstance(data, str) else [f"{n}.parquet" for n in data]
-    inputs = {n: partial(read_whole_table, spark, data, n) for n in SCHEMAS if f"{n}.parquet" in files}
+    given = data
+    if isinstance(data, str):
+        given = [file.removesuffix(".parquet") for file in child_names(spark, data)]
+    inputs = {n: partial(read_whole_table, spark, data, n) for n in SCHEMAS if n in given}
     used = {name: read() for name, read in (inputs | derived).items() if name in text.lower()}
     if not used:
         return spark.sql(text, arguments)

@@ -30,6 +30,8 @@ class Study:
     """Lengths of the moving averages, in months."""
     excluded_departments: tuple[str, ...] = ()
     """Departments that get no features, besides those that `department_lists` excludes."""
+    further_predictors: tuple[str, ...] = ()
+    """Columns of cleaned productivity that classifiers take beside the twelve usual predictors."""
     seed: int = 42
 
     def __post_init__(self) -> None:

@@ -10,11 +10,20 @@ from staffcast import jobs
 
 
 @pytest.fixture
-def plan_of(spark, small, capsys):
+def plan_of(spark, small, capsys, monkeypatch):
+    """The plans of all that a job stores on its way, and of its result."""
+    frame_type = type(spark.range(0))
+    store = frame_type.checkpoint
+
+    def explain_and_store(frame):
+        frame.explain("formatted")
+        return store(frame)
+
     def explain(job: str) -> str:
         getattr(jobs, job)(spark, small.path).explain("formatted")
         return capsys.readouterr().out
 
+    monkeypatch.setattr(frame_type, "checkpoint", explain_and_store)
     return explain
 
 
@@ -27,11 +36,11 @@ def shuffles(plan: str) -> int:
     [
         ("clean_productivity", 0),
         ("registry_taxonomies", 0),
-        ("enrich_providers", 0),
+        ("enrich_providers", 3),
         ("forecast_labels", 1),
-        ("department_rollup", 1),
-        ("training_table", 0),
-        ("engineer_features", 1),
+        ("department_rollup", 2),
+        ("training_table", 2),
+        ("engineer_features", 9),
         ("provider_trend_features", 2),
     ],
 )
@@ -58,3 +67,7 @@ def test_row_loops_are_small_enough_for_the_jvm_to_compile(spark, small, either_
 
 def test_a_body_is_parsed_once(plan_of):
     assert plan_of("registry_taxonomies").count("from_json") == 1
+
+
+def test_the_trend_windows_run_once_for_the_file_and_the_returned_rows(plan_of):
+    assert len(re.findall(r"Arguments: .*RowFrame, -4,", plan_of("engineer_features"))) == 1
