@@ -105,7 +105,7 @@ def _job_options(args: argparse.Namespace, study: Study) -> dict:
     if args.feed and "feed" not in parameters:
         raise ValueError(f"{args.job} is not a streaming job and takes no --feed")
     feed = Feed(args.feed, args.files_per_batch, args.interval) if args.feed else None
-    search = _adjusted(Search(), args)
+    search = _adjusted(parameters["search"].default, args) if "search" in parameters else None
     shared = {"study": study, "search": search, "output_dir": args.output, "feed": feed}
     options = {name: value for name, value in shared.items() if name in parameters}
     settable = {

@@ -1,4 +1,4 @@
-"""The sizes at which operators change from a small-data strategy to a fully distributed one.
+"""The sizes by which operators spread their work, and choose a small-data or distributed strategy.
 
 They affect speed and memory, never results. Each can be set in the session as
 `spark.staffcast.<name>`.
@@ -23,7 +23,11 @@ class Limits:
     block_values: int = 1_000_000
     """About how many values of one feature are sorted and held together."""
     task_values: int = 32_000_000
-    """About how many feature values one task derives or models."""
+    """About how many feature values one task derives or counts."""
+    concurrent_fits: int = 6
+    """The most boosted fits that run side by side. Each caches its rows while it runs."""
+    state_partitions: int = 32
+    """The partitions of a new stream's state, unless the session sets its shuffle partitions."""
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import itertools
-import logging
+from collections import deque
 from collections.abc import Callable, Iterator
 
 import numpy as np
 
-log = logging.getLogger(__name__)
+MAX_PASSES = 200
 
 Derivatives = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 """(indices of models, their coefficients) -> gradients and Hessians of their summed log loss."""
@@ -20,6 +20,10 @@ See Bach, "Self-concordant analysis for logistic regression" (2010).
 """
 
 
+class NotConverged(ArithmeticError):
+    """A fit had not reached its minimum after `MAX_PASSES` passes."""
+
+
 def newton_steps(
     derivatives: Derivatives,
     start: np.ndarray,
@@ -40,7 +44,9 @@ def newton_steps(
     def reach(models: np.ndarray, change: np.ndarray) -> np.ndarray:
         return np.vecdot(np.abs(change[models]), extent[models])
 
-    while len(active):
+    for _ in range(MAX_PASSES):
+        if not len(active):
+            break
         trial = position[active] + step[active]
         gradient, hessian = derivatives(active, trial)
         gradient = gradient + ridge[active] * trial
@@ -60,6 +66,8 @@ def newton_steps(
 
         active = active[reach(active, step) > tolerance]
         yield position + step
+    if len(active):
+        raise NotConverged(f"{len(active)} logistic models still moved after {MAX_PASSES} passes")
 
 
 def minimise(
@@ -68,15 +76,10 @@ def minimise(
     ridge: np.ndarray,
     extent: np.ndarray,
     tolerance: float,
-    max_passes: int = 100,
 ) -> np.ndarray:
     """The coefficients at which `newton_steps` ends."""
     steps = newton_steps(derivatives, start, ridge, extent, tolerance)
-    coefficients = start
-    for passes, coefficients in enumerate(itertools.islice(steps, max_passes), 1):
-        if passes == max_passes:
-            log.warning("Some logistic models had not converged after %d passes", max_passes)
-    return coefficients
+    return deque(itertools.chain([start], steps), maxlen=1).pop()
 
 
 def class_probabilities(log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -79,11 +79,18 @@ class Treatment:
 
     @property
     def variables(self) -> list[Variable]:
-        named = [(column, "clean_copy") for column in self.means]
-        named += [(f"{column}_is_bad", "missing_indicator") for column in self.incomplete]
-        named += [(f"{c}_{code}", code) for c in self.levels for code in _CODES]
-        variables = [Variable(name, treatment, quoted(name)) for name, treatment in named]
-        return variables + [found for column in self.levels for found in self.indicators(column)]
+        columns = [*self.means, *self.levels]
+        return [variable for column in columns for variable in self.variables_of(column)]
+
+    def variables_of(self, column: str) -> list[Variable]:
+        def stored_as(name: str, treatment: str) -> Variable:
+            return Variable(name, treatment, quoted(name))
+
+        if column in self.levels:
+            codes = [stored_as(f"{column}_{code}", code) for code in _CODES]
+            return codes + self.indicators(column)
+        flags = [stored_as(f"{column}_is_bad", "missing_indicator")]
+        return [stored_as(column, "clean_copy"), *(flags if column in self.incomplete else [])]
 
     def indicators(self, column: str) -> list[Variable]:
         return [
@@ -97,7 +104,7 @@ class Treatment:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Treat new rows, in a batch or a stream. A level that was never seen has codes of 0."""
-        return _add_codes(_impute(rows, self.means), self.levels)
+        return _add_codes(_impute(_as_text(rows, self.levels), self.means), self.levels)
 
     def save(self, spark: SparkSession, path: str) -> None:
         for index, lookup in enumerate(self.levels.values()):
@@ -118,8 +125,9 @@ class Treatment:
 def fit_treatment(
     rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str], label: str
 ) -> Treatment:
-    """Learn the treatment of numeric and text columns for a 0/1 label, in one pass."""
-    return _Counts.of(rows.withColumn("fold", F.lit(0)), numeric, categorical, label).treatment()
+    """Learn the treatment of numeric and categorical columns for a 0/1 label, in one pass."""
+    folded = _as_text(rows, categorical).withColumn("fold", F.lit(0))
+    return _Counts.of(folded, numeric, categorical, label).treatment()
 
 
 def fit_cross_frame(
@@ -129,7 +137,7 @@ def fit_cross_frame(
 
     A code fitted on a row's own label would look more useful in training than it is on new rows.
     """
-    folded = rows.withColumn("fold", fold)
+    folded = _as_text(rows, categorical).withColumn("fold", fold)
     counts = _Counts.of(folded, numeric, categorical, label)
     treatment, *lookups = run_together(
         rows.sparkSession,
@@ -140,12 +148,16 @@ def fit_cross_frame(
 
 
 def score_variables(encoded: DataFrame, variables: Sequence[Variable], label: str) -> list[Score]:
-    """Test each variable of a cross frame for correlation with the label.
+    """Test each variable of a cross frame for correlation with the label."""
+    return score_vectors(encoded.select(label, as_vector(variables)), variables, label)
+
+
+def score_vectors(vectors: DataFrame, variables: Sequence[Variable], label: str) -> list[Score]:
+    """The same test on rows that hold the variables as `features`.
 
     The thresholds add up to 1, so about one useless variable is recommended by chance. A logit
     code that correlates negatively is noise by construction.
     """
-    vectors = encoded.select(label, as_vector(variables))
     [moments] = vector_moments(vectors, len(variables), [F.col(label)])
     per_treatment = Counter(variable.treatment for variable in variables)
     scores = []
@@ -253,6 +265,10 @@ def _logit_code(positives: Column, n: Column, base_rate: Column) -> Column:
     return snap_to_zero(or_zero(shift), 1e-12)
 
 
+def _as_text(rows: DataFrame, categorical: Iterable[str]) -> DataFrame:
+    return rows.withColumns({name: F.col(quoted(name)).cast("string") for name in categorical})
+
+
 def _impute(rows: DataFrame, means: Mapping[str, float]) -> DataFrame:
     known = {column: finite(column) for column in means}
     return rows.withColumns(
@@ -265,7 +281,7 @@ def _add_codes(rows: DataFrame, lookups: Mapping[str, Lookup]) -> DataFrame:
     for column, lookup in lookups.items():
         rows = (
             lookup.select(*_CODES)
-            .join(rows, match_nulls=True)
+            .join(rows, match_nulls=True, share="prevalence_code")
             .withColumns({f"{column}_{code}": or_zero(code) for code in _CODES})
             .drop(*_CODES)
         )

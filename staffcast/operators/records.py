@@ -13,7 +13,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,6 +30,7 @@ FAN_IN = 64
 """The most partial sums that are added up in one place."""
 
 _BATCH_BYTES = 1 << 20
+_COLLECTED_VALUES = 8_000_000
 
 
 def as_matrix(column: pa.ListArray) -> np.ndarray:
@@ -92,6 +93,22 @@ def add_up(terms: DataFrame, keys: Sequence[str], n_blocks: int, leave: int = 1)
     return terms
 
 
+def sum_batches(
+    frame: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The sum of the model-sized arrays that `function` gives for the batches of stored rows."""
+
+    def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+        sums = sum(map(function, filter(len, batches)), np.zeros(shape))
+        yield {"block": TaskContext.get().partitionId(), "sums": sums.tobytes()}
+
+    terms = map_batches(frame, partition_sum, "block bigint, sums binary")
+    collected = min(FAN_IN, math.ceil(_COLLECTED_VALUES / max(1, math.prod(shape))))
+    last_terms = add_up(terms, [], frame.rdd.getNumPartitions(), leave=collected).toArrow()
+    arrays = (np.frombuffer(sums).reshape(shape) for sums in last_terms["sums"].to_pylist())
+    return sum(arrays, np.zeros(shape))
+
+
 def _to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
     for batch in batches:
         yield from batch.to_pylist()

@@ -1,11 +1,14 @@
-"""The treatment of the twelve predictors, step by step."""
+"""The treatment of the predictors, step by step."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from staffcast.functions.text import string_literal
 from staffcast.models.treatment import (
@@ -29,9 +32,18 @@ MISSING_FLAGS = tuple(f"{measure}_is_bad" for measure in MEASURES)
 CODE_FOLDS = 5
 
 
-def treat_predictors(rows: DataFrame) -> tuple[Treatment, DataFrame]:
-    """The treatment and its cross frame, whose folds keep a month and its labels together."""
-    return fit_cross_frame(rows, MEASURES, [CATEGORY], "target", F.col("post_pd") % CODE_FOLDS)
+def predictors_of(study: Study) -> list[str]:
+    return list(dict.fromkeys([*PREDICTORS, *study.further_predictors]))
+
+
+def treat_predictors(rows: DataFrame, predictors: Sequence[str]) -> tuple[Treatment, DataFrame]:
+    """The treatment and its cross frame, whose folds keep a month and its labels together.
+
+    Numbers are treated as measures, and columns of any other type as categories.
+    """
+    numeric = [name for name in predictors if isinstance(rows.schema[name].dataType, NumericType)]
+    categorical = [name for name in predictors if name not in numeric]
+    return fit_cross_frame(rows, numeric, categorical, "target", F.col("post_pd") % CODE_FOLDS)
 
 
 def earlier_and_later(rows: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +84,8 @@ def treat_cross_frame(spark: SparkSession, data: Inputs, study: Study = DEFAULT_
 
 def treat_score_frame(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every derived variable's correlation with the label, and whether it is recommended."""
-    treatment, encoded = treat_predictors(labelled_providers(spark, data, study))
+    rows = labelled_providers(spark, data, study)
+    treatment, encoded = treat_predictors(rows, predictors_of(study))
     scores = score_variables(encoded, treatment.variables, "target")
     return literal_table(spark, scores, SCORE_SCHEMA)
 
@@ -104,7 +117,7 @@ def recommended_matrix(
 ) -> tuple[DataFrame, list[str]]:
     """Later rows with an MLlib vector of what the earlier months recommend, and its names."""
     earlier, later = earlier_and_later(labelled_providers(spark, data, study), study)
-    treatment, encoded = treat_predictors(earlier)
+    treatment, encoded = treat_predictors(earlier, predictors_of(study))
     chosen = sorted(recommended_variables(encoded, treatment.variables, "target"))
 
     columns = {f"_variable_{at}": F.expr(variable.sql) for at, variable in enumerate(chosen)}

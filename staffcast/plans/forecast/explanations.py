@@ -17,6 +17,7 @@ from staffcast.plans.forecast.requests import compressed_vectors, fit_panel_mode
 from staffcast.plans.panel.features import department_series, feature_set, kept_panel
 from staffcast.plans.panel.labels import add_lead_labels
 from staffcast.plans.panel.panel import BASE_FEATURES
+from staffcast.sources.scratch import checkpoint
 from staffcast.sources.tables import Inputs, literal_table
 from staffcast.study import DEFAULT_STUDY, LABELS, LEAD_LABELS, Study
 
@@ -31,14 +32,14 @@ def request_drivers(
     data: Inputs,
     study: Study = DEFAULT_STUDY,
     *,
-    max_depth: int = 2,
-    n_estimators: int = 20,
+    max_depth: int = 3,
+    n_estimators: int = 50,
 ) -> DataFrame:
     """Each base feature's share of the gain when boosted trees see all features together."""
     features = feature_set(kept_panel(spark, data, study, BASE_FEATURES), study.windows)
-    vectors = features.map_values(or_zero).to_vectors().withColumnRenamed("values", "features")
-    rows = TreeInput.of(vectors, "target")
-    trees = rows.fit(len(features.names), max_depth, n_estimators, study.seed)
+    vectors = features.rounded().map_values(or_zero).to_vectors()
+    rows = checkpoint(vectors.selectExpr("target", "values AS features"))
+    trees = TreeInput.of(rows, len(features.names), "target").fit(max_depth, n_estimators)
 
     shares = [
         (base, gains.sum(), base + features.suffixes[gains.argmax()] if gains.any() else None)

@@ -2,7 +2,8 @@
 
 Without a `feed`, a job backfills from the table in `data`. Call it again with the same
 `output_dir` to resume. There are no watermarks, because a row may be many months late and must
-still count; state is kept per key and pre-aggregated, so it never holds a key's rows.
+still count. State therefore grows: by a few sums per department-month and, to count requests
+exactly, by one entry per request id. It lies in RocksDB on the executors' disks.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from staffcast.operators.reshape import stack_records
 from staffcast.operators.rollup import MERGEABLE, statistic
 from staffcast.plans.classifier.fitting import SCORING_TREES, TrainingSet
 from staffcast.plans.classifier.training import ROW_IDENTITY, labelled_providers
-from staffcast.plans.classifier.variables import earlier_and_later
+from staffcast.plans.classifier.variables import earlier_and_later, predictors_of
 from staffcast.plans.intake.productivity import MEASURES, clean
 from staffcast.plans.intake.registry import LOOKUP_SCHEMA, RECENCY, extract_answers, is_valid_npi
 from staffcast.plans.panel.features import STAFFING, drop_excluded, staffing_series
@@ -162,7 +163,7 @@ def stream_scoring(
     path = classifier_dir or f"{job.output_dir}/classifier"
     if classifier_dir is None and not Classifier.is_saved(spark, path):
         earlier, _ = earlier_and_later(labelled_providers(spark, data, study), study)
-        TrainingSet.of(earlier, study.seed).fit(SCORING_TREES).save(spark, path)
+        TrainingSet.of(earlier, predictors_of(study)).fit(SCORING_TREES).save(spark, path)
     scored = Classifier.load(spark, path).predict(clean(job.rows))
     scores = scored.select(*ROW_IDENTITY, "probability", "prediction")
     wait_for(job.append(scores, "row_scores"))

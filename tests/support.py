@@ -49,12 +49,12 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def lowered_limits(spark: SparkSession) -> AbstractContextManager[None]:
+def lowered_limits(spark: SparkSession, block_values: int = 100) -> AbstractContextManager[None]:
     """Lower the size limits so far that small inputs take the paths meant for large ones."""
     settings = {
         SETTING_PREFIX + "broadcast_bytes": "0",
         SETTING_PREFIX + "group_rows": "5",
-        SETTING_PREFIX + "block_values": "100",
+        SETTING_PREFIX + "block_values": str(block_values),
         SETTING_PREFIX + "task_values": "30000",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
