@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,12 +11,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from staffcast.limits import Limits
 from staffcast.sources.folders import is_finished
 from staffcast.sources.keyed_table import KeyedTable
 from staffcast.sources.scratch import new_folder
-from staffcast.sources.tables import SCHEMAS, Inputs, read_table, table_path, write_table
+from staffcast.sources.tables import (
+    SCHEMAS,
+    Inputs,
+    conform,
+    file_schema,
+    read_whole_table,
+    table_path,
+    write_table,
+)
 
 BACKFILL_BATCHES = 3
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_start_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -31,10 +44,10 @@ class Feed:
 def backfill_feed(spark: SparkSession, data: Inputs, table: str, output_dir: str) -> Feed:
     """A stored table as a feed of several batches.
 
-    A table of many files is streamed in place. A batch cannot be smaller than a file, so a table of
-    too few is first copied into more, once, with its rows and their order unchanged.
+    A folder of many files is streamed in place. A batch cannot be smaller than a file, so any other
+    table is first copied into several, once, with its rows and their order unchanged.
     """
-    rows = read_table(spark, data, table)
+    rows = read_whole_table(spark, data, table)
     if isinstance(data, str) and len(rows.inputFiles()) >= BACKFILL_BATCHES:
         path = table_path(data, table)
     else:
@@ -68,9 +81,11 @@ class StreamJob:
     ) -> StreamJob:
         output_dir = output_dir or new_folder(spark, "stream")
         feed = feed or backfill_feed(spark, data, table, output_dir)
-        reader = spark.readStream.schema(SCHEMAS[table])
-        rows = reader.option("maxFilesPerTrigger", feed.files_per_batch).parquet(feed.path)
-        return cls(rows, feed, output_dir)
+        # The files that have arrived so far say which further columns the feed has.
+        has_files = spark.read.schema(SCHEMAS[table]).parquet(feed.path).inputFiles()
+        schema = file_schema(spark, feed.path, table) if has_files else SCHEMAS[table]
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", feed.files_per_batch)
+        return cls(conform(reader.parquet(feed.path), table), feed, output_dir)
 
     def append(
         self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()
@@ -103,7 +118,7 @@ class StreamJob:
         interval = self.feed.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         progress = f"{self.output_dir}/progress/{name}"
-        with _one_state_partition_per_core(self.rows.sparkSession):
+        with _state_on_disk(self.rows.sparkSession):
             return writer.trigger(**trigger).option("checkpointLocation", progress).start()
 
 
@@ -118,14 +133,24 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 @contextmanager
-def _one_state_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Applies unless the session sets a number. A stream keeps it for good and never adapts it."""
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start a stream on RocksDB, whose memory is bounded, unless the session has chosen otherwise.
+
+    A stream keeps its store and its number of partitions for good.
+    """
+    store = "spark.sql.streaming.stateStore"
+    defaults = {
+        f"{store}.providerClass": ROCKSDB_STORE,
+        f"{store}.rocksdb.boundedMemoryUsage": "true",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": Limits.of(spark).state_partitions,
+    }
+    with _start_lock:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -7,12 +7,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from staffcast import jobs
 from staffcast.models.classifier import Classifier
+from staffcast.operators.joins import Lookup
 from staffcast.plans.classifier.evaluation import SLOT_UTILISATION
-from staffcast.sources.tables import table_path
-from staffcast.streaming.feeds import Feed
+from staffcast.sources.tables import literal_table, read_table, table_path
+from staffcast.streaming.feeds import Feed, wait_for
 from tests.support import assert_same_rows, auc
 
 
@@ -80,3 +82,27 @@ def test_a_repeated_backfill_adds_nothing(spark, awkward, tmp_path):
         labels = jobs.stream_request_labels(spark, awkward.path, output_dir=str(tmp_path))
         assert_same_rows(labels, awkward.table("stream_request_labels"))
     assert len(list(tmp_path.glob("progress/*/commits/[0-9]"))) == 3
+    state_files = {path.suffix for path in tmp_path.glob("progress/*/state/*/*/*")}
+    assert ".changelog" in state_files and ".delta" not in state_files
+
+
+def test_further_source_columns_pass_through_a_stream(spark, awkward):
+    work = read_table(spark, awkward.path, "provider_productivity")
+    work = work.withColumn("Site", F.lit("north"))
+    stored = jobs.stream_clean_productivity(spark, {"provider_productivity": work})
+    query = "SELECT *, 'north' AS site FROM {}"
+    assert_same_rows(stored, awkward.table("stream_clean_productivity", query))
+
+
+@pytest.mark.usefixtures("as_if_large", "fixed_partitions")
+def test_a_stream_spreads_the_hot_key_of_a_large_lookup(spark, tmp_path):
+    spark.range(0, 800, 1, 8).selectExpr("id DIV 790 AS key").write.parquet(f"{tmp_path}/feed")
+    stream = spark.readStream.schema("key long").parquet(f"{tmp_path}/feed")
+    shares = literal_table(spark, [(0, 0.99), (1, 0.01)], "key long, share double")
+    joined = Lookup.of(shares, ["key"]).join(stream, share="share")
+    placed = joined.withColumn("task", F.spark_partition_id())
+    writer = placed.writeStream.trigger(availableNow=True)
+    wait_for(writer.start(f"{tmp_path}/joined", checkpointLocation=f"{tmp_path}/progress"))
+    rows = spark.read.parquet(f"{tmp_path}/joined").toPandas()
+    assert rows["share"].value_counts().to_dict() == {0.99: 790, 0.01: 10}
+    assert rows["task"].value_counts().max() < 500
