@@ -1,5 +1,6 @@
 """Every job in one place. Each takes a session and its input tables, and returns a DataFrame."""
 
+from staffcast.plans.classifier.custom import train_from_named_tables
 from staffcast.plans.classifier.evaluation import (
     approx_roc_curve,
     classification_metrics,
@@ -9,6 +10,7 @@ from staffcast.plans.classifier.evaluation import (
 )
 from staffcast.plans.classifier.fitting import (
     boosted_classifier,
+    depth_rounds_search,
     feature_importances,
     linear_classifier,
     score_new_months,
@@ -76,6 +78,7 @@ from staffcast.plans.panel.features import (
 )
 from staffcast.plans.panel.labels import forecast_labels, horizon_labels, panel_departments
 from staffcast.plans.panel.panel import build_panel, department_flag_rates, department_rollup
+from staffcast.plans.panel.refresh import monthly_refresh
 from staffcast.plans.screening.profiles import (
     approx_feature_profile,
     approx_measure_profile,
@@ -87,6 +90,7 @@ from staffcast.plans.screening.profiles import (
     measure_profile,
     shared_bin_histograms,
 )
+from staffcast.plans.screening.redundancy import prune_redundant_features
 from staffcast.plans.screening.report import review_features, screen_features
 from staffcast.plans.screening.univariate import (
     best_variant_per_feature,
@@ -133,6 +137,7 @@ __all__ = [
     "features_long",
     "interpolate_panel",
     "engineer_features",
+    "monthly_refresh",
     "staffing_trend",
     "provider_trend_features",
     "department_coverage",
@@ -152,6 +157,7 @@ __all__ = [
     "stratified_folds",
     "feature_auc",
     "best_variant_per_feature",
+    "prune_redundant_features",
     "univariate_tree_leaves",
     "univariate_tree_scores",
     "holdout_screening",
@@ -175,8 +181,10 @@ __all__ = [
     "boosted_classifier",
     "linear_classifier",
     "tune_classifier",
+    "depth_rounds_search",
     "feature_importances",
     "train_classifier",
+    "train_from_named_tables",
     "score_new_months",
     "roc_curve",
     "approx_roc_curve",

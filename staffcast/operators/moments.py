@@ -1,4 +1,4 @@
-"""Moments of every element of a vector column, and its correlation with one or more labels."""
+"""Moments of every element of a vector column, and its correlation with labels or the others."""
 
 from __future__ import annotations
 
@@ -6,10 +6,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffcast.functions.numbers import NOISE
+from staffcast.operators.records import as_matrix, sum_batches
+
+_CANCELLATION = 1e-12
+"""A variance below this part of the mean square is what rounding leaves of a constant."""
 
 _AGGREGATES = {
     "mean": "avg({x})",
@@ -70,3 +75,24 @@ def vector_moments(rows: DataFrame, width: int, labels: Sequence[Column]) -> lis
         Moments(*arrays, n.max(initial=0), base_rate.max(initial=0))
         for *arrays, n, base_rate in table.T.reshape(len(labels), len(_AGGREGATES), width)
     ]
+
+
+def pairwise_correlations(rows: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Pearson's correlation of every two elements of `rows.values`, over the rows that have both.
+
+    It is NaN where either is constant in those rows. Each task multiplies its own rows, and only
+    four square matrices travel. `centres` should lie near the means, to keep the sums precise.
+    """
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        offsets = as_matrix(batch["values"]) - centres
+        known = np.isfinite(offsets).astype(float)
+        offsets = np.where(known, offsets, 0)
+        factors = (known, known), (offsets, known), (offsets**2, known), (offsets, offsets)
+        return np.stack([left.T @ right for left, right in factors])
+
+    shape = 4, len(centres), len(centres)
+    n, sums, squares, crossed = sum_batches(rows.select("values"), products, shape)
+    spread = n * squares - sums**2
+    spread[spread <= _CANCELLATION * n * squares] = np.nan
+    return ((n * crossed - sums * sums.T) / np.sqrt(spread * spread.T)).clip(-1, 1)

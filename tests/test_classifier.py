@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -12,14 +13,15 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from staffcast import jobs
-from staffcast.models.boosting import BoostedTrees
+from staffcast.models import newton
 from staffcast.models.classifier import Classifier
+from staffcast.models.linear import fit_linear
 from staffcast.models.treatment import Treatment, as_vector, fit_treatment
-from staffcast.models.tuning import LINEAR, TREE, Search, Setting, run_search
+from staffcast.models.tuning import LINEAR, TREE, Search, Setting
 from staffcast.plans.classifier.evaluation import SLOT_UTILISATION
 from staffcast.plans.classifier.fitting import TrainingSet
 from staffcast.plans.intake.productivity import MEASURES
-from staffcast.sources.tables import literal_table
+from staffcast.sources.tables import SCHEMAS, literal_table, read_table
 from staffcast.study import Study
 from tests.support import assert_same_rows, auc, ridge_logistic, rows_of, sigmoid
 
@@ -46,6 +48,13 @@ def with_split(dataset, scored: pd.DataFrame) -> pd.DataFrame:
     return dataset.frame("training_table").merge(sides)
 
 
+def test_the_class_sizes_are_logged(spark, awkward, caplog):
+    with caplog.at_level(logging.INFO, "staffcast"):
+        jobs.training_table(spark, awkward.path)
+    sizes = awkward.frame("training_table")["target"].value_counts()
+    assert f"{sizes[1]} positive and {sizes[0]} negative rows" in caplog.text
+
+
 def test_sorted_rows_are_numbered_without_gaps(spark, awkward, as_if_large, fixed_partitions):
     result = jobs.training_rows_sorted(spark, awkward.path)
     expected = "SELECT if(matched, post_pd, NULL) AS source_pd, dept, post_pd, npi, target FROM {}"
@@ -117,46 +126,21 @@ def test_the_linear_classifier_is_the_exact_optimum(spark, awkward, tmp_path):
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_constant_label_gives_that_constant(spark, label):
     rows = spark.range(9).selectExpr("array(double(id)) AS features", f"{label} AS y")
-    model = Setting(LINEAR, None, 10).fit(rows, 1, "y", seed=0)
+    model = Setting(LINEAR, None, 10).fit(rows, 1, "y")
     assert {row.probability for row in model.predict(rows).collect()} == {label}
 
 
-@pytest.fixture
-def noisy_product(spark):
-    rows = spark.range(0, 600, 1, 2).selectExpr(
-        "array(double(id % 11), double(id * id % 13)) AS features", "int(id % 2) AS fold", "id"
-    )
-    return rows.withColumn("y", F.expr("int(features[0] * features[1] + pmod(hash(id), 90) > 85)"))
-
-
-def test_the_first_trees_of_an_ensemble_equal_a_shorter_fit(spark, noisy_product, tmp_path):
-    short, long = (Setting(TREE, 2, n).fit(noisy_product, 2, "y", seed=0) for n in (2, 5))
-    long.first(2).save(spark, str(tmp_path / "trees"))
-    for cut in (long.first(2), BoostedTrees.load(spark, str(tmp_path / "trees"))):
-        assert_same_rows(*(trees.predict(noisy_product).drop("features") for trees in (cut, short)))
-        assert_allclose(cut.importances, short.importances)
-
-
-def test_shared_fits_score_like_a_separate_fit_per_trial(spark, noisy_product):
-    rows = noisy_product
-    search = Search(max_depths=[2], n_estimators=[1, 3, 8], n_trials=6, n_folds=2)
-    trials = run_search(rows, 2, "y", search, seed=0).trials
-    assert len({trial.setting for trial in trials}) == 6
-
-    for setting, cv_f1 in trials:
-        scores = []
-        for held_out in (F.col("fold") == 0, F.col("fold") == 1):
-            model = setting.fit(rows.filter(~held_out), 2, "y", seed=0)
-            scored = model.predict(rows.filter(held_out)).toPandas()
-            says_one = scored["probability"] > 0.5
-            scores.append(2 * scored["y"][says_one].sum() / (says_one.sum() + scored["y"].sum()))
-        assert cv_f1 == pytest.approx(np.mean(scores)), setting
+def test_a_fit_that_does_not_converge_raises(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    rows = spark.range(99).selectExpr("array(double(id)) AS features", "int(id > 40) AS y")
+    with pytest.raises(newton.NotConverged):
+        fit_linear(rows, 1, [F.col("y")])
 
 
 @pytest.mark.parametrize("setting", [Setting(TREE, 2, 5), Setting(LINEAR, None, 20)])
 def test_a_loaded_classifier_predicts_the_same(spark, small, tmp_path, setting):
     rows = jobs.training_table(spark, small.path)
-    fitted = TrainingSet.of(rows, seed=0, recommended_only=True).fit(setting)
+    fitted = TrainingSet.of(rows, recommended_only=True).fit(setting)
     recommended = small.frame("treat_score_frame", "SELECT variable FROM {} WHERE recommended")
     assert {variable.name for variable in fitted.variables} == set(recommended["variable"])
     fitted.save(spark, str(tmp_path))
@@ -169,7 +153,7 @@ def test_saving_again_replaces_a_classifier_whole_or_not_at_all(spark, awkward,
         raise OSError("a failure made up for the test")
 
     path = str(tmp_path)
-    training = TrainingSet.of(jobs.training_table(spark, awkward.path), seed=0)
+    training = TrainingSet.of(jobs.training_table(spark, awkward.path))
     training.fit(Setting(TREE, 1, 1)).save(spark, path)
     linear = training.fit(Setting(LINEAR, None, 1))
     linear.save(spark, path)
@@ -215,6 +199,74 @@ def test_tuning_marks_one_best_trial_and_saves_its_refit(spark, small, tmp_path)
     assert Classifier.is_saved(spark, str(tmp_path / "classifier"))
 
 
+def test_every_depth_and_length_is_measured(spark, small, tmp_path):
+    search = Search([TREE], max_depths=[2, 1], n_estimators=range(2, 9), n_trials=None, n_folds=2)
+    found = jobs.depth_rounds_search(spark, small.path, search=search, output_dir=str(tmp_path))
+    curves = found.toPandas().set_index(["n_estimators", "max_depth"]).sort_index()
+    assert list(curves.index) == [(length, depth) for length in range(2, 9) for depth in (1, 2)]
+    assert list(curves.index[curves["is_best"]]) == [curves["cv_f1"].idxmax()]
+    assert (curves["train_logloss"][8] < curves["train_logloss"][2]).all()
+    length, depth = curves["cv_f1"].idxmax()
+    refitted = Classifier.load(spark, str(tmp_path / "classifier")).learner
+    assert refitted.leaf_log_odds.shape == (length, 2**depth)
+
+
+def test_registry_columns_become_predictors_like_any_other(spark, small, tmp_path):
+    options = {"setting": Setting(TREE, 3, 5), "output_dir": str(tmp_path)}
+    found = jobs.train_from_named_tables(spark, small.path, **options).toPandas()
+    query = 'SELECT npi, "primary"::TEXT AS "primary", year(enumeration_date) AS year FROM {}'
+    rows = small.frame("training_table").merge(small.frame("registry_lookup", query), "left")
+    earlier = rows[rows["post_pd"] < 201901]
+    levels, years, target = earlier["primary"].fillna("_NA_"), earlier["year"], earlier["target"]
+    expected = {
+        "enumeration_year": years.fillna(years.mean()),
+        "enumeration_year_is_bad": years.isna(),
+        "primary_lev_true": levels == "true",
+        "primary_prevalence_code": levels.map(levels.value_counts(normalize=True)),
+        "primary_logit_code": out_of_fold_codes(levels, target, earlier["post_pd"] % 5),
+    }
+    correlations = found.set_index("variable", verify_integrity=True)["correlation"]
+    assert_allclose(correlations[list(expected)], [target.corr(x) for x in expected.values()])
+    assert found["predictor"].nunique() == 16 and found["importance"].sum() == pytest.approx(1)
+
+    scored = pd.read_parquet(tmp_path / "predictions")
+    later = scored.query("matched and post_pd >= 201901")
+    assert len(scored) == len(rows)
+    assert_allclose(found["test_auc"], auc(later["probability"], later["target"]))
+
+
+def test_every_column_of_a_query_is_a_predictor_unless_dropped(spark, awkward):
+    providers = """SELECT dept, string(post_pd) AS POST_PD, post_pd % 100 AS season, gender, 1 AS n
+                   FROM clean_productivity"""
+    labels = "SELECT dept, post_pd, post_pd % 100 > 6 AS target FROM clean_productivity"
+    options = {"labels_sql": labels, "providers_sql": providers, "setting": Setting(TREE, 1, 1)}
+    found = jobs.train_from_named_tables(spark, awkward.path, dropped=["N"], **options).collect()
+    assert {row.predictor for row in found} == {"season", "gender"}
+    assert [(row.variable, row.test_auc) for row in found if row.importance] == [("season", 1)]
+
+    with pytest.raises(ValueError, match=r"rename or drop the columns \['n'\]"):
+        jobs.train_from_named_tables(spark, awkward.path, **options)
+    with pytest.raises(Exception, match="post_pd must be int, not 'June'"):
+        bad_month = "SELECT NULL AS dept, 'June' AS post_pd"
+        jobs.train_from_named_tables(spark, awkward.path, labels_sql=bad_month)
+
+
+def test_a_further_source_column_is_trained_on_and_scored_with(spark, awkward, tmp_path):
+    tables = {name: read_table(spark, awkward.path, name) for name in SCHEMAS}
+    asked = jobs.request_labels(spark, tables).selectExpr("dept AS dept_name", "int(post_pd)")
+    # Made up for the test: a column that gives the label away.
+    rumours = asked.withColumn("rumour", F.lit(True))
+    work = tables["provider_productivity"].join(rumours, asked.columns, "left")
+    study = Study(further_predictors=("rumour",))
+    arguments = spark, tables | {"provider_productivity": work}, study
+
+    search = Search([TREE], max_depths=[2], n_estimators=[1], n_folds=2)
+    jobs.train_classifier(*arguments, search=search, output_dir=str(tmp_path))
+    assert pd.read_parquet(tmp_path / "importances")["variable"][0].startswith("rumour")
+    scores = jobs.stream_scoring(*arguments, classifier_dir=str(tmp_path / "classifier"))
+    assert scores.filter("prediction = 1").count() == work.filter("rumour").count()
+
+
 def test_training_end_to_end(spark, medium, tmp_path):
     sides = jobs.train_classifier(spark, medium.path, output_dir=str(tmp_path)).collect()
     trials, scored, curves, importances = (
@@ -223,7 +275,8 @@ def test_training_end_to_end(spark, medium, tmp_path):
     )
     assert len(trials.drop_duplicates(["booster", "max_depth", "n_estimators"])) == 100
     assert set(trials["max_depth"].fillna(0)) == {0, 2, 3, 4}
-    assert (trials["n_estimators"].min(), trials["n_estimators"].max()) == (10, 100)
+    lengths = trials.groupby("max_depth")["n_estimators"].agg(["min", "max", "size"])
+    assert (lengths == [10, 100, 33]).all(axis=None)
     assert importances["importance"].sum() == pytest.approx(1)
 
     rows = with_split(medium, scored)
