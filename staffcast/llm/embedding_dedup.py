@@ -1,7 +1,8 @@
 """Near-duplicate embeddings: cross-polytope buckets propose pairs, and their cosine decides.
 
-Identical vectors are searched once, as one node with a number of copies. Bucket entries travel
-without their vectors, which are fetched only where an entry has company.
+Identical vectors are searched once, as one node with a number of copies, and the links inside a
+large group of nearly equal ones are counted in bulk. Bucket entries travel without their vectors,
+which are fetched only where an entry has company.
 """
 
 from __future__ import annotations
@@ -15,10 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffcast.llm.components import TASK_EDGES, Forest, with_leaders
+from staffcast.llm.components import TASK_EDGES, with_leaders
+from staffcast.llm.cosines import LINKS_SCHEMA, Links, vector_rows
 from staffcast.llm.cross_polytope import CrossPolytope
+from staffcast.llm.crowds import find_crowds, links_within, settle_largest
 from staffcast.llm.salting import salted_lookup
 from staffcast.llm.tiles import CHUNK_ROWS, Pairs, compare_in_tiles, deal_into_tiles
+from staffcast.operators.joins import lookup_join
 from staffcast.sources.scratch import checkpoint
 
 _BUCKET = ["code", "table", "label", "n_dimensions"]
@@ -101,60 +105,62 @@ class EmbeddingDedup:
             )
         )
         hashed = distinct.withColumn("probes", F.arrow_udf(probes, "array<bigint>")("vector"))
-        return checkpoint(hashed.withColumn("node", F.monotonically_increasing_id()))
+        added = {"node": F.monotonically_increasing_id(), "n_dimensions": F.array_size("vector")}
+        return checkpoint(hashed.withColumns(added))
 
-    def _search(self, nodes: DataFrame) -> DataFrame:
+    def _entries(self, nodes: DataFrame, *carried: str) -> DataFrame:
+        """A row for each bucket that a node probes."""
         n_probes = self.index.n_probes
-        entries = (
-            nodes.selectExpr(
-                "node", "label", "array_size(vector) AS n_dimensions", "posexplode(probes)"
-            )
-            .withColumnRenamed("col", "code")
-            .withColumn("table", F.expr(f"int(pos div {n_probes})"))
-            .withColumn("at_home", F.col("pos") % n_probes == 0)
-            .drop("pos")
+        return nodes.select("*", F.posexplode("probes").alias("pos", "code")).selectExpr(
+            *("node", "code", "label", "n_dimensions", *carried),
+            f"int(pos DIV {n_probes}) AS table",
+            f"pos % {n_probes} = 0 AS at_home",
+        )
+
+    def _search(self, nodes: DataFrame) -> DataFrame:
+        members = find_crowds(nodes, self._entries(nodes), _BUCKET, self.min_cosine)
+        nodes = lookup_join(nodes, members.select("node", "crowd"), ["node"])
+        entries = settle_largest(self._entries(members, "crowd"), _BUCKET).unionByName(
+            self._entries(nodes.filter("crowd IS NULL")), allowMissingColumns=True
         )
-        tile = Window.partitionBy(*_BUCKET, "tile")
-        has_company = (F.count("*").over(tile) > 1) & F.bool_or("at_home").over(tile)
+        # Pairs within a crowd are dealt with apart. Any other node is a party of its own.
+        party, tile = F.expr("coalesce(-1 - crowd, node)"), Window.partitionBy(*_BUCKET, "tile")
+        is_mixed = F.min(party).over(tile) < F.max(party).over(tile)
         tiled = (
             deal_into_tiles(entries, _BUCKET, self.chunk_rows)
-            .withColumn("has_company", has_company)
+            .withColumn("has_company", is_mixed & F.bool_or("at_home").over(tile))
             .filter("has_company")
-            .join(nodes.select("node", "copies", "vector", "probes"), "node")
+            .drop("crowd", "has_company")
+            .join(nodes.select("node", "copies", "vector", "probes", party.alias("party")), "node")
         )
         verify = partial(_verify, self.index.n_tables, self.min_cosine)
-        return compare_in_tiles(tiled, _BUCKET, verify, "node bigint, other bigint, n_links bigint")
+        between = compare_in_tiles(tiled, _BUCKET, verify, LINKS_SCHEMA)
+        return between.union(links_within(members, self.min_cosine, self.chunk_rows))
 
 
 def _probe_lists(index: CrossPolytope, vectors: pa.Array) -> pa.Array:
-    codes = index.probes(_matrix(vectors))
+    """Each length is hashed on its own, so that a vector's codes do not depend on its batch."""
+    lengths = np.asarray(vectors.value_lengths())
+    codes = np.empty((len(vectors), index.n_tables, index.n_probes), np.int64)
+    for length in np.unique(lengths):
+        codes[lengths == length] = index.probes(vector_rows(vectors.filter(lengths == length)))
     return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * codes[0].size, codes.ravel())
 
 
 def _verify(n_tables: int, min_cosine: float, rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
-    """Each linked node with its links in these tiles and its root in their spanning forest."""
-    nodes, copies, table, code, at_home = (
-        np.asarray(rows[name]) for name in ("node", "copies", "table", "code", "at_home")
+    """Check the pairs that meet in these tiles for the first time."""
+    nodes, party, table, code, at_home = (
+        np.asarray(rows[name]) for name in ("node", "party", "table", "code", "at_home")
     )
     probes = np.asarray(rows["probes"].flatten()).reshape(len(rows), n_tables, -1)
-    vectors = _matrix(rows["vector"])
-    norms = np.linalg.norm(vectors, axis=1)
-
-    forest, n_links = Forest(len(rows)), np.zeros(len(rows), np.int64)
+    links = Links(rows, min_cosine)
     for left, right in pairs:
         ordered = np.where(nodes[left] < nodes[right], [left, right], [right, left])
-        low, high = ordered[:, at_home[left] | at_home[right]]
+        low, high = ordered[:, (at_home[left] | at_home[right]) & (party[left] != party[right])]
         first_table, first_code = _first_meeting(probes[low], probes[high])
         ours = (first_table == table[low]) & (first_code == code[low])
-        low, high = low[ours], high[ours]
-        products = np.einsum("ij,ij->i", vectors[low], vectors[high])
-        close = products / (norms[low] * norms[high]) >= min_cosine
-        low, high = low[close], high[close]
-        np.add.at(n_links, low, copies[high])
-        np.add.at(n_links, high, copies[low])
-        forest.merge(low, high)
-    found = {"node": nodes, "other": nodes[forest.roots], "n_links": n_links}
-    return pa.record_batch(found).filter(n_links > 0)
+        links.check_pairs(low[ours], high[ours])
+    return links.found()
 
 
 def _first_meeting(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,11 +171,3 @@ def _first_meeting(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.nd
     visits_high, visits_low = (low == high[:, :, :1]).any(2), (high == low[:, :, :1]).any(2)
     pair, table = np.arange(len(low)), (visits_high | visits_low).argmax(axis=1)
     return table, np.where(visits_high[pair, table], high[pair, table, 0], low[pair, table, 0])
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Rows of doubles, padded with zeros and scaled by powers of two so that no square overflows."""
-    lengths = np.asarray(vectors.value_lengths())
-    matrix = np.zeros((len(vectors), lengths.max()))
-    matrix[np.arange(lengths.max()) < lengths[:, None]] = np.asarray(vectors.flatten())
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])

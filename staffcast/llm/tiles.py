@@ -26,20 +26,29 @@ def deal_into_tiles(entries: DataFrame, bucket: Sequence[str], chunk_rows: int)
     """Copy each entry to its tiles. The column `node` identifies the member.
 
     Adds `chunk`, `tile` and `within`, which marks the tile that compares a chunk with itself.
+    Entries whose optional column `settled` is true need not meet each other. They get chunks of
+    their own, and no tile joins two of those.
     """
-    large = (
+    settled = "settled <=> true" if "settled" in entries.columns else "false"
+    divided = (
         entries.groupBy(*bucket)
-        .agg(F.ceil(F.count("*") / chunk_rows).alias("n_chunks"))
-        .filter("n_chunks > 1")
+        .agg(
+            F.expr(f"ceil(count_if(NOT {settled}) / {chunk_rows}) AS n_open"),
+            F.expr(f"ceil(count_if({settled}) / {chunk_rows}) AS n_settled"),
+        )
+        .filter("n_open > 1 OR n_settled > 0")
     )
+    chunk = f"if({settled}, n_open + pmod(xxhash64(node), n_settled), pmod(xxhash64(node), n_open))"
     return (
-        lookup_join(entries, large, bucket)
-        .fillna({"n_chunks": 1})
-        .withColumn("chunk", F.expr("pmod(xxhash64(node), n_chunks)"))
-        .withColumn("partner", F.expr("explode(sequence(0, n_chunks - 1))"))
-        .withColumn("tile", F.expr("least(chunk, partner) * n_chunks + greatest(chunk, partner)"))
+        lookup_join(entries, divided, bucket)
+        .fillna({"n_open": 1, "n_settled": 0})
+        .filter("n_open > 0")
+        .withColumn("chunk", F.expr(chunk))
+        .withColumn("last_partner", F.expr(f"n_open + if({settled}, 0, n_settled) - 1"))
+        .withColumn("partner", F.expr("explode(sequence(0, last_partner))"))
+        .withColumn("tile", F.expr("greatest(chunk, partner) * n_open + least(chunk, partner)"))
         .withColumn("within", F.expr("chunk = partner"))
-        .drop("n_chunks", "partner")
+        .drop("settled", "n_open", "n_settled", "last_partner", "partner")
     )
 
 

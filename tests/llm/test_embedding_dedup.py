@@ -45,6 +45,29 @@ def test_clusters_copies_and_a_hot_group_match_all_pairs(spark, chunk_rows):
     assert bag(EmbeddingDedup(chunk_rows=chunk_rows).groups(table(spark, rows))) == all_pairs(rows)
 
 
+def test_crowds_that_touch_each_other_and_strays_match_all_pairs(spark, either_size):
+    random = np.random.default_rng(8)
+    centres = random.normal(size=64) + 0.08 * random.normal(size=(2, 64))
+    noise = random.choice([0.02, 0.1, 0.2], (700, 1), p=[0.6, 0.3, 0.1])
+    vectors = centres[np.arange(700) % 2] + noise * random.normal(size=(700, 64))
+    rows = [(i, vector.tolist(), 0) for i, vector in enumerate([*vectors, *vectors[::9]])]
+    assert bag(EmbeddingDedup(chunk_rows=64).groups(table(spark, rows))) == all_pairs(rows)
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
+    wobble = "transform(sequence(1, 16), axis -> axis + pmod(hash(id, axis), 1000) / 1e4)"
+    crowd = spark.range(40_000).selectExpr("id AS vec_id", f"{wobble} AS embedding", "0 AS label")
+    found = EmbeddingDedup().groups(crowd)
+    assert bag(found.select("n_links", "component_id")) == {(39_999, 0): 40_000}
+
+
+def test_a_longer_vector_nearby_does_not_part_a_pair(spark, fixed_partitions):
+    pairs = np.repeat(np.random.default_rng(9).normal(size=(30, 32)), 2, axis=0)
+    rows = [(i, (vector * (1 + i % 2)).tolist(), 0) for i, vector in enumerate(pairs)]
+    found = EmbeddingDedup().groups(table(spark, [*rows, (99, [1.0] * 200, 0)]))
+    assert bag(found) == all_pairs(rows) + Counter([(99, 0, 99, True)])
+
+
 @pytest.mark.parametrize("n_dimensions", [3, 64, 300])
 def test_recall_right_on_the_threshold(n_dimensions):
     plane = np.linalg.qr(np.random.default_rng(4).normal(size=(4000, n_dimensions, 2))).Q

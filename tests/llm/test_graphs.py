@@ -16,6 +16,7 @@ from staffcast.llm.salting import salted_lookup
 from staffcast.llm.tiles import compare_in_tiles, deal_into_tiles
 from staffcast.sources.tables import literal_table
 from tests.llm.support import bag, components
+from tests.support import changed_settings
 
 
 @pytest.mark.parametrize("task_edges", [120, 100_000])
@@ -32,9 +33,12 @@ def test_components_of_a_path_a_star_and_random_edges(spark, task_edges):
     assert all(found[left] == found[right] for left, right in edges)
 
 
-def test_every_pair_of_a_bucket_meets_once_in_a_bounded_tile(spark):
+@pytest.mark.parametrize("n_settled", [0, 40, 100])
+def test_every_unsettled_pair_of_a_bucket_meets_once_in_a_bounded_tile(spark, n_settled):
     entries = [(node, 0 if node < 60 else node % 7) for node in range(100)]
-    tiled = deal_into_tiles(literal_table(spark, entries, "node bigint, key int"), ["key"], 8)
+    table = literal_table(spark, entries, "node bigint, key int")
+    settled = F.expr(f"node < {n_settled} AND key < 6")
+    tiled = deal_into_tiles(table.withColumn("settled", settled), ["key"], 8)
     assert tiled.groupBy("key", "tile").count().agg(F.max("count")).first()[0] <= 30
 
     def list_pairs(rows, pairs):
@@ -42,12 +46,10 @@ def test_every_pair_of_a_bucket_meets_once_in_a_bounded_tile(spark):
         ends = np.sort(np.hstack([np.empty((2, 0), int), *(nodes[[a, b]] for a, b in pairs)]), 0)
         return pa.record_batch({"low": ends[0], "high": ends[1]})
 
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
-    try:
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         met = bag(compare_in_tiles(tiled, ["key"], list_pairs, "low bigint, high bigint"))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert met == Counter((a, b) for (a, x), (b, y) in combinations(entries, 2) if x == y)
+    together = [(a, b, key) for (a, key), (b, other) in combinations(entries, 2) if key == other]
+    assert met == Counter((a, b) for a, b, key in together if b >= n_settled or key == 6)
 
 
 def test_a_salted_lookup_spreads_a_hot_key(spark, as_if_large, fixed_partitions):
