@@ -12,12 +12,12 @@ from staffcast.llm.language_id import LanguageIdentifier
 from staffcast.llm.license_scan import LicenseScan
 from staffcast.llm.mixing import TemperatureMix
 from staffcast.llm.piece_codec import encode_checked
+from staffcast.llm.salting import salted_lookup
 from staffcast.llm.simhash import SimHashDedup
 from staffcast.llm.token_counts import count_tokens
 from staffcast.llm.url_filter import Rule, UrlFilter, url_path
 from staffcast.llm.vocabulary import load_vocabulary
 from staffcast.llm.warc import base32_sha1, read_warc, resolve_revisits, write_warc
-from staffcast.operators.joins import lookup_join
 from staffcast.sources.scratch import checkpoint, new_folder
 
 # The crawl policy: which hosts and paths are allowed or blocked whatever their reputation.
@@ -71,9 +71,9 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.expr("max(greatest(quality = 0, toxic = 1)) AS is_bad"))
     )
-    labelled = lookup_join(pages.select("url", shown.alias("doc_id")), outcomes, ["doc_id"])
+    showing = pages.select("page_id", "url", shown.alias("doc_id"))
     policy = UrlFilter(URL_RULES)
-    return policy.judge(pages, policy.reputation(labelled))
+    return policy.judge(pages, policy.reputation(salted_lookup(showing, outcomes, "doc_id")))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
