@@ -59,7 +59,8 @@ class TemperatureMix:
 
     def sample(self, documents: DataFrame) -> DataFrame:
         """The whole rows of the mix. A document occurs once for each epoch that draws it."""
-        return self._draw(documents, ["*"]).select("row.*")
+        rows = self._keyed(documents, F.struct("*").alias("row"))
+        return self._draw(rows, checkpoint(rows.drop("row"))).select("row.*")
 
     def schedule(self, documents: DataFrame) -> DataFrame:
         """One row per drawn copy: id, source, `epoch`, `n_tokens`, `token_offset`, `position`,
@@ -69,7 +70,9 @@ class TemperatureMix:
         1, interleaves the sources at their weights. No source exceeds its quota, and none falls
         short of it by as much as its longest document.
         """
-        return self._draw(documents, [self.id_column, self.source_column]).selectExpr(
+        names = F.struct(self.id_column, self.source_column).alias("row")
+        rows = checkpoint(self._keyed(documents, names))
+        return self._draw(rows, rows).selectExpr(
             "row.*",
             "epoch",
             "n_tokens",
@@ -115,9 +118,11 @@ class TemperatureMix:
         most_boost = self.max_epochs / corpus_epochs if corpus_epochs else math.inf
         return _least_mix(sources, lambda mix: mix.entropy <= target and mix.boost <= most_boost)
 
-    def _draw(self, documents: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Lay out each source as epochs of permuted blocks, and cut it off at its quota."""
-        sizes = checkpoint(self._keyed(documents))
+    def _draw(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Lay out each source as epochs of permuted blocks, and cut it off at its quota.
+
+        `sizes` is a stored copy of the keyed `rows` that need not hold their contents.
+        """
         sources, largest = self._weigh(sizes)
         block = F.pmod("lot", F.lit(min(math.ceil(largest / self.block_tokens), MAX_BLOCKS)))
 
@@ -140,8 +145,7 @@ class TemperatureMix:
             F.xxhash64("epoch", "lot"), "n_tokens"
         )
         return (
-            self._keyed(documents, F.struct(*columns).alias("row"))
-            .withColumn("block", block)
+            rows.withColumn("block", block)
             .join(placed, ["source", "block"])
             .withColumn("token_offset", F.col("block_offset") + _tokens_before(row_order))
             .filter("n_tokens > 0 AND token_offset + n_tokens <= quota")
