@@ -89,8 +89,11 @@ class LicenseScan:
     text_column: str = "text"
 
     def matches(self, documents: DataFrame) -> DataFrame:
-        """One row per document and template: the id, `license`, `template`, `containment`, and
-        `is_closest`, which is false if a template of the same family fits better. Ties all hold."""
+        """One row per document and template: the id, `license`, `template` and `containment`.
+
+        `is_closest` is false if a template of the same family fits better; ties all hold. The
+        shared shingles first occur between `first_word` and `last_word`, counted from 1.
+        """
         texts = documents.select(
             identity(self.id_column, self.text_column), F.col(self.text_column).alias("text")
         )
@@ -108,21 +111,25 @@ class LicenseScan:
             .withColumn("own_shingles", self._shingles())
             .select("identity", "own_shingles", F.explode("numbers").alias("number"))
         )
-        n_shared = F.array_size(F.array_intersect("own_shingles", "shingles"))
+        places = F.transform("shared", lambda shingle: F.array_position("own_shingles", shingle))
         closeness = F.struct("containment", "n_shared")
         closest = F.max(closeness).over(Window.partitionBy("identity", "family"))
         return (
             templates.join(pairs, "inner")
-            .withColumn("n_shared", n_shared)
+            .withColumn("shared", F.array_intersect("own_shingles", "shingles"))
+            .withColumn("n_shared", F.array_size("shared"))
             .withColumn("containment", F.col("n_shared") / F.array_size("shingles"))
-            .withColumn("is_closest", closeness == closest)
             .filter(F.col("containment") >= self.min_containment)
+            .withColumn("places", places)
+            .withColumn("is_closest", closeness == closest)
             .select(
                 F.col("identity.id").alias(self.id_column),
                 "license",
                 "template",
                 "containment",
                 "is_closest",
+                F.array_min("places").alias("first_word"),
+                (F.array_max("places") + self.shingle_words - 1).alias("last_word"),
             )
         )
 

@@ -66,7 +66,8 @@ def test_odd_rows(spark, either_size):
     rows = [(1, None), (2, ""), (3, "rights reserved"), (4, notice), (4, notice), (None, notice)]
     rows += [(5, "filler words " * 100_000 + notice), (4, "same id, no notice")]
     found = LicenseScan().matches(texts_table(spark, rows))
-    assert Counter(row.doc_id for row in found.collect()) == {4: 2, None: 1, 5: 1}
+    spans = bag(found.select("doc_id", "first_word", "last_word"))
+    assert spans == {(4, 1, 3): 2, (None, 1, 3): 1, (5, 200_001, 200_003): 1}
 
 
 def test_an_empty_table_and_a_template_that_is_too_short(spark):
