@@ -12,9 +12,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffcast.llm.ppm import MAX_ORDER, ContextTree, code_lengths, gram_windows, shorten
+from staffcast.llm.ppm import (
+    LENGTH_SHIFT,
+    MAX_ORDER,
+    ContextTree,
+    code_lengths,
+    gram_windows,
+    shorten,
+)
 from staffcast.llm.texts import flat_bytes, map_texts
 from staffcast.operators.joins import Lookup
+from staffcast.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
 
@@ -34,14 +42,16 @@ class LanguageIdentifier:
         documents: DataFrame,
         order: int = 4,
         training_bytes: int = 16 << 20,
+        max_grams: int = 4_000_000,
         text_column: str = "text",
         lang_column: str = "lang",
     ) -> LanguageIdentifier:
         """Count contexts of up to `order` bytes in a sample of whole labelled texts.
 
-        The languages share `training_bytes` equally, and each may exceed its part by one text. That
-        bounds the model, which every task receives. Rows with a null language or a null or empty
-        text teach nothing, and copies of a text count once.
+        The languages share `training_bytes` equally, and each may exceed its part by one text.
+        Every task receives the model, so it is measured before it leaves Spark: the longest
+        contexts are left out until at most `max_grams` counts remain. Rows with a null language or
+        a null or empty text teach nothing, and copies of a text count once.
         """
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
@@ -49,14 +59,19 @@ class LanguageIdentifier:
             F.col(lang_column).cast("string").alias("lang"),
             F.col(text_column).cast("binary").alias("text"),
         ).filter("lang IS NOT NULL AND octet_length(text) > 0")
-        counts = (
+        stored = checkpoint(
             _sample(labelled, training_bytes)
             .mapInArrow(partial(_count_grams, order), "lang string, gram bigint, n bigint")
             .groupBy("lang", "gram")
             .agg(F.sum("n").alias("n"))
-            .toArrow()
-            .sort_by("gram")
+            .withColumn("order", F.shiftright("gram", LENGTH_SHIFT) - 1)
         )
+        n_grams = dict(stored.groupBy("order").count().collect())
+        while sum(n for length, n in n_grams.items() if length <= order) > max_grams:
+            order -= 1
+        if order < 0:
+            raise ValueError(f"{lang_column} has too many values for a model of {max_grams} counts")
+        counts = stored.filter(F.col("order") <= order).drop("order").toArrow().sort_by("gram")
         trees = {}
         for lang in sorted(counts["lang"].unique().to_pylist()):
             own = counts.filter(pc.equal(counts["lang"], lang))

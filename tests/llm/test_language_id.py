@@ -98,6 +98,14 @@ def test_ties_go_to_the_first_name_and_the_sample_is_bounded(spark):
     assert texts_table(spark, [(1, "text")]).select(tied.predict("text")).first()[0][:2] == ("a", 0.5)
 
 
+def test_a_model_that_is_too_large_loses_its_longest_contexts(spark):
+    documents = literal_table(spark, [(1, "abcdefghij", "en", None)], DOCUMENTS)
+    pruned = LanguageIdentifier.fit(documents, max_grams=20)
+    assert (pruned.order, len(pruned.trees["en"].grams)) == (1, 10 + 9)
+    with pytest.raises(ValueError, match="too many values"):
+        LanguageIdentifier.fit(documents, max_grams=9)
+
+
 def test_an_empty_table_teaches_nothing(spark):
     blank = LanguageIdentifier.fit(literal_table(spark, [], DOCUMENTS))
     documents = texts_table(spark, [(1, "words"), (2, "123")])
