@@ -1,8 +1,8 @@
 """Cross-polytope hashing of directions, with multiprobe.
 
 A hash turns a vector by a pseudo-random rotation and names the signed axis that lies closest to it.
-The rotation is three rounds of random signs and fast Hadamard transforms (Andoni, Indyk, Laarhoven,
-Razenshteyn and Schmidt, "Practical and Optimal LSH for Angular Distance", 2015).
+The rotation applies random signs and a fast Hadamard transform three times (Andoni, Indyk,
+Laarhoven, Razenshteyn and Schmidt, "Practical and Optimal LSH for Angular Distance", 2015).
 """
 
 from __future__ import annotations
@@ -20,20 +20,18 @@ class CrossPolytope:
     """`n_tables` independent tables, whose buckets join `n_hashes` hashes each.
 
     A vector lives in one bucket of each table and looks into the `n_probes` likeliest ones, its own
-    first. Three hashes give two million buckets or more; add one for each factor of a hundred by
-    which a group of vectors outnumbers them.
+    first. Five hashes give 34 billion buckets or more, so unrelated vectors seldom meet even
+    among a billion.
     """
 
-    n_tables: int = 8
-    n_hashes: int = 3
+    n_tables: int = 11
+    n_hashes: int = 5
     n_probes: int = 4
     seed: int = 42
 
     def probes(self, vectors: np.ndarray) -> np.ndarray:
         """Bucket codes of the shape (vectors, tables, probes)."""
         n_axes = max(_MIN_AXES, 1 << (vectors.shape[1] - 1).bit_length())
-        if (2 * n_axes) ** self.n_hashes > 2**63:
-            raise ValueError(f"{self.n_hashes} hashes of {n_axes} axes do not fit a bucket code")
         padded = np.zeros((n_axes, len(vectors)), np.float32)
         padded[: vectors.shape[1]] = vectors.T
         shape = (self.n_tables, self.n_hashes, 3, n_axes, 1)
@@ -47,7 +45,8 @@ class CrossPolytope:
         for signs in rotations:
             vertices, closeness = _closest_vertices(rotate(padded, signs).T, self.n_probes)
             gaps = (closeness[:, :1] - closeness) ** 2
-            codes = (codes[:, :, None] * 2 * n_axes + vertices[:, None, :]).reshape(n, -1)
+            # With an odd base, every hash still counts where a code wraps around 64 bits.
+            codes = (codes[:, :, None] * (2 * n_axes + 1) + vertices[:, None, :]).reshape(n, -1)
             costs = (costs[:, :, None] + gaps[:, None, :]).reshape(n, -1)
             cheapest = np.argsort(costs, axis=1, kind="stable")[:, : self.n_probes]
             codes, costs = (np.take_along_axis(each, cheapest, 1) for each in (codes, costs))
