@@ -30,6 +30,11 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def version(spark: SparkSession, location: str) -> tuple[int, ...]:
     """Numbers that change when a file or table is rewritten or added to; none if it is missing.
 

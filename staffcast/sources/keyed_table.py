@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staffcast.operators.dedup import latest
-from staffcast.sources.folders import child_names, is_finished
+from staffcast.sources.folders import child_names, is_finished, size_of
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
 
 
 @dataclass(frozen=True)
@@ -20,8 +20,9 @@ class KeyedTable:
 
     An upsert writes only its own rows, to a new folder that readers ignore until Spark has
     committed it. A stopped upsert therefore leaves the table as it was, and repeating an upsert
-    changes nothing. Every `snapshot_every` upserts the whole table is written instead, so that a
-    read merges a bounded number of folders; those before the last snapshot may be archived.
+    changes nothing. So that a read merges at most `most_folders`, an upsert now and then takes in
+    all changes since the last snapshot. Only once those are half its size is the whole table
+    written, as a new snapshot. Folders that were taken in may be archived.
     """
 
     spark: SparkSession
@@ -30,7 +31,7 @@ class KeyedTable:
     keys: tuple[str, ...]
     precedence: tuple[str, ...] = ()
     """Columns whose greatest values win a key, whichever row was written last."""
-    snapshot_every: int = 16
+    most_folders: int = 16
 
     def exists(self) -> bool:
         return bool(self._current_folders())
@@ -45,11 +46,13 @@ class KeyedTable:
         current = self._current_folders()
         version = self._next_version()
         changes = self._stamped(rows, version)
-        if len(current) < self.snapshot_every:
-            self._write(changes, version, _CHANGES)
-        else:
-            whole = self._merge(self._stored_rows(current).unionByName(changes))
-            self._write(whole, version, _SNAPSHOT)
+        if len(current) < self.most_folders:
+            self._write(changes, version, _CHANGES if current else _SNAPSHOT)
+            return
+        *newer, oldest = (size_of(self.spark, f"{self.path}/{folder}") for folder in current)
+        keeps_snapshot = current[-1].endswith(_SNAPSHOT) and 2 * sum(newer) < oldest
+        taken, kind = (current[:-1], _MERGED) if keeps_snapshot else (current, _SNAPSHOT)
+        self._write(self._merge(self._stored_rows(taken).unionByName(changes)), version, kind)
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema)).withColumn("_version", F.lit(version))
@@ -67,16 +70,17 @@ class KeyedTable:
 
     def _all_folders(self) -> list[str]:
         names = child_names(self.spark, self.path)
-        return [name for name in names if name.endswith((_CHANGES, _SNAPSHOT))]
+        return [name for name in names if name.endswith((_CHANGES, _MERGED, _SNAPSHOT))]
 
     def _next_version(self) -> int:
         return max((int(name.partition("-")[0]) for name in self._all_folders()), default=0) + 1
 
     def _current_folders(self) -> list[str]:
-        """The last committed snapshot and the committed changes after it."""
+        """The committed folders that no later one has taken in, newest first."""
         current = []
         for folder in reversed(self._all_folders()):
-            if is_finished(self.spark, f"{self.path}/{folder}"):
+            taken_in = current and current[-1].endswith(_MERGED) and not folder.endswith(_SNAPSHOT)
+            if not taken_in and is_finished(self.spark, f"{self.path}/{folder}"):
                 current.append(folder)
                 if folder.endswith(_SNAPSHOT):
                     break

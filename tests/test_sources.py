@@ -129,7 +129,7 @@ def test_stage_files_must_be_finished_and_complete(spark, tmp_path, file_format)
 
 
 def test_upserts_replace_whole_rows_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key int, value int", ("key",), snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), "key int, value int", ("key",), most_folders=2)
     assert not table.exists() and rows_of(table.read()) == []
     expected = {}
     for changes in ({1: 1, 2: 2}, {2: None}, {3: 3}, {3: 3}, {1: 5}, {}):
@@ -138,6 +138,15 @@ def test_upserts_replace_whole_rows_across_snapshots(spark, tmp_path):
         assert rows_of(table.read()) == sorted(expected.items())
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ("id",), most_folders=3)
+    table.upsert(spark.range(9000).withColumn("value", F.lit(0)))
+    for step in range(1, 7):
+        table.upsert(literal_table(spark, [(step % 4, step)], table.schema))
+    assert len(list(tmp_path.glob("*-snapshot"))) == 1 and table.read().count() == 9000
+    assert rows_of(table.read().filter("value > 0")) == [(0, 4), (1, 5), (2, 6), (3, 3)]
+
+
 def test_precedence_beats_the_order_of_upserts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key int, age int", ("key",), precedence=("age",))
     for row in ((1, 5), (1, 3)):
