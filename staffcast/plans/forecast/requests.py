@@ -185,7 +185,8 @@ def _held_out_forecasts(spark: SparkSession, data: Inputs, study: Study) -> Data
 def _averages(study: Study) -> list[str]:
     """The series that the forecasts take of each base feature: its running and moving averages.
 
-    The other series are their differences, which a linear model forms by itself, and their signs.
+    On the log scale, a linear model forms their ratios by itself. Their differences and signs are
+    left out, as they lowered the backtest's AUC by about 0.01 at every horizon.
     """
     return ["_total", *(f"_mav_{window}" for window in study.windows)]
 
