@@ -32,5 +32,7 @@ def keep_documents(
     documents: DataFrame, kept: DataFrame, id_column: str, text_column: str
 ) -> DataFrame:
     """One whole row of `documents` for each `identity` in `kept`."""
-    rows = documents.select(identity(id_column, text_column), F.struct("*").alias("row"))
+    # With keys of exactly one type, the join and the choice among repeated rows share a shuffle.
+    key = identity(id_column, text_column).cast(kept.schema["identity"].dataType)
+    rows = documents.select(key.alias("identity"), F.struct("*").alias("row"))
     return rows.join(kept, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
