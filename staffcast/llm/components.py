@@ -1,9 +1,9 @@
 """Connected components by repeated contraction.
 
 In each step, every task merges the nodes that its own edges connect. A node that several tasks saw
-ties their merged nodes together, and those ties are the next, smaller graph. Edges are never grouped
-by node, so a node of any degree is harmless, and the number of steps grows with the logarithm of
-the largest component.
+ties their merged nodes together, and those ties are the next, smaller graph. Edges are never
+grouped by node, so a node of any degree is harmless, and the number of steps grows with the
+logarithm of the largest component.
 """
 
 from __future__ import annotations

@@ -44,7 +44,9 @@ class EmbeddingDedup:
 
     Rows with a null label link with nothing, and neither do vectors that are null, empty or zero or
     hold a null or non-finite component. Repeated rows are copies that link with each other. A null
-    id names no component. Other columns are ignored; with `label_column=None`, labels are too.
+    id names no component. Other columns are ignored; with `label_column=None`, labels are too. An
+    empty table gives no rows.
+
     `chunk_rows` and `task_edges` bound the memory of a task and do not affect the result.
     """
 

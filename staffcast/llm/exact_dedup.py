@@ -16,9 +16,10 @@ from staffcast.sources.scratch import new_folder
 class ExactDedup:
     """Of equal texts, the one with the most code points stays, then the one with the smallest id.
 
-    A null text counts as empty, and a null id sorts last. Repeated rows count each time, and exactly
-    one row of a group stays. Other columns are ignored. The index is written to `index_dir`, which
-    must not exist yet; by default that is a new folder in the session's shared folder.
+    A null text counts as empty, and a null id sorts last. Repeated rows count each time, and
+    exactly one row of a group stays. Other columns are ignored, and an empty table gives no rows.
+    The index is written to `index_dir`, which must not exist yet; by default that is a new folder
+    in the session's shared folder.
     """
 
     index: ExtendibleHash = ExtendibleHash()

@@ -83,7 +83,7 @@ class LanguageIdentifier:
 
         `score` is the posterior of the winner under equal priors; of tied languages the first by
         name wins. A text that is null or has no letter gets `und`, 0 and null, and so does every
-        text if no language was learned.
+        text if no language was learned, as from an empty table. Other columns play no part.
         """
         lettered = F.when(_has_letter(text), _column(text))
         return map_texts(partial(_predict, self.trees, self.order), lettered, _PREDICTION)

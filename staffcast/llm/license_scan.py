@@ -4,7 +4,7 @@ A notice is a small part of a document, so MinHash signatures are taken of overl
 rather than of whole texts. Templates are cut into passages that fit into a window. A window that
 shares a band with a passage makes its template a candidate for the document, and the exact share of
 the template's shingles that the document contains decides. Windows and bands live only inside the
-scan; nothing is shuffled but the candidates.
+scan. A second scan joins the texts with their candidates, by broadcast while those are few.
 """
 
 from __future__ import annotations
@@ -77,7 +77,8 @@ class LicenseScan:
     """Reports the templates of whose shingles a document contains at least `min_containment`.
 
     Words are runs of letters and digits, in lower case. Null texts and those shorter than a shingle
-    match nothing. Repeated rows are each reported, and ids may be null. Other columns are ignored.
+    match nothing, and long ones are scanned to their end. Repeated rows are each reported, and ids
+    may be null. Other columns are ignored, and an empty table gives no rows.
     """
 
     templates: Sequence[Template] = TEMPLATES

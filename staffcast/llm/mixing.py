@@ -32,7 +32,8 @@ class TemperatureMix:
 
     Null is a source like any other. Documents without tokens, such as null or blank texts, are
     never drawn, and a source of such documents has no weight. Repeated rows and rows without an id
-    are documents like the others. An empty table gives an empty mix.
+    are documents like the others. A document is drawn whole or not at all, so one that is longer
+    than its source's quota never is. Other columns pass through. An empty table gives an empty mix.
     """
 
     target_entropy: float | None = None

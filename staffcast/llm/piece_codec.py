@@ -2,7 +2,7 @@
 
 A task segments each distinct pre-token of a few megabytes of text once, and all of them side by
 side. Nothing is shuffled, and the result is a column, so other columns and repeated rows stay as
-they are.
+they are and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ def _segment_all(vocabulary: Vocabulary, pretokens: pa.Array) -> pa.Array:
 
 
 def _lattice(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """At [i, k], the piece of k + 1 bytes that ends with byte i. The trie is walked from every i."""
+    """At [i, k], the piece of k + 1 bytes that ends with byte i, from a trie walk at every i."""
     continues = np.ones(len(data), bool)
     continues[offsets[1:] - 1] = False
     columns, at, states = [], np.arange(len(data)), np.full(len(data), ROOT)

@@ -77,7 +77,7 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive the pages, equal payloads as revisits, and describe each from the records read back."""
+    """Archive the pages, equal payloads as revisits, and describe each as it is read back."""
     folder = output_dir or new_folder(spark, "warc")
     write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
     records = read_warc(spark, folder).select(

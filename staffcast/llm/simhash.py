@@ -3,8 +3,8 @@
 The 64 bits of a fingerprint form a ring of m segments. If two fingerprints differ in at most d
 bits, then some segment starts a chain whose first l segments differ in at most l * d / m bits, for
 every l (Qin and Xiao, "Pigeonring: A Principle for Faster Thresholded Similarity Search", 2018).
-The first links of the chain decide the bucket, the others prune the bucket's pairs, and what remains
-gets the full Hamming check. No link is lost.
+The first links of the chain decide the bucket, the others prune the bucket's pairs, and what
+remains gets the full Hamming check. No link is lost.
 """
 
 from __future__ import annotations
@@ -129,7 +129,9 @@ class SimHashDedup:
     """Groups the documents that chains of close fingerprints connect.
 
     Null and wordless texts have the fingerprint 0 and link like any other. Every row is judged by
-    its own text, also where ids repeat or are null; a null id sorts last. Other columns are ignored.
+    its own text, also where ids repeat or are null; a null id sorts last. Texts of any length
+    count whole. Other columns are ignored, and an empty table gives no rows.
+
     `chunk_rows` and `task_edges` bound the memory of a task and do not affect the result.
     """
 

@@ -21,8 +21,9 @@ from staffcast.llm.vocabulary import Vocabulary, best_columns
 def count_tokens(text: Column | str, vocabulary: Vocabulary) -> Column:
     """A struct of `n_tokens` and `log_score`, the length and score of the text's best encoding.
 
-    Null and empty texts give 0 for both. The result is a column, so other columns and repeated rows
-    stay as they are, and it can be summed by any key.
+    Null and empty texts give 0 for both, long ones count whole, and ties fall as in `encode`. The
+    result is a column, so other columns, repeated rows and an empty table stay as they are, and it
+    can be summed by any key.
     """
     result = "struct<n_tokens: bigint, log_score: double>"
     return map_texts(partial(count_texts, vocabulary), text, result)
@@ -48,7 +49,8 @@ def _terminals(vocabulary: Vocabulary, pretokens: pa.Array) -> tuple[np.ndarray,
     """
     data, offsets = flat_bytes(pretokens)
     final_counts, final_scores = np.zeros(len(pretokens), np.int64), np.zeros(len(pretokens))
-    scores, counts, states = np.zeros((1, 1)), np.zeros((1, 1), np.int32), np.zeros((1, 0), np.int32)
+    scores, counts = np.zeros((1, 1)), np.zeros((1, 1), np.int32)
+    states = np.zeros((1, 0), np.int32)
 
     unfinished, at, node = np.arange(len(pretokens)), offsets[:-1], np.zeros(len(pretokens), int)
     while len(unfinished):

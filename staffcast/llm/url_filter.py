@@ -63,7 +63,8 @@ class UrlFilter:
 
     Of equally long rules the one with the longer host wins, then the one that blocks. Null and
     malformed URLs share the empty host, which has a reputation like any other. Repeated rows count
-    each time, and ids may be null. Without any label, no host is blocked. Other columns are ignored.
+    each time, and ids may be null. Without any label, no host is blocked. Other columns are
+    ignored, and an empty table gives no rows.
     """
 
     rules: Sequence[Rule] = ()
@@ -148,7 +149,7 @@ class UrlFilter:
         return checkpoint(children.groupBy(*parent).agg(*sums)), prior
 
     def _prior_strength(self, children: DataFrame, parent: list[str]) -> float:
-        """The method-of-moments estimate, from how much more siblings differ than chance explains."""
+        """The method-of-moments estimate, from how far siblings differ beyond chance."""
         families = (
             children.filter("n > 0")
             .groupBy(*parent)

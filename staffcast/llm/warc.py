@@ -64,8 +64,8 @@ def write_warc(
 
     A payload may be text or binary, and null is empty. A null URL becomes `about:blank`, and line
     breaks in a URL are percent-encoded. A null id is the smallest and is left out. Repeated rows
-    give the same record again. Other columns are ignored. `compression="gzip"` saves space, but
-    each file is then read by one task.
+    give the same record again. Other columns are ignored, and an empty table gives an empty file.
+    `compression="gzip"` saves space, but each file is then read by one task.
     """
     payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b""))
     rows = pages.select(

@@ -42,7 +42,7 @@ def test_odd_rows(spark):
 
     kept = ExactDedup().deduplicate(documents)
     assert kept.columns == documents.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([3, 4, 7, 8, 10, 11, 11, None, 12])
+    assert bag(kept.select("doc_id")) == Counter(zip([3, 4, 7, 8, 10, 11, 11, None, 12]))
 
 
 @pytest.mark.parametrize("key_bits", [0, 3, 60])

@@ -95,7 +95,8 @@ def test_ties_go_to_the_first_name_and_the_sample_is_bounded(spark):
     rows = [(i, f"text {i:05}", lang, None) for i in range(2000) for lang in ("b", "a")]
     tied = LanguageIdentifier.fit(literal_table(spark, rows, DOCUMENTS), 0, training_bytes=1000)
     assert [tree.counts.sum() for tree in tied.trees.values()] == [500, 500]
-    assert texts_table(spark, [(1, "text")]).select(tied.predict("text")).first()[0][:2] == ("a", 0.5)
+    (found,) = texts_table(spark, [(1, "text")]).select(tied.predict("text")).first()
+    assert (found.lang_pred, found.score) == ("a", 0.5)
 
 
 def test_a_model_that_is_too_large_loses_its_longest_contexts(spark):
@@ -109,5 +110,5 @@ def test_a_model_that_is_too_large_loses_its_longest_contexts(spark):
 def test_an_empty_table_teaches_nothing(spark):
     blank = LanguageIdentifier.fit(literal_table(spark, [], DOCUMENTS))
     documents = texts_table(spark, [(1, "words"), (2, "123")])
-    assert {row[0].lang_pred for row in documents.select(blank.predict("text")).collect()} == {"und"}
+    assert bag(documents.select(blank.predict("text")["lang_pred"])) == {("und",): 2}
     assert [row.doc_id for row in blank.accepted(documents).collect()] == [1]

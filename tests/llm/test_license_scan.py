@@ -47,7 +47,8 @@ def test_whole_and_edited_notices_are_found_at_every_offset(spark, banding):
             filler = [f"w{draw.randrange(10**6)}" for _ in range(offset + draw.randrange(9))]
             texts.append("\n * ".join(filler[:offset] + words + filler[offset:]))
     found = LicenseScan(banding=banding).matches(texts_table(spark, enumerate(texts)))
-    assert bag(found.select("doc_id", "template", "containment")) == every_template(enumerate(texts))
+    expected = every_template(enumerate(texts))
+    assert bag(found.select("doc_id", "template", "containment")) == expected
 
 
 def test_each_template_is_its_own_closest_match(spark):

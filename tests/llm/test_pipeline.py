@@ -21,7 +21,7 @@ def test_each_stage_does_its_part_on_the_sample(spark, medium, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         tables.append(write_table(stage(spark, tables[-1], medium.path), f"{tmp_path}/{name}"))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
-    raw, known, distinct, far_apart, mixed, encoded = (t.orderBy("doc_id").collect() for t in tables)
+    raw, known, distinct, far_apart, mixed, encoded = (t.sort("doc_id").collect() for t in tables)
 
     assert set(known) <= set(raw) and len(known) >= 0.99 * len(raw)
     contents = ["".join(row.text.split()) for row in distinct]

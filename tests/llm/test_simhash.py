@@ -48,7 +48,8 @@ def test_sample_documents_match_all_pairs(spark, medium):
 def test_every_spread_of_differences_keeps_a_viable_chain(ring):
     tables, width = list(ring.tables()), 64 // ring.n_segments
     for segments in combinations_with_replacement(range(ring.n_segments), ring.max_distance):
-        difference = sum((2 ** min(n, width) - 1) << s * width for s, n in Counter(segments).items())
+        spread = Counter(segments).items()
+        difference = sum((2 ** min(n, width) - 1) << segment * width for segment, n in spread)
         starts = np.array([start for start, mask in tables if not difference & mask])
         assert len(ring.viable(np.full(len(starts), difference, np.uint64), starts))
 
@@ -83,8 +84,9 @@ def test_odd_rows(spark):
         for group in plain_groups(fingerprints)
     ]
     documents = texts_table(spark, rows)
-    found = [(i, value % 2**64, group) for i, value, group in SimHashDedup().groups(documents).collect()]
-    assert Counter(found) == Counter((r[0], f, g[0]) for r, f, g in zip(rows, fingerprints, leaders))
+    groups = SimHashDedup().groups(documents).collect()
+    found = Counter((doc_id, value % 2**64, group) for doc_id, value, group in groups)
+    assert found == Counter((r[0], f, g[0]) for r, f, g in zip(rows, fingerprints, leaders))
 
     kept = SimHashDedup().deduplicate(documents)
     assert kept.columns == documents.columns

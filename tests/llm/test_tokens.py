@@ -55,16 +55,19 @@ def unigram_file(vocabulary, library) -> bytes:
     def nested(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
 
-    pieces = []
+    pieces, kinds = [], {2: library.is_unknown, 3: library.is_control, 6: library.is_byte}
     for i in range(len(library)):
-        kind = 2 if library.is_unknown(i) else 3 if library.is_control(i) else 1 + 5 * library.is_byte(i)
+        kind = next((number for number, test in kinds.items() if test(i)), 1)
         score = struct.pack("<BfBB", 0x15, vocabulary.scores[i] if kind == 1 else 0, 0x18, kind)
         pieces.append(nested(1, nested(1, library.id_to_piece(i).encode()) + score))
     unigram_with_byte_fallback, keep_white_space = b"\x18\x01\x98\x02\x01", b"\x18\x01\x20\x00"
     return b"".join(pieces) + nested(2, unigram_with_byte_fallback) + nested(3, keep_white_space)
 
 
-@given(st.dictionaries(st.binary(min_size=1, max_size=4), st.integers(0, 99)), st.binary(max_size=4))
+KEYS = st.binary(max_size=4)
+
+
+@given(st.dictionaries(KEYS.filter(len), st.integers(0, 99)), KEYS)
 def test_a_double_array_holds_exactly_its_keys(values, other):
     trie = DoubleArray.of(values)
     for key in (*values, other):

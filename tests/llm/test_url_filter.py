@@ -35,7 +35,8 @@ def test_odd_urls_and_the_longest_rule(spark):
         "http://É.com:80/de/": ("É.com:80", "/de/", None, "allow"),
         "://com/de/\n" + "x" * 50_000: ("com", "/de/\n" + "x" * 50_000, "com/de/", "block"),
     }
-    pages, policy = table(spark, [(None, url, None) for url in cases] * 2), UrlFilter(queries.URL_RULES)
+    pages = table(spark, [(None, url, None) for url in cases] * 2)
+    policy = UrlFilter(queries.URL_RULES)
     judged = policy.judge(pages, policy.reputation(pages))
     assert not runs_python(judged)
     assert bag(judged.select("host", "path", "rule", "verdict")) == Counter([*cases.values()] * 2)
@@ -55,7 +56,8 @@ def test_hosts_inherit_from_their_domain_until_they_have_evidence(spark, either_
     pages, policy = table(spark, rows), UrlFilter([Rule("allow", "h0.spam.co.uk")], 0.2)
     reputation = policy.reputation(pages)
     hosts = {row.host: row for row in reputation.collect()}
-    assert (hosts["new.spam.co.uk"].domain, hosts["new.spam.co.uk"].suffix) == ("spam.co.uk", "co.uk")
+    newcomer = hosts["new.spam.co.uk"]
+    assert (newcomer.domain, newcomer.suffix) == ("spam.co.uk", "co.uk")
     assert hosts["me@10.0.0.1:80"].domain == "10.0.0.1"
     blocked = policy.judge(pages, reputation).filter("verdict = 'block'")
     expected = {"new.spam.co.uk", *(f"h{i}.spam.co.uk" for i in range(1, 8))}
