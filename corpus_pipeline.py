@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, each stored in the session's shared folder."""
+    """Take the folder's documents through all stages, storing each in the shared folder."""
     docs, folder = read_corpus_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
