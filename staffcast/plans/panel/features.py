@@ -156,13 +156,16 @@ def engineer_features(
     files.write(FEATURE_FILE, wide_features(vectors))
 
     columns = list(series_suffixes(study.windows))
-    first = F.col("base_no") * len(columns)
+    per_base = F.transform(
+        F.lit(list(BASE_FEATURES)),
+        lambda base, at: F.struct(base, F.slice("values", at * len(columns) + 1, len(columns))),
+    )
     series = [
-        F.get("values", first + at).cast("int" if _is_trend(name) else "double").alias(name)
+        F.get("series", at).cast("int" if _is_trend(name) else "double").alias(name)
         for at, name in enumerate(columns)
     ]
-    bases = F.posexplode(F.lit(list(BASE_FEATURES))).alias("base_no", "feature")
-    return vectors.frame.select("*", bases).select(*KEYS, "feature", *LABELS, *series)
+    long = vectors.frame.select(*KEYS, *LABELS, F.inline(per_base).alias("feature", "series"))
+    return long.select(*KEYS, "feature", *LABELS, *series)
 
 
 def features_long(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:
