@@ -11,8 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_MIN_AXES = 64
-"""Shorter vectors are padded with zeros, so that they too spread over many buckets."""
+_AXES = 64
+"""The axes that a hash chooses among. Shorter vectors are padded with zeros, and longer ones are
+cut after their rotation, so the number of buckets and the recall hold for any length."""
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class CrossPolytope:
 
     def probes(self, vectors: np.ndarray) -> np.ndarray:
         """Bucket codes of the shape (vectors, tables, probes)."""
-        n_axes = max(_MIN_AXES, 1 << (vectors.shape[1] - 1).bit_length())
+        n_axes = max(_AXES, 1 << (vectors.shape[1] - 1).bit_length())
         padded = np.zeros((n_axes, len(vectors)), np.float32)
         padded[: vectors.shape[1]] = vectors.T
         shape = (self.n_tables, self.n_hashes, 3, n_axes, 1)
@@ -40,13 +41,14 @@ class CrossPolytope:
 
     def _table_probes(self, padded: np.ndarray, rotations: np.ndarray) -> np.ndarray:
         """Extend the cheapest codes hash by hash. An axis costs its squared gap to the closest."""
-        n_axes, n = padded.shape
+        n = padded.shape[1]
         codes, costs = np.zeros((n, 1), np.int64), np.zeros((n, 1), np.float32)
         for signs in rotations:
-            vertices, closeness = _closest_vertices(rotate(padded, signs).T, self.n_probes)
+            turned = rotate(padded, signs)[:_AXES].T
+            vertices, closeness = _closest_vertices(turned, self.n_probes)
             gaps = (closeness[:, :1] - closeness) ** 2
             # With an odd base, every hash still counts where a code wraps around 64 bits.
-            codes = (codes[:, :, None] * (2 * n_axes + 1) + vertices[:, None, :]).reshape(n, -1)
+            codes = (codes[:, :, None] * (2 * _AXES + 1) + vertices[:, None, :]).reshape(n, -1)
             costs = (costs[:, :, None] + gaps[:, None, :]).reshape(n, -1)
             cheapest = np.argsort(costs, axis=1, kind="stable")[:, : self.n_probes]
             codes, costs = (np.take_along_axis(each, cheapest, 1) for each in (codes, costs))
