@@ -14,7 +14,7 @@ from staffcast.llm import queries
 from staffcast.llm.language_id import LanguageIdentifier
 from staffcast.llm.ppm import code_lengths
 from staffcast.sources.tables import literal_table
-from tests.llm.support import DOCUMENTS, sample_rows, texts_table, with_clashing_columns
+from tests.llm.support import DOCUMENTS, bag, sample_rows, texts_table, with_clashing_columns
 
 TRAINING = {
     "de": ["der hund und die katze schlafen über dem ofen", "die sonne scheint"],
