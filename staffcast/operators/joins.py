@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from staffcast.functions.text import quoted
 from staffcast.limits import Limits
@@ -108,11 +108,23 @@ def _join(
 
 
 def _total_bytes(schema: StructType) -> Column:
-    """The size in memory of rows made of scalars and of arrays of numbers."""
-    sizes = [str(8 * (len(schema) + 1))]
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            sizes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            sizes.append(f"8L * coalesce(array_size({quoted(field.name)}), 0)")
-    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+    """The size of the rows in memory."""
+    return F.expr(f"coalesce(sum({_struct_bytes(schema, '')}), 0)")
+
+
+def _struct_bytes(schema: StructType, prefix: str) -> str:
+    contents = (_content_bytes(field.dataType, prefix + quoted(field.name)) for field in schema)
+    return " + ".join([str(8 * (len(schema) + 1)), *filter(None, contents)])
+
+
+def _content_bytes(kind: DataType, value: str) -> str | None:
+    """SQL for what a value needs beyond its slot of eight bytes, if anything."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return _struct_bytes(kind, f"{value}.")
+    if isinstance(kind, ArrayType):
+        if each := _content_bytes(kind.elementType, "item"):
+            return f"coalesce(aggregate({value}, 0L, (total, item) -> total + 8 + {each}), 0)"
+        return f"8L * coalesce(array_size({value}), 0)"
+    return None

@@ -14,7 +14,7 @@ from staffcast.functions.periods import Calendar
 from staffcast.operators import histograms, metrics, profiles
 from staffcast.operators.dedup import drop_nearby_copies
 from staffcast.operators.feature_set import FeatureSet
-from staffcast.operators.joins import lookup_join
+from staffcast.operators.joins import Lookup, lookup_join
 from staffcast.operators.ordering import number_rows, running_totals
 from staffcast.operators.reshape import lower_case_names
 from staffcast.operators.rollup import STATISTICS, rollup
@@ -92,6 +92,15 @@ def test_lookup_join_equals_a_plain_join(spark, either_size, how, match_nulls):
     assert rows_of(joined) == rows_of(rows.join(lookup, match, how).drop("k"))
 
 
+@pytest.mark.parametrize(
+    "nested", ["struct(text)", "array(text, NULL)", "array(struct(array(text)))"]
+)
+def test_a_lookup_measures_the_texts_inside_its_values(spark, nested):
+    texts = spark.range(10).selectExpr("id", "repeat('x', 1000) AS text")
+    lookup = Lookup.of(texts.selectExpr("id", f"if(id > 0, {nested}, NULL) AS value"), ["id"])
+    assert 9000 < lookup.n_bytes < 10_000
+
+
 def test_copies_of_one_row_are_spread_over_the_join_tasks(spark, as_if_large, fixed_partitions):
     rows = spark.range(0, 3200, 1, 32).selectExpr("0L AS key")
     joined = lookup_join(rows, spark.range(5).selectExpr("id AS key", "id AS value"), ["key"])
