@@ -65,7 +65,9 @@ def links_within(members: DataFrame, min_cosine: float, chunk_rows: int) -> Data
     def compare(tile: pa.Table) -> pa.Table:
         rows = pa.concat_batches(tile.sort_by("chunk").to_batches())
         links, chunks = Links(rows, min_cosine), np.asarray(rows["chunk"])
-        links.check_block(np.flatnonzero(chunks == chunks[0]), np.flatnonzero(chunks == chunks[-1]))
+        in_first = chunks == chunks[0]
+        is_partner = np.asarray(rows["within"]) | ~in_first
+        links.check_block(np.flatnonzero(in_first), np.flatnonzero(is_partner))
         return pa.table(links.found())
 
     core = members.filter("in_core").select("crowd", "node", "copies")

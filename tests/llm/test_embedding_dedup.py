@@ -54,6 +54,14 @@ def test_crowds_that_touch_each_other_and_strays_match_all_pairs(spark, either_s
     assert bag(EmbeddingDedup(chunk_rows=64).groups(table(spark, rows))) == all_pairs(rows)
 
 
+def test_chunks_so_small_that_some_stay_empty_count_each_link_once(spark):
+    random = np.random.default_rng(10)
+    noise = random.choice([0.02, 0.13], (60, 1))
+    vectors = random.normal(size=64) + noise * random.normal(size=(60, 64))
+    rows = [(i, vector.tolist(), 0) for i, vector in enumerate(vectors)]
+    assert bag(EmbeddingDedup(chunk_rows=2).groups(table(spark, rows))) == all_pairs(rows)
+
+
 def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
     wobble = "transform(sequence(1, 16), axis -> axis + pmod(hash(id, axis), 1000) / 1e4)"
     crowd = spark.range(40_000).selectExpr("id AS vec_id", f"{wobble} AS embedding", "0 AS label")
