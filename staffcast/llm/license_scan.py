@@ -2,9 +2,10 @@
 
 A notice is a small part of a document, so MinHash signatures are taken of overlapping windows
 rather than of whole texts. Templates are cut into passages that fit into a window. A window that
-shares a band with a passage makes its template a candidate for the document, and the exact share of
-the template's shingles that the document contains decides. Windows and bands live only inside the
-scan. A second scan joins the texts with their candidates, by broadcast while those are few.
+shares a band with a passage makes its template a candidate for the document. The exact share of the
+template's shingles that one stretch of the document contains then decides. Windows and bands live
+only inside the scan. A second scan joins the texts with their candidates, by broadcast while those
+are few.
 """
 
 from __future__ import annotations
@@ -74,7 +75,7 @@ class Banding:
 
 @dataclass(frozen=True)
 class LicenseScan:
-    """Reports the templates of whose shingles a document contains at least `min_containment`.
+    """Reports the templates of whose shingles a document has `min_containment` in one stretch.
 
     Words are runs of letters and digits, in lower case. Null texts and those shorter than a shingle
     match nothing, and long ones are scanned to their end. Repeated rows are each reported, and ids
@@ -85,6 +86,9 @@ class LicenseScan:
     shingle_words: int = 3
     """No template may be shorter, and "All rights reserved" has three words."""
     min_containment: float = 0.8
+    max_stretch: float = 1.5
+    """How many times the length of its template a notice may have. That leaves room for inserted
+    names, and keeps the shingles of separate notices from adding up to a third."""
     banding: Banding = Banding()
     id_column: str = "doc_id"
     text_column: str = "text"
@@ -92,8 +96,8 @@ class LicenseScan:
     def matches(self, documents: DataFrame) -> DataFrame:
         """One row per document and template: the id, `license`, `template` and `containment`.
 
-        `is_closest` is false if a template of the same family fits better; ties all hold. The
-        shared shingles first occur between `first_word` and `last_word`, counted from 1.
+        `is_closest` is false if a template of the same family fits better; ties all hold. The best
+        copy lies from `first_word` to `last_word`, counted from 1; of equal ones, the first does.
         """
         texts = documents.select(
             identity(self.id_column, self.text_column), F.col(self.text_column).alias("text")
@@ -112,16 +116,19 @@ class LicenseScan:
             .withColumn("own_shingles", self._shingles())
             .select("identity", "own_shingles", F.explode("numbers").alias("number"))
         )
-        places = F.transform("shared", lambda shingle: F.array_position("own_shingles", shingle))
+        n_wanted = F.array_size("shingles")
+        n_anywhere = F.array_size(F.array_intersect("own_shingles", "shingles"))
+        hits = F.transform("own_shingles", lambda shingle: F.array_position("shingles", shingle))
         closeness = F.struct("containment", "n_shared")
         closest = F.max(closeness).over(Window.partitionBy("identity", "family"))
         return (
             templates.join(pairs, "inner")
-            .withColumn("shared", F.array_intersect("own_shingles", "shingles"))
-            .withColumn("n_shared", F.array_size("shared"))
-            .withColumn("containment", F.col("n_shared") / F.array_size("shingles"))
+            .filter(n_anywhere / n_wanted >= self.min_containment)
+            .withColumn("hits", hits)
+            # Behind a generator, the filter below cannot pull `hits` into the loop over stretches.
+            .select("*", F.inline(F.array(_best_stretch(F.col("hits"), F.col("reach")))))
+            .withColumn("containment", F.col("n_shared") / n_wanted)
             .filter(F.col("containment") >= self.min_containment)
-            .withColumn("places", places)
             .withColumn("is_closest", closeness == closest)
             .select(
                 F.col("identity.id").alias(self.id_column),
@@ -129,8 +136,8 @@ class LicenseScan:
                 "template",
                 "containment",
                 "is_closest",
-                F.array_min("places").alias("first_word"),
-                (F.array_max("places") + self.shingle_words - 1).alias("last_word"),
+                (F.col("first") + 1).alias("first_word"),
+                (F.col("last") + self.shingle_words).alias("last_word"),
             )
         )
 
@@ -141,7 +148,8 @@ class LicenseScan:
         ]
         schema = "number int, template string, license string, family string, wording string"
         table = literal_table(spark, rows, schema).withColumn("words", _words("wording"))
-        return table.withColumn("shingles", F.array_distinct(self._shingles()))
+        reach = F.ceil(F.array_size(self._shingles()) * self.max_stretch).cast("int")
+        return table.withColumns({"shingles": F.array_distinct(self._shingles()), "reach": reach})
 
     def _retrieve(self, texts: DataFrame, templates: DataFrame) -> DataFrame:
         """(text_hash, number) for every band that a window shares with a template's passage."""
@@ -189,5 +197,30 @@ class LicenseScan:
         return F.transform(firsts, lambda _, place: F.concat_ws(" ", *self._shingle_at(place)))
 
 
+def _best_stretch(hits: Column, reach: Column) -> Column:
+    """Where at most `reach` shingles in a row hold the most of a template: `n_shared`, `first` and
+    `last`. Of equal stretches the one that ends first wins, then the shortest.
+
+    `hits` has, for each shingle of the text, its number in the template or else 0.
+    """
+
+    def starting_at(hit: Column, first: Column) -> Column:
+        def measure(stretch: Column) -> Column:
+            shared = F.array_remove(F.array_distinct(stretch), 0)
+            last = first + F.array_position(stretch, F.element_at(shared, -1)) - 1
+            return F.struct(
+                F.array_size(shared).alias("n_shared"),
+                (-last).alias("earliness"),
+                first.cast("bigint").alias("first"),
+                last.alias("last"),
+            )
+
+        places = F.sequence(first, F.least(first + reach, F.array_size(hits)) - 1)
+        stretch = F.transform(places, lambda place: hits[place])
+        return F.when(hit > 0, F.transform(F.array(stretch), measure)[0])
+
+    return F.array_max(F.transform(hits, starting_at))
+
+
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)

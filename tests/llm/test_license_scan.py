@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -14,18 +15,24 @@ from staffcast.llm.license_templates import TEMPLATES, Template
 from tests.llm.support import bag, runs_python, sample_rows, texts_table
 
 
-def shingles(text: str | None) -> set[tuple]:
+def shingles(text: str | None) -> list[tuple]:
     words = regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
-    return set(zip(words, words[1:], words[2:]))
+    return list(zip(words, words[1:], words[2:]))
+
+
+def containment(own: list[tuple], template: list[tuple]) -> float:
+    wanted, reach = set(template), math.ceil(1.5 * len(template))
+    stretches = (own[i : i + reach] for i, shingle in enumerate(own) if shingle in wanted)
+    return max((len(wanted.intersection(each)) for each in stretches), default=0) / len(wanted)
 
 
 def every_template(rows) -> Counter:
     wanted = {template.name: shingles(template.text) for template in TEMPLATES}
     return Counter(
-        (doc_id, name, len(own & some) / len(some))
+        (doc_id, name, share)
         for doc_id, own in ((doc_id, shingles(text)) for doc_id, text in rows)
-        for name, some in wanted.items()
-        if len(own & some) / len(some) >= 0.8
+        for name, template in wanted.items()
+        if (share := containment(own, template)) >= 0.8
     )
 
 
@@ -57,6 +64,18 @@ def test_each_template_is_its_own_closest_match(spark):
     assert set(bag(closest)) == set(enumerate(template.license for template in TEMPLATES))
 
 
+def test_shingles_of_separate_notices_do_not_add_up_to_a_third(spark):
+    gpl = "This work is licensed under the GNU General Public License, version 3."
+    apache = "Licensed under the Apache License, Version 2.0."
+    hinted = "Under the MIT dome " + "and so on " * 50 + "under the MIT License"
+    found = LicenseScan().matches(texts_table(spark, [(1, f"{gpl}\n{apache}"), (2, hinted)]))
+    assert set(bag(found.select("doc_id", "license", "first_word", "last_word"))) == {
+        (1, "GPL-3.0", 7, 12),
+        (1, "Apache-2.0", 13, 20),
+        (2, "MIT", 155, 158),
+    }
+
+
 def test_the_bands_meet_the_miss_probability():
     banding = Banding(window=8, miss_probability=1e-6)
     assert (7 / 8) ** banding.n_bands(1, 0.8) <= 1e-6 < (7 / 8) ** (banding.n_bands(1, 0.8) - 1)
@@ -66,9 +85,10 @@ def test_odd_rows(spark, either_size):
     notice = "All rights reserved."
     rows = [(1, None), (2, ""), (3, "rights reserved"), (4, notice), (4, notice), (None, notice)]
     rows += [(5, "filler words " * 100_000 + notice), (4, "same id, no notice")]
+    rows += [(6, notice * 50_000)]
     found = LicenseScan().matches(texts_table(spark, rows))
     spans = bag(found.select("doc_id", "first_word", "last_word"))
-    assert spans == {(4, 1, 3): 2, (None, 1, 3): 1, (5, 200_001, 200_003): 1}
+    assert spans == {(4, 1, 3): 2, (None, 1, 3): 1, (5, 200_001, 200_003): 1, (6, 1, 3): 1}
 
 
 def test_an_empty_table_and_a_template_that_is_too_short(spark):
