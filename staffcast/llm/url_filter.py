@@ -17,6 +17,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffcast.functions.numbers import NOISE, array_sum, sigmoid
 from staffcast.operators.joins import lookup_join
 from staffcast.sources.scratch import checkpoint
 
@@ -28,6 +29,7 @@ PUBLIC_SUFFIXES = (
 
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_N_CELLS, _CELL_WIDTH = 200, 0.1
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,39 @@ def url_path(url: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(url, _PARTS, 2), F.lit(""))
 
 
+def beta_lower_bound(a: Column, b: Column, credibility: float) -> Column:
+    """The value that a Beta(a, b) variable exceeds with the probability `credibility`.
+
+    The density of its log-odds is summed over cells that widen with their distance from the mode.
+    They resolve the peak of a host with many labels as well as the long tail of one with few.
+    """
+    a, b = (F.greatest(shape, F.lit(NOISE)) for shape in (a, b))
+    mode, scale = F.log(a / b), F.least(F.sqrt(1 / a + 1 / b), F.lit(1.0))
+
+    def angle(cells: Column) -> Column:
+        return (cells - _N_CELLS / 2) * _CELL_WIDTH
+
+    def log_odds(cells: Column) -> Column:
+        return mode + scale * F.sinh(angle(cells))
+
+    def log_density(t: Column) -> Column:
+        return F.least(a * t, -b * t) - (a + b) * F.log1p(F.exp(-F.abs(t)))
+
+    def mass(cell: Column) -> Column:
+        middle = cell + 0.5
+        return F.exp(log_density(log_odds(middle)) - log_density(mode)) * F.cosh(angle(middle))
+
+    def advance(walk: Column, held: Column) -> Column:
+        part = F.when(walk["left"] >= held, 1.0).when(walk["left"] > 0, walk["left"] / held)
+        cells = walk["cells"] + part.otherwise(0.0)
+        return F.struct((walk["left"] - held).alias("left"), cells.alias("cells"))
+
+    masses = F.transform(F.sequence(F.lit(0), F.lit(_N_CELLS - 1)), mass)
+    tail = (1 - credibility) * array_sum(masses)
+    start = F.struct(tail.alias("left"), F.lit(0.0).alias("cells"))
+    return F.aggregate(masses, start, advance, lambda walk: sigmoid(log_odds(walk["cells"])))
+
+
 @dataclass(frozen=True)
 class UrlFilter:
     """The longest fitting rule decides a URL, and the reputation of its host decides the others.
@@ -69,9 +104,12 @@ class UrlFilter:
 
     rules: Sequence[Rule] = ()
     max_bad_rate: float | None = None
-    """A host is blocked if its rate is credibly above this; by default, that of all pages."""
+    """A host is blocked if its rate is credibly above this."""
+    max_odds_ratio: float = 1.5
+    """Without `max_bad_rate`, the limit lies at this many times the odds of all labelled pages.
+    At 1, plentiful labels would block every host that is a shade worse than average."""
     credibility: float = 0.95
-    """The level of the lower bound, which takes the posterior as normal."""
+    """The posterior probability that a host's rate lies above its bound."""
     prior_pages: tuple[float, float] = (2.0, 200.0)
     """The least and the most labelled pages that an estimated prior may be worth."""
     public_suffixes: Sequence[str] = PUBLIC_SUFFIXES
@@ -120,11 +158,12 @@ class UrlFilter:
 
         limit = self.max_bad_rate
         if limit is None:
-            (limit,) = hosts.selectExpr("coalesce(try_divide(sum(n_bad), sum(n)), 1D)").first()
-        spread = F.sqrt(F.expr("bad_rate * (1 - bad_rate)") / (F.col("n") + host_prior + 1))
-        bound = F.col("bad_rate") - NormalDist().inv_cdf(self.credibility) * spread
-        bound = F.greatest(bound, F.lit(0.0))
-        return hosts.withColumns({"bad_rate_bound": bound, "blocked": bound > limit})
+            bad, good = self.max_odds_ratio * F.sum("n_bad"), F.expr("sum(n - n_bad)")
+            (limit,) = hosts.select(F.coalesce(F.try_divide(bad, bad + good), F.lit(1.0))).first()
+        rate, evidence = F.col("bad_rate"), F.col("n") + host_prior
+        bound = beta_lower_bound(rate * evidence, (1 - rate) * evidence, self.credibility)
+        bounded = hosts.withColumn("bad_rate_bound", bound)
+        return bounded.withColumn("blocked", F.col("bad_rate_bound") > limit)
 
     def _lineage(self) -> dict[str, Column]:
         """The registered domain and the suffix of `host`. An IP address is its own domain."""

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from staffcast.llm import queries
-from staffcast.llm.url_filter import Rule, UrlFilter
+from staffcast.llm.url_filter import Rule, UrlFilter, beta_lower_bound
 from staffcast.sources.tables import literal_table
 from tests.llm.support import bag, runs_python, sample_rows, with_clashing_columns
 
@@ -72,6 +72,26 @@ def test_the_posterior_recovers_a_planted_beta_prior(spark):
         assert host.bad_rate == pytest.approx((host.n_bad + 3) / (20 + 12), abs=0.02)
 
 
+def test_the_bound_is_the_quantile_of_the_posterior(spark):
+    sizes, random = [0.001, 0.1, 0.5, 1.2, 3.0, 40.0, 2000.0], np.random.default_rng(11)
+    shapes = [(a, b) for a in sizes for b in sizes if a + b >= 2]
+    posteriors = literal_table(spark, shapes, "a double, b double")
+    bound = beta_lower_bound(posteriors.a, posteriors.b, 0.95)
+    for a, b, found in posteriors.withColumn("bound", bound).collect():
+        expected = np.quantile(random.beta(a, b, 500_000), 0.05)
+        assert found == pytest.approx(expected, abs=0.005), (a, b)
+
+
+def test_plentiful_labels_block_a_bad_host_but_no_ordinary_one(spark):
+    pages = spark.range(400_000).selectExpr(
+        "id AS page_id",
+        "concat('http://h', id % 200, '.site.com/') AS url",
+        "pmod(hash(id), 100) < if(id % 200 = 0, 40, 20) AS is_bad",
+    )
+    blocked = UrlFilter().reputation(pages).filter("blocked")
+    assert [row.host for row in blocked.collect()] == ["h0.site.com"]
+
+
 def test_sample_pages_follow_the_rules(spark, large):
     judged = {row.page_id: row for row in queries.url_filter(spark, large.path).collect()}
     for page in sample_rows(large, "pages"):
