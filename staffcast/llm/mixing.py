@@ -24,6 +24,8 @@ MAX_BLOCKS = 1 << 20
 """The most blocks of one source, and so the most rows that one task has to put in order."""
 
 _BISECTION_JOBS, _HALVINGS_PER_JOB = 3, 8
+_BLOCK = ["source", "block"]
+_WORD = f"[^{WHITE_SPACE}]+"
 
 
 @dataclass(frozen=True)
@@ -31,9 +33,10 @@ class TemperatureMix:
     """Draws a training mix, in which small sources repeat and large ones are thinned.
 
     Null is a source like any other. Documents without tokens, such as null or blank texts, are
-    never drawn, and a source of such documents has no weight. Repeated rows and rows without an id
-    are documents like the others. A document is drawn whole or not at all, so one that is longer
-    than its source's quota never is. Other columns pass through. An empty table gives an empty mix.
+    never drawn, and a source of such documents has no weight. Ids may be null. Rows that are equal
+    in id and text each count, and share their turn: an epoch draws all of them or none. A document
+    is drawn whole or not at all, so one that is longer than its source's quota never is. Other
+    columns pass through. An empty table gives an empty mix.
     """
 
     target_entropy: float | None = None
@@ -59,9 +62,25 @@ class TemperatureMix:
         return sources.withColumn("source", name)
 
     def sample(self, documents: DataFrame) -> DataFrame:
-        """The whole rows of the mix. A document occurs once for each epoch that draws it."""
-        rows = self._keyed(documents, F.struct("*").alias("row"))
-        return self._draw(rows, checkpoint(rows.drop("row"))).select("row.*")
+        """The whole rows of the mix. A document occurs once for each epoch that draws it.
+
+        A row can work out its own turn in each epoch, and only has to look up the turn at which
+        the quota of its source runs out. So the texts stay in the tasks that read them.
+        """
+        sizes = checkpoint(self._keyed(documents))
+        blocks, block = self._permuted_blocks(sizes)
+        last_blocks = blocks.filter("block_offset + block_size > quota")
+        closing = lookup_join(sizes.withColumn("block", block), last_blocks, _BLOCK, "inner")
+        turn = F.struct("epoch", self._block_rank(), "block", _row_rank())
+        cuts = _lay_out(closing).filter("NOT fits").groupBy("source").agg(F.min(turn).alias("cut"))
+
+        rows = self._keyed(documents.filter(self._has_tokens()), F.struct("*").alias("row"))
+        return (
+            lookup_join(rows.withColumn("block", block), cuts, ["source"], "inner")
+            .withColumn("epoch", F.expr("explode(sequence(0, cut.epoch))"))
+            .filter(turn < F.col("cut"))
+            .select("row.*")
+        )
 
     def schedule(self, documents: DataFrame) -> DataFrame:
         """One row per drawn copy: id, source, `epoch`, `n_tokens`, `token_offset`, `position`,
@@ -69,11 +88,13 @@ class TemperatureMix:
 
         `token_offset` counts the source's tokens before the copy. Sorting by `position`, from 0 to
         1, interleaves the sources at their weights. No source exceeds its quota, and none falls
-        short of it by as much as its longest document.
+        short of it by as much as its longest turn.
         """
         names = F.struct(self.id_column, self.source_column).alias("row")
         rows = checkpoint(self._keyed(documents, names))
-        return self._draw(rows, rows).selectExpr(
+        blocks, block = self._permuted_blocks(rows)
+        copies = _lay_out(rows.withColumn("block", block).join(blocks, _BLOCK))
+        return copies.filter("fits AND n_tokens > 0").selectExpr(
             "row.*",
             "epoch",
             "n_tokens",
@@ -84,7 +105,7 @@ class TemperatureMix:
         )
 
     def _keyed(self, documents: DataFrame, *carried: Column) -> DataFrame:
-        words = F.regexp_count(self.text_column, F.lit(f"[^{WHITE_SPACE}]+"))
+        words = F.regexp_count(self.text_column, F.lit(_WORD))
         tokens = F.col(self.tokens_column) if self.tokens_column else words
         # A key that is never null lets the join and the window of the draw share one shuffle.
         source = F.coalesce(F.concat(F.lit("="), self.source_column), F.lit(""))
@@ -95,6 +116,11 @@ class TemperatureMix:
             *carried,
         )
 
+    def _has_tokens(self) -> Column:
+        if self.tokens_column:
+            return F.col(self.tokens_column).cast("bigint") > 0
+        return F.col(self.text_column).rlike(_WORD)
+
     def _weigh(self, sizes: DataFrame) -> tuple[DataFrame, int]:
         """The table of sources, and the tokens of the largest one."""
         sources = sizes.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"))
@@ -119,43 +145,48 @@ class TemperatureMix:
         most_boost = self.max_epochs / corpus_epochs if corpus_epochs else math.inf
         return _least_mix(sources, lambda mix: mix.entropy <= target and mix.boost <= most_boost)
 
-    def _draw(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
-        """Lay out each source as epochs of permuted blocks, and cut it off at its quota.
+    def _permuted_blocks(self, sizes: DataFrame) -> tuple[DataFrame, Column]:
+        """Lay out each source as epochs of permuted blocks, until one block exceeds its quota.
 
-        `sizes` is a stored copy of the keyed `rows` that need not hold their contents.
+        Returns those blocks with their `block_offset`, and the column that gives a row's block.
         """
         sources, largest = self._weigh(sizes)
         block = F.pmod("lot", F.lit(min(math.ceil(largest / self.block_tokens), MAX_BLOCKS)))
-
         blocks = sizes.groupBy("source", block.alias("block")).agg(
-            F.sum("n_tokens").alias("n_tokens")
+            F.sum("n_tokens").alias("block_size")
         )
-        block_order = Window.partitionBy("source", "epoch").orderBy(
-            F.xxhash64(F.lit(self.seed), "source", "epoch", "block"), "block"
-        )
-        block_offset = F.expr("epoch * source_tokens") + _tokens_before(block_order)
+        block_order = Window.partitionBy("source", "epoch").orderBy(self._block_rank(), "block")
+        block_offset = F.expr("epoch * source_tokens") + _sum_before("block_size", block_order)
         placed = (
             lookup_join(blocks, sources, ["source"], "inner")
             .withColumn("epoch", F.expr("explode(sequence(0, int(quota div source_tokens)))"))
             .withColumn("block_offset", block_offset)
-            .filter("block_offset < quota")
-            .drop("n_tokens")
+            .filter("block_offset <= quota")
         )
+        return placed, block
 
-        row_order = Window.partitionBy("source", "block", "epoch").orderBy(
-            F.xxhash64("epoch", "lot"), "n_tokens"
-        )
-        return (
-            rows.withColumn("block", block)
-            .join(placed, ["source", "block"])
-            .withColumn("token_offset", F.col("block_offset") + _tokens_before(row_order))
-            .filter("n_tokens > 0 AND token_offset + n_tokens <= quota")
-        )
+    def _block_rank(self) -> Column:
+        return F.xxhash64(F.lit(self.seed), "source", "epoch", "block")
+
+
+def _row_rank() -> Column:
+    return F.xxhash64("epoch", "lot")
+
+
+def _lay_out(copies: DataFrame) -> DataFrame:
+    """Give the rows of placed blocks their `token_offset`, and whether their turn `fits`."""
+    in_block = Window.partitionBy(*_BLOCK, "epoch")
+    before = _sum_before("n_tokens", in_block.orderBy("rank", "n_tokens"))
+    through_turn = F.sum("n_tokens").over(in_block.orderBy("rank"))
+    return (
+        copies.withColumn("rank", _row_rank())
+        .withColumn("token_offset", F.col("block_offset") + before)
+        .withColumn("fits", F.col("block_offset") + through_turn <= F.col("quota"))
+    )
 
 
-def _tokens_before(order: WindowSpec) -> Column:
-    so_far = F.sum("n_tokens").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    return so_far - F.col("n_tokens")
+def _sum_before(column: str, order: WindowSpec) -> Column:
+    return F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
 
 
 def _least_mix(sources: DataFrame, holds: Callable[[Row], bool]) -> Row:

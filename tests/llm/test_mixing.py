@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from staffcast.llm import queries
+from staffcast.llm.corpus import read_corpus_table
 from staffcast.llm.mixing import TemperatureMix
 from staffcast.sources.tables import literal_table
 from tests.llm.support import DOCUMENTS, bag, runs_python, sample_rows, with_clashing_columns
@@ -55,6 +56,21 @@ def test_each_source_fills_its_quota_epoch_by_epoch(skewed, either_size):
         assert len({(row.doc_id, row.epoch) for row in own}) == len(own)
 
 
+def test_the_sample_holds_the_scheduled_rows_also_where_rows_repeat(skewed, either_size):
+    repeated = skewed.union(skewed.filter("doc_id % 3 > 0"))
+    mix = TemperatureMix(token_budget=9000, block_tokens=100)
+    schedule = mix.schedule(repeated).collect()
+    assert bag(mix.sample(repeated).select("doc_id")) == Counter((row.doc_id,) for row in schedule)
+    turns = Counter((row.doc_id, row.epoch) for row in schedule)
+    assert all(n == 1 + (doc_id % 3 > 0) for (doc_id, _), n in turns.items())
+
+
+def test_sampling_does_not_shuffle_the_texts(spark, medium):
+    mix = TemperatureMix().sample(read_corpus_table(spark, medium.path, "documents"))
+    assert "Exchange hashpartitioning" not in mix._jdf.queryExecution().executedPlan().toString()
+    assert not runs_python(mix)
+
+
 def test_the_draw_depends_on_the_seed_but_not_on_the_partitions(skewed):
     drawn = bag(TemperatureMix(block_tokens=100).schedule(skewed))
     assert drawn == bag(TemperatureMix(block_tokens=100).schedule(skewed.repartition(7)))
