@@ -19,6 +19,10 @@ from staffcast.operators.joins import lookup_join
 
 CHUNK_ROWS = 1024
 
+_COUNTED_PER_CHUNK = 64
+"""Most buckets hold one entry, so counting all entries would shuffle them all once more. With this
+many, a bucket of two chunks is taken for one less than once in a billion times."""
+
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
@@ -28,12 +32,17 @@ def deal_into_tiles(entries: DataFrame, bucket: Sequence[str], chunk_rows: int)
     Adds `chunk`, `tile` and `within`, which marks the tile that compares a chunk with itself.
     Entries whose optional column `settled` is true need not meet each other. They get chunks of
     their own, and no tile joins two of those.
+
+    The number of chunks is an estimate. It decides where a pair meets, never whether it does.
     """
     settled = "settled <=> true" if "settled" in entries.columns else "false"
+    step = max(1, chunk_rows // _COUNTED_PER_CHUNK)
+    n_open = F.expr(f"greatest(ceil(count_if(NOT {settled}) * {step} / {chunk_rows}), 1)")
     divided = (
-        entries.groupBy(*bucket)
+        entries.filter(f"{settled} OR pmod(hash(node), {step}) = 0")
+        .groupBy(*bucket)
         .agg(
-            F.expr(f"ceil(count_if(NOT {settled}) / {chunk_rows}) AS n_open"),
+            n_open.alias("n_open"),
             F.expr(f"ceil(count_if({settled}) / {chunk_rows}) AS n_settled"),
         )
         .filter("n_open > 1 OR n_settled > 0")
@@ -42,7 +51,6 @@ def deal_into_tiles(entries: DataFrame, bucket: Sequence[str], chunk_rows: int)
     return (
         lookup_join(entries, divided, bucket)
         .fillna({"n_open": 1, "n_settled": 0})
-        .filter("n_open > 0")
         .withColumn("chunk", F.expr(chunk))
         .withColumn("last_partner", F.expr(f"n_open + if({settled}, 0, n_settled) - 1"))
         .withColumn("partner", F.expr("explode(sequence(0, last_partner))"))

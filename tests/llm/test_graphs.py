@@ -52,6 +52,20 @@ def test_every_unsettled_pair_of_a_bucket_meets_once_in_a_bounded_tile(spark, n_
     assert met == Counter((a, b) for a, b, key in together if b >= n_settled or key == 6)
 
 
+def test_estimated_sizes_bound_the_tiles_and_lose_no_pair(spark):
+    sizes = [3000, 520, 260, 250, *[2] * 500, *[1] * 4000]
+    keys = np.repeat(np.arange(len(sizes)), sizes).tolist()
+    entries = literal_table(spark, enumerate(keys), "node bigint, key int")
+    tiled = deal_into_tiles(entries, ["key"], 256)
+    assert tiled.groupBy("key", "tile").count().agg(F.max("count")).first()[0] <= 2.5 * 256
+
+    def count_pairs(_, pairs):
+        return pa.record_batch({"n": [sum(len(left) for left, _ in pairs)]})
+
+    (n_met,) = compare_in_tiles(tiled, ["key"], count_pairs, "n bigint").agg(F.sum("n")).first()
+    assert n_met == sum(size * (size - 1) // 2 for size in sizes)
+
+
 def test_a_salted_lookup_spreads_a_hot_key(spark, as_if_large, fixed_partitions):
     rows = spark.range(4000).selectExpr("id", "if(id < 3900, 0, nullif(id, 3999)) AS key")
     table = spark.range(3950).selectExpr("id AS key", "id + 1 AS value")
