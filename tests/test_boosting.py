@@ -10,13 +10,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from staffcast import jobs
-from staffcast.models.boosting import BoostedTrees
+from staffcast.limits import SETTING_PREFIX
+from staffcast.models.boosting import BoostedTrees, Fit, TreeInput
 from staffcast.models.tuning import LINEAR, TREE, Search, Setting, run_search
 from staffcast.operators.feature_set import FeatureSet
 from staffcast.operators.profiles import quantile_edges
 from staffcast.operators.tally import count_values
 from staffcast.sources.tables import SCHEMAS, read_table, write_table
-from tests.support import assert_same_rows, lowered_limits
+from tests.support import assert_same_rows, changed_settings, lowered_limits
 
 
 @pytest.fixture
@@ -99,3 +100,18 @@ def test_a_short_list_of_trials_holds_the_best_and_no_model_twice(noisy_product)
     assert len(set(few.trials) & set(every.trials)) == 7 and few.best == every.best
     longest_and_shortest = {Setting(TREE, depth, n) for depth in (1, 2) for n in (10, 15)}
     assert longest_and_shortest < {trial.setting for trial in few.trials}
+
+
+def test_fits_share_a_job_per_level_and_equal_separate_ones(spark, noisy_product):
+    with changed_settings(spark, {SETTING_PREFIX + "task_values": "600"}):
+        binned = TreeInput.of(noisy_product, 2, "y", fold="fold")
+    fits, context = [Fit(d, 6, fold) for d in (2, 3) for fold in (0, 1)], spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "shared fits")
+    try:
+        together = binned.fit_all(fits)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("shared fits")) <= 3 * 6
+    for (depth, length, fold), trees in zip(fits, together, strict=True):
+        alone = Setting(TREE, depth, length).fit(noisy_product.filter(f"fold != {fold}"), 2, "y")
+        assert_allclose(trees.leaf_log_odds, alone.leaf_log_odds, atol=1e-12)
