@@ -115,3 +115,11 @@ def test_fits_share_a_job_per_level_and_equal_separate_ones(spark, noisy_product
     for (depth, length, fold), trees in zip(fits, together, strict=True):
         alone = Setting(TREE, depth, length).fit(noisy_product.filter(f"fold != {fold}"), 2, "y")
         assert_allclose(trees.leaf_log_odds, alone.leaf_log_odds, atol=1e-12)
+
+
+def test_staged_scores_lie_together_by_length_and_end_at_the_prediction(noisy_product):
+    trees = Setting(TREE, 3, 4).fit(noisy_product, 2, "y")
+    scored = trees.predict(noisy_product).toPandas()
+    staged = trees.staged_log_odds(np.stack(scored["features"]))
+    assert staged.flags.f_contiguous
+    assert_allclose(1 / (1 + np.exp(-staged[:, -1])), scored["probability"])
