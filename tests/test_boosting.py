@@ -123,3 +123,16 @@ def test_staged_scores_lie_together_by_length_and_end_at_the_prediction(noisy_pr
     staged = trees.staged_log_odds(np.stack(scored["features"]))
     assert staged.flags.f_contiguous
     assert_allclose(1 / (1 + np.exp(-staged[:, -1])), scored["probability"])
+
+
+def test_a_search_grows_all_its_fits_together(noisy_product, monkeypatch):
+    sizes, fit_together = [], TreeInput._fit_together
+
+    def counted(binned, fits):
+        sizes.append(len(fits))
+        return fit_together(binned, fits)
+
+    monkeypatch.setattr(TreeInput, "_fit_together", counted)
+    rows = noisy_product.withColumn("fold", F.expr("int(id % 4)"))
+    run_search(rows, 2, "y", Search((TREE,), n_estimators=[2]))
+    assert sizes == [12, 1]
