@@ -30,6 +30,7 @@ FAN_IN = 64
 """The most partial sums that are added up in one place."""
 
 _BATCH_BYTES = 1 << 20
+_INPUT_BYTES_SETTING, _INPUT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 _COLLECTED_VALUES = 8_000_000
 
 
@@ -66,6 +67,7 @@ def map_records(
     frame: DataFrame, function: Callable[[Record], Iterable[Record]], schema: str
 ) -> DataFrame:
     """Turn each record into any number of records."""
+    _limit_batches(frame)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
         for record in _to_records(batches):
@@ -82,6 +84,7 @@ def map_groups(
     n_tasks: int,
 ) -> DataFrame:
     """Fold the records of each key into one. They are streamed, never held all at once."""
+    _limit_batches(frame)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
         for _, group in itertools.groupby(_to_records(batches), operator.itemgetter(*keys)):
@@ -124,6 +127,17 @@ def sum_batches(
     return sum(arrays, np.zeros(shape))
 
 
+def _limit_batches(frame: DataFrame) -> None:
+    """Have few bytes reach Python at once, unless the session has chosen a size of its own.
+
+    A record may hold megabytes, and Spark's default batch is meant for 10,000 plain rows. Spark
+    reads the setting only when the rows are computed, so it stays in the session.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_INPUT_BYTES_SETTING, None) is None:
+        settings.set(_INPUT_BYTES_SETTING, _INPUT_BYTES)
+
+
 def _to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
     for batch in batches:
         yield from batch.to_pylist()
