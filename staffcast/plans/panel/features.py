@@ -187,7 +187,7 @@ def interpolate_panel(spark: SparkSession, data: Inputs, study: Study = DEFAULT_
 
 
 def panel_gaps(panel: DataFrame, n_rows: int) -> DataFrame:
-    spread = panel.repartition(task_count(panel.sparkSession, n_rows * len(BASE_FEATURES)), "dept")
+    spread = _spread(panel, n_rows * len(BASE_FEATURES))
     series = spread.select(*KEYS, stack(BASE_FEATURES, "feature"))
     filled = fill_gaps(series, ["feature", "dept"], "post_pd")
     return filled.dropna(subset=["gap"]).select(*KEYS, "feature", "gap", "value")
