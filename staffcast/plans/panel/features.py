@@ -214,11 +214,15 @@ def provider_trend_features(
     amounts: Sequence[str] = ("provider_clinical_fte", "wrvus"),
 ) -> DataFrame:
     """The trend series with the provider as the entity, summed over the provider's departments."""
+    rows = read_table(spark, data, "provider_productivity").filter(
+        F.isnotnull("provider_number") & study.calendar.contains(F.col("post_pd"))
+    )
+    (n_providers,) = rows.select(F.approx_count_distinct("provider_number")).first()
+    n_tasks = series_task_count(spark, n_providers * len(study.calendar.periods) * len(amounts))
     observed = (
-        read_table(spark, data, "provider_productivity")
-        .filter(F.isnotnull("provider_number") & study.calendar.contains(F.col("post_pd")))
-        .groupBy("provider_number", "post_pd")
+        rows.groupBy("provider_number", "post_pd")
         .agg(*[F.sum(finite(amount)).alias(amount) for amount in amounts])
+        .repartition(n_tasks, "provider_number")
     )
     panel = densify(observed, ["provider_number"], "post_pd", study.calendar)
     return derive_series(panel, "provider_number", amounts, study.windows)
