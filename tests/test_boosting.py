@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from staffcast import jobs
 from staffcast.limits import SETTING_PREFIX
+from staffcast.models import growing
+from staffcast.models.binned_rows import N_BINS, Layout
 from staffcast.models.boosting import BoostedTrees, Fit, TreeInput
 from staffcast.models.tuning import LINEAR, TREE, Search, Setting, run_search
 from staffcast.operators.feature_set import FeatureSet
 from staffcast.operators.profiles import quantile_edges
+from staffcast.operators.splits import grouped_stratified_folds
 from staffcast.operators.tally import count_values
 from staffcast.sources.tables import SCHEMAS, read_table, write_table
 from tests.support import assert_same_rows, changed_settings, lowered_limits
@@ -117,6 +120,50 @@ def test_fits_share_a_job_per_level_and_equal_separate_ones(spark, noisy_product
         assert_allclose(trees.leaf_log_odds, alone.leaf_log_odds, atol=1e-12)
 
 
+def test_a_pass_works_on_the_rows_of_its_node_alone(monkeypatch):
+    random, sizes, margins_of = np.random.default_rng(0), [], growing._margins
+    n_bins = [32, 24, 1, 2, 5, 32, 3]
+    bins, signs = random.integers(0, n_bins, (900, 7)), random.choice(np.int8([-1, 1]), 900)
+    edges = [np.arange(n - 1) + 0.5 for n in n_bins]
+    layout, inside = Layout.of(edges), bins[:, 0] <= 3
+
+    def counted(layout, trees, codes, start):
+        sizes.append(codes.shape[1])
+        return margins_of(layout, trees, codes, start)
+
+    monkeypatch.setattr(growing, "_margins", counted)
+    request = growing._Request([growing.Tree({}, {0: 0.3}, {})], False, {0: (0, 3)}, [1])
+    block = layout.encode(edges, bins), signs, {0: None}
+    [found] = growing._histograms(layout, {0: request}, [block])
+    gradients = 4 * signs / (1 + np.exp(0.6 * signs))
+    expected = [[np.bincount(b, inside * w, N_BINS) for b in bins.T] for w in (1, gradients)]
+    assert_allclose(found[0, 1], expected, atol=1e-9)
+    assert sizes == [inside.sum()]
+
+
+def test_a_fit_in_one_task_applies_each_finished_tree_once(monkeypatch):
+    random, applied, margins_of = np.random.default_rng(0), [], growing._margins
+    edges = [np.arange(7) + 0.5]
+    layout, signs = Layout.of(edges), random.choice(np.int8([-1, 1]), 90)
+    block = layout.encode(edges, random.integers(0, 8, (90, 1))), signs, {0: None}
+
+    def counted(layout, trees, codes, start):
+        applied.extend(trees)
+        return margins_of(layout, trees, codes, start)
+
+    monkeypatch.setattr(growing, "_margins", counted)
+    [trees] = growing._grow_small(layout, [growing.Ensemble(2, 20)], [block])
+    assert applied == trees[:-1]
+
+
+def test_passes_over_many_folded_rows_repeat_no_join(spark, as_if_large, capsys):
+    rows = spark.range(40).selectExpr("id", "int(id % 2) AS y")
+    folded = grouped_stratified_folds(rows, ["id"], "y", 4, seed=0)
+    folded.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert dict(folded.groupBy("fold").count().collect()) == dict.fromkeys(range(4), 10)
+
+
 def test_staged_scores_lie_together_by_length_and_end_at_the_prediction(noisy_product):
     trees = Setting(TREE, 3, 4).fit(noisy_product, 2, "y")
     scored = trees.predict(noisy_product).toPandas()
