@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffcast.concurrency import run_together
-from staffcast.functions.numbers import or_zero
+from staffcast.functions.numbers import round_array_stably
 from staffcast.functions.periods import month_number
 from staffcast.models.boosting import TreeInput
 from staffcast.operators import metrics
@@ -17,7 +17,6 @@ from staffcast.plans.forecast.requests import compressed_vectors, fit_panel_mode
 from staffcast.plans.panel.features import department_series, feature_set, kept_panel
 from staffcast.plans.panel.labels import add_lead_labels
 from staffcast.plans.panel.panel import BASE_FEATURES
-from staffcast.sources.scratch import checkpoint
 from staffcast.sources.tables import Inputs, literal_table
 from staffcast.study import DEFAULT_STUDY, LABELS, LEAD_LABELS, Study
 
@@ -36,10 +35,9 @@ def request_drivers(
     n_estimators: int = 50,
 ) -> DataFrame:
     """Each base feature's share of the gain when boosted trees see all features together."""
-    features = feature_set(kept_panel(spark, data, study, BASE_FEATURES), study.windows)
-    vectors = features.rounded().map_values(or_zero).to_vectors()
-    rows = checkpoint(vectors.selectExpr("target", "values AS features"))
-    trees = TreeInput.of(rows, len(features.names), "target").fit(max_depth, n_estimators)
+    panel = kept_panel(spark, data, study, BASE_FEATURES)
+    features = feature_set(panel, study.windows, change=round_array_stably, zero_if_missing=True)
+    trees = TreeInput.of_features(features, "target").fit(max_depth, n_estimators)
 
     shares = [
         (base, gains.sum(), base + features.suffixes[gains.argmax()] if gains.any() else None)
