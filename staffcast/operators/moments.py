@@ -86,10 +86,14 @@ def pairwise_correlations(rows: DataFrame, centres: np.ndarray) -> np.ndarray:
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
         offsets = as_matrix(batch["values"]) - centres
-        known = np.isfinite(offsets).astype(float)
-        offsets = np.where(known, offsets, 0)
-        factors = (known, known), (offsets, known), (offsets**2, known), (offsets, offsets)
-        return np.stack([left.T @ right for left, right in factors])
+        known = np.isfinite(offsets)
+        offsets[~known] = 0
+        # All elements without a gap share one column of ones.
+        has_gap = ~known.all(axis=0)
+        masks = np.column_stack([np.ones(len(known)), known[:, has_gap]])
+        mask_of = has_gap.cumsum() * has_gap
+        masked = (masks.T @ masks)[mask_of], offsets.T @ masks, (offsets**2).T @ masks
+        return np.stack([*(each.take(mask_of, axis=1) for each in masked), offsets.T @ offsets])
 
     shape = 4, len(centres), len(centres)
     n, sums, squares, crossed = sum_batches(rows.select("values"), products, shape)

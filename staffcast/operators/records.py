@@ -121,15 +121,20 @@ def add_up(terms: DataFrame, keys: Sequence[str], n_blocks: int, leave: int = 1)
 def sum_batches(
     frame: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of the model-sized arrays that `function` gives for the batches of stored rows."""
+    """The sum of the model-sized arrays that `function` gives for the batches of stored rows.
+
+    Each task hands on one array, so the number of tasks follows the cores and not the rows.
+    """
 
     def partition_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
         sums = sum(map(function, filter(len, batches)), np.zeros(shape))
         yield {"block": TaskContext.get().partitionId(), "sums": sums.tobytes()}
 
-    terms = map_batches(frame, partition_sum, "block bigint, sums binary")
     collected = min(FAN_IN, math.ceil(_COLLECTED_VALUES / max(1, math.prod(shape))))
-    last_terms = add_up(terms, [], frame.rdd.getNumPartitions(), leave=collected).toArrow()
+    n_cores = frame.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_cores * max(1, collected // n_cores)
+    terms = map_batches(frame.coalesce(n_tasks), partition_sum, "block bigint, sums binary")
+    last_terms = add_up(terms, [], n_tasks, leave=collected).toArrow()
     arrays = (np.frombuffer(sums).reshape(shape) for sums in last_terms["sums"].to_pylist())
     return sum(arrays, np.zeros(shape))
 

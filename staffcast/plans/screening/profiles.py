@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffcast.functions.numbers import round_array_stably
 from staffcast.operators import histograms, profiles
 from staffcast.operators.feature_set import FeatureSet
 from staffcast.operators.tally import count_values
@@ -24,7 +25,8 @@ def screened_features(
     spark: SparkSession, data: Inputs, study: Study, base_features: Sequence[str] = BASE_FEATURES
 ) -> FeatureSet:
     """The engineered features as screening sees them: rounded to six decimals."""
-    return feature_set(kept_panel(spark, data, study, base_features), study.windows).rounded()
+    panel = kept_panel(spark, data, study, base_features)
+    return feature_set(panel, study.windows, change=round_array_stably)
 
 
 def feature_profile(spark: SparkSession, data: Inputs, study: Study = DEFAULT_STUDY) -> DataFrame:

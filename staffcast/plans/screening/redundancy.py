@@ -11,7 +11,6 @@ from staffcast.operators.profiles import describe
 from staffcast.operators.tally import count_values
 from staffcast.plans.screening.profiles import screened_features
 from staffcast.plans.screening.univariate import by_lm_auc, linear_auc
-from staffcast.sources.scratch import checkpoint
 from staffcast.sources.tables import Inputs, literal_table
 from staffcast.study import DEFAULT_STUDY, Study
 
@@ -33,7 +32,7 @@ def prune_redundant_features(
     Features are taken by falling AUC. One is 'redundant' if its correlation with a 'kept' feature
     exceeds `limit` in size, and 'constant' if it has fewer than two values.
     """
-    features = screened_features(spark, data, study).as_one_stem().transform(checkpoint)
+    features = screened_features(spark, data, study)
     tally = count_values(features, [label])
     ranked = (
         linear_auc(tally)
@@ -43,7 +42,8 @@ def prune_redundant_features(
         .collect()
     )
     names, means = features.names, {row.feature: row.mean or 0.0 for row in ranked}
-    correlations = pairwise_correlations(features.frame, np.array([means[name] for name in names]))
+    centres = np.array([means[name] for name in names])
+    correlations = pairwise_correlations(features.to_vectors(), centres)
 
     kept, rows = [], []
     for rank, row in enumerate(ranked, 1):
