@@ -172,6 +172,14 @@ def test_staged_scores_lie_together_by_length_and_end_at_the_prediction(noisy_pr
     assert_allclose(1 / (1 + np.exp(-staged[:, -1])), scored["probability"])
 
 
+def test_the_tasks_of_a_fit_get_even_shares_of_a_partition(spark):
+    rows = spark.range(0, 65_536, 1, 1).selectExpr("array(id % 7D) AS features", "id % 2 AS y")
+    with changed_settings(spark, {SETTING_PREFIX + "task_values": "32768"}):
+        binned = TreeInput.of(rows, 1, "y").binned
+    shares = binned.groupBy(F.spark_partition_id()).agg(F.sum(F.length("signs"))).collect()
+    assert max(n_rows for _, n_rows in shares) == 65_536 / binned.rdd.getNumPartitions()
+
+
 def test_a_search_grows_all_its_fits_together(noisy_product, monkeypatch):
     sizes, fit_together = [], TreeInput._fit_together
 
