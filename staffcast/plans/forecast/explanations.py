@@ -13,7 +13,7 @@ from staffcast.functions.periods import month_number
 from staffcast.models.boosting import TreeInput
 from staffcast.operators import metrics
 from staffcast.operators.reshape import stack_records
-from staffcast.plans.forecast.requests import compressed_vectors, fit_panel_models
+from staffcast.plans.forecast.requests import compressed_features, fit_panel_models
 from staffcast.plans.panel.features import department_series, feature_set, kept_panel
 from staffcast.plans.panel.labels import add_lead_labels
 from staffcast.plans.panel.panel import BASE_FEATURES
@@ -59,8 +59,8 @@ def capacity_versus_inflow(
     Each set gets the same ridge logistic model, fitted on the months before the hold-out.
     """
     base_features = [base for base in BASE_FEATURES if base.startswith(FEATURE_SETS["both"])]
-    features = feature_set(kept_panel(spark, data, study, base_features), study.windows)
-    vectors = compressed_vectors(features)
+    panel = kept_panel(spark, data, study, base_features)
+    features, vectors = compressed_features(panel, study.windows)
     is_train = F.col("post_pd") < study.holdout_from
     members = {
         name: [at for at, feature in enumerate(features.names) if feature.startswith(starts)]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffcast.functions.numbers import array_sum, or_zero, sigmoid
+from staffcast.functions.numbers import array_sum, sigmoid
 from staffcast.functions.periods import add_months
 from staffcast.models.linear import LinearModel, fit_linear
 from staffcast.operators import metrics
@@ -25,13 +26,24 @@ RIDGE_PER_ROW = 0.1
 """A strong penalty, as the series of a base feature are nearly copies of each other."""
 
 
-def compressed_vectors(features: FeatureSet) -> DataFrame:
-    """Stored rows with `features` on a signed log scale, and 0 for a missing value.
+def compressed_features(
+    panel: DataFrame,
+    windows: Sequence[int],
+    look_ahead: bool = True,
+    series: Sequence[str] | None = None,
+) -> tuple[FeatureSet, DataFrame]:
+    """A panel's features on a signed log scale, 0 if missing, and stored rows of their `features`.
 
     Sums span orders of magnitude between departments. Unscaled, the largest would set every slope.
     """
-    scaled = features.map_values(lambda value: or_zero(F.sign(value) * F.log1p(F.abs(value))))
-    return checkpoint(scaled.to_vectors().withColumnRenamed("values", "features"))
+
+    def signed_log(values: np.ndarray) -> np.ndarray:
+        return np.copysign(np.log1p(np.abs(values)), values)
+
+    features = feature_set(
+        panel, windows, look_ahead, series=series, change=signed_log, zero_if_missing=True
+    )
+    return features, checkpoint(features.to_vectors().withColumnRenamed("values", "features"))
 
 
 def fit_panel_models(
@@ -188,7 +200,7 @@ def _averages(study: Study) -> list[str]:
     On the log scale, a linear model forms their ratios by itself. Their differences and signs are
     left out, as they lowered the backtest's AUC by about 0.01 at every horizon.
     """
-    return ["_total", *(f"_mav_{window}" for window in study.windows)]
+    return ["total", *(f"mav_{window}" for window in study.windows)]
 
 
 def _fit_horizons(
@@ -196,8 +208,7 @@ def _fit_horizons(
 ) -> tuple[DataFrame, dict[int, LinearModel]]:
     """A ridge logistic model per horizon, from the requests up to the month `last_known`."""
     panel = add_lead_labels(kept_panel(spark, data, study, BASE_FEATURES))
-    features = feature_set(panel, study.windows, look_ahead).with_suffixes(_averages(study))
-    vectors = compressed_vectors(features)
+    features, vectors = compressed_features(panel, study.windows, look_ahead, _averages(study))
     labels = [
         F.when(F.col("post_pd") <= add_months(last_known, -months), F.col(LEAD_LABELS[days]))
         for days, months in HORIZON_MONTHS.items()
