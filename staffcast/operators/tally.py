@@ -18,6 +18,7 @@ import math
 import zlib
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -138,9 +139,7 @@ def count_values(
     n_blocks = max(1, math.ceil(features.n_rows / block_values))
 
     carried = [*fold_order, *({PART} & set(features.context))] if n_folds > 1 else []
-    coded = features.transform(
-        lambda frame: frame.select("stem", "values", _code(slots.values()), *carried)
-    )
+    coded = features.with_context(_code(slots.values()), carried)
     if n_folds > 1:
         stretches = _stretches(coded, len(slots), fold_order, n_tasks)
         pieces = _folded_pieces(stretches, n_folds)
@@ -161,14 +160,15 @@ def _code(labels: Iterable[Column]) -> Column:
 
 
 def _plain_pieces(coded: FeatureSet) -> DataFrame:
-    suffixes, chunk_rows = coded.suffixes, _chunk_rows(coded)
+    suffixes = coded.suffixes
+    source, expand = coded.expansion or (coded.frame, partial(chunks, n_rows=_chunk_rows(coded)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
-        for rows in _groups(chunks(batches, chunk_rows)):
+        for rows in _groups(expand(batches)):
             for feature, entries in _columns(rows, suffixes):
                 yield {"feature": feature, "block": 0, "entries": Entries.merge([entries]).pack()}
 
-    return map_batches(coded.frame, count, _PIECES)
+    return map_batches(source, count, _PIECES)
 
 
 def _stretches(coded: FeatureSet, n_slots: int, order: Sequence[str], n_tasks: int) -> DataFrame:
