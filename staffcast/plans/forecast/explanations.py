@@ -125,15 +125,19 @@ def months_to_request(
     month = month_number(F.col("post_pd"))
     from_the_end = Window.partitionBy("dept").orderBy(F.desc("post_pd"))
     next_request = F.min(F.when(F.col("target") == 1, month)).over(from_the_end)
-    panel = kept_panel(spark, data, study, BASE_FEATURES)
-    series, _ = department_series(panel.withColumn("wait", next_request - month), [window])
+    panel = kept_panel(spark, data, study, BASE_FEATURES).withColumn("wait", next_request - month)
+    trends = feature_set(panel.drop(*LABELS), [window], series=[f"mav_{window}_trend"])
 
-    trend = F.col(f"mav_{window}_trend")
-    by_month = Window.partitionBy("feature", "dept").orderBy("post_pd")
+    # The window sorts a row per month, with a byte for each base feature.
+    by_month = Window.partitionBy("dept").orderBy("post_pd")
+    base_feature = F.get(F.lit(list(trends.stems)), "at").alias("base_feature")
     return (
-        series.withColumn("earlier_trend", F.lag(trend).over(by_month))
-        .filter((trend != 0) & (trend != F.col("earlier_trend")))
-        .groupBy(F.col("feature").alias("base_feature"), trend.alias("direction"), "wait")
+        trends.to_vectors()
+        .withColumn("trends", F.col("values").cast("array<tinyint>"))
+        .withColumn("earlier", F.lag("trends").over(by_month))
+        .select("wait", "earlier", F.posexplode("trends").alias("at", "trend"))
+        .filter("trend != 0 AND trend != earlier[at]")
+        .groupBy(base_feature, F.col("trend").cast("int").alias("direction"), "wait")
         .agg(F.count("*").alias("n"))
         .groupBy("base_feature", "direction")
         .agg(
