@@ -151,8 +151,11 @@ def _limit_batches(frame: DataFrame) -> None:
 
 
 def _to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+    """Only a slice of a batch is copied into Python objects at a time."""
     for batch in batches:
-        yield from batch.to_pylist()
+        n_rows = max(1, len(batch) * _BATCH_BYTES // max(1, batch.nbytes))
+        for start in range(0, len(batch), n_rows):
+            yield from batch.slice(start, n_rows).to_pylist()
 
 
 def _to_batches(records: Iterable[Record], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
