@@ -21,7 +21,7 @@ from staffcast.plans.classifier.training import ROW_IDENTITY, Labelling
 from staffcast.plans.intake.productivity import clean, clean_productivity
 from staffcast.plans.intake.registry import build_lookup
 from staffcast.plans.intake.requests import REQUEST_LABELS_SQL
-from staffcast.sources.scratch import new_folder
+from staffcast.sources.scratch import checkpoint, new_folder
 from staffcast.sources.tables import Inputs, conform, literal_table, read_sql, write_table
 from staffcast.study import DEFAULT_STUDY, KEYS, Study
 
@@ -80,6 +80,8 @@ def train_from_named_tables(
     months = calendar.month_set(F.when(is_request, month)).alias("requested")
     requested = labels.dropna(subset=["dept"]).groupBy("dept").agg(months)
     providers = providers.drop(*set(providers.columns) - {*identity, *predictors})
+    # Labelling, treatment, fit and scoring would each run the query again, joins and all.
+    providers = checkpoint(providers.filter(calendar.contains(month)))
     split = F.when(month < study.holdout_from, "train").otherwise("test")
     rows = Labelling.of(providers, requested, calendar).rows().withColumn("split", split)
 
