@@ -16,7 +16,7 @@ from staffcast.operators.feature_set import FeatureSet
 from staffcast.operators.ordering import number_rows
 from staffcast.operators.reshape import stack_records
 from staffcast.plans.panel.features import feature_set, kept_panel
-from staffcast.plans.panel.labels import add_lead_labels, forecast_labels
+from staffcast.plans.panel.labels import forecast_labels
 from staffcast.plans.panel.panel import BASE_FEATURES
 from staffcast.sources.scratch import checkpoint, new_folder
 from staffcast.sources.tables import Inputs, write_table
@@ -207,7 +207,7 @@ def _fit_horizons(
     spark: SparkSession, data: Inputs, study: Study, last_known: int, look_ahead: bool
 ) -> tuple[DataFrame, dict[int, LinearModel]]:
     """A ridge logistic model per horizon, from the requests up to the month `last_known`."""
-    panel = add_lead_labels(kept_panel(spark, data, study, BASE_FEATURES))
+    panel = kept_panel(spark, data, study, BASE_FEATURES, with_leads=True)
     features, vectors = compressed_features(panel, study.windows, look_ahead, _averages(study))
     labels = [
         F.when(F.col("post_pd") <= add_months(last_known, -months), F.col(LEAD_LABELS[days]))

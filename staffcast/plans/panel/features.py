@@ -18,7 +18,8 @@ from staffcast.operators.feature_set import PART, FeatureSet, pack
 from staffcast.operators.reshape import stack
 from staffcast.operators.series import add_trends, densify, fill_gaps, trend_columns
 from staffcast.operators.wide_series import WideSeries
-from staffcast.plans.panel.labels import listed_departments
+from staffcast.plans.intake.productivity import read_clean
+from staffcast.plans.panel.labels import add_lead_labels, horizon_labels, listed_departments
 from staffcast.plans.panel.panel import (
     BASE_FEATURES,
     LABELLED_KEYS_SCHEMA,
@@ -31,7 +32,7 @@ from staffcast.plans.panel.panel import (
 from staffcast.sources.scratch import checkpoint, checkpoint_and_count, new_folder
 from staffcast.sources.stage_files import CSV, StageFiles
 from staffcast.sources.tables import Inputs, read_table
-from staffcast.study import DEFAULT_STUDY, KEYS, LABELS, Study
+from staffcast.study import DEFAULT_STUDY, KEYS, LABELS, LEAD_LABELS, Study
 
 log = logging.getLogger(__name__)
 
@@ -78,12 +79,24 @@ def drop_without_data(panel: DataFrame) -> DataFrame:
 
 
 def kept_panel(
-    spark: SparkSession, data: Inputs, study: Study, base_features: Sequence[str] = ()
+    spark: SparkSession,
+    data: Inputs,
+    study: Study,
+    base_features: Sequence[str] = (),
+    *,
+    with_leads: bool = False,
 ) -> DataFrame:
-    """The keys, labels and given base features of the departments that get features."""
-    panel = panel_with(spark, data, study, base_features)
-    kept = drop_without_data(drop_excluded(spark, data, study, panel))
-    return kept.selectExpr(*KEYS, *LABELS, *base_features)
+    """The keys, labels and given base features of the departments that get features.
+
+    Departments are chosen and labelled before the features join them, while their rows are narrow.
+    """
+    rows = read_clean(spark, data).filter(study.calendar.contains(F.col("post_pd")))
+    labels = horizon_labels(spark, data, study)
+    allowed = drop_excluded(spark, data, study, add_lead_labels(labels) if with_leads else labels)
+    kept = allowed.join(rows.select("dept").distinct(), "dept", "semi")
+    panel = panel_with(spark, data, study, base_features, labels=kept)
+    leads = LEAD_LABELS.values() if with_leads else ()
+    return panel.selectExpr(*KEYS, *LABELS, *base_features, *leads)
 
 
 def department_series(

@@ -65,30 +65,31 @@ def panel_with(
     study: Study,
     base_features: Collection[str] = (),
     lookup: DataFrame | None = None,
+    *,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """The labelled panel with its row count and at least the given base features.
 
     Only the measures, statistics and tables behind those features are touched. Measures and flags
     are rolled up apart, so that just four narrow columns pass through the registry join.
+    The panel has the department-months of `labels`, by default those of `horizon_labels`.
     """
     needed = [(m, s) for m in MEASURES for s in STATISTICS if f"{m}_{s}" in base_features]
     measures = [measure for measure in MEASURES if any(m == measure for m, _ in needed)]
     statistics = [statistic for statistic in STATISTICS if any(s == statistic for _, s in needed)]
     keys = list(KEYS)
-
-    def labels() -> DataFrame:
-        return horizon_labels(spark, data, study)
+    labels = horizon_labels(spark, data, study) if labels is None else labels
 
     def summary() -> DataFrame:
         return department_rollup(spark, data, study, measures=measures, statistics=statistics)
 
     if not any(feature.startswith(FLAGS) for feature in base_features):
-        return labels().join(summary(), keys, "left")
+        return labels.join(summary(), keys, "left")
 
     # The rollups each begin with small jobs that size their work, so the parts are overlapped.
     spine, measured, flag_rates = run_together(
         spark,
-        lambda: checkpoint(labels()),
+        lambda: checkpoint(labels),
         lambda: checkpoint(summary()),
         lambda: checkpoint(department_flag_rates(spark, data, study, lookup=lookup)),
     )
