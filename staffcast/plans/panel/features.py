@@ -89,12 +89,13 @@ def kept_panel(
     """The keys, labels and given base features of the departments that get features.
 
     Departments are chosen and labelled before the features join them, while their rows are narrow.
+    A caller that reads the result more than once should store it.
     """
     rows = read_clean(spark, data).filter(study.calendar.contains(F.col("post_pd")))
     labels = horizon_labels(spark, data, study)
     allowed = drop_excluded(spark, data, study, add_lead_labels(labels) if with_leads else labels)
     kept = allowed.join(rows.select("dept").distinct(), "dept", "semi")
-    panel = panel_with(spark, data, study, base_features, labels=kept)
+    panel = panel_with(spark, data, study, base_features, labels=kept, read_once=True)
     leads = LEAD_LABELS.values() if with_leads else ()
     return panel.selectExpr(*KEYS, *LABELS, *base_features, *leads)
 

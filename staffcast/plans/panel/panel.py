@@ -67,12 +67,16 @@ def panel_with(
     lookup: DataFrame | None = None,
     *,
     labels: DataFrame | None = None,
+    read_once: bool = False,
 ) -> DataFrame:
     """The labelled panel with its row count and at least the given base features.
 
     Only the measures, statistics and tables behind those features are touched. Measures and flags
     are rolled up apart, so that just four narrow columns pass through the registry join.
     The panel has the department-months of `labels`, by default those of `horizon_labels`.
+
+    If the panel is to be `read_once`, its many statistics are not stored. Spark then still knows
+    how they are partitioned, and brings the narrow parts to them.
     """
     needed = [(m, s) for m in MEASURES for s in STATISTICS if f"{m}_{s}" in base_features]
     measures = [measure for measure in MEASURES if any(m == measure for m, _ in needed)]
@@ -90,7 +94,7 @@ def panel_with(
     spine, measured, flag_rates = run_together(
         spark,
         lambda: checkpoint(labels),
-        lambda: checkpoint(summary()),
+        lambda: summary() if read_once else checkpoint(summary()),
         lambda: checkpoint(department_flag_rates(spark, data, study, lookup=lookup)),
     )
     return spine.join(measured, keys, "left").join(flag_rates, keys, "left")
