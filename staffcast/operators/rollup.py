@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -62,11 +62,13 @@ def rollup(
     keys: Sequence[str],
     measures: Sequence[str],
     statistics: Sequence[str] = STATISTICS,
+    formulas: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per group with non-null keys: `n_rows` and every `<measure>_<statistic>`.
 
     A median needs all of a group's values. So the groups are counted first, and only those within
     the size limit are gathered in one place, by tasks that each sort a bounded number of rows.
+    `formulas` says how some of the measures follow from the others, so that they need not travel.
     """
     rows = rows.selectExpr(*map(quoted, (*keys, *measures))).dropna(subset=list(keys))
     if "median" not in statistics or not measures:
@@ -78,8 +80,9 @@ def rollup(
     large = Lookup.of(groups.filter(F.col("count") > Limits.of(spark).group_rows), keys)
     small = large.join(rows, "anti") if large.n_rows else rows
     n_tasks = series_task_count(spark, size.get["n_rows"])
-    # Every value has to travel, and plain rows are smaller than partial lists.
-    dealt = small.repartition(n_tasks, *keys)
+    formulas = dict(formulas or {})
+    # Every row has to travel, and plain rows are smaller than partial lists.
+    dealt = small.drop(*formulas).repartition(n_tasks, *keys).withColumns(formulas)
     summary = _small_groups(dealt, keys, measures, statistics)
     if large.n_rows == 0:
         return summary

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffcast.concurrency import run_together
+from staffcast.functions.numbers import ratio
 from staffcast.operators.rollup import STATISTICS, rollup
-from staffcast.plans.intake.productivity import MEASURES, read_clean
+from staffcast.plans.intake.productivity import MEASURES, RATIOS, read_clean
 from staffcast.plans.intake.registry import FLAGS, build_lookup, enrich, read_providers
 from staffcast.plans.panel.labels import horizon_labels
 from staffcast.sources.scratch import checkpoint
@@ -39,7 +40,8 @@ def department_rollup(
 ) -> DataFrame:
     """The row count and the statistics of each measure, per department and calendar month."""
     rows = read_clean(spark, data).filter(study.calendar.contains(F.col("post_pd")))
-    summary = rollup(rows, KEYS, measures, statistics)
+    ratios = {name: ratio(*pair) for name, pair in RATIOS.items() if {name, *pair} <= set(measures)}
+    summary = rollup(rows, KEYS, measures, statistics, ratios)
     # Gaps are interpolated later, so even the count is a double.
     counted = summary.withColumn("n_rows", F.expr("double(n_rows)"))
     return counted.withColumnRenamed("n_rows", ROW_COUNT)
