@@ -8,7 +8,13 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from staffcast.operators.packing import from_steps, pack_integers, to_steps, unpack_integers
+from staffcast.operators.packing import (
+    decimal_scale,
+    from_steps,
+    pack_integers,
+    to_steps,
+    unpack_integers,
+)
 from staffcast.operators.records import Record
 
 # A row's code has one field of SLOT_BITS per label: 0 without a label, else 1 + class + 2 * fold.
@@ -33,6 +39,8 @@ class Entries(NamedTuple):
     def merge(cls, parts: Iterable[Entries]) -> Entries:
         """Sort by value and add up the entries with the same value and code."""
         values, codes, weights = map(np.concatenate, zip(*parts))
+        if merged := _merge_as_integers(values, codes, weights):
+            return merged
         order = np.lexsort((codes, values))
         values, codes = values[order], codes[order]
         starts = np.flatnonzero(_changes(values) | _changes(codes))
@@ -106,6 +114,37 @@ class Sample(NamedTuple):
         return self.fold_counts[0] if len(self.fold_counts) == 1 else self.fold_counts.sum(axis=0)
 
 
+def _merge_as_integers(
+    values: np.ndarray, codes: np.ndarray, weights: np.ndarray
+) -> Entries | None:
+    """`Entries.merge` for short decimals, if value, code and weight fit into one integer.
+
+    Such integers sort several times faster than positions that are ordered by two keys.
+    """
+    if not len(values) or (scale := decimal_scale(values)) is None:
+        return None
+    keys = np.rint(values * scale).astype(np.int64)
+    lowest = keys.min()
+    keys -= lowest
+    numbers, distinct_codes = pd.factorize(codes, sort=True)
+    code_bits, weight_bits = int(numbers.max()).bit_length(), int(weights.max()).bit_length()
+    if int(keys.max()).bit_length() + code_bits + weight_bits > 63:
+        return None
+    for field, n_bits in ((numbers, code_bits), (weights, weight_bits)):
+        keys <<= n_bits
+        keys |= field
+    keys.sort()
+    weights = keys & (2**weight_bits - 1)
+    keys >>= weight_bits
+    starts = np.flatnonzero(_changes(keys))
+    keys = keys.take(starts)
+    return Entries(
+        ((keys >> code_bits) + lowest) / scale,
+        distinct_codes.take(keys & (2**code_bits - 1)),
+        np.add.reduceat(weights, starts),
+    )
+
+
 def _changes(array: np.ndarray) -> np.ndarray:
     differs = np.ones(len(array), bool)
     np.not_equal(array[1:], array[:-1], out=differs[1:])

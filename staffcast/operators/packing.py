@@ -11,14 +11,19 @@ _DECIMAL_SCALES = (1, 100, 1_000_000)
 _BIT_PATTERNS = 0
 
 
+def decimal_scale(values: np.ndarray) -> int | None:
+    """A power of ten that turns all values into integers without loss, if they are that short."""
+    few = values[:: 1 + len(values) // 32]
+    return next((s for s in _DECIMAL_SCALES if _is_whole(few, s) and _is_whole(values, s)), None)
+
+
 def to_steps(values: np.ndarray) -> tuple[np.ndarray, int]:
     """Doubles as the integer steps between neighbours, and the scale of those integers.
 
     Short decimals are counted in units of their last digit, and other values by their bit pattern.
     A step's sign is its lowest bit, so that short steps in either direction are small numbers.
     """
-    fitting = (s for s in _DECIMAL_SCALES if _is_whole(values[:32], s) and _is_whole(values, s))
-    scale = next(fitting, _BIT_PATTERNS)
+    scale = decimal_scale(values) or _BIT_PATTERNS
     integers = np.rint(values * scale).astype(np.int64) if scale else values.view(np.int64)
     steps = integers.copy()
     steps[1:] -= integers[:-1]
