@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType
 
-from staffcast.concurrency import run_together
 from staffcast.functions.text import strict_cast
-from staffcast.models.treatment import score_vectors
+from staffcast.models.treatment import score_moments
 from staffcast.models.tuning import Setting
 from staffcast.operators import metrics
-from staffcast.operators.joins import lookup_join
+from staffcast.operators.joins import Lookup
 from staffcast.operators.reshape import lower_case_names
 from staffcast.plans.classifier.fitting import STANDARD_TREES, TrainingSet
 from staffcast.plans.classifier.training import ROW_IDENTITY, Labelling
@@ -83,14 +82,14 @@ def train_from_named_tables(
     # Labelling, treatment, fit and scoring would each run the query again, joins and all.
     providers = checkpoint(providers.filter(calendar.contains(month)))
     split = F.when(month < study.holdout_from, "train").otherwise("test")
-    rows = Labelling.of(providers, requested, calendar).rows().withColumn("split", split)
+    labelling = Labelling.of(providers, requested, calendar)
+    # A join that shuffles the rows is stored, or treatment, fit and scoring would each repeat it.
+    rows = labelling.rows() if labelling.departments.is_small else checkpoint(labelling.rows())
+    rows = rows.withColumn("split", split)
 
     training = TrainingSet.of(rows.filter("split = 'train'"), predictors)
-    classifier, scores = run_together(
-        spark,
-        partial(training.fit, setting),
-        partial(score_vectors, training.vectors, training.variables, "target"),
-    )
+    classifier = training.fit(setting)
+    scores = score_moments(training.blocks.moments(), training.variables)
     classifier.save(spark, f"{output_dir}/classifier")
     outcomes = ["target", "matched", "split", "probability", "prediction"]
     scored = classifier.predict(rows).select(*identity, *outcomes)
@@ -110,10 +109,14 @@ def train_from_named_tables(
 def _read_queries(spark: SparkSession, data: Inputs, *texts: str) -> list[DataFrame]:
     cleaned = cache(partial(clean_productivity, spark, data))
     registry = cache(partial(build_lookup, spark, data))
+
+    def enriched() -> DataFrame:
+        return Lookup.of(registry(), ["npi"]).join(cleaned(), hashed=True)
+
     derived = {
         "clean_productivity": cleaned,
         "registry_lookup": registry,
-        "enriched_productivity": lambda: lookup_join(cleaned(), registry(), ["npi"]),
+        "enriched_productivity": enriched,
     }
     return [_with_keys(read_sql(spark, data, text, **derived)) for text in texts]
 
