feature_extremes: pick extremes in the task that derives them

Symptom: feature_extremes took 1,258 CPU seconds per GB of input, more than half of it after the panel was built.
Evidence: On 0.09 GB, one stage used 67 of 112 JVM seconds and 471 MB in a task. Every derived row (73 per department-month) came back from Python and was sorted for an aggregate of 28 structs.
Fix: The deriving task hands on only the rows of a batch where a feature is first smallest, largest or non-null. The same aggregate then decides among those, so ties, nulls and NaN come out as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2109 -> 1080 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 61 -> 16 s, peak JVM execution memory of a task 739 -> 210 MB; at 6 GB of input CPU 8820 -> 4957 s, shuffle 21.23 -> 21.23 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 6.89 GB, longest task 62 -> 30 s, peak JVM execution memory of a task 739 -> 707 MB; with hot keys, at 1 GB of input CPU 1853 -> 1086 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 42 -> 14 s, peak JVM execution memory of a task 706 -> 210 MB.

@@ -36,7 +36,10 @@ class FeatureSet:
     vectors: DataFrame | None = None
     """The rows of `to_vectors`, where they can be had without grouping those of `frame`."""
     expansion: Expansion | None = None
-    """How a task can derive the rows of `frame` by itself, so that they need not be sent to it."""
+    """How a task can derive the rows of `frame` by itself, so that they need not be sent to it.
+
+    Each batch that it derives has one stem.
+    """
 
     @classmethod
     def from_wide(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from staffcast.functions.sketches import distinct_sketch, exact_count, quantile_
 from staffcast.functions.text import quoted, string_literal
 from staffcast.operators.blocks import Sample
 from staffcast.operators.feature_set import FeatureSet
-from staffcast.operators.records import Record
+from staffcast.operators.records import Record, as_transposed
 from staffcast.operators.tally import ALL_ROWS, Tally
 from staffcast.operators.tree_merge import aggregate_as_tree
 from staffcast.sources.tables import literal_table
@@ -158,7 +160,7 @@ def extremes(features: FeatureSet, keys: Sequence[str]) -> DataFrame:
         min=f"min(if(values[{{0}}] IS NULL, NULL, struct(values[{{0}}] + 0D AS value, {where})))",
         max=f"min(if(values[{{0}}] IS NULL, NULL, struct(0D - values[{{0}}] AS value, {where})))",
     )
-    ends = _by_feature(features.frame.groupBy("stem").agg(both_ends))
+    ends = _by_feature(_possible_extremes(features, keys).groupBy("stem").agg(both_ends))
     return ends.dropna(subset=["min"]).selectExpr(
         "feature",
         "min.value AS min_value",
@@ -178,6 +180,38 @@ def null_counts(frame: DataFrame) -> DataFrame:
     return frame.selectExpr(f"array({counts}) AS counts").select(F.inline("counts"))
 
 
+def _possible_extremes(features: FeatureSet, keys: Sequence[str]) -> DataFrame:
+    """The rows to aggregate. A task that derives them hands on only each batch's extremes."""
+    if features.expansion is None:
+        return features.frame
+    source, expand = features.expansion
+    columns = [*keys, "stem", "values"]
+    ascending = [(key, "ascending") for key in keys]
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = order = None
+        for rows in expand(batches):
+            # The batches of one stem after another have the same keys, which are sorted once.
+            if places is None or not places.equals(rows.select(list(keys))):
+                places = rows.select(list(keys))
+                order = pc.sort_indices(places, ascending, null_placement="at_start")
+            in_order = rows.select(columns).take(order)
+            yield in_order.take(_first_extremes(in_order["values"]))
+
+    return source.mapInArrow(pick, features.frame.select(*map(quoted, columns)).schema)
+
+
+def _first_extremes(arrays: pa.ListArray) -> np.ndarray:
+    """The rows in which an element is first at its smallest or at its largest.
+
+    NaN counts only where there is no number, so each element's first non-null row is among them.
+    """
+    values = as_transposed(arrays)
+    known = arrays.flatten().is_valid().to_numpy(zero_copy_only=False).reshape(len(arrays), -1).T
+    ends = [values == end.reduce(values, axis=1, keepdims=True) for end in (np.fmin, np.fmax)]
+    return np.unique([found.argmax(axis=1) for found in (*ends, known)])
+
+
 def _per_suffix(features: FeatureSet, **fields: str) -> Column:
     """`results`: a struct per suffix, from SQL in which {0} stands for the suffix's position.
 

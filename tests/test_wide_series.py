@@ -5,13 +5,17 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from staffcast.functions.numbers import or_zero, round_array_stably
 from staffcast.operators.feature_set import FeatureSet
+from staffcast.operators.profiles import extremes
 from staffcast.operators.records import chunks
 from staffcast.operators.wide_series import _whole_entities
 from staffcast.plans.panel.features import department_series, feature_set, series_suffixes
 from staffcast.sources.tables import literal_table
+from staffcast.study import KEYS
 
 STEMS, WINDOWS = ("post_pd_count", "wrvus_sum"), (1, 2, 5, 12)
 
@@ -56,6 +60,36 @@ def test_vectors_need_no_row_per_series(panel, capsys):
     assert not any(step in plan for step in ("Generate", "Window", "Aggregate"))
 
 
+def without_expansion(features: FeatureSet) -> FeatureSet:
+    return features.transform(lambda frame: frame)
+
+
+@pytest.mark.parametrize("keys", [KEYS, KEYS[::-1]])
+@pytest.mark.parametrize(
+    "kept", ["true", "isnan(wrvus_sum) OR wrvus_sum IS NULL", "wrvus_sum IS NULL", "false"]
+)
+def test_extremes_equal_those_of_all_rows(panel, kept, keys):
+    rows = panel.filter(kept)
+    features = feature_set(rows.union(rows.filter("dept = '7'")), WINDOWS)
+    assert printed(extremes(features, keys)) == printed(extremes(without_expansion(features), keys))
+
+
+def test_few_derived_rows_return_to_spark_for_their_extremes(spark, monkeypatch):
+    panel = spark.range(24_000).selectExpr(
+        "string(id DIV 12) AS dept", "int(201801 + id % 12) AS post_pd", "sin(id) AS wrvus_sum"
+    )
+    features, returned = feature_set(panel, WINDOWS), Observation()
+    map_in_arrow = type(panel).mapInArrow
+
+    def counted(*arguments):
+        return map_in_arrow(*arguments).observe(returned, F.expr("count(*) AS n_rows"))
+
+    monkeypatch.setattr(type(panel), "mapInArrow", counted)
+    assert len(extremes(features, KEYS).collect()) == len(features.names)
+    n_tasks = spark.sparkContext.defaultParallelism
+    assert returned.get["n_rows"] <= 3 * len(features.names) * n_tasks
+
+
 def test_no_entity_is_cut_between_two_chunks():
     rows = pa.record_batch({"dept": list("abbbbbbbcdd")})
     whole = _whole_entities(chunks(iter([rows]), 3), "dept")
