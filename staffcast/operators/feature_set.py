@@ -79,8 +79,8 @@ class FeatureSet:
         narrow = self.transform(lambda frame: frame.select("stem", "values", added, *kept))
         if self.expansion is None:
             return narrow
-        source, expand = self.expansion
-        return replace(narrow, expansion=Expansion(source.select("*", added), expand))
+        source = self.expansion.source.select("*", added)
+        return replace(narrow, expansion=self.expansion._replace(source=source))
 
     def map_values(self, change: Callable[[Column], Column]) -> FeatureSet:
         """Change every value. Spark interprets a lambda, so a short array is spelled out."""

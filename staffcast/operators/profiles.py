@@ -184,7 +184,7 @@ def _possible_extremes(features: FeatureSet, keys: Sequence[str]) -> DataFrame:
     """The rows to aggregate. A task that derives them hands on only each batch's extremes."""
     if features.expansion is None:
         return features.frame
-    source, expand = features.expansion
+    source, expand, _ = features.expansion
     columns = [*keys, "stem", "values"]
     ascending = [(key, "ascending") for key in keys]
 

@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +40,8 @@ class Expansion(NamedTuple):
 
     source: DataFrame
     expand: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    by_stem: Callable[[DataFrame, Sequence[str]], Expansion] | None = None
+    """Of `source` and the columns to pass through: the same from rows that have one `stem` each."""
 
 
 def as_matrix(column: pa.ListArray) -> np.ndarray:
@@ -93,6 +95,18 @@ def map_records(
     return map_batches(frame, run, schema)
 
 
+def map_dealt(
+    frame: DataFrame,
+    task_no: Column,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[Record]],
+    schema: str,
+    n_tasks: int,
+) -> DataFrame:
+    """`map_batches` after each row has gone to the task with its number, in any order."""
+    _limit_batches(frame)
+    return map_batches(frame.repartitionById(n_tasks, task_no.cast("int")), function, schema)
+
+
 def map_groups(
     frame: DataFrame,
     keys: Sequence[str],

@@ -8,16 +8,17 @@ taken in the order of the windows, so the numbers are the same.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from staffcast.functions.numbers import NOISE
 from staffcast.functions.periods import month_number
+from staffcast.functions.text import quoted
 from staffcast.operators.records import Expansion, chunks
 
 _MONTH = "_month"
@@ -48,12 +49,9 @@ class WideSeries:
 
         def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in _whole_entities(chunks(batches, _CHUNK_ROWS), self.entity):
-                context = rows.drop_columns([*self.columns, _MONTH])
-                for column, (values, missing) in zip(self.columns, self._matrices(rows)):
-                    named = context.append_column("stem", pa.repeat(column, len(rows)))
-                    yield named.append_column("values", _as_lists(values, missing))
+                yield from self._column_batches(rows)
 
-        return Expansion(self._in_order(panel), derive)
+        return Expansion(self._in_order(panel), derive, self._strip_expansion)
 
     def by_row(self, panel: DataFrame) -> DataFrame:
         """A row per panel row, with the series of one column after another as `values`."""
@@ -70,6 +68,43 @@ class WideSeries:
 
         return self._rows(Expansion(self._in_order(panel), derive), "values array<double>")
 
+    def _strip_expansion(self, in_order: DataFrame, context: Sequence[str]) -> Expansion:
+        """`column_expansion` from strips, which any task can expand.
+
+        A strip is one row with a `stem`, and with that column's cells for many whole entities as
+        an array. Further arrays hold each cell's month, its `context` and a number for its entity.
+        """
+        shared = [_MONTH, *context]
+        schema = StructType.fromDDL("stem string, cells array<double>")
+        schema.add(self.entity, ArrayType(IntegerType()))
+        for name in shared:
+            schema.add(name, ArrayType(in_order.schema[name].dataType))
+        names = schema.names
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _whole_entities(chunks(batches, _CHUNK_ROWS), self.entity):
+                arrays = [_numbered(rows[self.entity]), *rows.select(shared).columns]
+                for column in self.columns:
+                    cells = rows[column].cast(pa.float64(), safe=False)
+                    lists = [pa.ListArray.from_arrays([0, len(rows)], a) for a in (cells, *arrays)]
+                    yield pa.record_batch([pa.array([column]), *lists], names)
+
+        def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for stem, *lists in zip(*batch.select(names).columns):
+                    column = stem.as_py()
+                    rows = pa.record_batch([each.values for each in lists], [column, *names[2:]])
+                    yield from replace(self, columns=[column])._column_batches(rows)
+
+        needed = in_order.select(*map(quoted, (self.entity, *shared, *self.columns)))
+        return Expansion(needed.mapInArrow(cut, schema), derive)
+
+    def _column_batches(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        context = rows.drop_columns([*self.columns, _MONTH])
+        for column, (values, missing) in zip(self.columns, self._matrices(rows)):
+            named = context.append_column("stem", pa.repeat(column, len(rows)))
+            yield named.append_column("values", _as_lists(values, missing))
+
     def _in_order(self, panel: DataFrame) -> DataFrame:
         in_order = panel.sortWithinPartitions(self.entity, self.period)
         return in_order.withColumn(_MONTH, month_number(F.col(self.period)))
@@ -156,8 +191,11 @@ def _whole_entities(batches: Iterator[pa.RecordBatch], entity: str) -> Iterator[
 
 
 def _first_rows(entities: pa.Array) -> np.ndarray:
-    numbers = entities.dictionary_encode(null_encoding="encode").indices.to_numpy()
-    return np.flatnonzero(np.diff(numbers, prepend=-1))
+    return np.flatnonzero(np.diff(_numbered(entities).to_numpy(), prepend=-1))
+
+
+def _numbered(entities: pa.Array) -> pa.Array:
+    return entities.dictionary_encode(null_encoding="encode").indices
 
 
 def _as_lists(values: np.ndarray, missing: np.ndarray) -> pa.ListArray:

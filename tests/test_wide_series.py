@@ -9,13 +9,17 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from staffcast.functions.numbers import or_zero, round_array_stably
+from staffcast.limits import SETTING_PREFIX
+from staffcast.operators.blocks import Entries
 from staffcast.operators.feature_set import FeatureSet
 from staffcast.operators.profiles import extremes
 from staffcast.operators.records import chunks
+from staffcast.operators.tally import Tally, count_values
 from staffcast.operators.wide_series import _whole_entities
 from staffcast.plans.panel.features import department_series, feature_set, series_suffixes
 from staffcast.sources.tables import literal_table
 from staffcast.study import KEYS
+from tests.support import changed_settings
 
 STEMS, WINDOWS = ("post_pd_count", "wrvus_sum"), (1, 2, 5, 12)
 
@@ -81,15 +85,45 @@ def test_few_derived_rows_return_to_spark_for_their_extremes(spark, monkeypatch)
     features, returned = feature_set(panel, WINDOWS), Observation()
     map_in_arrow = type(panel).mapInArrow
 
-    def counted(*arguments):
+    def observed(*arguments):
         return map_in_arrow(*arguments).observe(returned, F.expr("count(*) AS n_rows"))
 
-    monkeypatch.setattr(type(panel), "mapInArrow", counted)
+    monkeypatch.setattr(type(panel), "mapInArrow", observed)
     assert len(extremes(features, KEYS).collect()) == len(features.names)
     n_tasks = spark.sparkContext.defaultParallelism
     assert returned.get["n_rows"] <= 3 * len(features.names) * n_tasks
 
 
+def counted(tally: Tally) -> dict[str, list[tuple]]:
+    """Each feature's values, codes and weights, from one block after another."""
+    found = {}
+    for block in tally.blocks.orderBy("block").collect():
+        assert block.block < tally.blocks_per_feature
+        found.setdefault(block.feature, []).extend(zip(*Entries.unpack(block.entries)))
+    return found
+
+
+@pytest.mark.parametrize(
+    ("kept", "block_values", "task_values"),
+    [
+        ("true", 1000, 100_000),
+        ("true", 100, 100_000),
+        ("true", 1000, 2000),
+        ("true", 100, 2000),
+        ("wrvus_sum IS NULL", 100, 100_000),
+        ("false", 100, 2000),
+    ],
+)
+def test_a_tally_by_stem_equals_that_of_all_rows(spark, panel, kept, block_values, task_values):
+    rows = panel.union(panel.filter("dept = '7'")).filter(kept)
+    labels = {"y": F.expr("nullif(pmod(hash(dept, post_pd), 3), 2)")}
+    limits = {"block_values": block_values, "task_values": task_values}
+    with changed_settings(spark, {SETTING_PREFIX + name: str(n) for name, n in limits.items()}):
+        features = feature_set(rows, WINDOWS)
+        found = counted(count_values(features, labels))
+    assert found == counted(count_values(without_expansion(features), labels))
+
+
 def test_no_entity_is_cut_between_two_chunks():
     rows = pa.record_batch({"dept": list("abbbbbbbcdd")})
     whole = _whole_entities(chunks(iter([rows]), 3), "dept")
