@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staffcast.functions.numbers import or_zero, round_array_stably
 from staffcast.limits import SETTING_PREFIX
+from staffcast.models.trees import fit_trees
 from staffcast.operators.blocks import Entries
 from staffcast.operators.feature_set import FeatureSet
 from staffcast.operators.profiles import extremes
@@ -124,6 +125,16 @@ def test_a_tally_by_stem_equals_that_of_all_rows(spark, panel, kept, block_value
     assert found == counted(count_values(without_expansion(features), labels))
 
 
+@pytest.mark.parametrize("task_values", [100_000, 2000])
+def test_leaves_do_not_depend_on_how_a_stem_is_dealt_out(spark, panel, task_values):
+    labels = {"y": F.expr("nullif(pmod(hash(dept, post_pd), 3), 2)")}
+    limits = {"block_values": 100, "task_values": task_values}
+    features = feature_set(panel, WINDOWS)
+    expected = printed(fit_trees(count_values(without_expansion(features), labels)).leaves())
+    with changed_settings(spark, {SETTING_PREFIX + name: str(n) for name, n in limits.items()}):
+        assert printed(fit_trees(count_values(features, labels)).leaves()) == expected
+
+
 def test_no_entity_is_cut_between_two_chunks():
     rows = pa.record_batch({"dept": list("abbbbbbbcdd")})
     whole = _whole_entities(chunks(iter([rows]), 3), "dept")
